@@ -1,0 +1,288 @@
+"""Moving stock between sites without breaching safety stock or capacity.
+
+Products do not affect each other, so requests are spread over tasks by product. The requests of
+one product do form a chain. If a product has more than ``wave_size`` of them, they are cut into
+waves that run one after the other, each starting from the pinned stock that the last one left, so
+no task ever gets more than one wave of a product and a lost executor costs at most that wave.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from itertools import count
+from math import ceil
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stockwright.functions.amounts import or_zero, total
+from stockwright.functions.logic import first_match, holds, translate
+from stockwright.functions.stock import stock_row
+from stockwright.operators import transfer_replay
+from stockwright.operators.keyed import last_per_key, union_all
+from stockwright.operators.ordering import sort_into_slices
+from stockwright.schemas import PAIR, TRANSFER_REQUESTS
+from stockwright.sources.scratch import pin, scratch_path
+
+cloudpickle.register_pickle_by_value(transfer_replay)
+
+WAVE_SIZE = 2_000_000
+
+# Outcome codes of a transfer request.
+ACCEPTED = 0
+BELOW_SAFETY = -20001
+NO_DESTINATION = -20002
+NO_SOURCE = -20003
+ABOVE_MAX = -20004
+CHECK_FAILED = -2290
+REASONS = {
+    BELOW_SAFETY: "BELOW_SAFETY",
+    NO_DESTINATION: "NO_DESTINATION",
+    NO_SOURCE: "NO_SOURCE",
+    ABOVE_MAX: "ABOVE_MAX",
+    CHECK_FAILED: "CHECK_FAILED",
+}
+
+COMPLETED = "COMPLETED"
+REVERSED = "REVERSED"
+
+
+def is_accepted() -> Column:
+    return F.col("error_code") == ACCEPTED
+
+
+def precheck_transfers(requests: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The outcome that each request would have if it were the only one."""
+    return _outcomes(_with_stock_rows(requests, inventory))
+
+
+def carry_out_transfers(
+    requests: DataFrame, inventory: DataFrame, wave_size: int = WAVE_SIZE
+) -> DataFrame:
+    """The outcome of each request when all are carried out in ``request_seq`` order.
+
+    An outcome is the request with ``error_code``, ``error_reason``, and the ``source_stock`` and
+    ``destination_stock`` after it. Each request sees the stock that earlier accepted ones left.
+    """
+    work = _Workload.of(requests, inventory, wave_size)
+    outcomes = _replay(work.calm, inventory)
+    if work.busy is None:
+        return outcomes
+    return outcomes.unionByName(_replay_in_waves(work.busy, work.busy_stock, work.waves, wave_size))
+
+
+def retry_transfers(
+    requests: DataFrame, inventory: DataFrame, wave_size: int = WAVE_SIZE
+) -> DataFrame:
+    """Go through the refused requests again and again until a round accepts none.
+
+    Other transfers free stock and room, so a refusal need not be final. Returns ``request_seq``
+    and the ``accepted_round``, counted from 1, which is null if the request never passes.
+    """
+    work = _Workload.of(requests, inventory, wave_size)
+    candidates = _with_thresholds(work.calm, inventory).where("possible")
+    accepted = [
+        _in_product_order(candidates)
+        .select(*transfer_replay.Request._fields)
+        .mapInArrow(transfer_replay.accepted_rounds, "request_seq bigint, accepted_round int")
+    ]
+    if work.busy is not None:
+        pending, stock = work.busy, work.busy_stock
+        for number in count(1):
+            outcomes = pin(carry_out_transfers(pending, stock, wave_size))
+            moves = outcomes.where(is_accepted())
+            if moves.isEmpty():
+                break
+            accepted.append(moves.select("request_seq", F.lit(number).alias("accepted_round")))
+            pending = outcomes.where(~is_accepted()).select(*TRANSFER_REQUESTS.columns)
+            stock = pin(stock_after(stock, moves).select(*stock.columns))
+    return requests.select("request_seq").join(union_all(accepted), "request_seq", "left")
+
+
+@dataclass(frozen=True)
+class _Workload:
+    """Requests divided into those of calm products and those of products that need waves."""
+
+    calm: DataFrame
+    busy: DataFrame | None = None
+    busy_stock: DataFrame | None = None
+    waves: int = 1
+
+    @classmethod
+    def of(cls, requests: DataFrame, inventory: DataFrame, wave_size: int) -> _Workload:
+        oversize = requests.groupBy("product_id").count().where(F.col("count") > wave_size)
+        if oversize.isEmpty():
+            return cls(requests)
+        busy = pin(oversize.join(inventory.select("product_id").distinct(), "product_id"))
+        longest = busy.agg(F.max("count")).first()[0]
+        if longest is None:
+            return cls(requests)
+        return cls(
+            calm=requests.join(busy, "product_id", "left_anti"),
+            busy=requests.join(busy, "product_id", "left_semi"),
+            busy_stock=inventory.join(busy, "product_id", "left_semi"),
+            waves=ceil(longest / wave_size),
+        )
+
+
+def _replay_in_waves(requests: DataFrame, stock: DataFrame, waves: int, size: int) -> DataFrame:
+    turns = sort_into_slices(requests, ["request_seq"], within=["product_id"])
+    numbered = turns.running(totals={"turn": F.lit(1)}).rows
+    by_wave = pin(numbered.withColumn("wave", F.expr(f"(turn - 1) div {size:d}")), "wave")
+    spark = requests.sparkSession
+    folder = scratch_path(spark, "waves")
+    for wave in range(waves):
+        outcomes = _replay(by_wave.where(F.col("wave") == wave), stock)
+        outcomes.write.parquet(f"{folder}/{wave}")
+        moves = spark.read.schema(outcomes.schema).parquet(f"{folder}/{wave}").where(is_accepted())
+        stock = pin(stock_after(stock, moves).select(*stock.columns))
+    return spark.read.parquet(folder, recursiveFileLookup=True)
+
+
+def _replay(requests: DataFrame, inventory: DataFrame) -> DataFrame:
+    ordered = _in_product_order(_with_thresholds(requests, inventory))
+    return _outcomes(ordered.mapInArrow(transfer_replay.stocks_seen, ordered.schema))
+
+
+def _in_product_order(requests: DataFrame) -> DataFrame:
+    """Bring each product's requests together. Those that touch no stock row can go anywhere."""
+    touches_stock = F.col("has_source") | F.col("has_destination")
+    task_key = F.coalesce(
+        F.when(touches_stock, F.col("product_id")), F.col("request_seq").cast("string")
+    )
+    return requests.repartition(task_key).sortWithinPartitions("product_id", "request_seq")
+
+
+def _with_stock_rows(requests: DataFrame, inventory: DataFrame) -> DataFrame:
+    def rows_as(role: str, location: str, limit: str) -> DataFrame:
+        return inventory.select(*PAIR, "current_stock", limit, F.lit(True)).toDF(
+            "product_id", location, f"{role}_stock", limit, f"has_{role}"
+        )
+
+    sources = rows_as("source", "from_location", "safety_stock")
+    destinations = rows_as("destination", "to_location", "max_stock_level")
+    return (
+        requests.select(*TRANSFER_REQUESTS.columns)
+        .join(sources, ["product_id", "from_location"], "left")
+        .join(destinations, ["product_id", "to_location"], "left")
+        .fillna(False, ["has_source", "has_destination"])
+    )
+
+
+def _with_thresholds(requests: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Reduce the rules to what the two stocks must be for a request to pass."""
+    quantity = F.col("quantity")
+    return _with_stock_rows(requests, inventory).withColumns(
+        {
+            "possible": F.col("has_source") & F.col("has_destination") & holds(quantity >= 0),
+            "least_source_stock": quantity + F.greatest("safety_stock", F.lit(0)),
+            "most_destination_stock": F.col("max_stock_level") - quantity,
+        }
+    )
+
+
+def _outcomes(requests: DataFrame) -> DataFrame:
+    """Judge requests by the stocks that they carry. A null stock or limit refuses nothing."""
+    quantity, source, destination = map(F.col, ("quantity", "source_stock", "destination_stock"))
+    code = first_match(
+        [
+            (~F.col("has_source"), NO_SOURCE),
+            (source - quantity < F.col("safety_stock"), BELOW_SAFETY),
+            (~F.col("has_destination"), NO_DESTINATION),
+            (destination + quantity > F.col("max_stock_level"), ABOVE_MAX),
+            (quantity.isNull() | (quantity < 0) | (quantity > source), CHECK_FAILED),
+        ],
+        ACCEPTED,
+    )
+    leaves_site = F.col("from_location") != F.col("to_location")
+    moved = F.when(is_accepted() & leaves_site, quantity).otherwise(0)
+    return requests.withColumn("error_code", code).select(
+        *TRANSFER_REQUESTS.columns,
+        "error_code",
+        translate(F.col("error_code"), REASONS).alias("error_reason"),
+        (source - moved).alias("source_stock"),
+        (destination + moved).alias("destination_stock"),
+    )
+
+
+def _legs(moves: DataFrame) -> DataFrame:
+    """Each move as its debit and its credit."""
+    legs = F.array(
+        *(
+            F.struct(F.col(location).alias("location_id"), F.lit(inbound).alias("inbound"))
+            for location, inbound in (("from_location", False), ("to_location", True))
+        )
+    )
+    return moves.select("request_seq", "requested_at", "product_id", "quantity", F.inline(legs))
+
+
+def stock_after(inventory: DataFrame, moves: DataFrame) -> DataFrame:
+    """Stock rows after accepted requests, with the ``units_in`` and ``units_out`` that moved."""
+    inbound, quantity = F.col("inbound"), F.col("quantity")
+    flows = (
+        _legs(moves)
+        .groupBy(*PAIR)
+        .agg(
+            total(F.when(inbound, quantity)).alias("units_in"),
+            total(F.when(~inbound, quantity)).alias("units_out"),
+            F.max_by("requested_at", "request_seq").alias("moved_at"),
+        )
+    )
+    units_in, units_out = or_zero("units_in"), or_zero("units_out")
+    after = {
+        "units_in": units_in,
+        "units_out": units_out,
+        "current_stock": F.col("current_stock") + units_in - units_out,
+        "last_movement": F.coalesce("moved_at", "last_movement"),
+    }
+    return inventory.join(flows, PAIR, "left").withColumns(after).drop("moved_at")
+
+
+def transfer_edits(inventory: DataFrame, moves: DataFrame) -> DataFrame:
+    """The two stock edits of each move, ordered by ``change_seq`` and ``inbound``."""
+    change = F.when(F.col("inbound"), F.col("quantity")).otherwise(-F.col("quantity"))
+    legs = (
+        sort_into_slices(_legs(moves), ["request_seq", "inbound"], within=PAIR)
+        .running(totals={"net": change}, previous={"moved_before": F.col("requested_at")})
+        .rows
+    )
+    stock = F.col("current_stock") + F.col("net")
+    moved_before = F.coalesce("moved_before", "last_movement")
+    return legs.join(inventory, PAIR).select(
+        "inventory_id",
+        F.col("request_seq").alias("change_seq"),
+        "inbound",
+        F.col("requested_at").alias("changed_at"),
+        stock_row(current_stock=stock - change, last_movement=moved_before).alias("old_row"),
+        stock_row(current_stock=stock, last_movement=F.col("requested_at")).alias("new_row"),
+    )
+
+
+def standing_outcomes(history: DataFrame) -> DataFrame:
+    """The latest judgement of every request in a history of outcomes."""
+    return last_per_key(history, ["request_seq"], ["revision"])
+
+
+def reversed_moves(moves: DataFrame) -> DataFrame:
+    """Moves that undo the given ones."""
+    return moves.withColumns(
+        {"from_location": F.col("to_location"), "to_location": F.col("from_location")}
+    )
+
+
+def net_moves(outcomes: DataFrame, overruled: DataFrame | None = None) -> DataFrame:
+    """The moves, each with its log ``status``, that outcomes call for.
+
+    ``overruled`` are earlier outcomes of requests that were judged again. Those accepted both times
+    have moved already, and those accepted only the first time are moved back.
+    """
+    accepted = outcomes.where(is_accepted()).select(*TRANSFER_REQUESTS.columns)
+    if overruled is None:
+        return accepted.withColumn("status", F.lit(COMPLETED))
+    before = overruled.where(is_accepted()).select(*TRANSFER_REQUESTS.columns)
+    gained = accepted.join(before, "request_seq", "left_anti")
+    lost = reversed_moves(before.join(accepted, "request_seq", "left_anti"))
+    return gained.withColumn("status", F.lit(COMPLETED)).unionByName(
+        lost.withColumn("status", F.lit(REVERSED))
+    )
