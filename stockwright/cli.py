@@ -1,0 +1,293 @@
+"""The command line: run a job, a stream, a ready-made query or SQL against a warehouse."""
+
+import argparse
+import inspect
+import pkgutil
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+from stockwright import plans, schemas
+from stockwright.jobs import deliveries, files, products, publishing, replenishment, stock
+from stockwright.jobs.runs import Run
+from stockwright.operators import integrity
+from stockwright.operators.logs import latest_runs, log_history
+from stockwright.operators.replenishment import ReorderPolicy
+from stockwright.session import build_session
+from stockwright.sources.extracts import write_extract
+from stockwright.sources.feeds import folder_feed
+from stockwright.sources.inbound import CapturedLines, Inbound, InboundFolder
+from stockwright.sources.warehouse import Warehouse
+from stockwright.sql_access import register_sql
+from stockwright.streaming import dashboards
+from stockwright.streaming.deliveries import stream_deliveries
+from stockwright.streaming.replenishment import stream_reorder_points
+from stockwright.streaming.runner import StreamOptions
+from stockwright.streaming.stock import stream_changes, stream_postings, stream_transfers
+from stockwright.streaming.transit import stream_leg_matches
+
+Arguments = argparse.Namespace
+Handler = Callable[[Warehouse, Arguments], DataFrame | None]
+
+FILE_JOBS = {
+    "load-tables": files.load_tables,
+    "load-orders": files.load_purchase_orders,
+    "summarize-products": files.summarize_products,
+    "reconcile-stock": files.reconcile_stock,
+    "import-deliveries": deliveries.import_deliveries,
+    "validate-deliveries": deliveries.validate_deliveries,
+    "stage-deliveries": deliveries.stage_deliveries,
+}
+FEED_JOBS = {
+    "transfer-stock": (stock.transfer_stock, "transfer_requests"),
+    "post-transactions": (stock.post_transactions, "inventory_transactions"),
+    "store-movements": (stock.store_movements, "inventory_transactions"),
+    "apply-changes": (stock.apply_inventory_changes, "inventory_changes"),
+}
+TABLE_JOBS = {
+    "check-stock": replenishment.check_reorder_levels,
+    "purge-staging": deliveries.purge_staged_batch,
+    "merge-staging": deliveries.merge_staged_deliveries,
+    "respell-months": deliveries.respell_booking_months,
+    "rename-products": products.rename_products,
+    "delete-products": products.delete_products,
+    "summarize-orders": publishing.summarize_orders,
+}
+TRAINING_JOBS = {
+    "train-weekly-demand": publishing.train_weekly_demand,
+    "train-late-orders": publishing.train_late_orders,
+}
+FEED_STREAMS = {
+    "stream-transfers": (stream_transfers, "transfer_requests"),
+    "stream-changes": (stream_changes, "inventory_changes"),
+    "stream-postings": (stream_postings, "inventory_transactions"),
+    "stream-reorder-points": (stream_reorder_points, "inventory_transactions"),
+    "stream-live-stock": (dashboards.stream_live_stock, "inventory_transactions"),
+    "stream-plant-activity": (dashboards.stream_plant_activity, "inventory_transactions"),
+    "stream-leg-matches": (stream_leg_matches, "inventory_transactions"),
+    "stream-supplier-tracking": (dashboards.stream_supplier_tracking, "supplier_performance"),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    warehouse = Warehouse(build_session(args.master), args.warehouse, args.tables)
+    outputs_before = warehouse.snapshot().outputs
+    result = args.handler(warehouse, args)
+    if result is not None:
+        _deliver(result, args)
+    for name, folder in sorted(warehouse.snapshot().outputs.items() - outputs_before.items()):
+        print(f"{name}: {folder}")
+
+
+def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions in ``stockwright.plans`` that take a session and a folder, by name."""
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+    }
+
+
+class _Commands:
+    """Adds subcommands with the options that all of their kind share."""
+
+    def __init__(self, parser: argparse.ArgumentParser):
+        self._subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def job(self, name: str, function: Callable, handler: Handler, **fixed):
+        command = self._add(name, function, handler, **fixed)
+        command.add_argument(
+            "--at",
+            type=datetime.fromisoformat,
+            default=datetime.now(),
+            help="the run's time; give the same one to restart a run (default: now)",
+        )
+        return command
+
+    def stream(self, name: str, function: Callable, handler: Handler, **fixed):
+        command = self._add(name, function, handler, **fixed)
+        command.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+        return command
+
+    def listing(self, name: str, handler: Handler):
+        command = self._add(name, handler, handler)
+        command.add_argument("--parquet", help="write all rows to this new folder")
+        command.add_argument("--csv", help="write all rows to this new folder")
+        command.add_argument("--rows", type=int, default=20, help="otherwise, how many to print")
+        return command
+
+    def _add(self, name: str, function: Callable, handler: Handler, **fixed):
+        summary = function.__doc__.splitlines()[0].replace("``", "")
+        command = self._subparsers.add_parser(name, help=summary, description=summary)
+        command.add_argument("warehouse", help="the warehouse's root folder")
+        command.add_argument("--tables", help="folder of the opening tables (default: the root)")
+        command.add_argument("--master", help="Spark master, if not set by spark-submit")
+        command.set_defaults(function=function, handler=handler, **fixed)
+        return command
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stockwright", description=__doc__)
+    commands = _Commands(parser)
+    _add_listings(commands)
+    _add_replenishment_jobs(commands)
+    _add_other_jobs(commands)
+    _add_streams(commands)
+    return parser
+
+
+def _add_listings(commands: _Commands) -> None:
+    names = sorted(ready_made_queries())
+    query = commands.listing("query", _query)
+    query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    commands.listing("sql", _sql).add_argument("statement")
+    checked = [table.name for table in schemas.CHECKED_TABLES]
+    commands.listing("violations", _violations).add_argument("table", nargs="+", choices=checked)
+    commands.listing("orphans", _orphans)
+    commands.listing("runs", _runs)
+
+
+def _add_replenishment_jobs(commands: _Commands) -> None:
+    schedule = commands.job("daily-schedule", replenishment.run_daily_schedule, _daily_schedule)
+    recalculate = commands.job(
+        "recalculate", replenishment.recalculate_reorder_points, _recalculate
+    )
+    recalculate.add_argument("--no-alerts", dest="alerts", action="store_false")
+    recalculate.add_argument(
+        "--pair", nargs=2, action="append", metavar=("PRODUCT", "LOCATION"), help="only this pair"
+    )
+    usual = ReorderPolicy()
+    for command in (schedule, recalculate):
+        command.add_argument("--lookback-days", type=int, default=usual.lookback_days)
+        command.add_argument("--service-level", type=float, default=usual.service_level)
+        command.add_argument("--default-lead-days", type=float, default=usual.default_lead_days)
+        command.add_argument("--cap-ratio", type=float, default=usual.cap_ratio)
+        command.add_argument("--no-cap", dest="cap_ratio", action="store_const", const=None)
+
+
+def _add_other_jobs(commands: _Commands) -> None:
+    for name, job in FILE_JOBS.items():
+        _add_inbound_options(commands.job(name, job, _file_job))
+    for name, (job, table) in FEED_JOBS.items():
+        command = commands.job(name, job, _feed_job, table=table)
+        command.add_argument("--feed", help=f"Parquet path (default: the table {table})")
+    for name, job in TABLE_JOBS.items():
+        commands.job(name, job, _table_job, operands=[])
+    for name, job in TRAINING_JOBS.items():
+        commands.job(name, job, _table_job).add_argument(
+            "operands", nargs=1, type=date.fromisoformat, metavar="day"
+        )
+    commands.job("compact", publishing.compact_table, _table_job).add_argument(
+        "operands", nargs=1, choices=sorted(schemas.TABLES), metavar="table"
+    )
+    extract = commands.job("extract-status", publishing.extract_stock_status, _extract_status)
+    extract.add_argument("--location", action="append", help="a location name")
+    extract.add_argument("--category", action="append")
+    extract.add_argument("--moved", action="append", type=datetime.fromisoformat)
+
+
+def _add_streams(commands: _Commands) -> None:
+    _add_inbound_options(commands.stream("stream-deliveries", stream_deliveries, _file_stream))
+    for name, (stream, table) in FEED_STREAMS.items():
+        command = commands.stream(name, stream, _feed_stream, table=table)
+        command.add_argument("feed", help=f"the folder in which Parquet files of {table} land")
+
+
+def _add_inbound_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--inbound", help="root of the inbound folders (default: captured lines)")
+    command.add_argument("--encoding", default="UTF-8")
+
+
+def _query(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Run a ready-made query, which leaves the warehouse as it is."""
+    return ready_made_queries()[args.name](warehouse.spark, warehouse.root.path)
+
+
+def _sql(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Run Spark SQL on the tables, with the functions stock_value() and supplier_rating()."""
+    register_sql(warehouse.snapshot())
+    return warehouse.spark.sql(args.statement)
+
+
+def _violations(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """List the values in some tables that break a declared rule."""
+    return integrity.rule_violations(warehouse, [schemas.TABLES[name] for name in args.table])
+
+
+def _orphans(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """List the ids that any table names but whose own table lacks them."""
+    tables = warehouse.snapshot()
+    present = [table for table in schemas.CHECKED_TABLES if table.name in tables]
+    return integrity.foreign_key_orphans(tables, present)
+
+
+def _runs(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """List how the last attempt at each run of each job ended, newest first."""
+    return log_history(latest_runs(warehouse.run_log.read()), "start_ts", "run_id")
+
+
+def _daily_schedule(warehouse: Warehouse, args: Arguments) -> None:
+    replenishment.run_daily_schedule(warehouse, args.at.date(), _policy(args))
+
+
+def _recalculate(warehouse: Warehouse, args: Arguments) -> None:
+    run, policy = Run(args.at), _policy(args)
+    if args.pair:
+        pairs = warehouse.spark.createDataFrame(args.pair, schemas.PAIR)
+        replenishment.recalculate_chosen_pairs(warehouse, run, pairs, policy, args.alerts)
+    else:
+        replenishment.recalculate_reorder_points(warehouse, run, policy, args.alerts)
+
+
+def _file_job(warehouse: Warehouse, args: Arguments) -> None:
+    args.function(warehouse, Run(args.at), _inbound(warehouse, args))
+
+
+def _feed_job(warehouse: Warehouse, args: Arguments) -> None:
+    reader = warehouse.spark.read.schema(schemas.TABLES[args.table].ddl)
+    feed = reader.parquet(args.feed) if args.feed else warehouse[args.table]
+    args.function(warehouse, Run(args.at), feed)
+
+
+def _table_job(warehouse: Warehouse, args: Arguments) -> None:
+    args.function(warehouse, Run(args.at), *args.operands)
+
+
+def _extract_status(warehouse: Warehouse, args: Arguments) -> None:
+    args.function(warehouse, Run(args.at), args.location, args.category, args.moved)
+
+
+def _file_stream(warehouse: Warehouse, args: Arguments) -> None:
+    options = StreamOptions(args.every)
+    args.function(warehouse, _inbound(warehouse, args), options).awaitTermination()
+
+
+def _feed_stream(warehouse: Warehouse, args: Arguments) -> None:
+    feed = folder_feed(warehouse.spark, args.table, args.feed)
+    args.function(warehouse, feed, StreamOptions(args.every)).awaitTermination()
+
+
+def _policy(args: Arguments) -> ReorderPolicy:
+    return ReorderPolicy(
+        args.lookback_days, args.service_level, args.default_lead_days, args.cap_ratio
+    )
+
+
+def _inbound(warehouse: Warehouse, args: Arguments) -> Inbound:
+    if args.inbound:
+        return InboundFolder(warehouse.spark, args.inbound, args.encoding)
+    return CapturedLines(warehouse)
+
+
+def _deliver(rows: DataFrame, args: Arguments) -> None:
+    if args.parquet:
+        rows.write.parquet(args.parquet)
+    if args.csv:
+        write_extract(rows, args.csv)
+    if not (args.parquet or args.csv):
+        rows.show(args.rows, truncate=False)
