@@ -55,6 +55,14 @@ SELECT product_id, location_id, avg_daily, sd_daily, lead_time, reorder_level AS
 FROM {REORDER_POINTS}
 """
 
+# The alert log without its ids and its user.
+REORDER_ALERTS = f"""
+SELECT product_id, location_id, current_stock, new_level AS reorder_level,
+    TIMESTAMP '2025-08-31 02:00:00' AS alerted_on
+FROM {REORDER_POINTS}
+WHERE alert
+"""
+
 REORDER_SPOT_RECALC = f"""
 SELECT product_id, location_id, new_level, alert
 FROM ({_reorder_points("2025-05-03", 2.33)}) p

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +26,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings when it starts, so streams start one at a time.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -78,5 +82,5 @@ def start_stream(
         .trigger(**trigger)
         .foreachBatch(on_batch)
     )
-    with temporary_settings(spark, STATE_SETTINGS):
+    with _starting, temporary_settings(spark, STATE_SETTINGS):
         return writer.start()
