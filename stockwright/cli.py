@@ -18,7 +18,7 @@ from stockwright.operators.replenishment import ReorderPolicy
 from stockwright.session import build_session
 from stockwright.sources.extracts import write_extract
 from stockwright.sources.feeds import folder_feed
-from stockwright.sources.inbound import CapturedLines, Inbound, InboundFolder
+from stockwright.sources.inbound import open_inbound
 from stockwright.sources.warehouse import Warehouse
 from stockwright.sql_access import register_sql
 from stockwright.streaming import dashboards
@@ -100,7 +100,7 @@ class _Commands:
         self._subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def job(self, name: str, function: Callable, handler: Handler, **fixed):
-        command = self._add(name, function, handler, **fixed)
+        command = self._writer(name, function, handler, **fixed)
         command.add_argument(
             "--at",
             type=datetime.fromisoformat,
@@ -110,7 +110,7 @@ class _Commands:
         return command
 
     def stream(self, name: str, function: Callable, handler: Handler, **fixed):
-        command = self._add(name, function, handler, **fixed)
+        command = self._writer(name, function, handler, **fixed)
         command.add_argument("--every", help='keep running at this interval, such as "1 minute"')
         return command
 
@@ -121,13 +121,17 @@ class _Commands:
         command.add_argument("--rows", type=int, default=20, help="otherwise, how many to print")
         return command
 
+    def _writer(self, name: str, function: Callable, handler: Handler, **fixed):
+        command = self._add(name, function, handler, **fixed)
+        command.add_argument("--tables", help="where a new warehouse finds its opening tables")
+        return command
+
     def _add(self, name: str, function: Callable, handler: Handler, **fixed):
         summary = function.__doc__.splitlines()[0].replace("``", "")
         command = self._subparsers.add_parser(name, help=summary, description=summary)
         command.add_argument("warehouse", help="the warehouse's root folder")
-        command.add_argument("--tables", help="folder of the opening tables (default: the root)")
         command.add_argument("--master", help="Spark master, if not set by spark-submit")
-        command.set_defaults(function=function, handler=handler, **fixed)
+        command.set_defaults(function=function, handler=handler, tables=None, **fixed)
         return command
 
 
@@ -148,7 +152,9 @@ def _add_listings(commands: _Commands) -> None:
     commands.listing("sql", _sql).add_argument("statement")
     checked = [table.name for table in schemas.CHECKED_TABLES]
     commands.listing("violations", _violations).add_argument("table", nargs="+", choices=checked)
+    commands.listing("duplicates", _duplicates).add_argument("table", nargs="+", choices=checked)
     commands.listing("orphans", _orphans)
+    commands.listing("paths", _paths)
     commands.listing("runs", _runs)
 
 
@@ -219,6 +225,17 @@ def _violations(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return integrity.rule_violations(warehouse, [schemas.TABLES[name] for name in args.table])
 
 
+def _duplicates(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """List the values that repeat in a unique key of some tables."""
+    return integrity.key_violations(warehouse, [schemas.TABLES[name] for name in args.table])
+
+
+def _paths(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """List the folders that published tables and outputs lie in, which housekeeping must keep."""
+    paths = [(path,) for path in warehouse.snapshot().paths_in_use()]
+    return warehouse.spark.createDataFrame(paths, "path string")
+
+
 def _orphans(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """List the ids that any table names but whose own table lacks them."""
     tables = warehouse.snapshot()
@@ -245,7 +262,7 @@ def _recalculate(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def _file_job(warehouse: Warehouse, args: Arguments) -> None:
-    args.function(warehouse, Run(args.at), _inbound(warehouse, args))
+    args.function(warehouse, Run(args.at), open_inbound(warehouse, args.inbound, args.encoding))
 
 
 def _feed_job(warehouse: Warehouse, args: Arguments) -> None:
@@ -263,8 +280,8 @@ def _extract_status(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def _file_stream(warehouse: Warehouse, args: Arguments) -> None:
-    options = StreamOptions(args.every)
-    args.function(warehouse, _inbound(warehouse, args), options).awaitTermination()
+    inbound = open_inbound(warehouse, args.inbound, args.encoding)
+    args.function(warehouse, inbound, StreamOptions(args.every)).awaitTermination()
 
 
 def _feed_stream(warehouse: Warehouse, args: Arguments) -> None:
@@ -278,12 +295,6 @@ def _policy(args: Arguments) -> ReorderPolicy:
     )
 
 
-def _inbound(warehouse: Warehouse, args: Arguments) -> Inbound:
-    if args.inbound:
-        return InboundFolder(warehouse.spark, args.inbound, args.encoding)
-    return CapturedLines(warehouse)
-
-
 def _deliver(rows: DataFrame, args: Arguments) -> None:
     if args.parquet:
         rows.write.parquet(args.parquet)

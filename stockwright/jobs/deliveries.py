@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.dates import moment
 from stockwright.functions.identifiers import ERROR_ID
 from stockwright.jobs.records import append_numbered
-from stockwright.jobs.runs import Run, restartable
+from stockwright.jobs.runs import Run, restartable, side_by_side
 from stockwright.operators import deliveries
 from stockwright.operators.ordering import sort_into_slices
 from stockwright.operators.suppliers import respell_months
@@ -25,21 +25,39 @@ def import_deliveries(tables: Draft, run: Run, inbound: Inbound) -> None:
     Every record is either merged, superseded by a later one for the same delivery, or logged with
     its first fault. What the merge wrote is kept in ``merged_deliveries``.
     """
-    winners = take_in_records(tables, run, inbound.records(DELIVERY_FILES), "import_deliveries")
-    merge_winners(tables, run, winners)
+    import_records(tables, run, inbound.records(DELIVERY_FILES), "import_deliveries")
 
 
-def take_in_records(tables: Draft, run: Run, records: DataFrame, job: str) -> DataFrame:
-    """Stage records with the malformed dates purged, log the refused, and return those to merge."""
+def import_records(
+    tables: Draft, run: Run, records: DataFrame, job: str, keep_file_order: bool = False
+) -> None:
+    """Stage records with the malformed dates purged, log the refused, and merge the winners.
+
+    With ``keep_file_order``, ``delivery_origins`` remembers the file and line that each delivery
+    has its values from, and a record from an earlier place than that is not merged.
+    """
     judged = pin(_judged(tables, records))
     batch_id = run.batch_id(BATCH_PREFIX)
-    staged = deliveries.staging_rows(judged, batch_id, run.at)
-    tables.replace_partition(STAGING, batch_id, deliveries.without_malformed_dates(staged))
-    _log_refused_records(tables, run, judged, job)
-    return deliveries.winning_versions(judged, FILE_ORDER)
+    staged = deliveries.without_malformed_dates(deliveries.staging_rows(judged, batch_id, run.at))
+
+    def merge() -> None:
+        winners = deliveries.winning_versions(judged, FILE_ORDER)
+        if keep_file_order:
+            winners = pin(deliveries.not_superseded(winners, tables["delivery_origins"]))
+            tables.upsert("delivery_origins", winners)
+        else:
+            winners = pin(winners)
+        _merge(tables, run, winners)
+
+    side_by_side(
+        tables,
+        merge,
+        lambda: tables.replace_partition(STAGING, batch_id, staged),
+        lambda: _log_errors(tables, run, deliveries.refused_records(judged), job),
+    )
 
 
-def merge_winners(tables: Draft, run: Run, winners: DataFrame) -> None:
+def _merge(tables: Draft, run: Run, winners: DataFrame) -> None:
     """Upsert one version per delivery into the history."""
     upserts = deliveries.delivery_upserts(tables["supplier_performance"], winners)
     batch_id = F.lit(run.batch_id(BATCH_PREFIX))
@@ -51,7 +69,7 @@ def merge_winners(tables: Draft, run: Run, winners: DataFrame) -> None:
 def validate_deliveries(tables: Draft, run: Run, inbound: Inbound) -> None:
     """Log the records that an import would refuse, without importing anything."""
     judged = _judged(tables, inbound.records(DELIVERY_FILES))
-    _log_refused_records(tables, run, pin(judged), "validate_deliveries")
+    _log_errors(tables, run, deliveries.refused_records(pin(judged)), "validate_deliveries")
 
 
 @restartable(BATCH_PREFIX)
@@ -83,9 +101,13 @@ def merge_staged_deliveries(tables: Draft, run: Run, batch_ids: list[str] | None
             tables.read(STAGING, batch_ids), tables["purchase_orders"], tables["suppliers"]
         )
     )
-    origin = F.lit(STAGING).alias("src_file"), F.lit(None).cast("bigint").alias("line_no")
-    _log_errors(tables, run, deliveries.refused(judged, *origin), "merge_staged_deliveries")
-    merge_winners(tables, run, deliveries.winning_versions(judged, deliveries.STAGING_ORDER))
+    winners = deliveries.winning_versions(judged, deliveries.STAGING_ORDER)
+    skipped = deliveries.skipped_rows(judged)
+    side_by_side(
+        tables,
+        lambda: _merge(tables, run, pin(winners)),
+        lambda: _log_errors(tables, run, skipped, "merge_staged_deliveries"),
+    )
 
 
 @restartable()
@@ -99,11 +121,6 @@ def _judged(tables: Draft, records: DataFrame) -> DataFrame:
     return deliveries.judge_delivery_records(records, orders, suppliers)
 
 
-def _log_refused_records(tables: Draft, run: Run, judged: DataFrame, job: str) -> None:
-    errors = deliveries.refused(judged, F.col("file_name").alias("src_file"), "line_no")
-    _log_errors(tables, run, errors, job)
-
-
 def _log_errors(tables: Draft, run: Run, errors: DataFrame, job: str) -> None:
     tags = {
         "package_name": F.lit(job),
@@ -111,4 +128,4 @@ def _log_errors(tables: Draft, run: Run, errors: DataFrame, job: str) -> None:
         "logged_ts": moment(run.at),
     }
     entries = sort_into_slices(errors, ["src_file", "line_no", "raw_line"])
-    append_numbered(tables, "etl_error_log", entries.with_columns(tags), ERROR_ID)
+    append_numbered(tables, "etl_error_log", entries, ERROR_ID, **tags)

@@ -1,25 +1,23 @@
 """Jobs on the other inbound files: table loads, the product summary and stock reconciliation."""
 
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.jobs.runs import Run, restartable
+from stockwright.jobs.runs import Run, restartable, side_by_side
 from stockwright.operators import loading, product_files, stock_files
 from stockwright.operators.keyed import union_all
 from stockwright.schemas import INVENTORY
 from stockwright.sources import inbound as files
 from stockwright.sources.extracts import write_extract
-from stockwright.sources.inbound import FILE_ORDER, Inbound
+from stockwright.sources.inbound import FILE_ORDER, Inbound, Layout
 from stockwright.sources.scratch import pin
 from stockwright.sources.warehouse import Draft
 
-# Parents come before the tables that refer to them.
-LOAD_ORDER = (
-    files.LOCATION_FILES,
-    files.SUPPLIER_FILES,
-    files.PRODUCT_FILES,
-    files.STOCK_FILES,
-    files.ORDER_FILES,
-)
+MASTER_FILES = (files.LOCATION_FILES, files.SUPPLIER_FILES, files.PRODUCT_FILES)
+# These name rows of the master tables, so they are loaded second.
+DEPENDENT_FILES = (files.STOCK_FILES, files.ORDER_FILES)
 
 
 @restartable()
@@ -29,15 +27,18 @@ def load_tables(tables: Draft, run: Run, inbound: Inbound) -> None:
     The first good record of each id is loaded. Every record's verdict goes to ``load_verdicts``,
     and the text of those not loaded to ``load_quarantine``.
     """
-    verdicts = []
-    for layout in LOAD_ORDER:
+
+    def load(layout: Layout) -> DataFrame:
         typed = loading.typed_records(inbound.records(layout), layout)
         judged = pin(loading.refuse_orphans(typed, layout.table, tables))
         tables.replace(layout.table.name, loading.first_versions(judged, layout.table))
-        verdicts.append(loading.final_verdicts(judged, layout))
-    every_record = union_all(verdicts)
-    tables.replace("load_verdicts", every_record)
-    tables.replace("load_quarantine", every_record.where(F.col("verdict") != loading.LOADED))
+        return loading.record_verdicts(judged, layout)
+
+    verdicts = []
+    for layouts in (MASTER_FILES, DEPENDENT_FILES):
+        verdicts += side_by_side(tables, *(partial(load, layout) for layout in layouts))
+    settled = tables.replace("load_verdicts", loading.settle_duplicates(union_all(verdicts)))
+    tables.replace("load_quarantine", settled.where(F.col("verdict") != loading.LOADED))
 
 
 @restartable()
@@ -49,20 +50,24 @@ def load_purchase_orders(tables: Draft, run: Run, inbound: Inbound) -> None:
     layout = files.ORDER_FILES
     typed = loading.typed_records(inbound.records(layout), layout)
     judged = pin(loading.refuse_failed_checks(typed, layout.table))
-    tables.replace(layout.table.name, loading.last_versions(judged, layout.table))
-    tables.replace("order_quarantine", judged.where(F.col("verdict").isNotNull()))
+    side_by_side(
+        tables,
+        lambda: tables.replace(layout.table.name, loading.last_versions(judged, layout.table)),
+        lambda: tables.replace("order_quarantine", judged.where(F.col("verdict").isNotNull())),
+    )
 
 
 @restartable()
 def summarize_products(tables: Draft, run: Run, inbound: Inbound) -> None:
-    """Validate the product files, and write the extracts ``product_summary`` and ``product_rejects``.
+    """Validate the product files, and write a summary of the good records and a list of the rest.
 
-    The summary is also kept as a table.
+    These are the extracts ``product_summary``, which is also kept as a table, and
+    ``product_rejects``.
     """
     judged = pin(product_files.judge_product_records(inbound.records(files.PRODUCT_FILES)))
     summary = tables.replace("product_summary", product_files.product_summary(judged))
-    write_extract(summary, tables.new_output("product_summary"))
-    write_extract(product_files.product_rejects(judged), tables.new_output("product_rejects"))
+    rejects = product_files.product_rejects(judged)
+    _write_extracts(tables, product_summary=summary, product_rejects=rejects)
 
 
 @restartable()
@@ -77,11 +82,17 @@ def reconcile_stock(
     judged = stock_files.reconcile_stock_records(inbound.records(files.STOCK_FILES), threshold)
     routed = tables.replace("stock_reconciliation", judged)
     figures = [*INVENTORY.columns, "variance", "reorder_flag", "overstock_flag"]
-    extracts = {
-        "stock_exceptions": (stock_files.EXCEPTION, figures),
-        "stock_reconciled": (stock_files.NORMAL, figures),
-        "stock_rejects": (stock_files.REJECTED, [*FILE_ORDER, "raw_line"]),
-    }
-    for name, (route, columns) in extracts.items():
-        rows = routed.where(F.col("route") == route).select(*columns)
-        write_extract(rows, tables.new_output(name))
+    route = F.col("route")
+    _write_extracts(
+        tables,
+        stock_exceptions=routed.where(route == stock_files.EXCEPTION).select(*figures),
+        stock_reconciled=routed.where(route == stock_files.NORMAL).select(*figures),
+        stock_rejects=routed.where(route == stock_files.REJECTED).select(*FILE_ORDER, "raw_line"),
+    )
+
+
+def _write_extracts(tables: Draft, **extracts: DataFrame) -> None:
+    side_by_side(
+        tables,
+        *(partial(write_extract, rows, tables.new_output(name)) for name, rows in extracts.items()),
+    )

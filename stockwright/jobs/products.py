@@ -1,13 +1,13 @@
 """Renaming and deleting products across all tables at once."""
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame
 
-from stockwright.functions.amounts import total
 from stockwright.jobs.records import audit
-from stockwright.jobs.runs import Run, restartable
+from stockwright.jobs.runs import Run, restartable, side_by_side
 from stockwright.operators import product_keys
-from stockwright.operators.keyed import union_all
 from stockwright.sources.scratch import pin
 from stockwright.sources.warehouse import Draft
 
@@ -41,45 +41,22 @@ def rename_products(tables: Draft, run: Run, proposals: DataFrame | None = None)
         proposals = product_keys.slash_repairs(before["products"])
     judged = pin(product_keys.judge_renames(proposals, before["products"]))
     renames = product_keys.accepted_renames(judged)
-    after = {
-        name: tables.replace(name, product_keys.renamed_rows(rows, renames))
-        for name, rows in before.items()
-    }
-    verify_references(before, after)
-    audit(tables, run, product_keys.rename_edits(before["inventory_master"], renames))
-    report = product_keys.with_rewritten_counts(
-        judged,
-        inventory_rows=before["inventory_master"],
-        transaction_rows=before["inventory_transactions"],
-        line_rows=before["po_line_items"],
+    edits = product_keys.rename_edits(before["inventory_master"], renames)
+    after, usage, _ = side_by_side(
+        tables,
+        lambda: _rewrite(tables, before, lambda rows: product_keys.renamed_rows(rows, renames)),
+        lambda: pin(product_keys.rows_per_product(before)),
+        lambda: audit(tables, run, edits),
     )
-    tables.replace("product_renames", report)
-
+    _verify(usage, product_keys.rows_per_product(after))
+    tables.replace("product_renames", product_keys.with_rewritten_counts(judged, usage))
 
-def verify_references(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> None:
-    """Raise unless each table has as many rows as before, and no fewer with exactly one product."""
-    old, new = _census(before), _census(after)
-    for name in before:
-        if new[name].rows != old[name].rows or new[name].resolved < old[name].resolved:
-            raise IntegrityError(f"{name} went from {old[name]} to {new[name]}")
 
-
-def _census(tables: dict[str, DataFrame]) -> dict[str, Row]:
-    """Per table, its ``rows`` and how many of them are ``resolved`` to exactly one product."""
-    ids = union_all(
-        rows.select("product_id", F.lit(name).alias("table")) for name, rows in tables.items()
-    )
-    per_product = ids.groupBy("product_id").agg(
-        *(F.count_if(F.col("table") == name).alias(name) for name in tables)
-    )
-    counts = (
-        F.struct(
-            total(name).alias("rows"),
-            total(F.when(F.col("products") == 1, F.col(name))).alias("resolved"),
-        ).alias(name)
-        for name in tables
-    )
-    return per_product.agg(*counts).first().asDict()
+def _verify(usage_before: DataFrame, usage_after: DataFrame) -> None:
+    before, after = product_keys.census(usage_before), product_keys.census(usage_after)
+    for name, old in before.items():
+        if after[name].rows != old.rows or after[name].resolved < old.resolved:
+            raise IntegrityError(f"{name} went from {old} to {after[name]}")
 
 
 @restartable()
@@ -93,19 +70,20 @@ def delete_products(tables: Draft, run: Run, product_ids: DataFrame | None = Non
     if product_ids is None:
         product_ids = product_keys.retired_products(before["products"])
     doomed = pin(product_ids.select("product_id"))
-    counts = []
-    for name, rows in before.items():
-        remaining = tables.replace(name, product_keys.without_products(rows, doomed))
-        for column, counted in (("rows_before", rows), ("rows_after", remaining)):
-            counts.append(counted.agg(F.lit(name).alias("table_name"), F.count("*").alias(column)))
-    audit(tables, run, product_keys.deletion_edits(before["inventory_master"], doomed))
-    report = (
-        union_all(counts)
-        .groupBy("table_name")
-        .agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
-        .withColumn("rows_deleted", F.col("rows_before") - F.col("rows_after"))
+    edits = product_keys.deletion_edits(before["inventory_master"], doomed)
+    after, _ = side_by_side(
+        tables,
+        lambda: _rewrite(tables, before, lambda rows: product_keys.without_products(rows, doomed)),
+        lambda: audit(tables, run, edits),
     )
-    tables.replace("product_deletions", report)
+    tables.replace("product_deletions", product_keys.deletion_counts(before, after))
+
+
+def _rewrite(
+    tables: Draft, before: dict[str, DataFrame], change: Callable[[DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    writes = (partial(tables.replace, name, change(rows)) for name, rows in before.items())
+    return dict(zip(before, side_by_side(tables, *writes)))
 
 
 def _product_tables(tables: Draft) -> dict[str, DataFrame]:

@@ -19,9 +19,9 @@ def extract_stock_status(
     categories: Choice = None,
     movement_dates: Choice = None,
 ) -> None:
-    """Write the filtered stock report as the extract ``stock_status``, one folder per location name.
+    """Write the filtered stock report as the extract ``stock_status``, a folder per location.
 
-    The rows are also kept in the table of that name.
+    Locations that share a name share a folder. The rows are also kept in the table of that name.
     """
     stock = reports.named_stock(
         tables["inventory_master"],

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.identifiers import AUDIT_ID, IdFormat
-from stockwright.jobs.runs import Run
+from stockwright.jobs.runs import Run, side_by_side
 from stockwright.operators.edits import audit_fields, final_states
 from stockwright.operators.logs import highest_number
 from stockwright.operators.ordering import SortedRows, sort_into_slices
@@ -14,28 +14,42 @@ from stockwright.schemas import TABLES
 from stockwright.sources.warehouse import Draft
 
 
-def append_numbered(tables: Draft, log: str, entries: SortedRows, id_format: IdFormat) -> None:
-    """Append entries to a log under gapless ids that go on from its last one."""
+def append_numbered(
+    tables: Draft, log: str, entries: SortedRows, id_format: IdFormat, **fields: Column
+) -> None:
+    """Append entries to a log under gapless ids that go on from its last one.
+
+    ``fields`` are further columns, which are computed only now and so stay out of the sort.
+    """
     if entries.count == 0:
         return
     (id_column,) = TABLES[log].key
     after = tables.last_number(log)
     if after is None:
         after = highest_number(tables[log], id_column) if log in tables else 0
-    numbered = entries.numbered(id_column, after)
-    identified = numbered.withColumn(id_column, id_format.render(F.col(id_column)))
-    tables.append(log, identified, last_number=after + entries.count)
+    fields[id_column] = id_format.render(F.col(id_column))
+    records = entries.numbered(id_column, after).withColumns(fields)
+    tables.append(log, records, last_number=after + entries.count)
 
 
-def audit(tables: Draft, run: Run, edits: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """Append stock edits to the audit trail in ``order``, and return them as pinned on the way."""
-    in_order = sort_into_slices(edits, [*order, "inventory_id"])
-    records = in_order.with_columns(audit_fields(edits, run.at, run.user))
-    append_numbered(tables, "audit_trail", records, AUDIT_ID)
-    return in_order.rows
+def audit(tables: Draft, run: Run, edits: DataFrame) -> None:
+    """Audit stock edits, at most one per row, that the job stores by rewriting the stock table."""
+    _append_audit(tables, run, sort_into_slices(edits, ["inventory_id"]))
 
 
 def edit_stock(tables: Draft, run: Run, edits: DataFrame, order: Sequence[str] = ()) -> None:
     """Apply edits to the stock table and audit each. Several edits of one row need an ``order``."""
-    audited = audit(tables, run, edits, order)
-    tables.upsert("inventory_master", final_states(audited, order), deleted=F.col("deleted"))
+    in_order = sort_into_slices(edits, [*order, "inventory_id"])
+    if in_order.count == 0:
+        return
+    states = final_states(in_order.rows, order)
+    side_by_side(
+        tables,
+        lambda: tables.upsert("inventory_master", states, deleted=F.col("deleted")),
+        lambda: _append_audit(tables, run, in_order),
+    )
+
+
+def _append_audit(tables: Draft, run: Run, edits: SortedRows) -> None:
+    fields = audit_fields(edits.rows, run.at, run.user)
+    append_numbered(tables, "audit_trail", edits, AUDIT_ID, **fields)

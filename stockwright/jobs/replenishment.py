@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stockwright.functions.identifiers import ALERT_ID
 from stockwright.jobs.records import append_numbered, audit, edit_stock
-from stockwright.jobs.runs import Run, restartable, running_user
+from stockwright.jobs.runs import Run, restartable, running_user, side_by_side
 from stockwright.operators import demand, replenishment
 from stockwright.operators.ordering import sort_into_slices
 from stockwright.operators.replenishment import ReorderPolicy
@@ -27,13 +27,13 @@ def recalculate_reorder_points(
     The figures behind the levels are left in ``reorder_points``. Every new level is audited, and
     each row at or below it gets an alert.
     """
-    points = _publish_points(
-        tables, run, policy, tables["inventory_master"], tables["inventory_transactions"]
+    points = _store_points(tables, policy, tables["inventory_master"], _demand(tables, run, policy))
+    side_by_side(
+        tables,
+        lambda: tables.replace("inventory_master", replenishment.with_new_levels(points)),
+        lambda: audit(tables, run, replenishment.level_edits(points)),
+        lambda: append_alerts(tables, run, points) if raise_alerts else None,
     )
-    tables.replace("inventory_master", replenishment.with_new_levels(points))
-    audit(tables, run, replenishment.level_edits(points))
-    if raise_alerts:
-        append_alerts(tables, run, points)
 
 
 @restartable()
@@ -46,17 +46,24 @@ def recalculate_chosen_pairs(
 ) -> None:
     """Recalculate only the given products at the given locations. Unstocked pairs are skipped."""
     chosen = pin(tables["inventory_master"].join(pairs.select(*PAIR).distinct(), PAIR, "left_semi"))
-    movements = tables["inventory_transactions"].join(chosen, PAIR, "left_semi")
-    points = _publish_points(tables, run, policy, chosen, movements)
-    edit_stock(tables, run, replenishment.level_edits(points))
-    if raise_alerts:
-        append_alerts(tables, run, points)
+    # Spark moves this join down to the scan of the movements if the chosen rows are few.
+    daily = _demand(tables, run, policy).join(chosen, PAIR, "left_semi")
+    points = _store_points(tables, policy, chosen, daily)
+    side_by_side(
+        tables,
+        lambda: edit_stock(tables, run, replenishment.level_edits(points)),
+        lambda: append_alerts(tables, run, points) if raise_alerts else None,
+    )
+
+
+def _demand(tables: Draft, run: Run, policy: ReorderPolicy) -> DataFrame:
+    movements = tables["inventory_transactions"]
+    return demand.daily_demand(movements, run.at.date(), policy.lookback_days)
 
 
-def _publish_points(
-    tables: Draft, run: Run, policy: ReorderPolicy, inventory: DataFrame, movements: DataFrame
+def _store_points(
+    tables: Draft, policy: ReorderPolicy, inventory: DataFrame, daily: DataFrame
 ) -> DataFrame:
-    daily = demand.daily_demand(movements, run.at.date(), policy.lookback_days)
     lead_times = demand.observed_lead_times(tables["purchase_orders"], tables["po_line_items"])
     points = replenishment.reorder_points(inventory, daily, lead_times, policy)
     return tables.replace("reorder_points", points)

@@ -2,9 +2,14 @@
 
 import getpass
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import wraps
+from typing import Any
+
+from pyspark import inheritable_thread_target
 
 from stockwright.sources.run_log import FAILED, SKIPPED, SUCCEEDED
 from stockwright.sources.scratch import scratch_scope
@@ -84,3 +89,14 @@ def restartable(batch_prefix: str = "RUN") -> Callable[[Callable], Callable]:
         return job
 
     return decorate
+
+
+def side_by_side(tables: Draft, *steps: Callable[[], Any]) -> list:
+    """Run steps that write different tables at the same time, and return their results.
+
+    A job's smaller writes then use the executors that its larger ones leave idle.
+    """
+    with_job_properties = inheritable_thread_target(tables.spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, with_job_properties(step)) for step in steps]
+    return [step.result() for step in running]

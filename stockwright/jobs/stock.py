@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.dates import moment
 from stockwright.functions.identifiers import TRANSFER_ID
 from stockwright.jobs.records import append_numbered, edit_stock
-from stockwright.jobs.runs import Run, restartable
+from stockwright.jobs.runs import Run, restartable, side_by_side
 from stockwright.operators import changes, postings, transfers
 from stockwright.operators.arrivals import sort_out_arrivals
 from stockwright.operators.keyed import union_all
@@ -37,13 +37,21 @@ def transfer_stock(
     if arrivals.overruled is not None:
         undone = transfers.reversed_moves(arrivals.overruled.where(transfers.is_accepted()))
         opening = transfers.stock_after(inventory, undone)
-    judged = transfers.carry_out_transfers(arrivals.entries.distinct(), opening, wave_size)
+    judged = transfers.carry_out_transfers(arrivals.entries, opening, wave_size)
     outcomes = tables.append("transfer_outcomes", _with_revision(judged, arrivals.revision))
 
     moves = transfers.net_moves(outcomes, arrivals.overruled)
-    log = sort_into_slices(moves.withColumnRenamed("requested_at", "transfer_date"), ["request_seq"])
-    append_numbered(tables, "stock_transfers", log, TRANSFER_ID)
-    edit_stock(tables, run, transfers.transfer_edits(inventory, moves), ["change_seq", "inbound"])
+
+    def log_moves() -> None:
+        log = sort_into_slices(moves, ["request_seq"])
+        date = F.col("requested_at")
+        append_numbered(tables, "stock_transfers", log, TRANSFER_ID, transfer_date=date)
+
+    def move_stock() -> None:
+        edits = transfers.transfer_edits(inventory, moves)
+        edit_stock(tables, run, edits, order=["change_seq", "inbound"])
+
+    side_by_side(tables, log_moves, move_stock)
 
 
 @restartable()
@@ -66,9 +74,13 @@ def apply_inventory_changes(tables: Draft, run: Run, feed: DataFrame) -> None:
     judged = changes.judge_changes(arrivals.entries, opening)
     outcomes = tables.append("change_outcomes", _with_revision(judged, arrivals.revision))
 
-    tables.append("refused_changes", outcomes.where(~changes.is_applied()))
-    # A rewind has no change_seq, which puts it before the changes.
-    edit_stock(tables, run, union_all([changes.change_edits(outcomes), *rewinds]), ["change_seq"])
+    # A rewind has no change_seq, which sorts it before the changes.
+    edits = union_all([changes.change_edits(outcomes), *rewinds])
+    side_by_side(
+        tables,
+        lambda: edit_stock(tables, run, edits, order=["change_seq"]),
+        lambda: tables.append("refused_changes", outcomes.where(~changes.is_applied())),
+    )
 
 
 def _history(tables: Draft, name: str) -> DataFrame | None:
@@ -81,7 +93,10 @@ def _with_revision(outcomes: DataFrame, revision: int) -> DataFrame:
 
 @restartable()
 def post_transactions(tables: Draft, run: Run, transactions: DataFrame) -> None:
-    """Check movements and post each of them once, as ``post_new_transactions`` describes."""
+    """Check movements against the stock limits, and post each good one once.
+
+    See ``post_new_transactions`` for what is written.
+    """
     unseen = _not_stored(tables, transactions, ["posted_transactions", "refused_transactions"])
     post_new_transactions(tables, run, unseen)
 
@@ -94,12 +109,16 @@ def post_new_transactions(tables: Draft, run: Run, transactions: DataFrame) -> N
     to the run's time and is audited once. Its stock figure is not changed.
     """
     inventory = tables["inventory_master"]
-    judged = postings.judge_transactions(transactions, inventory)
-    verdicts = pin(judged)
-    posted = tables.append("posted_transactions", verdicts.where(postings.is_accepted()))
-    tables.append("refused_transactions", verdicts.where(~postings.is_accepted()))
-    tables.append("posting_counts", postings.count_verdicts(verdicts))
-    edit_stock(tables, run, postings.stamp_edits(inventory, posted, run.at))
+    judged = postings.judge_transactions(transactions, inventory).drop("inventory_id")
+    posted, refused = tables.append_split(
+        judged, postings.is_accepted(), "posted_transactions", "refused_transactions"
+    )
+    counts = postings.count_verdicts(postings.stored_verdicts(posted, refused))
+    side_by_side(
+        tables,
+        lambda: edit_stock(tables, run, postings.stamp_edits(inventory, posted, run.at)),
+        lambda: tables.append("posting_counts", counts),
+    )
 
 
 @restartable()
@@ -123,6 +142,6 @@ def _not_stored(tables: Draft, transactions: DataFrame, ledgers: list[str]) -> D
     existing = [name for name in ledgers if name in tables]
     if not existing:
         return distinct
-    months = [month for (month,) in transactions.selectExpr(BY_MONTH.expression).distinct().collect()]
+    months = [row[0] for row in transactions.selectExpr(BY_MONTH.expression).distinct().collect()]
     stored = union_all(tables.read(name, months).select("transaction_id") for name in existing)
     return distinct.join(stored, "transaction_id", "left_anti")

@@ -13,7 +13,7 @@ from stockwright.functions.amounts import value_of
 from stockwright.functions.logic import filled, first_match
 from stockwright.functions.stock import stock_effect
 from stockwright.operators import postings
-from stockwright.operators.keyed import once_each, splittable
+from stockwright.operators.keyed import once_each, rebalanced
 from stockwright.schemas import PAIR
 
 # Sizes are counted in steps of 5%, so even the busiest product has at most a few hundred counts.
@@ -70,10 +70,10 @@ def unusual_movements(
     """
     distance = _log_size() - F.col("centre")
     limit = F.greatest(min_deviations * F.col("spread"), F.lit(math.log(min_ratio)))
-    suspects = transactions.join(splittable(profiles), "product_id").where(F.abs(distance) >= limit)
+    suspects = transactions.join(rebalanced(profiles), "product_id").where(F.abs(distance) >= limit)
     usual = F.round(F.exp("centre")).cast("bigint")
     return (
-        postings.judge_transactions(suspects.distinct(), inventory)
+        postings.judge_transactions(rebalanced(suspects).distinct(), inventory)
         .where(postings.is_accepted())
         .select(
             "transaction_id",

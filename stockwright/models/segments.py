@@ -55,4 +55,5 @@ def segment_suppliers(measures: DataFrame, segments: int = 4) -> DataFrame:
     ratings = clustered.groupBy("cluster").agg(F.round(F.avg("avg_rating"), 10).alias("rating"))
     ranked = sorted(ratings.collect(), key=lambda row: (-row.rating, row.cluster))
     numbers = {row.cluster: number for number, row in enumerate(ranked)}
-    return clustered.select(*measures.columns, translate(F.col("cluster"), numbers).alias("segment"))
+    segment = translate(F.col("cluster"), numbers)
+    return clustered.select(*measures.columns, segment.alias("segment"))

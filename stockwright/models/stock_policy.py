@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.amounts import MONEY
 from stockwright.functions.logic import first_match, holds, is_active
 from stockwright.operators import demand
-from stockwright.operators.keyed import splittable, union_all
+from stockwright.operators.keyed import rebalanced, union_all
 from stockwright.schemas import PAIR
 from stockwright.sources.scratch import pin
 
@@ -138,7 +138,7 @@ def _optimized(rows: DataFrame, terms: PolicyTerms) -> DataFrame:
     shortage = F.least(F.col("allowance") * holding * lot / rate, F.lit(math.log(2)))
     safety = _whole_units(-scale * F.log(F.expm1(shortage)))
     reorder = _whole_units(mean) + safety
-    planned = modelled.join(splittable(allowances), "product_id").withColumns(
+    planned = modelled.join(rebalanced(allowances), "product_id").withColumns(
         {
             "basis": F.lit("optimized"),
             "new_safety_stock": safety,

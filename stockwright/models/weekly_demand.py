@@ -97,7 +97,7 @@ class WeeklyDemandModel:
 
 
 def with_actuals(forecast: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Put what was really issued beside a forecast, to judge it."""
+    """Put what was really issued beside a forecast, to measure its error."""
     return forecast.join(weekly, ["product_id", "week_start"], "left").select(
         "product_id", "week_start", or_zero("units").alias("actual_qty"), "forecast_qty"
     )

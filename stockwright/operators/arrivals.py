@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.operators.keyed import last_per_key, splittable
+from stockwright.operators.keyed import last_per_key, rebalanced
 from stockwright.sources.scratch import pin
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The entries to judge now.
+    """The entries that are due now.
 
     ``overruled`` are the outcomes so far of those among them that are judged again, or ``None`` if
     nothing came late. ``revision`` is higher than that of any of these outcomes.
@@ -41,7 +41,7 @@ def sort_out_arrivals(
     earliest = unseen.groupBy(subject).agg(F.min(sequence).alias("earliest"))
     overruled = pin(
         last_per_key(recent, [sequence], ["revision"])
-        .join(splittable(earliest), subject)
+        .join(rebalanced(earliest), subject)
         .where(F.col(sequence) > F.col("earliest"))
         .drop("earliest")
     )

@@ -13,9 +13,14 @@ from stockwright.functions.parsing import has_iso_shape, read_date, read_number,
 from stockwright.operators.keyed import flag_known, last_per_key, union_all
 from stockwright.operators.logs import highest_number
 from stockwright.operators.ordering import sort_into_slices
-from stockwright.schemas import DELIVERIES, DELIVERY_KEY, DELIVERY_TEXT_COLUMNS, RATING
+from stockwright.schemas import (
+    DELIVERIES,
+    DELIVERY_KEY,
+    DELIVERY_TEXT_COLUMNS,
+    RATING,
+    STAGED_DELIVERIES,
+)
 from stockwright.sources.inbound import FILE_ORDER
-from stockwright.sources.scratch import pin
 
 # The most characters that staging holds in each field.
 STAGING_WIDTHS = dict.fromkeys(DELIVERY_TEXT_COLUMNS, 20) | {"performance_month": 10}
@@ -42,8 +47,10 @@ class Fault:
     err_message: str
 
     def column(self) -> Column:
-        parts = asdict(self).items()
-        return F.struct(*(F.lit(text).cast("string").alias(name) for name, text in parts))
+        """The fault as a constant struct."""
+        parts = asdict(self)
+        layout = ", ".join(f"{name}: string" for name in parts)
+        return F.struct(*map(F.lit, parts.values())).cast(f"struct<{layout}>")
 
 
 def scan_delivery_records(records: DataFrame) -> DataFrame:
@@ -154,9 +161,19 @@ def without_malformed_dates(staged: DataFrame) -> DataFrame:
     return staged.where(delivery & promised)
 
 
-def refused(judged: DataFrame, *kept: Column | str) -> DataFrame:
-    """The faults of judged rows in the columns of the error log, with the ``kept`` columns."""
-    return judged.where(F.col("fault").isNotNull()).select(*kept, "fault.*", "raw_line")
+def refused_records(judged: DataFrame) -> DataFrame:
+    """The faulty file records in the columns of the error log."""
+    origin = F.col("file_name").alias("src_file"), "line_no"
+    faulty = judged.where(filled("fault"))
+    return faulty.select(*origin, "fault.*", "raw_line", F.lit(1).alias("occurrences"))
+
+
+def skipped_rows(judged: DataFrame) -> DataFrame:
+    """The faulty staged rows in the columns of the error log; identical ones share an entry."""
+    origin = {"src_file": F.lit(STAGED_DELIVERIES.name), "line_no": F.lit(None).cast("bigint")}
+    faulty = judged.where(filled("fault")).select("fault.*", "raw_line")
+    counted = faulty.groupBy(*faulty.columns).agg(F.count("*").alias("occurrences"))
+    return counted.withColumns(origin)
 
 
 def winning_versions(judged: DataFrame, order: list[str]) -> DataFrame:
@@ -178,7 +195,7 @@ def delivery_upserts(history: DataFrame, winners: DataFrame) -> DataFrame:
     A winner overwrites every stored row with its key, with nulls too. Without such a row it is
     inserted under the next free id, since the ids that suppliers send may be blank or taken.
     """
-    winners = pin(winners.select(*DELIVERY_KEY, *MEASURES))
+    winners = winners.select(*DELIVERY_KEY, *MEASURES)
     stored = history.select("performance_id", *DELIVERY_KEY)
     new = winners.join(stored.select(*DELIVERY_KEY).distinct(), DELIVERY_KEY, "left_anti")
     inserted = _with_new_ids(new, DELIVERY_KEY, highest_number(history, "performance_id"))

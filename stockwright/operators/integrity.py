@@ -90,3 +90,13 @@ def duplicate_keys(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFr
         .agg(F.count("*").alias("row_count"))
         .where(F.col("row_count") > 1)
     )
+
+
+def key_violations(tables: Mapping[str, DataFrame], checked: Iterable[Table]) -> DataFrame:
+    """The repeated values of every key that the ``checked`` tables declare unique."""
+
+    def named_keys(table: Table) -> dict[str, Sequence[str]]:
+        keys = filter(None, [table.key, table.also_unique])
+        return {f"{table.name}({', '.join(key)})": key for key in keys}
+
+    return union_all(duplicate_keys(tables[table.name], named_keys(table)) for table in checked)

@@ -59,13 +59,13 @@ def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFr
     return rows.join(known, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def splittable(per_key: DataFrame) -> DataFrame:
-    """Prepare a result per key for being joined back to rows that may be skewed on that key.
+def rebalanced(rows: DataFrame) -> DataFrame:
+    """Rows spread evenly again, to stand between an aggregate and a join on the same key.
 
-    Spark would run such a join in the aggregate's own partitions, and it splits a hot key only
-    when both sides come straight from a shuffle. Reshuffling the small side makes that so.
+    Spark would otherwise run both in the same partitions, and it splits a hot key only in a join
+    that has its partitions to itself.
     """
-    return per_key.hint("rebalance")
+    return rows.hint("rebalance")
 
 
 def join_nulls_equal(

@@ -23,10 +23,11 @@ def _day() -> Column:
 
 
 def stock_movements(inventory: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Every movement as it was sent, copies included, beside the stock row that it concerns."""
+    """Every movement, with the ``times_sent`` of it, beside the stock row that it concerns."""
     stock = inventory.select("inventory_id", *PAIR, "current_stock", "last_movement")
     shown = ["transaction_id", "transaction_type", "quantity", "transaction_date"]
-    return transactions.join(stock, PAIR).select(*stock.columns, *shown)
+    movements = transactions.groupBy(*PAIR, *shown).agg(F.count("*").alias("times_sent"))
+    return movements.join(stock, PAIR).select(*stock.columns, *shown, "times_sent")
 
 
 def stock_card(inventory: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -64,18 +64,29 @@ def _unrefused(typed: DataFrame, table: Table) -> DataFrame:
     return typed.where(F.col("verdict").isNull()).select(*FILE_ORDER, *table.columns)
 
 
-def final_verdicts(typed: DataFrame, layout: Layout) -> DataFrame:
-    """The verdict of every record if the first good one of each key is loaded."""
+def record_verdicts(typed: DataFrame, layout: Layout) -> DataFrame:
+    """The records' verdicts in a form that all layouts share."""
+    folder, record_id = F.lit(layout.folder), F.col(layout.columns[0])
+    return typed.select(
+        folder.alias("folder"), *FILE_ORDER, record_id.alias("record_id"), "verdict", "raw_line"
+    )
+
+
+def settle_duplicates(verdicts: DataFrame) -> DataFrame:
+    """Of the unrefused records of one id and folder, call the first loaded and the rest duplicates.
+
+    Only records that are not loaded keep their text.
+    """
     firsts = (
-        typed.where(F.col("verdict").isNull())
-        .groupBy(*layout.table.key)
+        verdicts.where(F.col("verdict").isNull())
+        .groupBy("folder", "record_id")
         .agg(F.min(F.struct(*FILE_ORDER)).alias("place"))
-        .select("place.*", F.lit(LOADED).alias("loaded"))
+        .select("folder", "place.*", F.lit(LOADED).alias("loaded"))
     )
-    return typed.join(firsts, FILE_ORDER, "left").select(
-        F.lit(layout.folder).alias("folder"),
-        *FILE_ORDER,
-        F.col(layout.columns[0]).alias("record_id"),
-        F.coalesce("verdict", "loaded", F.lit("DUPLICATE_KEY")).alias("verdict"),
-        "raw_line",
+    # Joined by place, which is unique, rather than by id, which many records may share.
+    return verdicts.join(firsts, ["folder", *FILE_ORDER], "left").withColumns(
+        {
+            "verdict": F.coalesce("verdict", "loaded", F.lit("DUPLICATE_KEY")),
+            "raw_line": F.when(F.col("loaded").isNull(), F.col("raw_line")),
+        }
     )

@@ -2,23 +2,34 @@
 
 A window function sends each group through one task. Here the rows are instead range-partitioned
 into even slices, so that a large group spans many. Each slice is worked on by itself, and one
-summary row per slice tells the following slices where to start.
+summary row per slice tells the next slice where to start.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.amounts import or_zero
 from stockwright.operators.keyed import join_nulls_equal
 from stockwright.sources.scratch import pin
 
-_GROUP, _SLICE, _PLACE = "_group", "_slice", "_place"
+_GROUP, _SLICE, _PLACE, _CARRIED = "_group", "_slice", "_place", "_carried"
+
+
+class Slice(NamedTuple):
+    """A slice's rows have consecutive places. Its last group begins at ``tail_place``."""
+
+    number: int
+    rows: int
+    first_place: int
+    tail_place: int
 
 
 def sort_into_slices(
@@ -27,24 +38,34 @@ def sort_into_slices(
     """Sort rows by ``order`` within the groups named by ``within``, or as one group.
 
     The slices are pinned, because their bounds come from a sample and must not move between the
-    passes over them.
+    passes over them. There are at most as many as shuffle partitions.
     """
-    sliced = (
-        rows.repartitionByRange(*within, *order)
-        .sortWithinPartitions(*within, *order)
-        .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
-    )
+    marks = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    in_order = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
     if within:
-        return SortedRows(pin(sliced), tuple(within))
-    return SortedRows(pin(sliced.withColumn(_GROUP, F.lit(0))), (_GROUP,))
+        sliced = pin(in_order.withColumns(marks))
+        tail_place = F.max_by(_PLACE, F.struct(*within, -F.col(_PLACE)))
+    else:
+        sliced = pin(in_order.withColumns({**marks, _GROUP: F.lit(0)}))
+        tail_place = F.min(_PLACE)
+    described = sliced.groupBy(_SLICE).agg(F.count("*"), F.min(_PLACE), tail_place)
+    slices = sorted(map(Slice._make, described.collect()))
+    tail_starts = _of_slice({each.number: each.tail_place for each in slices})
+    tails = sliced.where(F.col(_PLACE) >= tail_starts)
+    return SortedRows(sliced, tails, list(within or [_GROUP]), slices)
 
 
 @dataclass(frozen=True, eq=False)
 class SortedRows:
-    """Rows cut into sorted slices."""
+    """Rows cut into sorted slices.
+
+    ``tails`` are the rows of each slice's last group, the only one that can go on in the next.
+    """
 
     sliced: DataFrame
-    keys: tuple[str, ...]
+    tails: DataFrame
+    keys: list[str]
+    slices: list[Slice]
 
     @property
     def rows(self) -> DataFrame:
@@ -52,19 +73,16 @@ class SortedRows:
 
     @property
     def count(self) -> int:
-        return sum(size.rows for size in self._slice_sizes)
-
-    def with_columns(self, columns: Mapping[str, Column]) -> SortedRows:
-        return replace(self, sliced=self.sliced.withColumns(dict(columns)))
+        return sum(each.rows for each in self.slices)
 
     def numbered(self, name: str, after: int = 0) -> DataFrame:
         """All rows with gapless numbers from ``after + 1``. Needs no further shuffle."""
         shifts = {}
-        for size in self._slice_sizes:
-            shifts[size[_SLICE]] = after + 1 - size.first_place
-            after += size.rows
-        shift_of_slice = F.lit([shifts.get(each, 0) for each in range(max(shifts, default=0) + 1)])
-        return self.with_columns({name: F.col(_PLACE) + shift_of_slice[F.col(_SLICE)]}).rows
+        for each in self.slices:
+            shifts[each.number] = after + 1 - each.first_place
+            after += each.rows
+        numbered = self.sliced.withColumn(name, F.col(_PLACE) + _of_slice(shifts))
+        return numbered.drop(_GROUP, _SLICE, _PLACE)
 
     def running(
         self,
@@ -77,50 +95,40 @@ class SortedRows:
         non-null value before the row, or null if there is none.
         """
         totals, previous = totals or {}, previous or {}
-        # At most one group goes on from each slice into the next, so the number of shuffle
-        # partitions bounds this table.
-        carried = F.broadcast(self._carried_in(totals, previous))
         in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(_PLACE)
         so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        added = {}
-        for name, value in totals.items():
-            added[name] = or_zero(F.sum(value).over(so_far)) + or_zero(f"_carried.{name}")
-        for name, value in previous.items():
-            earlier = F.last(value, ignorenulls=True).over(_before(in_slice))
-            added[name] = F.coalesce(earlier, f"_carried.{name}")
-        joined = join_nulls_equal(self.sliced, carried, [*self.keys, _SLICE], "left")
-        return replace(self, sliced=joined.withColumns(added).drop("_carried"))
-
-    def _carried_in(
-        self, totals: Mapping[str, Column], previous: Mapping[str, Column]
-    ) -> DataFrame:
-        """What earlier slices contribute, for each group that began before a slice."""
-        summaries = self.sliced.groupBy(*self.keys, _SLICE).agg(
+        before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+        added = {name: or_zero(F.sum(value).over(so_far)) for name, value in totals.items()}
+        added |= {name: F.last(value, True).over(before) for name, value in previous.items()}
+        frames = self.sliced, self.tails
+        if len(self.slices) > 1:
+            added |= {name: added[name] + or_zero(f"{_CARRIED}.{name}") for name in totals}
+            added |= {name: F.coalesce(added[name], f"{_CARRIED}.{name}") for name in previous}
+            carried = F.broadcast(self._carried(totals, previous))
+            frames = (join_nulls_equal(f, carried, [*self.keys, _SLICE], "left") for f in frames)
+        sliced, tails = (frame.withColumns(added).drop(_CARRIED) for frame in frames)
+        return replace(self, sliced=sliced, tails=tails)
+
+    def _carried(self, totals: Mapping[str, Column], previous: Mapping[str, Column]) -> DataFrame:
+        """One row per slice, whatever the size of the data: the state that it takes over."""
+        summaries = self.tails.groupBy(*self.keys, _SLICE).agg(
             *(F.sum(value).alias(name) for name, value in totals.items()),
             *(
                 F.max_by(value, F.when(value.isNotNull(), F.col(_PLACE))).alias(name)
                 for name, value in previous.items()
             ),
         )
-        earlier = _before(Window.partitionBy(*self.keys).orderBy(_SLICE))
-        carried = F.struct(
-            *(F.sum(name).over(earlier).alias(name) for name in totals),
-            *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in previous),
-        )
-        return (
-            summaries.withColumns({"_carried": carried, "_slices": F.count("*").over(earlier)})
-            .where(F.col("_slices") > 0)
-            .select(*self.keys, _SLICE, "_carried")
-        )
-
-    @cached_property
-    def _slice_sizes(self) -> list[Row]:
-        """One row per slice, in order."""
-        sizes = self.sliced.groupBy(_SLICE).agg(
-            F.count("*").alias("rows"), F.min(_PLACE).alias("first_place")
+        so_far = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        state = F.struct(
+            *(F.sum(name).over(so_far).alias(name) for name in totals),
+            *(F.last(name, True).over(so_far).alias(name) for name in previous),
         )
-        return sorted(sizes.collect())
+        following = _of_slice(dict(pairwise(each.number for each in self.slices)))
+        return summaries.select(*self.keys, state.alias(_CARRIED), following.alias(_SLICE))
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _of_slice(values: Mapping[int, int]) -> Column:
+    """The value that a row's slice has in a mapping; null if it has none."""
+    listed = [values.get(number) for number in range(max(values, default=0) + 1)]
+    # As text, the list reaches the JVM in one call; Spark folds it into a constant array.
+    return F.get(F.from_json(F.lit(json.dumps(listed)), "array<bigint>"), F.col(_SLICE))

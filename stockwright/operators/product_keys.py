@@ -1,10 +1,13 @@
 """Renaming and deleting products together with the rows that depend on them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from stockwright.functions.amounts import or_zero, total
 from stockwright.functions.stock import stock_row
-from stockwright.operators.keyed import flag_known, splittable
+from stockwright.operators.keyed import flag_known, rebalanced, union_all
 from stockwright.schemas import STOCK_ROW
 
 RENAMED, REFUSED = "renamed", "refused"
@@ -28,7 +31,7 @@ def judge_renames(proposals: DataFrame, products: DataFrame) -> DataFrame:
     judged = flag_known(proposals, taken, "new_id", "taken")
     for column in ("old_id", "new_id"):
         uses = proposals.groupBy(column).agg(F.count("*").alias(f"{column}_uses"))
-        judged = judged.join(splittable(uses), column, "left")
+        judged = judged.join(rebalanced(uses), column, "left")
     clear = ~F.col("taken") & (F.col("old_id_uses") == 1) & (F.col("new_id_uses") == 1)
     status = F.when(clear, RENAMED).otherwise(REFUSED)
     return judged.select("old_id", "new_id", status.alias("status"))
@@ -54,14 +57,39 @@ def rename_edits(inventory: DataFrame, renames: DataFrame) -> DataFrame:
     )
 
 
-def with_rewritten_counts(judged: DataFrame, **tables: DataFrame) -> DataFrame:
-    """Add, under each given name, how many of that table's rows a rename rewrites."""
-    renames = accepted_renames(judged)
-    for name, rows in tables.items():
-        per_product = rows.groupBy("product_id").agg(F.count("*").alias(name))
-        counts = per_product.join(renames, "product_id", "left_semi").toDF("old_id", name)
-        judged = judged.join(counts, "old_id", "left").fillna({name: 0})
-    return judged
+def rows_per_product(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per product id, how many rows of each table have it, in a column named after the table."""
+    ids = union_all(
+        rows.select("product_id", F.lit(name).alias("table")) for name, rows in tables.items()
+    )
+    counts = (F.count_if(F.col("table") == name).alias(name) for name in tables)
+    return ids.groupBy("product_id").agg(*counts)
+
+
+def census(usage: DataFrame) -> dict[str, Row]:
+    """Per table of ``rows_per_product``: its ``rows``, and those ``resolved`` to one product."""
+    counts = (
+        F.struct(
+            total(name).alias("rows"),
+            total(F.when(F.col("products") == 1, F.col(name))).alias("resolved"),
+        ).alias(name)
+        for name in usage.drop("product_id").columns
+    )
+    return usage.agg(*counts).first().asDict()
+
+
+def with_rewritten_counts(judged: DataFrame, usage: DataFrame) -> DataFrame:
+    """Add how many stock rows, movements and order lines each rename rewrites; 0 if refused."""
+    counted = {
+        "inventory_rows": "inventory_master",
+        "transaction_rows": "inventory_transactions",
+        "line_rows": "po_line_items",
+    }
+    renamed = F.col("status") == RENAMED
+    return judged.join(usage.withColumnRenamed("product_id", "old_id"), "old_id", "left").select(
+        *judged.columns,
+        *(or_zero(F.when(renamed, F.col(table))).alias(name) for name, table in counted.items()),
+    )
 
 
 def retired_products(products: DataFrame) -> DataFrame:
@@ -78,3 +106,18 @@ def deletion_edits(inventory: DataFrame, product_ids: DataFrame) -> DataFrame:
     return inventory.join(product_ids, "product_id", "left_semi").select(
         "inventory_id", stock_row().alias("old_row"), F.lit(None).cast(STOCK_ROW).alias("new_row")
     )
+
+
+def deletion_counts(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's number of rows before and after a deletion, and the difference."""
+    counts = union_all(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias(column))
+        for column, tables in (("rows_before", before), ("rows_after", after))
+        for name, rows in tables.items()
+    )
+    rows_before, rows_after = F.sum("rows_before"), F.sum("rows_after")
+    return counts.groupBy("table_name").agg(
+        rows_before.alias("rows_before"),
+        (rows_before - rows_after).alias("rows_deleted"),
+        rows_after.alias("rows_after"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.amounts import MONEY, or_zero, total, value_of
 from stockwright.functions.logic import filled, first_match, is_active
 from stockwright.functions.stock import is_short, needs_reorder, of_type
-from stockwright.operators.keyed import once_each, splittable
+from stockwright.operators.keyed import once_each, rebalanced
 
 
 def _has_status(*statuses: str) -> Column:
@@ -30,7 +30,7 @@ def line_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
         .join(orders, "po_number", "left")
         .select("po_number", "order_lines_total", difference.alias("amount_difference"))
     )
-    return priced.join(splittable(per_order), "po_number").select(
+    return priced.join(rebalanced(per_order), "po_number").select(
         *priced.columns, "order_lines_total", "amount_difference"
     )
 
@@ -85,7 +85,7 @@ def overdue_orders(
     low_products = inventory.where(needs_reorder()).select("product_id").distinct()
     waiting = (
         lines.join(overdue, "po_number", "left_semi")
-        .join(splittable(low_products), "product_id")
+        .join(rebalanced(low_products), "product_id")
         .groupBy("po_number")
         .agg(F.count_distinct("product_id").alias("short_products"))
     )
@@ -121,27 +121,11 @@ def purchase_suggestions(
         .groupBy("product_id")
         .agg(F.sum(F.col("reorder_level") - F.col("current_stock")).alias("shortfall"))
     )
-    score = F.col("avg_score")
-    preference = F.struct(score.isNull(), -score, "supplier_id", score)
-    candidates = (
-        suppliers.where(is_active())
-        .join(scores.select("supplier_id", score), "supplier_id", "left")
-        .select("supplier_id", preference.alias("candidate"))
-    )
-    live_orders = orders.where(_has_status("PENDING", "DELIVERED"))
-    sourcing = (
-        lines.join(live_orders.join(splittable(candidates), "supplier_id", "left"), "po_number")
-        .groupBy("product_id")
-        .agg(
-            F.sum(F.when(_has_status("PENDING"), F.col("quantity"))).alias("on_order"),
-            F.min(F.when(_has_status("DELIVERED"), F.col("candidate"))).alias("best"),
-        )
-    )
     to_buy = F.greatest(F.col("shortfall") - or_zero("on_order"), F.lit(0))
     return (
         products.where(is_active())
         .join(shortfalls, "product_id")
-        .join(sourcing, "product_id", "left")
+        .join(_sourcing(orders, lines, suppliers, scores), "product_id", "left")
         .select(
             "product_id",
             "shortfall",
@@ -152,3 +136,25 @@ def purchase_suggestions(
             F.col("best.avg_score").alias("supplier_score"),
         )
     )
+
+
+def _sourcing(
+    orders: DataFrame, lines: DataFrame, suppliers: DataFrame, scores: DataFrame
+) -> DataFrame:
+    """Each bought product's units ``on_order`` and ``best`` supplier, from one pass over lines."""
+    score = F.col("avg_score")
+    preference = F.struct(score.isNull(), -score, "supplier_id", score)
+    candidates = (
+        suppliers.where(is_active())
+        .join(scores.select("supplier_id", score), "supplier_id", "left")
+        .select("supplier_id", preference.alias("candidate"))
+    )
+    live_orders = orders.where(_has_status("PENDING", "DELIVERED"))
+    return (
+        lines.join(live_orders.join(rebalanced(candidates), "supplier_id", "left"), "po_number")
+        .groupBy("product_id")
+        .agg(
+            F.sum(F.when(_has_status("PENDING"), F.col("quantity"))).alias("on_order"),
+            F.min(F.when(_has_status("DELIVERED"), F.col("candidate"))).alias("best"),
+        )
+    )

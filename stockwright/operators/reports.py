@@ -13,7 +13,7 @@ from stockwright.functions.amounts import or_zero, total, value_of
 from stockwright.functions.dates import moment, second_text
 from stockwright.functions.logic import first_match, is_active, translate
 from stockwright.functions.stock import is_overstocked, is_short
-from stockwright.operators.keyed import join_nulls_equal, splittable, union_all
+from stockwright.operators.keyed import join_nulls_equal, rebalanced, union_all
 from stockwright.operators.ordering import sort_into_slices
 from stockwright.schemas import PAIR
 
@@ -43,7 +43,7 @@ def filter_by_choices(rows: DataFrame, **choices: Choice) -> DataFrame:
     """Keep the rows whose value in every named column is exactly one of those chosen."""
     for column, chosen in choices.items():
         if isinstance(chosen, DataFrame):
-            values = splittable(chosen.toDF(column).distinct())
+            values = rebalanced(chosen.toDF(column).distinct())
             rows = rows.join(values, column, "left_semi").select(*rows.columns)
         elif chosen is not None:
             values = [moment(each) if isinstance(each, datetime) else each for each in chosen]
@@ -88,7 +88,7 @@ def status_report(stock: DataFrame) -> DataFrame:
 def status_extract(stock: DataFrame) -> DataFrame:
     """The status report as flat rows, each carrying its subtotal as ``category_stock``."""
     subtotals = stock.groupBy(*_SECTION).agg(F.sum("current_stock").alias("category_stock"))
-    return stock.join(splittable(subtotals), _SECTION).select(
+    return stock.join(rebalanced(subtotals), _SECTION).select(
         "inventory_id", *_SECTION, *_STATUS_DETAILS, "category_stock"
     )
 

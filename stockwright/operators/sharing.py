@@ -7,7 +7,7 @@ from stockwright.functions.amounts import total
 from stockwright.functions.logic import filled
 from stockwright.functions.stock import of_type
 from stockwright.operators.components import connected_groups
-from stockwright.operators.keyed import splittable
+from stockwright.operators.keyed import rebalanced
 from stockwright.operators.ordering import sort_into_slices
 from stockwright.schemas import PAIR
 from stockwright.sources.scratch import pin
@@ -71,7 +71,7 @@ def sharing_pools(inventory: DataFrame, transactions: DataFrame) -> DataFrame:
         F.count("*").alias("pool_size"),
         total("headroom").alias("pool_headroom"),
     )
-    return members.join(splittable(pools), "group").drop("group", "headroom")
+    return members.join(rebalanced(pools), "group").drop("group", "headroom")
 
 
 def _transfer_links(inventory: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -79,8 +79,10 @@ def _transfer_links(inventory: DataFrame, transactions: DataFrame) -> DataFrame:
     note = ["product_id", "reference_no"]
     legs = pin(
         transactions.where(of_type("TRANSFER") & filled("reference_no"))
+        .select(*PAIR, "reference_no")
+        .distinct()
         .join(inventory.select("inventory_id", *PAIR), PAIR)
         .select(*note, F.col("inventory_id").alias("a"))
     )
     first_rows = legs.groupBy(*note).agg(F.min("a").alias("b"))
-    return legs.join(splittable(first_rows), note).select("a", "b")
+    return legs.join(rebalanced(first_rows), note).select("a", "b")

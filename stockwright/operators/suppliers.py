@@ -160,12 +160,11 @@ def scorecard(scored: DataFrame) -> DataFrame:
     return union_all([deliveries, summaries])
 
 
-def average_quality(deliveries: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """The mean quality rating of each known supplier's deliveries."""
-    ratings = deliveries.groupBy("supplier_id").agg(
+def average_quality(scored: DataFrame) -> DataFrame:
+    """The mean quality rating of each supplier's deliveries. Namesakes stay apart."""
+    return scored.groupBy("supplier_id").agg(
         F.count("quality_rating").alias("rated_deliveries"), mean_rating().alias("avg_rating")
     )
-    return ratings.join(suppliers, "supplier_id", "left_semi")
 
 
 def score_mix(scored: DataFrame) -> DataFrame:
@@ -183,16 +182,17 @@ def score_mix(scored: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trend(scored: DataFrame) -> DataFrame:
-    """Quality and punctuality per supplier and month, with the change from the month before."""
+def monthly_trend(deliveries: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Quality and punctuality per known supplier and booking month, against the month before."""
     months = (
-        scored.where(F.col("month").isNotNull())
-        .groupBy("supplier_id", "month")
+        deliveries.groupBy("supplier_id", booking_month(F.col("performance_month")).alias("month"))
         .agg(
             F.count("*").alias("deliveries"),
-            F.avg("quality_score").alias("avg_quality"),
-            F.avg("on_time_score").alias("avg_on_time"),
+            F.avg(scoring.quality_score()).alias("avg_quality"),
+            F.avg(scoring.on_time_score()).alias("avg_on_time"),
         )
+        .where(F.col("month").isNotNull())
+        .join(suppliers, "supplier_id", "left_semi")
     )
     by_month = Window.partitionBy("supplier_id").orderBy(month_index(F.col("month")))
 

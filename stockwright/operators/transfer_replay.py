@@ -2,74 +2,63 @@
 
 Whether a request passes depends on which earlier ones did, so no running sum gives the answer.
 These functions run inside tasks, over Arrow batches sorted by product and request. Spark has
-already reduced the rules to two thresholds per request and attached the opening stocks.
+already reduced the rules to two bounds on the net units that a request's sites have gained so far.
 
 The module is sent to executors by value, so it must not import the rest of the package.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import count, groupby, islice
-from operator import attrgetter
-from typing import NamedTuple
+from operator import itemgetter
 
 import pyarrow as pa
 
 ROWS_PER_BATCH = 10_000
 
-Stocks = dict[str | None, int | None]
+# What ``_attempt`` needs to know of a request, in the order of its parameters.
+MOVE = ["from_location", "to_location", "units", "least_source_gain", "most_destination_gain"]
 
+Gains = defaultdict[str | None, int]
 
-class Request(NamedTuple):
-    request_seq: int
-    product_id: str | None
-    from_location: str | None
-    to_location: str | None
-    quantity: int | None
-    source_stock: int | None
-    destination_stock: int | None
-    possible: bool
-    least_source_stock: int | None
-    most_destination_stock: int | None
 
-
-def stocks_seen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the opening stocks of each request with the stocks at its turn."""
-    product, stocks = None, {}
+def with_gains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``source_gain`` and ``destination_gain`` that each request finds at its turn."""
+    current, gains = None, defaultdict(int)
     for batch in batches:
-        sources, destinations = [], []
-        for request in _requests(batch):
-            if request.product_id != product:
-                product, stocks = request.product_id, {}
-            sources.append(stocks.get(request.from_location, request.source_stock))
-            destinations.append(stocks.get(request.to_location, request.destination_stock))
-            _attempt(request, stocks)
-        for name, values in (("source_stock", sources), ("destination_stock", destinations)):
-            index = batch.schema.get_field_index(name)
-            batch = batch.set_column(index, name, pa.array(values, pa.int64()))
-        yield batch
+        at_source, at_destination = [], []
+        for product, *move in _rows(batch, "product_id", *MOVE):
+            if product != current:
+                current, gains = product, defaultdict(int)
+            at_source.append(gains[move[0]])
+            at_destination.append(gains[move[1]])
+            _attempt(gains, *move)
+        batch = batch.append_column("source_gain", pa.array(at_source, pa.int64()))
+        yield batch.append_column("destination_gain", pa.array(at_destination, pa.int64()))
 
 
 def accepted_rounds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``request_seq`` and ``accepted_round`` of the requests that pass sooner or later."""
-    requests = (request for batch in batches for request in _requests(batch))
-    products = groupby(requests, attrgetter("product_id"))
-    accepted = (result for _, pending in products for result in _settle(list(pending)))
+    rows = (row for batch in batches for row in _rows(batch, "product_id", "request_seq", *MOVE))
+    products = groupby(rows, itemgetter(0))
+    accepted = (result for _, requests in products for result in _settle(list(requests)))
     schema = pa.schema({"request_seq": pa.int64(), "accepted_round": pa.int32()})
     while results := list(islice(accepted, ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*results)), schema=schema)
 
 
-def _requests(batch: pa.RecordBatch) -> Iterator[Request]:
-    return map(Request._make, zip(*(batch[name].to_pylist() for name in Request._fields)))
+def _rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
+    return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in columns))
 
 
-def _settle(pending: list[Request]) -> Iterator[tuple[int, int]]:
-    stocks = {}
+def _settle(pending: list[tuple]) -> Iterator[tuple[int, int]]:
+    gains = defaultdict(int)
     for round_number in count(1):
         refused = []
         for request in pending:
-            if _attempt(request, stocks):
-                yield request.request_seq, round_number
+            _, request_seq, *move = request
+            if _attempt(gains, *move):
+                yield request_seq, round_number
             else:
                 refused.append(request)
         if len(refused) == len(pending):
@@ -77,18 +66,12 @@ def _settle(pending: list[Request]) -> Iterator[tuple[int, int]]:
         pending = refused
 
 
-def _attempt(request: Request, stocks: Stocks) -> bool:
-    """Move the quantity if the request passes, and say whether it did."""
-    source = stocks.setdefault(request.from_location, request.source_stock)
-    destination = stocks.setdefault(request.to_location, request.destination_stock)
-    most = request.most_destination_stock
-    passes = (
-        request.possible
-        and (source is None or source >= request.least_source_stock)
-        and (destination is None or most is None or destination <= most)
-    )
-    if passes and source is not None:
-        stocks[request.from_location] -= request.quantity
-    if passes and destination is not None:
-        stocks[request.to_location] += request.quantity
+def _attempt(
+    gains: Gains, source: str | None, destination: str | None, units: int, least: int, most: int
+) -> bool:
+    """Move the units if both gains are within their bounds, and say whether they were."""
+    passes = gains[source] >= least and gains[destination] <= most
+    if passes:
+        gains[source] -= units
+        gains[destination] += units
     return passes

@@ -28,6 +28,7 @@ from stockwright.sources.scratch import pin, scratch_path
 cloudpickle.register_pickle_by_value(transfer_replay)
 
 WAVE_SIZE = 2_000_000
+_UNBOUNDED = 2**63 - 1
 
 # Outcome codes of a transfer request.
 ACCEPTED = 0
@@ -81,10 +82,10 @@ def retry_transfers(
     and the ``accepted_round``, counted from 1, which is null if the request never passes.
     """
     work = _Workload.of(requests, inventory, wave_size)
-    candidates = _with_thresholds(work.calm, inventory).where("possible")
+    candidates = _with_bounds(work.calm, inventory).where("possible")
     accepted = [
         _in_product_order(candidates)
-        .select(*transfer_replay.Request._fields)
+        .select("product_id", "request_seq", *transfer_replay.MOVE)
         .mapInArrow(transfer_replay.accepted_rounds, "request_seq bigint, accepted_round int")
     ]
     if work.busy is not None:
@@ -102,7 +103,7 @@ def retry_transfers(
 
 @dataclass(frozen=True)
 class _Workload:
-    """Requests divided into those of calm products and those of products that need waves."""
+    """Distinct requests, divided into those of calm products and those that need waves."""
 
     calm: DataFrame
     busy: DataFrame | None = None
@@ -112,6 +113,7 @@ class _Workload:
     @classmethod
     def of(cls, requests: DataFrame, inventory: DataFrame, wave_size: int) -> _Workload:
         oversize = requests.groupBy("product_id").count().where(F.col("count") > wave_size)
+        requests = requests.distinct()
         if oversize.isEmpty():
             return cls(requests)
         busy = pin(oversize.join(inventory.select("product_id").distinct(), "product_id"))
@@ -141,8 +143,14 @@ def _replay_in_waves(requests: DataFrame, stock: DataFrame, waves: int, size: in
 
 
 def _replay(requests: DataFrame, inventory: DataFrame) -> DataFrame:
-    ordered = _in_product_order(_with_thresholds(requests, inventory))
-    return _outcomes(ordered.mapInArrow(transfer_replay.stocks_seen, ordered.schema))
+    ordered = _in_product_order(_with_bounds(requests, inventory))
+    schema = f"{ordered.schema.toDDL()}, source_gain bigint, destination_gain bigint"
+    at_its_turn = {
+        f"{role}_stock": F.col(f"{role}_stock") + F.col(f"{role}_gain")
+        for role in ("source", "destination")
+    }
+    replayed = ordered.mapInArrow(transfer_replay.with_gains, schema)
+    return _outcomes(replayed.withColumns(at_its_turn))
 
 
 def _in_product_order(requests: DataFrame) -> DataFrame:
@@ -170,20 +178,27 @@ def _with_stock_rows(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def _with_thresholds(requests: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Reduce the rules to what the two stocks must be for a request to pass."""
+def _with_bounds(requests: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Reduce the rules to how much the two sites must have gained for a request to pass.
+
+    A request that is not ``possible`` with any stocks moves no units.
+    """
     quantity = F.col("quantity")
+    possible = F.col("has_source") & F.col("has_destination") & holds(quantity >= 0)
+    least = quantity + F.greatest("safety_stock", F.lit(0)) - F.col("source_stock")
+    most = F.col("max_stock_level") - quantity - F.col("destination_stock")
     return _with_stock_rows(requests, inventory).withColumns(
         {
-            "possible": F.col("has_source") & F.col("has_destination") & holds(quantity >= 0),
-            "least_source_stock": quantity + F.greatest("safety_stock", F.lit(0)),
-            "most_destination_stock": F.col("max_stock_level") - quantity,
+            "possible": possible,
+            "units": F.when(possible, quantity).otherwise(0),
+            "least_source_gain": F.coalesce(least, F.lit(-_UNBOUNDED)),
+            "most_destination_gain": F.coalesce(most, F.lit(_UNBOUNDED)),
         }
     )
 
 
 def _outcomes(requests: DataFrame) -> DataFrame:
-    """Judge requests by the stocks that they carry. A null stock or limit refuses nothing."""
+    """Decide requests by the stocks that they carry. A null stock or limit refuses nothing."""
     quantity, source, destination = map(F.col, ("quantity", "source_stock", "destination_stock"))
     code = first_match(
         [

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.amounts import or_zero
 from stockwright.functions.logic import filled
 from stockwright.functions.stock import of_type
-from stockwright.operators.keyed import splittable
+from stockwright.operators.keyed import rebalanced
 from stockwright.operators.ordering import sort_into_slices
 
 MAX_TRANSIT_HOURS = 168
@@ -32,7 +32,7 @@ def transfer_legs(transactions: DataFrame) -> DataFrame:
 
 
 def match_legs(legs: DataFrame, max_hours: int = MAX_TRANSIT_HOURS) -> DataFrame:
-    """Pair each outbound leg with the first arrival on its note within ``max_hours``.
+    """Pair each outbound one of distinct legs with its note's first arrival within ``max_hours``.
 
     This is an as-of join done by sorting: going back in time, an outbound leg takes the arrival
     seen last. However many legs share a note, no pairs of them are formed.
@@ -41,7 +41,7 @@ def match_legs(legs: DataFrame, max_hours: int = MAX_TRANSIT_HOURS) -> DataFrame
     backwards = [time.desc(), _is_outbound(), F.desc("transaction_id")]
     arrival = F.when(~_is_outbound(), F.struct("transaction_id", "transaction_date", "quantity"))
     departures = (
-        sort_into_slices(legs.distinct(), backwards, within=NOTE)
+        sort_into_slices(legs, backwards, within=NOTE)
         .running(previous={"next_arrival": arrival})
         .rows.where(_is_outbound())
     )
@@ -59,11 +59,11 @@ def match_legs(legs: DataFrame, max_hours: int = MAX_TRANSIT_HOURS) -> DataFrame
 def legs_affected_by(
     legs: DataFrame, new_legs: DataFrame, max_hours: int = MAX_TRANSIT_HOURS
 ) -> DataFrame:
-    """The outbound legs whose match new legs can change, and the arrivals that they can match."""
+    """Once each, the outbound legs whose match new legs can change and their possible arrivals."""
     time, limit = F.col("transaction_date"), _hours(max_hours)
     spans = new_legs.groupBy(*NOTE).agg(
         (F.min(time) - limit).alias("earliest"), F.max(time).alias("latest")
     )
     latest = F.when(_is_outbound(), F.col("latest")).otherwise(F.col("latest") + limit)
-    near = legs.join(splittable(spans), NOTE).where(time.between(F.col("earliest"), latest))
-    return near.select(*legs.columns)
+    near = legs.join(rebalanced(spans), NOTE).where(time.between(F.col("earliest"), latest))
+    return rebalanced(near.select(*legs.columns)).distinct()

@@ -1,4 +1,8 @@
-"""The supplier delivery import and its steps, on the files captured in the warehouse."""
+"""The supplier delivery import and its steps.
+
+The files are read from the folders under ``inbound_dir`` or, without one, from the lines captured
+in the warehouse.
+"""
 
 from datetime import datetime
 
@@ -11,50 +15,54 @@ from stockwright.operators import deliveries
 from stockwright.operators.suppliers import score_changes
 from stockwright.plans.defaults import INTAKE_RUN
 from stockwright.schemas import DELIVERIES
-from stockwright.sources.inbound import DELIVERY_FILES, CapturedLines
+from stockwright.sources.inbound import DELIVERY_FILES, open_inbound
 from stockwright.sources.warehouse import Warehouse
 
 
-def delivery_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_file_scan(
+    spark: SparkSession, data_dir: str, inbound_dir: str | None = None
+) -> DataFrame:
     """Every record of the delivery files as text columns, with malformed lines set apart."""
-    records = CapturedLines(Warehouse(spark, data_dir)).records(DELIVERY_FILES)
+    records = open_inbound(Warehouse(spark, data_dir), inbound_dir).records(DELIVERY_FILES)
     return deliveries.scan_delivery_records(records)
 
 
 def supplier_delivery_import(
-    spark: SparkSession, data_dir: str, at: datetime = INTAKE_RUN
+    spark: SparkSession, data_dir: str, inbound_dir: str | None = None, at: datetime = INTAKE_RUN
 ) -> DataFrame:
     """Import the delivery files, and show the merged history with what happened to each row."""
     trial, run = Warehouse(spark, data_dir).sandbox(), Run(at)
-    jobs.import_deliveries(trial, run, CapturedLines(trial))
+    jobs.import_deliveries(trial, run, open_inbound(trial, inbound_dir))
     return _merge_report(trial, run)
 
 
 def import_and_rescore_suppliers(
-    spark: SparkSession, data_dir: str, at: datetime = INTAKE_RUN
+    spark: SparkSession, data_dir: str, inbound_dir: str | None = None, at: datetime = INTAKE_RUN
 ) -> DataFrame:
     """Import the delivery files, and show how each supplier's score and tier move."""
     trial = Warehouse(spark, data_dir).sandbox()
     before = trial["supplier_performance"]
-    jobs.import_deliveries(trial, Run(at), CapturedLines(trial))
+    jobs.import_deliveries(trial, Run(at), open_inbound(trial, inbound_dir))
     return score_changes(before, trial["supplier_performance"], trial["suppliers"])
 
 
-def delivery_error_log(spark: SparkSession, data_dir: str, at: datetime = INTAKE_RUN) -> DataFrame:
+def delivery_error_log(
+    spark: SparkSession, data_dir: str, inbound_dir: str | None = None, at: datetime = INTAKE_RUN
+) -> DataFrame:
     """Log the delivery records that the import refuses, and show each with its first fault."""
     trial, run = Warehouse(spark, data_dir).sandbox(), Run(at)
-    jobs.validate_deliveries(trial, run, CapturedLines(trial))
+    jobs.validate_deliveries(trial, run, open_inbound(trial, inbound_dir))
     return _of_run(trial["etl_error_log"], run).select(
         F.col("src_file").alias("file_name"), "line_no", "err_code", "raw_line", "err_message"
     )
 
 
 def delivery_staging_append(
-    spark: SparkSession, data_dir: str, at: datetime = INTAKE_RUN
+    spark: SparkSession, data_dir: str, inbound_dir: str | None = None, at: datetime = INTAKE_RUN
 ) -> DataFrame:
     """The staging table after the delivery files are staged as a new batch."""
     trial = Warehouse(spark, data_dir).sandbox()
-    jobs.stage_deliveries(trial, Run(at), CapturedLines(trial))
+    jobs.stage_deliveries(trial, Run(at), open_inbound(trial, inbound_dir))
     return trial[jobs.STAGING]
 
 

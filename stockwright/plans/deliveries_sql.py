@@ -104,7 +104,8 @@ STAGED_DELIVERY_MERGE = _merged(
 
 PERFORMANCE_ID_ASSIGNMENT = f"""
 WITH used AS (
-    SELECT coalesce(max(try_cast(right(regexp_extract(performance_id, '[0-9]*$'), 18) AS BIGINT)), 0)
+    SELECT coalesce(
+        max(try_cast(right(regexp_extract(performance_id, '[0-9]*$'), 18) AS BIGINT)), 0)
     FROM (FROM supplier_performance UNION ALL BY NAME FROM stg_supplier_delivery))
 SELECT *, 'PERF-' || {padded("(FROM used) + row_number() OVER in_order", 10)} AS performance_id
 FROM (

@@ -1,4 +1,8 @@
-"""The product, stock, order and master files captured in the warehouse."""
+"""The product, stock, order and master files.
+
+The files are read from the folders under ``inbound_dir`` or, without one, from the lines captured
+in the warehouse.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,47 +11,59 @@ from stockwright.jobs.runs import Run
 from stockwright.operators import product_files, stock_files
 from stockwright.plans.defaults import INTAKE_RUN
 from stockwright.schemas import PAIR
-from stockwright.sources.inbound import FILE_ORDER, PRODUCT_FILES, STOCK_FILES, CapturedLines
+from stockwright.sources.inbound import FILE_ORDER, PRODUCT_FILES, STOCK_FILES, open_inbound
 from stockwright.sources.warehouse import Warehouse
 
 
-def initial_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def initial_table_load(
+    spark: SparkSession, data_dir: str, inbound_dir: str | None = None
+) -> DataFrame:
     """Build the master, stock and order tables from their files, and show each record's verdict."""
     trial = Warehouse(spark, data_dir).sandbox()
-    jobs.load_tables(trial, Run(INTAKE_RUN), CapturedLines(trial))
-    return trial["load_verdicts"]
+    jobs.load_tables(trial, Run(INTAKE_RUN), open_inbound(trial, inbound_dir))
+    return trial["load_verdicts"].drop("raw_line")
 
 
-def purchase_order_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_order_file_load(
+    spark: SparkSession, data_dir: str, inbound_dir: str | None = None
+) -> DataFrame:
     """The order table as built from the latest good version of each order in the files."""
     trial = Warehouse(spark, data_dir).sandbox()
-    jobs.load_purchase_orders(trial, Run(INTAKE_RUN), CapturedLines(trial))
+    jobs.load_purchase_orders(trial, Run(INTAKE_RUN), open_inbound(trial, inbound_dir))
     return trial["purchase_orders"]
 
 
-def product_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_summary_job(
+    spark: SparkSession, data_dir: str, inbound_dir: str | None = None
+) -> DataFrame:
     """Validate the product files, and show their summary per category and creation day."""
     trial = Warehouse(spark, data_dir).sandbox()
-    jobs.summarize_products(trial, Run(INTAKE_RUN), CapturedLines(trial))
+    jobs.summarize_products(trial, Run(INTAKE_RUN), open_inbound(trial, inbound_dir))
     return trial["product_summary"]
 
 
-def product_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_rejects(
+    spark: SparkSession, data_dir: str, inbound_dir: str | None = None
+) -> DataFrame:
     """The product records that fail validation, each with its first error."""
-    records = CapturedLines(Warehouse(spark, data_dir)).records(PRODUCT_FILES)
+    records = open_inbound(Warehouse(spark, data_dir), inbound_dir).records(PRODUCT_FILES)
     return product_files.product_rejects(product_files.judge_product_records(records))
 
 
-def inventory_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_reconciliation_job(
+    spark: SparkSession, data_dir: str, inbound_dir: str | None = None
+) -> DataFrame:
     """Reconcile the stock files, and show each record's variance, flags and route."""
     trial = Warehouse(spark, data_dir).sandbox()
-    jobs.reconcile_stock(trial, Run(INTAKE_RUN), CapturedLines(trial))
+    jobs.reconcile_stock(trial, Run(INTAKE_RUN), open_inbound(trial, inbound_dir))
     findings = "variance", "reorder_flag", "overstock_flag", "route"
     return trial["stock_reconciliation"].select(*FILE_ORDER, "inventory_id", *PAIR, *findings)
 
 
-def stock_file_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_file_differences(
+    spark: SparkSession, data_dir: str, inbound_dir: str | None = None
+) -> DataFrame:
     """Where the counted stock in the stock files differs from the stock table."""
     tables = Warehouse(spark, data_dir)
-    records = CapturedLines(tables).records(STOCK_FILES)
+    records = open_inbound(tables, inbound_dir).records(STOCK_FILES)
     return stock_files.count_differences(records, tables["inventory_master"])

@@ -18,7 +18,7 @@ def _stock_and_movements(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def inventory_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movement as sent beside its stock row, by product and location."""
+    """Every movement beside its stock row, by product and location, and how often it was sent."""
     movements = ledger.stock_movements(*_stock_and_movements(spark, data_dir))
     return movements.orderBy(*PAIR, "transaction_id")
 

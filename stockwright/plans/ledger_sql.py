@@ -4,8 +4,9 @@ from stockwright.plans.shared_sql import DEMAND_UNITS, MOVEMENTS, STOCK_EFFECT,
 
 INVENTORY_MOVEMENTS = """
 SELECT inventory_id, product_id, location_id, current_stock, last_movement, transaction_id,
-    transaction_type, quantity, transaction_date
+    transaction_type, quantity, transaction_date, count(*) AS times_sent
 FROM inventory_master JOIN inventory_transactions USING (product_id, location_id)
+GROUP BY ALL
 """
 
 STOCK_CARD = f"""

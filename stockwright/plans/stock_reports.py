@@ -1,4 +1,8 @@
-"""The stock status, reorder and aging reports, with their charts and filters."""
+"""The stock status, reorder and aging reports, with their charts and filters.
+
+Where a query takes ``**choices``, these are ``location_names``, ``categories`` and
+``movement_dates``, as for the status report.
+"""
 
 from datetime import date, datetime, time
 
@@ -39,9 +43,9 @@ def inventory_status_report(
     return reports.status_report(stock)
 
 
-def stock_trend_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_trend_share(spark: SparkSession, data_dir: str, **choices: Choice) -> DataFrame:
     """Each product's share of its category's stock, per time of last movement."""
-    return reports.stock_shares(_stock(spark, data_dir))
+    return reports.stock_shares(_stock(spark, data_dir, **choices))
 
 
 def plant_status_extracts(
@@ -77,10 +81,10 @@ def reorder_gap_ranking(
 
 
 def inventory_aging_detail(
-    spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY
+    spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY, **choices: Choice
 ) -> DataFrame:
     """Every stock row with its value and age, by bucket and then oldest first."""
-    aged = reports.aged_stock(_stock(spark, data_dir), as_of)
+    aged = reports.aged_stock(_stock(spark, data_dir, **choices), as_of)
     return aged.orderBy("aging_bucket", F.desc_nulls_first("days_in_inventory"), "inventory_id")
 
 
@@ -96,9 +100,11 @@ def inventory_aging_report(
     return reports.aging_matrix(reports.aged_stock(stock, as_of))
 
 
-def aging_bucket_totals(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
+def aging_bucket_totals(
+    spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY, **choices: Choice
+) -> DataFrame:
     """Units and value of stock in each aging bucket."""
-    return reports.aging_totals(reports.aged_stock(_stock(spark, data_dir), as_of))
+    return reports.aging_totals(reports.aged_stock(_stock(spark, data_dir, **choices), as_of))
 
 
 def stock_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

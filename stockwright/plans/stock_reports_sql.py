@@ -4,7 +4,9 @@ from stockwright.plans.shared_sql import money
 
 _STOCK = """(
     SELECT i.*, product_name, category, location_name, p.unit_cost AS standard_cost
-    FROM inventory_master i JOIN products p USING (product_id) JOIN locations USING (location_id))"""
+    FROM inventory_master i
+    JOIN products p USING (product_id)
+    JOIN locations USING (location_id))"""
 
 _VALUE = money("current_stock", "unit_cost")
 

@@ -1,4 +1,7 @@
-"""Supplier scores, ratings and the scorecard."""
+"""Supplier scores, ratings and the scorecard.
+
+Where a query takes ``**choices``, these are ``months`` and ``countries``, as for the scorecard.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,19 +57,19 @@ def supplier_scorecard_report(
     return suppliers.scorecard(_scored(spark, data_dir, months=months, countries=countries))
 
 
-def supplier_average_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_average_quality(spark: SparkSession, data_dir: str, **choices: Choice) -> DataFrame:
     """The mean quality rating of each supplier's deliveries."""
-    return suppliers.average_quality(*_deliveries_and_suppliers(spark, data_dir))
+    return suppliers.average_quality(_scored(spark, data_dir, **choices))
 
 
-def supplier_score_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_score_mix(spark: SparkSession, data_dir: str, **choices: Choice) -> DataFrame:
     """How each supplier's summed scores divide between quality and punctuality."""
-    return suppliers.score_mix(_scored(spark, data_dir))
+    return suppliers.score_mix(_scored(spark, data_dir, **choices))
 
 
 def supplier_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's quality and punctuality by month, with the change from the month before."""
-    return suppliers.monthly_trend(_scored(spark, data_dir))
+    return suppliers.monthly_trend(*_deliveries_and_suppliers(spark, data_dir))
 
 
 def month_key_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +77,9 @@ def month_key_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Warehouse(spark, data_dir).sandbox()
     before = trial["supplier_performance"]
     respell_booking_months(trial, Run(INTAKE_RUN))
-    shown = "performance_id", "old_month", "performance_month", "readable"
-    return suppliers.respell_months(before).select(*shown)
+    old = suppliers.respell_months(before).select("performance_id", "old_month", "readable")
+    both = old.join(trial["supplier_performance"], "performance_id")
+    return both.select("performance_id", "old_month", "performance_month", "readable")
 
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:

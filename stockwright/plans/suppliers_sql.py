@@ -127,7 +127,8 @@ LEFT JOIN months p ON p.supplier_id = m.supplier_id AND p.booked + INTERVAL 1 MO
 """
 
 MONTH_KEY_REWRITE = f"""
-SELECT performance_id, old_month, coalesce(strftime(booked, '%b-%y'), old_month) AS performance_month,
+SELECT performance_id, old_month,
+    coalesce(strftime(booked, '%b-%y'), old_month) AS performance_month,
     booked IS NOT NULL AS readable
 FROM (
     SELECT performance_id, performance_month AS old_month, {_BOOKED} AS booked

@@ -44,6 +44,7 @@ class Table:
     key: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
     starts_empty: bool = False
+    also_unique: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -141,6 +142,7 @@ INVENTORY = Table(
         Field("unit_cost", COST, check=">= 0"),
     ),
     key=("inventory_id",),
+    also_unique=tuple(PAIR),
 )
 
 # Everything in a stock row but its id: what a change replaces and an audit image shows.
@@ -344,7 +346,7 @@ ERROR_LOG = _output(
         Field("err_id", "bigint", required=True),
         *_plain("package_name", "batch_id", "src_file", line_no="bigint"),
         *_plain("err_stage", "err_code", "err_column", "err_message", "raw_line"),
-        Field("logged_ts", TIMESTAMP),
+        *_plain(occurrences="bigint", logged_ts=TIMESTAMP),
     ),
     key=("err_id",),
 )
@@ -362,6 +364,7 @@ RUN_LOG = _output(
 # What jobs and streams keep: results, quarantines and the state that they resume from.
 
 _FILE_PLACE = _plain("file_name", line_no="bigint")
+_LOAD_VERDICT = (Field("folder"), *_FILE_PLACE, *_plain("record_id", "verdict", "raw_line"))
 _REFUSAL = _plain(error_code="int", error_reason="string")
 _NEW_STOCK = Field("new_stock", "bigint")
 _REVISION = Field("revision", "int")
@@ -431,8 +434,8 @@ _JOB_TABLES = (
             *_plain("reorder_flag", "overstock_flag", "route", "raw_line"),
         ),
     ),
-    _output("load_verdicts", (Field("folder"), *_FILE_PLACE, *_plain("record_id", "verdict"))),
-    _output("load_quarantine", (Field("folder"), *_FILE_PLACE, *_plain("verdict", "raw_line"))),
+    _output("load_verdicts", _LOAD_VERDICT),
+    _output("load_quarantine", _LOAD_VERDICT),
     _output("order_quarantine", (*_FILE_PLACE, *_plain("verdict", "raw_line"))),
     _output(
         "product_renames",

@@ -10,7 +10,7 @@ from stockwright.schemas import TABLES
 from stockwright.sources.scratch import scratch_path
 from stockwright.sources.warehouse import Warehouse
 
-ROWS_PER_REPLAY_FILE = 5_000_000
+ROWS_PER_REPLAY_FILE = 1_000_000
 
 
 @dataclass(frozen=True)

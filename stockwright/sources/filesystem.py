@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Elsewhere, this at least keeps threads from it.
+_renaming = Lock()
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -40,15 +44,22 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
+    def try_create(self, text: str) -> bool:
+        """Create a file that appears whole or not at all, unless one exists. True if created."""
         pending = self._path.suffix(f".{uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(pending, self._path):
+        with _renaming:
+            created = not self.exists() and self._files.rename(pending, self._path)
+        if not self.exists():
+            raise OSError(f"could not create {self.path}")
+        return created
+
+    def create_text(self, text: str) -> None:
+        if not self.try_create(text):
             raise FileExistsError(self.path)
 
     def new_folder(self, label: str) -> OwnFolder:
@@ -71,3 +82,23 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+
+class NumberedFiles:
+    """Files in one folder that are numbered from 1 without gaps."""
+
+    def __init__(self, folder: Location, suffix: str):
+        self._folder = folder
+        self._suffix = suffix
+        self._known = 0
+
+    def __getitem__(self, number: int) -> Location:
+        return self._folder / f"{number:012d}{self._suffix}"
+
+    def highest(self) -> int:
+        """The highest number in use, or 0. Once one is known, the folder is not listed again."""
+        number = self._known or self._folder.count(f"*{self._suffix}")
+        while self[number + 1].exists():
+            number += 1
+        self._known = number
+        return number

@@ -5,6 +5,7 @@ record has to keep its file, its line number and its exact text for the error lo
 from the folders themselves or from a table into which they were captured.
 """
 
+import codecs
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -111,10 +112,10 @@ class InboundFolder(Inbound):
     """Files in ``<root>/<folder>``. Subfolders, such as an archive, are left alone."""
 
     def __init__(self, spark: SparkSession, root: str, encoding: str = "UTF-8"):
-        """``encoding`` may be any that keeps ASCII as it is, such as ``ISO-8859-1``."""
+        """``encoding`` is UTF-8 or a single-byte code page such as ``windows-1252``."""
         self._spark = spark
         self._root = Location(spark, root)
-        self._encoding = encoding
+        self._encoding = codecs.lookup(encoding).name
 
     def lines(self, layout: Layout) -> DataFrame:
         folder = self._root / layout.folder
@@ -154,14 +155,21 @@ class InboundFolder(Inbound):
         directly_inside = F.size(F.split("_metadata.file_path", "/+")) == depth + 1
         # Spark reports names as in a URL, except that a plus sign stands for itself.
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        if self._encoding.upper() == "UTF-8":
-            line = F.make_valid_utf8("value")
-        else:
-            line = F.decode(F.col("value").cast("binary"), self._encoding)
         return text.where(directly_inside).select(
             name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
-            line.alias("line_text"),
+            self._decoded(F.col("value")).alias("line_text"),
+        )
+
+    def _decoded(self, line: Column) -> Column:
+        if self._encoding == "utf-8":
+            return F.make_valid_utf8(line)
+        # Spark decodes few code pages, but Latin-1 keeps every byte apart for translating after.
+        upper_half = bytes(range(128, 256))
+        return F.translate(
+            F.decode(line.cast("binary"), "ISO-8859-1"),
+            upper_half.decode("latin-1"),
+            upper_half.decode(self._encoding, errors="replace"),
         )
 
 
@@ -186,3 +194,8 @@ class CapturedLines(Inbound):
         matches = name.startswith(layout.prefix) & name.endswith(layout.suffix)
         in_folder = F.col("folder") == layout.folder
         return lines.where(in_folder & matches).select(*FILE_ORDER, "line_text")
+
+
+def open_inbound(warehouse: Warehouse, root: str | None = None, encoding: str = "UTF-8") -> Inbound:
+    """The inbound folders under ``root``, or without one the lines captured in the warehouse."""
+    return InboundFolder(warehouse.spark, root, encoding) if root else CapturedLines(warehouse)

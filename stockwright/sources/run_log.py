@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.schemas import RUN_LOG
-from stockwright.sources.filesystem import Location
+from stockwright.sources.filesystem import Location, NumberedFiles
 
 STARTED = "STARTED"
 SUCCEEDED = "SUCCEEDED"
@@ -33,19 +33,19 @@ class RunEntry:
 class RunLog:
     def __init__(self, folder: Location):
         self._folder = folder
+        self._starts = NumberedFiles(folder, "-start.json")
+        self._ends = NumberedFiles(folder, "-end.json")
 
     def start(self, job: str, batch_id: str) -> RunEntry:
         """Log a run as started, under the next free run id."""
-        entry = RunEntry(self._folder.count("*-start.json") + 1, job, batch_id, _now())
         while True:
-            try:
-                self._write(entry, "start")
+            entry = RunEntry(self._starts.highest() + 1, job, batch_id, _now())
+            if self._starts[entry.run_id].try_create(json.dumps(asdict(entry))):
                 return entry
-            except FileExistsError:
-                entry = replace(entry, run_id=entry.run_id + 1)
 
     def close(self, entry: RunEntry, status: str) -> None:
-        self._write(replace(entry, end_ts=_now(), status=status), "end")
+        ended = replace(entry, end_ts=_now(), status=status)
+        self._ends[entry.run_id].create_text(json.dumps(asdict(ended)))
 
     def read(self) -> DataFrame:
         """One row per run. A run that was killed stays ``STARTED``, without an end time."""
@@ -54,10 +54,6 @@ class RunLog:
         final_entry = F.max_by(F.struct("*"), F.col("end_ts").isNotNull())
         return entries.groupBy("run_id").agg(final_entry.alias("run")).select("run.*")
 
-    def _write(self, entry: RunEntry, event: str) -> None:
-        file = self._folder / f"{entry.run_id:012d}-{event}.json"
-        file.create_text(json.dumps(asdict(entry)))
-
 
 def _now() -> str:
     return datetime.now().isoformat(timespec="microseconds")

@@ -12,14 +12,15 @@ import json
 from collections.abc import Iterable, Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.schemas import TABLES, Table
-from stockwright.sources.filesystem import Location
+from stockwright.schemas import TABLES, Field, Table
+from stockwright.sources.filesystem import Location, NumberedFiles
 from stockwright.sources.run_log import RunLog
 from stockwright.sources.scratch import scratch_path
 
@@ -72,7 +73,7 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root).absolute()
         self.run_log = RunLog(self.root / "_runs")
-        self._manifests = self.root / "_manifests"
+        self._manifests = NumberedFiles(self.root / "_manifests", ".json")
         self._known = Manifest(Location(spark, opening or root).absolute().path)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -94,23 +95,20 @@ class Warehouse:
 
     def publish(self, draft: Draft, work: str, step: int = 0) -> None:
         """Make everything in a draft visible and mark ``work`` finished, in one file creation."""
-        manifest = self._newest()
-        draft.merge_into(manifest)
-        manifest.finished[work] = step
-        manifest.version += 1
-        self._manifest_file(manifest.version).create_text(json.dumps(asdict(manifest)))
+        while True:
+            manifest = self._newest()
+            draft.merge_into(manifest)
+            manifest.finished[work] = step
+            manifest.version += 1
+            if self._manifests[manifest.version].try_create(json.dumps(asdict(manifest))):
+                return
 
     def _newest(self) -> Manifest:
-        version = self._known.version or self._manifests.count("*.json")
-        while self._manifest_file(version + 1).exists():
-            version += 1
-        if version > self._known.version:
-            self._known = Manifest.parse(self._manifest_file(version).read_text())
+        version = self._manifests.highest()
+        if version != self._known.version:
+            self._known = Manifest.parse(self._manifests[version].read_text())
         return deepcopy(self._known)
 
-    def _manifest_file(self, version: int) -> Location:
-        return self._manifests / f"{version:012d}.json"
-
 
 class Snapshot:
     """A consistent, read-only view of a warehouse."""
@@ -147,6 +145,13 @@ class Snapshot:
         """The folder of the current version of each extract and model."""
         return dict(self._manifest.outputs)
 
+    def paths_in_use(self) -> list[str]:
+        """The paths that the published tables and outputs lie in. Older versions are not needed."""
+        paths = list(self.outputs.values())
+        for files in self._manifest.tables.values():
+            paths += chain(files.folders, files.patches, *files.partitions.values())
+        return sorted(paths)
+
     def has_finished(self, work: str, step: int = 0) -> bool:
         return self._manifest.finished.get(work, -1) >= step
 
@@ -212,6 +217,18 @@ class Draft(Snapshot):
             files.last_number = last_number
         return self._add(name, rows, files)
 
+    def append_split(
+        self, rows: DataFrame, passes: Column, passed: str, others: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Append rows to one of two tables that are partitioned alike, in a single write."""
+        folder = self._new_folder(passed)
+        target = F.when(passes, passed).otherwise(others)
+        _write(TABLES[passed], rows.withColumn("table", target), folder, "table")
+        return tuple(
+            self._register(name, f"{folder}/table={name}", deepcopy(self._files(name)))
+            for name in (passed, others)
+        )
+
     def replace_partition(self, name: str, value: str, rows: DataFrame) -> DataFrame:
         """Make those of ``rows`` that belong to one partition its content, touching no other."""
         table, files, folder = TABLES[name], deepcopy(self._files(name)), self._new_folder(name)
@@ -236,9 +253,9 @@ class Draft(Snapshot):
             untouched = self[name].join(rows, list(table.key), "left_anti")
             self.replace(name, untouched.unionByName(_conform(table, rows.where(~deleted))))
         else:
-            marks = F.lit(len(files.patches)).alias("_patch"), deleted.alias("_deleted")
+            marks = {"_patch": F.lit(len(files.patches)), "_deleted": deleted}
             files.patches.append(self._new_folder(name))
-            _conform(table, rows, *marks).write.parquet(files.patches[-1])
+            _conform(table, rows.withColumns(marks), *marks).write.parquet(files.patches[-1])
             self._manifest.tables[name] = files
 
     def new_output(self, name: str) -> str:
@@ -264,31 +281,38 @@ class Draft(Snapshot):
 
     def _add(self, name: str, rows: DataFrame, files: TableFiles) -> DataFrame:
         table, folder = TABLES[name], self._new_folder(name)
-        rows = _conform(table, rows)
+        _write(table, _conform(table, rows), folder)
+        return self._register(name, folder, files)
+
+    def _register(self, name: str, folder: str, files: TableFiles) -> DataFrame:
+        """Make a table consist of ``files`` and a newly written folder, and return the new rows."""
+        table = TABLES[name]
         if table.partitioning:
-            label = table.partitioning.name
-            rows = rows.withColumn(label, F.expr(table.partitioning.expression))
-            rows.write.partitionBy(label).parquet(folder)
-            written = []
-            for entry in Location(self.spark, folder).names(f"{label}=*"):
-                written.append(f"{folder}/{entry}")
-                value = unquote(entry.removeprefix(f"{label}="))
-                files.partitions.setdefault(value, []).append(written[-1])
+            prefix = f"{table.partitioning.name}="
+            entries = Location(self.spark, folder).names(f"{prefix}*")
+            written = [f"{folder}/{entry}" for entry in entries]
+            for entry, path in zip(entries, written):
+                files.partitions.setdefault(unquote(entry.removeprefix(prefix)), []).append(path)
         else:
-            rows.write.parquet(folder)
             written = [folder]
             files.folders.append(folder)
         self._manifest.tables[name] = files
         return self._scan(table, written)
 
 
-def _conform(table: Table, rows: DataFrame, *extra: Column) -> DataFrame:
+def _write(table: Table, rows: DataFrame, folder: str, *partition_by: str) -> None:
+    if table.partitioning:
+        rows = rows.withColumn(table.partitioning.name, F.expr(table.partitioning.expression))
+        partition_by = (*partition_by, table.partitioning.name)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+
+
+def _conform(table: Table, rows: DataFrame, *kept: str) -> DataFrame:
     """Rows in a table's layout. A default fills a column that is absent, never a null."""
     given = set(rows.columns)
-    columns = (
-        (F.expr(each.default) if each.default and each.name not in given else F.col(each.name))
-        .cast(each.type)
-        .alias(each.name)
-        for each in table.fields
-    )
-    return rows.select(*columns, *extra)
+
+    def typed(column: Field) -> str:
+        value = column.name if column.name in given else column.default or column.name
+        return f"CAST({value} AS {column.type}) AS {column.name}"
+
+    return rows.selectExpr(*map(typed, table.fields), *kept)

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stockwright.jobs.deliveries import BATCH_PREFIX, merge_winners, take_in_records
+from stockwright.jobs.deliveries import BATCH_PREFIX, import_records
 from stockwright.jobs.runs import Run
-from stockwright.operators.deliveries import not_superseded
 from stockwright.sources.feeds import BatchSize
 from stockwright.sources.inbound import DELIVERY_FILES, Inbound, split_records
-from stockwright.sources.scratch import pin
 from stockwright.sources.warehouse import Draft, Warehouse
 from stockwright.streaming.runner import StreamOptions, start_stream
 
@@ -23,8 +21,7 @@ def stream_deliveries(
 ) -> StreamingQuery:
     """Import each new delivery file once.
 
-    ``delivery_origins`` remembers the file and line that each delivery has its values from, so a
-    file that arrives late cannot undo the corrections in one whose name sorts after it.
+    A file that arrives late does not undo the corrections in one whose name sorts after it.
     """
     files = inbound.watch(DELIVERY_FILES, size)
     return start_stream(
@@ -33,7 +30,4 @@ def stream_deliveries(
 
 
 def _import_batch(tables: Draft, run: Run, lines: DataFrame) -> None:
-    winners = take_in_records(tables, run, split_records(lines, DELIVERY_FILES), NAME)
-    current = pin(not_superseded(winners, tables["delivery_origins"]))
-    tables.upsert("delivery_origins", current)
-    merge_winners(tables, run, current)
+    import_records(tables, run, split_records(lines, DELIVERY_FILES), NAME, keep_file_order=True)

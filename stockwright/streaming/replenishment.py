@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockwright.jobs.records import edit_stock
 from stockwright.jobs.replenishment import append_alerts
-from stockwright.jobs.runs import Run
+from stockwright.jobs.runs import Run, side_by_side
 from stockwright.operators import demand, replenishment
 from stockwright.operators.replenishment import ReorderPolicy
 from stockwright.schemas import PAIR
@@ -16,6 +16,8 @@ from stockwright.sources.scratch import pin
 from stockwright.sources.warehouse import Draft, Warehouse
 from stockwright.streaming.runner import StreamOptions, first_sightings, start_stream
 
+INCREMENTS = "demand_increments"
+
 
 def stream_reorder_points(
     warehouse: Warehouse,
@@ -34,21 +36,37 @@ def stream_reorder_points(
     lead_times = pin(demand.observed_lead_times(orders, lines))
 
     def recalculate(tables: Draft, run: Run, batch: DataFrame) -> None:
-        today = run.at.date()
-        tables.append("movement_ledger", batch)
-        tables.append("demand_increments", demand.daily_demand(batch, today, policy.lookback_days))
-
-        touched = pin(batch.select(*PAIR).distinct())
-        in_lookback = F.col("demand_date") >= today - timedelta(days=policy.lookback_days)
-        increments = tables["demand_increments"].where(in_lookback).join(touched, PAIR, "left_semi")
-        stock = tables["inventory_master"].join(touched, PAIR, "left_semi")
-        daily = demand.combine_daily_demand(increments)
-        points = pin(replenishment.reorder_points(stock, daily, lead_times, policy))
-
-        already_low = tables["reorder_points"].where("alert")
-        append_alerts(tables, run, points.join(already_low, "inventory_id", "left_anti"))
-        tables.upsert("reorder_points", points)
-        edit_stock(tables, run, replenishment.level_edits(points))
+        side_by_side(
+            tables,
+            lambda: _store(tables, run, _touched_points(tables, run, batch, lead_times, policy)),
+            lambda: tables.append("movement_ledger", batch),
+        )
 
     unseen = first_sightings(transactions)
     return start_stream(warehouse, "stream_reorder_points", unseen, recalculate, options)
+
+
+def _touched_points(
+    tables: Draft, run: Run, batch: DataFrame, lead_times: DataFrame, policy: ReorderPolicy
+) -> DataFrame:
+    today = run.at.date()
+    _, touched = side_by_side(
+        tables,
+        lambda: tables.append(INCREMENTS, demand.daily_demand(batch, today, policy.lookback_days)),
+        lambda: pin(batch.select(*PAIR).distinct()),
+    )
+    in_lookback = F.col("demand_date") >= today - timedelta(days=policy.lookback_days)
+    increments = tables[INCREMENTS].where(in_lookback).join(touched, PAIR, "left_semi")
+    stock = tables["inventory_master"].join(touched, PAIR, "left_semi")
+    daily = demand.combine_daily_demand(increments)
+    return pin(replenishment.reorder_points(stock, daily, lead_times, policy))
+
+
+def _store(tables: Draft, run: Run, points: DataFrame) -> None:
+    newly_low = points.join(tables["reorder_points"].where("alert"), "inventory_id", "left_anti")
+    side_by_side(
+        tables,
+        lambda: edit_stock(tables, run, replenishment.level_edits(points)),
+        lambda: append_alerts(tables, run, newly_low),
+        lambda: tables.upsert("reorder_points", points),
+    )

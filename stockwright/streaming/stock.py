@@ -1,4 +1,4 @@
-"""The three stock feeds as streams. A micro-batch gets the same treatment as a batch job's input."""
+"""The three stock feeds as streams. A micro-batch is treated just like a batch job's input."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery

@@ -66,7 +66,7 @@ class Picker(Random):
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     pick = Picker(seed)
-    return {
+    tables = {
         **_master_data(pick),
         **_purchasing(pick),
         "inventory_transactions": _with_copies(pick, _movements(pick)),
@@ -75,6 +75,27 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "stg_supplier_delivery": _with_copies(pick, _staged(pick)),
         "inbound_file_lines": _file_lines(pick),
     }
+    for name, rows in _steady_product().items():
+        tables[name] += rows
+    return tables
+
+
+def _steady_product() -> dict[str, list[dict]]:
+    """What chance rarely gives: stock that moved at the edges of August, and one outsize issue."""
+    edges = [datetime(2025, 8, 1), datetime(2025, 8, 31)] * 2
+    edges += [datetime(2025, 7, 31), datetime(2025, 8, 1, 0, 0, 1), datetime(2025, 9, 1)]
+    steady = {"product_id": "steady"}
+    return {
+        "products": [steady],
+        "inventory_master": [
+            {**steady, "location_id": location, "current_stock": 1000, "last_movement": moved}
+            for location, moved in zip(LOCATIONS, edges)
+        ],
+        "inventory_transactions": [
+            {**steady, "transaction_id": f"U{number}", "quantity": units}
+            for number, units in enumerate([5] * 20 + [500])
+        ],
+    }
 
 
 def _with_copies(pick: Picker, rows: list[dict]) -> list[dict]:

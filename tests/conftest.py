@@ -9,12 +9,7 @@ from stockwright.session import build_session, temporary_settings
 from stockwright.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.rows import to_arrow, write_tables
-
-# Small tables behave like large ones: nothing is broadcast and shuffles keep all their partitions.
-SPREAD_OUT = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.settings import SPREAD_OUT
 
 
 @pytest.fixture(scope="session")

@@ -139,6 +139,11 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in found}
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as text; after an action on ``rows``, the final adaptive one."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def read_extract(folder: str | Path) -> list[dict]:
     """The records of all CSV files in an extract's folder."""
     records = []

@@ -45,6 +45,7 @@ def test_queries_and_sql_see_what_a_job_published(run, tmp_path):
     quantities = [record["suggested_reorder_qty"] for record in read_extract(tmp_path / "report")]
     assert quantities == ["15", "5"]
     assert "transfer_stock" in run("runs")
+    assert "/stock_transfers/000001-" in run("paths")
 
 
 def test_a_file_job_prints_where_its_extracts_are(run, tmp_path):
@@ -63,4 +64,5 @@ def test_a_stream_works_off_its_folder_and_stops(run, warehouse, tmp_path):
 
 def test_integrity_listings(run):
     assert "L9" in run("orphans")
+    assert "P1" not in run("duplicates", "inventory_master", "products")
     assert "I1" not in run("violations", "inventory_master", "stock_transfers")

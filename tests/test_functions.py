@@ -22,8 +22,8 @@ def check(spark):
 
 
 def test_quantities_are_rounded_half_up_and_hold_ten_digits(check):
-    readable = {"12": 12, " +12 ": 12, "12.5": 13, "-2.5": -3, "-0.4": 0, "9999999999.4": 10**10 - 1}
-    readable |= {"0" * 60 + "7": 7, "1." + "4" * 60: 1}
+    readable = {"12": 12, " +12 ": 12, "12.5": 13, "-2.5": -3, "-0.4": 0}
+    readable |= {"9999999999.4": 10**10 - 1, "0" * 60 + "7": 7, "1." + "4" * 60: 1}
     unreadable = ["9999999999.5", "9" * 3000, "", "5.", ".5", "1e3", "1,000", "5\n", "\t5", "٣"]
     check(lambda text: parsing.read_number(text, "bigint"), readable | dict.fromkeys(unreadable))
 

@@ -2,7 +2,7 @@ from collections import defaultdict
 
 import pytest
 
-from stockwright.jobs.files import LOAD_ORDER
+from stockwright.jobs.files import DEPENDENT_FILES, MASTER_FILES
 from stockwright.session import temporary_settings
 from stockwright.sources.inbound import DELIVERY_FILES, PRODUCT_FILES, CapturedLines, InboundFolder
 from stockwright.sources.warehouse import Warehouse
@@ -22,7 +22,9 @@ def inbound_root(awkward, tmp_path_factory):
     return root
 
 
-@pytest.mark.parametrize("layout", [DELIVERY_FILES, *LOAD_ORDER], ids=lambda each: each.folder)
+@pytest.mark.parametrize(
+    "layout", [DELIVERY_FILES, *MASTER_FILES, *DEPENDENT_FILES], ids=lambda layout: layout.folder
+)
 def test_files_read_in_many_blocks_equal_their_captured_lines(
     spark, inbound_root, awkward_dir, layout
 ):
@@ -46,9 +48,9 @@ def test_records_are_split_at_every_comma_and_left_untrimmed(spark, tmp_path):
 
 def test_files_may_have_another_encoding(spark, tmp_path):
     (tmp_path / "products").mkdir()
-    (tmp_path / "products" / "a.csv").write_bytes("header\nP1,Düse".encode("latin-1"))
-    read = InboundFolder(spark, tmp_path, "ISO-8859-1").records(PRODUCT_FILES)
-    assert values(read, "product_name") == ["Düse"]
+    (tmp_path / "products" / "a.csv").write_bytes("header\nP1,Düse – 5 €".encode("cp1252"))
+    read = InboundFolder(spark, tmp_path, "windows-1252").records(PRODUCT_FILES)
+    assert values(read, "product_name") == ["Düse – 5 €"]
 
 
 def test_an_empty_folder_has_no_records_and_a_missing_one_is_an_error(spark, tmp_path):

@@ -147,7 +147,7 @@ def test_planted_keying_errors_are_found_and_usual_movements_are_not(table):
         "doubled": {"quantity": 1313, "transaction_type": "RECEIPT"},
         "dropped": {"quantity": -9, "product_id": "P2"},
         "refused anyway": {"quantity": -120_000},
-        "too new to judge": {"quantity": -5000, "product_id": "P3"},
+        "no history": {"quantity": -5000, "product_id": "P3"},
     }
     odd = [{"quantity": None}, {"quantity": 0}, {"product_id": None, "quantity": 9999}]
     slips = [{"transaction_id": name, "unit_cost": 2, **row} for name, row in planted.items()]
@@ -162,7 +162,8 @@ def test_planted_keying_errors_are_found_and_usual_movements_are_not(table):
         "doubled": "repeated digits",
         "dropped": "dropped digit",
     }
-    assert by_key(found, "transaction_id", "usual_quantity", "value_at_stake")["zeros"] == (12, 2376)
+    figures = by_key(found, "transaction_id", "usual_quantity", "value_at_stake")
+    assert figures["zeros"] == (12, 2376)
 
 
 def replay_policy(reorder, maximum, lead_days, daily):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockwright.operators.components import connected_groups
 from stockwright.operators.keyed import last_per_key
 from stockwright.operators.ordering import sort_into_slices
-from tests.rows import by_key, values
+from tests.rows import by_key
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -45,8 +45,8 @@ def test_running_values_equal_a_plain_loop(skewed):
 
 def test_a_hot_group_is_spread_over_slices(skewed):
     rows, frame = skewed
-    sliced = sort_into_slices(frame, ["step"], within=["key"]).sliced
-    assert max(Counter(values(sliced, "_slice")).values()) < len(rows) / 5
+    slices = sort_into_slices(frame, ["step"], within=["key"]).slices
+    assert max(each.rows for each in slices) < len(rows) / 5
 
 
 def test_numbers_are_gapless_and_resume(skewed):

@@ -75,3 +75,11 @@ def test_research_tables_are_checked_like_the_others(warehouse):
     assert values(orphans, "column_name", "missing_value") == [("project_id", "J1")]
     violations = integrity.rule_violations(warehouse, checked)
     assert values(violations, "column_name", "rule") == [("allocation_date", "not_null")]
+
+
+def test_a_pair_that_is_stocked_twice_violates_its_key(warehouse_with):
+    warehouse = warehouse_with(inventory_master=[{}, {}, {"location_id": "L2"}])
+    repeated = integrity.key_violations(warehouse, [schemas.INVENTORY])
+    assert values(repeated, *repeated.columns) == [
+        ("inventory_master(product_id, location_id)", "P1", "L1", None, 2)
+    ]

@@ -10,14 +10,16 @@ from stockwright.plans.deliveries_sql import REFUSED_DELIVERY_RECORDS
 from stockwright.plans.replenishment_sql import REORDER_ALERTS
 from stockwright.session import temporary_settings
 from tests.comparison import assert_same_rows, run_sql
-from tests.conftest import SPREAD_OUT
-from tests.rows import write_tables
+from tests.rows import executed_plan, write_tables
+from tests.settings import SPREAD_OUT
 
 QUERIES = ready_made_queries()
 
 # Queries with columns that SQL cannot state; it covers the other columns.
 PARTIAL_SQL = {"delivery_error_log": REFUSED_DELIVERY_RECORDS, "reorder_alert_log": REORDER_ALERTS}
 
+UNSCALABLE_STEPS = ["CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "collect_list"]
+
 SETTINGS = {
     "sample": {},
     "awkward": {**SPREAD_OUT, "spark.sql.session.timeZone": "America/Los_Angeles"},
@@ -34,11 +36,13 @@ def empty_dir(tmp_path_factory):
 def results(request, spark):
     """A set of tables and the selected queries' results on it, which are computed side by side."""
     folder = str(request.getfixturevalue(f"{request.param}_dir"))
-    cases = (test.callspec.params for test in request.session.items if test.module is request.module)
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = (test.callspec.params for test in selected)
     names = [case["name"] for case in cases if case["results"] == request.param]
 
     def run(name):
-        return QUERIES[name](spark, folder).toArrow()
+        result = QUERIES[name](spark, folder)
+        return result.toArrow(), executed_plan(result)
 
     with temporary_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(5) as pool:
         yield request.param, folder, {name: pool.submit(run, name) for name in names}
@@ -48,7 +52,8 @@ def results(request, spark):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_and_matches_its_sql(name, results):
     tables, folder, pending = results
-    result = pending[name].result()
+    result, plan = pending[name].result()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
     assert result.num_rows > 0 or tables == "empty"
     sql = getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
     if sql:

@@ -1,4 +1,4 @@
-"""Streams end with the batch result, whatever the order of arrival and wherever they are stopped."""
+"""Streams end with the batch result, whatever the order of arrival and wherever they stop."""
 
 from collections import Counter
 from contextlib import contextmanager
@@ -118,7 +118,8 @@ def test_a_delivery_file_that_comes_late_does_not_undo_a_later_one(spark, wareho
         return f",S1,PO1,2025-06-0{day},2025-06-01,4,{delivered},0,"
 
     def run():
-        stream_deliveries(warehouse, InboundFolder(spark, folder.parent), OPTIONS).awaitTermination()
+        inbound = InboundFolder(spark, folder.parent)
+        stream_deliveries(warehouse, inbound, OPTIONS).awaitTermination()
 
     # Made-up files; the last record is corrupted on purpose.
     write_file(folder / "Supplier_2.csv", record(1, 21), record(1, 22), record(2, 23), "broken")
@@ -139,7 +140,7 @@ def test_a_delivery_file_that_comes_late_does_not_undo_a_later_one(spark, wareho
     assert values(warehouse["etl_error_log"], "src_file", "line_no") == [("Supplier_2.csv", 5)]
 
 
-def test_a_pair_is_alerted_when_it_turns_low_and_not_in_every_batch(spark, warehouse_with, tmp_path):
+def test_a_pair_is_alerted_only_when_it_turns_low(spark, warehouse_with, tmp_path):
     warehouse = warehouse_with(inventory_master=[{"current_stock": 50, "max_stock_level": 1000}])
     for number, units in enumerate([1, 9, 1]):
         land(tmp_path / "feed", MOVEMENTS, [{"transaction_id": f"T{number}", "quantity": units}])

@@ -21,7 +21,7 @@ def test_suppliers_are_listed_by_weighted_score(spark, warehouse_with):
         delivery(None, 0, 10, 0, supplier_id="S3"),
     ]
     folder = warehouse_with(suppliers=[{}] * 4, supplier_performance=deliveries).root.path
-    listed = [(row.supplier_id, row.avg_score) for row in supplier_scoring_job(spark, folder).collect()]
+    listed = supplier_scoring_job(spark, folder).select("supplier_id", "avg_score").collect()
     assert listed == [("S2", 100), ("S1", Decimal("79.75")), ("S3", None)]
     assert values(supplier_scoring_job(spark, folder, "S1"), "supplier_id") == ["S1"]
 
