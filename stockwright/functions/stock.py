@@ -75,5 +75,5 @@ def audit_image(row: Column) -> Column:
 
 def _without_padding(cost: Column) -> Column:
     """10.00, 12.50 and -0.50 as 10, 12.5 and -.5."""
-    shortened = F.regexp_replace(cost.cast("string"), r"\.?0+$", "")
-    return F.regexp_replace(shortened, r"^(-?)0\.", "$1.")
+    digits = F.rtrim(F.trim(F.abs(cost).cast("string"), F.lit("0")), F.lit("."))
+    return first_match([(cost == 0, "0"), (cost < 0, F.concat(F.lit("-"), digits))], digits)

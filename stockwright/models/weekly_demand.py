@@ -11,7 +11,7 @@ import json
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from stockwright.functions.dates import monday_of
 from stockwright.functions.logic import filled
 from stockwright.functions.stock import of_type
 from stockwright.models.linear import PLACES, LinearModel
-from stockwright.operators.keyed import once_each
+from stockwright.operators.keyed import once_each, rebalanced
 from stockwright.sources.filesystem import Location
 from stockwright.sources.scratch import pin
 
@@ -66,8 +66,8 @@ class WeeklyDemandModel:
         blend = _STARTING_BLEND
         if examples.agg(F.min("label") < F.max("label")).first()[0]:
             # Least squares, each example weighted by its inverse error, tends to least deviations.
-            estimator = LinearRegression(
-                weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-6
+            estimator = GeneralizedLinearRegression(
+                weightCol="weight", fitIntercept=False, regParam=1e-6
             )
             for _ in range(REWEIGHTINGS):
                 weight = 1 / F.greatest(F.abs(F.col("label") - blend.score()), F.lit(1.0))
@@ -115,7 +115,8 @@ def _histories(products: DataFrame, weekly: DataFrame, first_week: date, weeks:
         .agg(F.array(*(total(units).cast("double") for units in each_week)).alias("history"))
     )
     history = F.coalesce("history", F.array_repeat(F.lit(0.0), weeks)).alias("history")
-    return products.join(histories, "product_id", "left").select("product_id", history)
+    # Each row is about to become many, so the rows are spread over the tasks first.
+    return rebalanced(products.join(histories, "product_id", "left").select("product_id", history))
 
 
 def _weeks_ahead() -> Column:

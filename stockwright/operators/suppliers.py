@@ -160,10 +160,16 @@ def scorecard(scored: DataFrame) -> DataFrame:
     return union_all([deliveries, summaries])
 
 
-def average_quality(scored: DataFrame) -> DataFrame:
-    """The mean quality rating of each supplier's deliveries. Namesakes stay apart."""
-    return scored.groupBy("supplier_id").agg(
-        F.count("quality_rating").alias("rated_deliveries"), mean_rating().alias("avg_rating")
+def average_quality(
+    deliveries: DataFrame, suppliers: DataFrame, months: Choice = None, countries: Choice = None
+) -> DataFrame:
+    """The mean quality rating of each known supplier's deliveries. Namesakes stay apart."""
+    booked = deliveries.withColumn("month", booking_month(F.col("performance_month")))
+    return (
+        filter_by_choices(booked, month=months)
+        .groupBy("supplier_id")
+        .agg(F.count("quality_rating").alias("rated_deliveries"), mean_rating().alias("avg_rating"))
+        .join(filter_by_choices(suppliers, country=countries), "supplier_id", "left_semi")
     )
 
 

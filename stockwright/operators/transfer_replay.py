@@ -27,7 +27,7 @@ def with_gains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, gains = None, defaultdict(int)
     for batch in batches:
         at_source, at_destination = [], []
-        for product, *move in _rows(batch, "product_id", *MOVE):
+        for product, _, move in _requests(batch):
             if product != current:
                 current, gains = product, defaultdict(int)
             at_source.append(gains[move[0]])
@@ -39,7 +39,7 @@ def with_gains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def accepted_rounds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``request_seq`` and ``accepted_round`` of the requests that pass sooner or later."""
-    rows = (row for batch in batches for row in _rows(batch, "product_id", "request_seq", *MOVE))
+    rows = (row for batch in batches for row in _requests(batch))
     products = groupby(rows, itemgetter(0))
     accepted = (result for _, requests in products for result in _settle(list(requests)))
     schema = pa.schema({"request_seq": pa.int64(), "accepted_round": pa.int32()})
@@ -47,8 +47,13 @@ def accepted_rounds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch(list(zip(*results)), schema=schema)
 
 
-def _rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
-    return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in columns))
+def _requests(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The product, the sequence number and the move of each request."""
+    products, numbers, *moves = (
+        batch[name].to_numpy(zero_copy_only=False).tolist()
+        for name in ("product_id", "request_seq", *MOVE)
+    )
+    return zip(products, numbers, zip(*moves))
 
 
 def _settle(pending: list[tuple]) -> Iterator[tuple[int, int]]:
@@ -56,7 +61,7 @@ def _settle(pending: list[tuple]) -> Iterator[tuple[int, int]]:
     for round_number in count(1):
         refused = []
         for request in pending:
-            _, request_seq, *move = request
+            _, request_seq, move = request
             if _attempt(gains, *move):
                 yield request_seq, round_number
             else:

@@ -88,8 +88,8 @@ def _row(stock: str = "current_stock", moved: str = "last_movement") -> str:
 
 
 def _image(row: str) -> str:
-    cost = f"""CASE WHEN {row}.unit_cost = 0 THEN '0' ELSE if({row}.unit_cost < 0, '-', '')
-        || rtrim(trim(abs({row}.unit_cost)::VARCHAR, '0'), '.') END"""
+    unpadded = f"regexp_replace({row}.unit_cost::VARCHAR, '[.]?0+$', '')"
+    cost = f"regexp_replace({unpadded}, '^(-?)0[.]', '\\1.')"
     return f"""CASE WHEN {row} IS NOT NULL THEN concat(
         'Product ID=', {row}.product_id, ', Location ID=', {row}.location_id,
         ', Current Stock=', {row}.current_stock, ', Reorder Level=', {row}.reorder_level,

@@ -59,7 +59,7 @@ def supplier_scorecard_report(
 
 def supplier_average_quality(spark: SparkSession, data_dir: str, **choices: Choice) -> DataFrame:
     """The mean quality rating of each supplier's deliveries."""
-    return suppliers.average_quality(_scored(spark, data_dir, **choices))
+    return suppliers.average_quality(*_deliveries_and_suppliers(spark, data_dir), **choices)
 
 
 def supplier_score_mix(spark: SparkSession, data_dir: str, **choices: Choice) -> DataFrame:
