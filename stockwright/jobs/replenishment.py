@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stockwright.functions.identifiers import ALERT_ID
 from stockwright.jobs.records import append_numbered, audit, edit_stock
-from stockwright.jobs.runs import Run, restartable, running_user, side_by_side
+from stockwright.jobs.runs import Run, restartable, side_by_side
 from stockwright.operators import demand, replenishment
 from stockwright.operators.ordering import sort_into_slices
 from stockwright.operators.replenishment import ReorderPolicy
@@ -17,17 +17,26 @@ from stockwright.sources.warehouse import Draft, Warehouse
 RECALCULATION_TIME = time(2)
 CHECK_TIME = time(9)
 
+# The tables from which demand can be taken: the raw feed, or one of the ledgers that jobs keep.
+MOVEMENT_TABLES = ("inventory_transactions", "movement_ledger", "posted_transactions")
+RAW_MOVEMENTS = MOVEMENT_TABLES[0]
+
 
 @restartable()
 def recalculate_reorder_points(
-    tables: Draft, run: Run, policy: ReorderPolicy = ReorderPolicy(), raise_alerts: bool = True
+    tables: Draft,
+    run: Run,
+    policy: ReorderPolicy = ReorderPolicy(),
+    raise_alerts: bool = True,
+    movements: str = RAW_MOVEMENTS,
 ) -> None:
     """Give every stock row a new reorder level as of the run's day.
 
     The figures behind the levels are left in ``reorder_points``. Every new level is audited, and
     each row at or below it gets an alert.
     """
-    points = _store_points(tables, policy, tables["inventory_master"], _demand(tables, run, policy))
+    daily = demand.daily_demand(tables[movements], run.at.date(), policy.lookback_days)
+    points = _store_points(tables, policy, tables["inventory_master"], daily)
     side_by_side(
         tables,
         lambda: tables.replace("inventory_master", replenishment.with_new_levels(points)),
@@ -43,12 +52,13 @@ def recalculate_chosen_pairs(
     pairs: DataFrame,
     policy: ReorderPolicy = ReorderPolicy(),
     raise_alerts: bool = True,
+    movements: str = RAW_MOVEMENTS,
 ) -> None:
     """Recalculate only the given products at the given locations. Unstocked pairs are skipped."""
     chosen = pin(tables["inventory_master"].join(pairs.select(*PAIR).distinct(), PAIR, "left_semi"))
+    daily = demand.daily_demand(tables[movements], run.at.date(), policy.lookback_days)
     # Spark moves this join down to the scan of the movements if the chosen rows are few.
-    daily = _demand(tables, run, policy).join(chosen, PAIR, "left_semi")
-    points = _store_points(tables, policy, chosen, daily)
+    points = _store_points(tables, policy, chosen, daily.join(chosen, PAIR, "left_semi"))
     side_by_side(
         tables,
         lambda: edit_stock(tables, run, replenishment.level_edits(points)),
@@ -56,11 +66,6 @@ def recalculate_chosen_pairs(
     )
 
 
-def _demand(tables: Draft, run: Run, policy: ReorderPolicy) -> DataFrame:
-    movements = tables["inventory_transactions"]
-    return demand.daily_demand(movements, run.at.date(), policy.lookback_days)
-
-
 def _store_points(
     tables: Draft, policy: ReorderPolicy, inventory: DataFrame, daily: DataFrame
 ) -> DataFrame:
@@ -88,11 +93,9 @@ def run_daily_schedule(
     warehouse: Warehouse,
     day: date,
     policy: ReorderPolicy = ReorderPolicy(),
-    user: str | None = None,
+    movements: str = RAW_MOVEMENTS,
 ) -> None:
     """Run both steps of a day in order. Started again, it goes on with the first unfinished one."""
-    user = user or running_user()
-    night = Run(datetime.combine(day, RECALCULATION_TIME), user)
-    morning = Run(datetime.combine(day, CHECK_TIME), user)
-    recalculate_reorder_points(warehouse, night, policy)
+    night, morning = (Run(datetime.combine(day, at)) for at in (RECALCULATION_TIME, CHECK_TIME))
+    recalculate_reorder_points(warehouse, night, policy, movements=movements)
     check_reorder_levels(warehouse, morning)

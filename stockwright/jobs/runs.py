@@ -3,6 +3,7 @@
 import getpass
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -13,7 +14,9 @@ from pyspark import inheritable_thread_target
 
 from stockwright.sources.run_log import FAILED, SKIPPED, SUCCEEDED
 from stockwright.sources.scratch import scratch_scope
-from stockwright.sources.warehouse import Draft, Warehouse
+from stockwright.sources.warehouse import ConcurrentChangeError, Draft, Warehouse
+
+RETRIES_ON_CONFLICT = 3
 
 
 def running_user() -> str:
@@ -53,7 +56,19 @@ class Attempt:
 def run_once(
     warehouse: Warehouse, attempt: Attempt, work: Callable[[Draft], None], max_patches: int = 0
 ) -> None:
-    """Do the work on a draft and publish it, unless an earlier attempt has."""
+    """Do the work on a draft and publish it, unless an earlier attempt has.
+
+    If another job has changed the same tables in the meantime, the work is done again on those.
+    """
+    for _ in range(RETRIES_ON_CONFLICT):
+        with suppress(ConcurrentChangeError):
+            return _logged_attempt(warehouse, attempt, work, max_patches)
+    return _logged_attempt(warehouse, attempt, work, max_patches)
+
+
+def _logged_attempt(
+    warehouse: Warehouse, attempt: Attempt, work: Callable[[Draft], None], max_patches: int
+) -> None:
     entry = warehouse.run_log.start(attempt.job, attempt.batch_id)
     status = FAILED
     try:

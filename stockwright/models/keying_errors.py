@@ -15,6 +15,7 @@ from stockwright.functions.stock import stock_effect
 from stockwright.operators import postings
 from stockwright.operators.keyed import once_each, rebalanced
 from stockwright.schemas import PAIR
+from stockwright.sources.scratch import pin
 
 # Sizes are counted in steps of 5%, so even the busiest product has at most a few hundred counts.
 LOG_STEP = 0.05
@@ -70,7 +71,7 @@ def unusual_movements(
     """
     distance = _log_size() - F.col("centre")
     limit = F.greatest(min_deviations * F.col("spread"), F.lit(math.log(min_ratio)))
-    suspects = transactions.join(rebalanced(profiles), "product_id").where(F.abs(distance) >= limit)
+    suspects = transactions.join(pin(profiles), "product_id").where(F.abs(distance) >= limit)
     usual = F.round(F.exp("centre")).cast("bigint")
     return (
         postings.judge_transactions(rebalanced(suspects).distinct(), inventory)

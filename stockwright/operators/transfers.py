@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.amounts import or_zero, total
-from stockwright.functions.logic import first_match, holds, translate
+from stockwright.functions.logic import filled, first_match, holds, translate
 from stockwright.functions.stock import stock_row
 from stockwright.operators import transfer_replay
 from stockwright.operators.keyed import last_per_key, union_all
@@ -27,7 +27,7 @@ from stockwright.sources.scratch import pin, scratch_path
 
 cloudpickle.register_pickle_by_value(transfer_replay)
 
-WAVE_SIZE = 2_000_000
+WAVE_SIZE = 500_000
 _UNBOUNDED = 2**63 - 1
 
 # Outcome codes of a transfer request.
@@ -70,7 +70,7 @@ def carry_out_transfers(
     outcomes = _replay(work.calm, inventory)
     if work.busy is None:
         return outcomes
-    return outcomes.unionByName(_replay_in_waves(work.busy, work.busy_stock, work.waves, wave_size))
+    return outcomes.unionByName(_replay_in_waves(work, wave_size))
 
 
 def retry_transfers(
@@ -81,24 +81,54 @@ def retry_transfers(
     Other transfers free stock and room, so a refusal need not be final. Returns ``request_seq``
     and the ``accepted_round``, counted from 1, which is null if the request never passes.
     """
-    work = _Workload.of(requests, inventory, wave_size)
-    candidates = _with_bounds(work.calm, inventory).where("possible")
-    accepted = [
-        _in_product_order(candidates)
+    accepted, pending, stock = [], requests, inventory
+    for rounds_done in count():
+        # A product goes through rounds of waves only until what is left of it fits into one task.
+        work = _Workload.of(pending, stock, wave_size)
+        accepted.append(_settle_within_tasks(work.calm, stock, rounds_done))
+        if work.busy is None:
+            break
+        outcomes = _replay_in_waves(work, wave_size)
+        moves = outcomes.where(is_accepted())
+        if moves.isEmpty():
+            break
+        accepted.append(moves.select("request_seq", F.lit(rounds_done + 1).alias("accepted_round")))
+        stock = pin(stock_after(work.busy_stock, moves).select(*inventory.columns))
+        pending = _within_reach(outcomes.where(~is_accepted()), stock)
+    return requests.select("request_seq").join(union_all(accepted), "request_seq", "left")
+
+
+def _within_reach(requests: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The requests that some future stock could satisfy.
+
+    Transfers take no stock above its maximum or below its safety stock, which limits what a row
+    can ever spare and ever take in.
+    """
+    stock, maximum, quantity = map(F.col, ("current_stock", "max_stock_level", "quantity"))
+    floor = F.greatest("safety_stock", F.lit(0))
+    limits = {
+        "from_location": F.greatest(stock, maximum) - floor,
+        "to_location": maximum - F.least(stock, floor),
+    }
+    reachable = requests.where(quantity >= 0)
+    for location, limit in limits.items():
+        known_limit = F.when(filled("current_stock", "max_stock_level"), limit)
+        rows = inventory.select(*PAIR, known_limit).toDF("product_id", location, "limit")
+        reachable = (
+            reachable.join(rows, ["product_id", location])
+            .where(~holds(quantity > F.col("limit")))
+            .select(*TRANSFER_REQUESTS.columns)
+        )
+    return reachable
+
+
+def _settle_within_tasks(requests: DataFrame, stock: DataFrame, rounds_done: int) -> DataFrame:
+    return (
+        _in_product_order(_with_bounds(requests, stock).where("possible"))
         .select("product_id", "request_seq", *transfer_replay.MOVE)
         .mapInArrow(transfer_replay.accepted_rounds, "request_seq bigint, accepted_round int")
-    ]
-    if work.busy is not None:
-        pending, stock = work.busy, work.busy_stock
-        for number in count(1):
-            outcomes = pin(carry_out_transfers(pending, stock, wave_size))
-            moves = outcomes.where(is_accepted())
-            if moves.isEmpty():
-                break
-            accepted.append(moves.select("request_seq", F.lit(number).alias("accepted_round")))
-            pending = outcomes.where(~is_accepted()).select(*TRANSFER_REQUESTS.columns)
-            stock = pin(stock_after(stock, moves).select(*stock.columns))
-    return requests.select("request_seq").join(union_all(accepted), "request_seq", "left")
+        .withColumn("accepted_round", F.col("accepted_round") + rounds_done)
+    )
 
 
 @dataclass(frozen=True)
@@ -128,13 +158,13 @@ class _Workload:
         )
 
 
-def _replay_in_waves(requests: DataFrame, stock: DataFrame, waves: int, size: int) -> DataFrame:
-    turns = sort_into_slices(requests, ["request_seq"], within=["product_id"])
+def _replay_in_waves(work: _Workload, size: int) -> DataFrame:
+    turns = sort_into_slices(work.busy, ["request_seq"], within=["product_id"])
     numbered = turns.running(totals={"turn": F.lit(1)}).rows
     by_wave = pin(numbered.withColumn("wave", F.expr(f"(turn - 1) div {size:d}")), "wave")
-    spark = requests.sparkSession
+    spark, stock = by_wave.sparkSession, work.busy_stock
     folder = scratch_path(spark, "waves")
-    for wave in range(waves):
+    for wave in range(work.waves):
         outcomes = _replay(by_wave.where(F.col("wave") == wave), stock)
         outcomes.write.parquet(f"{folder}/{wave}")
         moves = spark.read.schema(outcomes.schema).parquet(f"{folder}/{wave}").where(is_accepted())

@@ -120,7 +120,7 @@ class InboundFolder(Inbound):
     def lines(self, layout: Layout) -> DataFrame:
         folder = self._root / layout.folder
         if not folder.exists():
-            raise FileNotFoundError(folder.path)
+            raise FileNotFoundError(f"no folder {folder.path}")
         paths = [f"{folder.path}/{layout.glob}"] if folder.count(layout.glob) else []
         text = self._spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
         return self.batch_lines(self._with_origin(text, folder))

@@ -30,7 +30,7 @@ class MissingTableError(LookupError):
 
 
 class ConcurrentChangeError(RuntimeError):
-    """Another job changed a table that this one used. Running the job again is safe."""
+    """Another job changed a table that this one changes too. Running the job again is safe."""
 
 
 @dataclass
@@ -204,7 +204,6 @@ class Draft(Snapshot):
         self._root = warehouse.root.path
         self._base = deepcopy(manifest)
         self._max_patches = max_patches
-        self._used: set[str] = set()
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -264,17 +263,14 @@ class Draft(Snapshot):
         return self._manifest.outputs[name]
 
     def merge_into(self, newest: Manifest) -> None:
-        """Add this draft's changes to the newest manifest, unless its inputs have changed there."""
-        base, own = self._base, self._manifest
-        stale = [name for name in self._used if newest.tables.get(name) != base.tables.get(name)]
-        if stale:
-            raise ConcurrentChangeError(f"changed by another job: {', '.join(sorted(stale))}")
-        newest.tables.update({name: own.tables[name] for name in self._used & own.tables.keys()})
-        newest.outputs.update(own.outputs.items() - base.outputs.items())
-
-    def _files(self, name: str) -> TableFiles:
-        self._used.add(name)
-        return super()._files(name)
+        """Add this draft's changes to the newest manifest, unless that changed the same tables."""
+        base, own = self._base.tables, self._manifest.tables
+        changed = {name: files for name, files in own.items() if files != base.get(name)}
+        contested = sorted(name for name in changed if newest.tables.get(name) != base.get(name))
+        if contested:
+            raise ConcurrentChangeError(f"changed by another job: {', '.join(contested)}")
+        newest.tables.update(changed)
+        newest.outputs.update(self._manifest.outputs.items() - self._base.outputs.items())
 
     def _new_folder(self, name: str) -> str:
         return f"{self._root}/{name}/{self._base.version + 1:06d}-{uuid4().hex[:12]}"

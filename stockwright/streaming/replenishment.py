@@ -16,6 +16,7 @@ from stockwright.sources.scratch import pin
 from stockwright.sources.warehouse import Draft, Warehouse
 from stockwright.streaming.runner import StreamOptions, first_sightings, start_stream
 
+LEDGER = "movement_ledger"
 INCREMENTS = "demand_increments"
 
 
@@ -27,19 +28,22 @@ def stream_reorder_points(
 ) -> StreamingQuery:
     """Add arriving movements to ``movement_ledger`` and recalculate the pairs that they touch.
 
-    The ledger is not read again: each batch leaves its demand per pair and day in
-    ``demand_increments``. Lead times are taken once, when the stream starts. A pair is alerted when
-    it turns low, not again in every batch in which it stays so. Pairs without movements still need
-    the nightly job, as their old demand leaves the lookback.
+    The ledger is read only once, by the very first batch. From then on each batch leaves its demand
+    per pair and day in ``demand_increments``. Lead times are taken when the stream starts. A pair
+    is alerted when it turns low, not again in every batch in which it stays so. Pairs without
+    movements still need the nightly job, as their old demand leaves the lookback.
     """
     orders, lines = warehouse["purchase_orders"], warehouse["po_line_items"]
     lead_times = pin(demand.observed_lead_times(orders, lines))
 
     def recalculate(tables: Draft, run: Run, batch: DataFrame) -> None:
+        if INCREMENTS not in tables and LEDGER in tables:
+            earlier = demand.daily_demand(tables[LEDGER], run.at.date(), policy.lookback_days)
+            tables.append(INCREMENTS, earlier)
         side_by_side(
             tables,
             lambda: _store(tables, run, _touched_points(tables, run, batch, lead_times, policy)),
-            lambda: tables.append("movement_ledger", batch),
+            lambda: tables.append(LEDGER, batch),
         )
 
     unseen = first_sightings(transactions)

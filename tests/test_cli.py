@@ -48,6 +48,14 @@ def test_queries_and_sql_see_what_a_job_published(run, tmp_path):
     assert "/stock_transfers/000001-" in run("paths")
 
 
+def test_a_query_takes_dates_and_filters(run):
+    assert "2025-05-23" not in run("query", "daily_demand")
+    assert "2025-05-23" in run("query", "daily_demand", "--arg", "as_of", "2025-06-30")
+    for name, listed in (("North Works", True), ("South Store", False)):
+        printed = run("query", "aging_bucket_totals", "--arg", "location_names", "Other", name)
+        assert ("180+ Days" in printed) == listed
+
+
 def test_a_file_job_prints_where_its_extracts_are(run, tmp_path):
     write_file(tmp_path / "in" / "products" / "a.csv", "P1,Bolt,FASTENERS,1,1,Y,,2024-01-01,")
     printed = run("summarize-products", "--inbound", tmp_path / "in")
@@ -66,3 +74,8 @@ def test_integrity_listings(run):
     assert "L9" in run("orphans")
     assert "P1" not in run("duplicates", "inventory_master", "products")
     assert "I1" not in run("violations", "inventory_master", "stock_transfers")
+
+
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no table inventory_master"):
+        main(["check-stock", str(tmp_path)])

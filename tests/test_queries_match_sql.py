@@ -5,7 +5,7 @@ from importlib import import_module
 
 import pytest
 
-from stockwright.cli import ready_made_queries
+from stockwright.plans.catalog import ready_made_queries
 from stockwright.plans.deliveries_sql import REFUSED_DELIVERY_RECORDS
 from stockwright.plans.replenishment_sql import REORDER_ALERTS
 from stockwright.session import temporary_settings
@@ -18,6 +18,19 @@ QUERIES = ready_made_queries()
 # Queries with columns that SQL cannot state; it covers the other columns.
 PARTIAL_SQL = {"delivery_error_log": REFUSED_DELIVERY_RECORDS, "reorder_alert_log": REORDER_ALERTS}
 
+# Queries that SQL cannot state; their results are tested against loops, bounds or held-out data.
+WITHOUT_SQL = {
+    "transfer_retry_rounds",
+    "approx_busiest_products",
+    "approx_distinct_orders",
+    "approx_lead_time_percentiles",
+    "weekly_demand_model",
+    "late_order_model",
+    "supplier_segments",
+    "unusual_movement_detection",
+    "stock_policy_optimization",
+}
+
 UNSCALABLE_STEPS = ["CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "collect_list"]
 
 SETTINGS = {
@@ -55,9 +68,9 @@ def test_query_runs_and_matches_its_sql(name, results):
     result, plan = pending[name].result()
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
     assert result.num_rows > 0 or tables == "empty"
-    sql = getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
-    if sql:
-        assert_same_rows(result, run_sql(folder, sql))
-    elif name in PARTIAL_SQL:
+    if name in PARTIAL_SQL:
         expected = run_sql(folder, PARTIAL_SQL[name])
         assert_same_rows(result.select(expected.column_names), expected)
+    elif name not in WITHOUT_SQL:
+        sql = getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
+        assert_same_rows(result, run_sql(folder, sql))

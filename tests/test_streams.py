@@ -7,6 +7,8 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stockwright.jobs.replenishment import recalculate_reorder_points
+from stockwright.jobs.stock import store_movements
 from stockwright.operators.postings import combine_counts
 from stockwright.plans import streams_sql
 from stockwright.plans.stock_control import transfer_results
@@ -151,6 +153,19 @@ def test_a_pair_is_alerted_only_when_it_turns_low(spark, warehouse_with, tmp_pat
     assert warehouse["movement_ledger"].count() == 3
 
 
+def test_reorder_stream_and_nightly_job_agree_on_a_shared_ledger(
+    spark, warehouse_with, table, tmp_path
+):
+    warehouse = warehouse_with(inventory_master=[{"max_stock_level": 1000}])
+    store_movements(warehouse, RUN, table(MOVEMENTS, [{"transaction_id": "old", "quantity": 9}]))
+    land(tmp_path / "feed", MOVEMENTS, [{"quantity": 1}])
+    feed = folder_feed(spark, MOVEMENTS, tmp_path / "feed")
+    stream_reorder_points(warehouse, feed, OPTIONS).awaitTermination()
+    assert values(warehouse["inventory_master"], "reorder_level") == [140]
+    recalculate_reorder_points(warehouse, RUN, movements="movement_ledger")
+    assert values(warehouse["inventory_master"], "reorder_level") == [140]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, warehouse_with, tmp_path):
     warehouse, landing = warehouse_with(inventory_master=[{"current_stock": 9}]), tmp_path / "feed"
     landing.mkdir()

@@ -104,6 +104,15 @@ def test_retries_equal_a_plain_loop(table, awkward, wave_size):
     assert by_key(result, "request_seq", "accepted_round") == expected
 
 
+def test_retries_in_waves_keep_requests_that_only_just_become_possible(table):
+    stock = [site("A", 5, 0, 10), site("B", 7, 2, 10), site("C", 8, 1, 9), site("D", 0)]
+    rows = [request("B", "C", 8), request("B", "C", 9), request("A", "B", 3), request("C", "D", 7)]
+    result = transfers.retry_transfers(
+        table("transfer_requests", rows), table("inventory_master", stock), wave_size=2
+    )
+    assert by_key(result, "request_seq", "accepted_round") == {1: 2, 2: None, 3: 1, 4: 1}
+
+
 def test_retries_have_no_limit(table):
     hops = 300
     stock = table("inventory_master", [site(f"L{n}", int(n == hops)) for n in range(hops + 1)])

@@ -68,16 +68,26 @@ def test_snapshots_and_sandboxes_are_isolated(warehouse):
     assert [stocks(each)["I1"] for each in (earlier, warehouse, sandbox)] == [11, 21, 111]
 
 
-def test_jobs_conflict_only_over_tables_that_they_used(warehouse, table):
-    reads_stock, unrelated = warehouse.draft(), warehouse.draft()
-    add_stock(reads_stock, RUN, 5)
-    unrelated.replace("products", table("products", [{}]))
+def test_drafts_conflict_only_over_tables_that_both_change(warehouse, table):
+    changes_stock, reads_stock = warehouse.draft(), warehouse.draft()
+    add_stock(changes_stock, RUN, 5)
+    reads_stock.replace("products", table("products", [{}] * len(stocks(reads_stock))))
     add_stock(warehouse, RUN, 10)
 
-    warehouse.publish(unrelated, "unrelated")
+    warehouse.publish(reads_stock, "unrelated")
     with pytest.raises(ConcurrentChangeError, match="inventory_master"):
-        warehouse.publish(reads_stock, "stale")
-    assert (stocks(warehouse)["I1"], warehouse["products"].count()) == (11, 1)
+        warehouse.publish(changes_stock, "stale")
+    assert (stocks(warehouse)["I1"], warehouse["products"].count()) == (11, 2)
+
+
+def test_a_job_that_is_overtaken_does_its_work_again(warehouse):
+    @restartable()
+    def slow_job(tables, run):
+        add_stock(tables, run, 5)
+        add_stock(warehouse, run, 10)
+
+    slow_job(warehouse, RUN)
+    assert stocks(warehouse)["I1"] == 16
 
 
 @pytest.mark.parametrize("max_patches", [0, 2, 16])
