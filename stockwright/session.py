@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream runs the same few hundred generated classes in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column doubles the calls that build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

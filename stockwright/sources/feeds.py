@@ -5,6 +5,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stockwright.schemas import TABLES
 from stockwright.sources.scratch import scratch_path
@@ -20,18 +21,20 @@ class BatchSize:
     files: int | None = None
     bytes: int = 256 * 2**30
 
-    @property
-    def options(self) -> dict[str, int]:
-        if self.files:
-            return {"maxFilesPerTrigger": self.files}
-        return {"maxBytesPerTrigger": self.bytes}
+
+def file_stream(spark: SparkSession, size: BatchSize) -> DataStreamReader:
+    """A reader that takes every file once, however old; by default Spark skips week-old ones."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if size.files:
+        return reader.option("maxFilesPerTrigger", size.files)
+    return reader.option("maxBytesPerTrigger", size.bytes)
 
 
 def folder_feed(
     spark: SparkSession, name: str, path: str, size: BatchSize = BatchSize()
 ) -> DataFrame:
     """The Parquet files that land in a folder, read with the schema of table ``name``."""
-    return spark.readStream.schema(TABLES[name].ddl).options(**size.options).parquet(str(path))
+    return file_stream(spark, size).schema(TABLES[name].ddl).parquet(str(path))
 
 
 def table_feed(tables: Warehouse, name: str, size: BatchSize = BatchSize()) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockwright import schemas
 from stockwright.functions.parsing import DAY_FIRST_DATE, ISO_DATE, US_DATE
-from stockwright.sources.feeds import BatchSize, table_feed
+from stockwright.sources.feeds import BatchSize, file_stream, table_feed
 from stockwright.sources.filesystem import Location
 from stockwright.sources.scratch import pin
 from stockwright.sources.warehouse import Warehouse
@@ -127,7 +127,7 @@ class InboundFolder(Inbound):
 
     def watch(self, layout: Layout, size: BatchSize = BatchSize()) -> DataFrame:
         folder = self._root / layout.folder
-        text = self._spark.readStream.options(**size.options).text(
+        text = file_stream(self._spark, size).text(
             f"{folder.path}/{layout.glob}", lineSep="\n", recursiveFileLookup=True
         )
         return self._with_origin(text, folder)

@@ -1,8 +1,9 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they stop."""
 
+import os
 from collections import Counter
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -25,6 +26,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.rows import RUN, by_key, land, values, write_file
 
 OPTIONS = StreamOptions(clock=lambda: RUN.at)
+YEARS_AGO = datetime(2015, 1, 1).timestamp()
 MOVEMENTS = "inventory_transactions"
 
 # Each stream with its feed, how to read its result, and the SQL of that result.
@@ -129,6 +131,7 @@ def test_a_delivery_file_that_comes_late_does_not_undo_a_later_one(spark, wareho
     with stopped(warehouse, after_publishing=True):
         run()
     write_file(folder / "Supplier_1.csv", record(1, 11), record(3, 12))
+    os.utime(folder / "Supplier_1.csv", (YEARS_AGO, YEARS_AGO))
     write_file(folder / "Supplier_3.csv", record(2, 31))
     run()
 
