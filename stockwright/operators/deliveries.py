@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.functions.amounts import or_zero
 from stockwright.functions.dates import moment, month_of
 from stockwright.functions.identifiers import PERFORMANCE_ID
 from stockwright.functions.logic import filled, first_match, holds
@@ -182,6 +183,20 @@ def winning_versions(judged: DataFrame, order: list[str]) -> DataFrame:
     return last_per_key(judged.where(F.col("fault").isNull()).select(*columns), DELIVERY_KEY, order)
 
 
+def file_control_totals(judged: DataFrame) -> DataFrame:
+    """Per file, its ``records`` and how many of them are refused, superseded and merged."""
+    counts = judged.groupBy("file_name").agg(
+        F.count("*").alias("records"), F.count("fault").alias("refused")
+    )
+    winners = winning_versions(judged, FILE_ORDER).groupBy("file_name").count()
+    merged = or_zero("count")
+    return counts.join(winners, "file_name", "left").select(
+        *counts.columns,
+        (F.col("records") - F.col("refused") - merged).alias("superseded"),
+        merged.alias("merged"),
+    )
+
+
 def not_superseded(winners: DataFrame, origins: DataFrame) -> DataFrame:
     """Drop the winners whose delivery already has its values from a later place in the files."""
     merged_from = origins.select(*DELIVERY_KEY, F.struct(*FILE_ORDER).alias("merged_from"))

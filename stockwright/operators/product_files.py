@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.amounts import precise_mean
 from stockwright.functions.logic import filled, first_match, holds, translate
 from stockwright.functions.parsing import read_date, read_number, trimmed
-from stockwright.schemas import COST
+from stockwright.schemas import COST, PRODUCTS
 from stockwright.sources.inbound import FILE_ORDER
 
 # Codes of rejected product records, and their reasons.
@@ -29,6 +29,7 @@ def judge_product_records(records: DataFrame) -> DataFrame:
             "unit_cost": read_number(F.col("unit_cost"), COST),
             "weight_kg": read_number(F.col("weight_kg"), "decimal(10,3)"),
             "created_date": read_date(F.col("created_date")),
+            "last_updated_date": read_date(F.col("last_updated_date")),
         }
     )
     code = first_match(
@@ -51,10 +52,15 @@ def product_rejects(judged: DataFrame) -> DataFrame:
     return judged.where(code.isNotNull()).select(*FILE_ORDER, code, reason, "raw_line")
 
 
+def valid_products(judged: DataFrame) -> DataFrame:
+    """The valid records in their cleansed form, with the file and line that each came from."""
+    return judged.where(F.col("error_code").isNull()).select(*FILE_ORDER, *PRODUCTS.columns)
+
+
 def product_summary(judged: DataFrame) -> DataFrame:
     """Weight, mean cost and number of the valid records per category and creation day."""
     return (
-        judged.where(F.col("error_code").isNull())
+        valid_products(judged)
         .groupBy("category", "created_date")
         .agg(
             F.sum("weight_kg").alias("total_weight"),

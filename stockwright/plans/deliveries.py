@@ -16,6 +16,7 @@ from stockwright.operators.suppliers import score_changes
 from stockwright.plans.defaults import INTAKE_RUN
 from stockwright.schemas import DELIVERIES
 from stockwright.sources.inbound import DELIVERY_FILES, open_inbound
+from stockwright.sources.scratch import pin
 from stockwright.sources.warehouse import Warehouse
 
 
@@ -27,6 +28,18 @@ def delivery_file_scan(
     return deliveries.scan_delivery_records(records)
 
 
+def delivery_file_control_totals(
+    spark: SparkSession, data_dir: str, inbound_dir: str | None = None
+) -> DataFrame:
+    """What an import would make of each delivery file, accounting for every record."""
+    tables = Warehouse(spark, data_dir)
+    records = open_inbound(tables, inbound_dir).records(DELIVERY_FILES)
+    judged = deliveries.judge_delivery_records(
+        records, tables["purchase_orders"], tables["suppliers"]
+    )
+    return deliveries.file_control_totals(pin(judged))
+
+
 def supplier_delivery_import(
     spark: SparkSession, data_dir: str, inbound_dir: str | None = None, at: datetime = INTAKE_RUN
 ) -> DataFrame:

@@ -57,6 +57,18 @@ FROM (
     FROM {_RECORDS} r)
 """
 
+DELIVERY_FILE_CONTROL_TOTALS = f"""
+SELECT file_name, count(*) AS records, count(err_code) AS refused,
+    count(*) FILTER (err_code IS NULL AND age > 1) AS superseded,
+    count(*) FILTER (err_code IS NULL AND age = 1) AS merged
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY err_code, supplier_id, po_number, delivery_date
+        ORDER BY file_name DESC, line_no DESC) AS age
+    FROM {_JUDGED})
+GROUP BY file_name
+"""
+
 SUPPLIER_DELIVERY_IMPORT = _merged(_JUDGED, "file_name DESC, line_no DESC")
 
 IMPORT_AND_RESCORE_SUPPLIERS = f"""

@@ -42,6 +42,14 @@ def product_summary_job(
     return trial["product_summary"]
 
 
+def cleansed_products(
+    spark: SparkSession, data_dir: str, inbound_dir: str | None = None
+) -> DataFrame:
+    """The product records that pass validation, trimmed and typed: the rows behind the summary."""
+    records = open_inbound(Warehouse(spark, data_dir), inbound_dir).records(PRODUCT_FILES)
+    return product_files.valid_products(product_files.judge_product_records(records))
+
+
 def product_rejects(
     spark: SparkSession, data_dir: str, inbound_dir: str | None = None
 ) -> DataFrame:

@@ -89,6 +89,15 @@ WHERE error_code IS NULL
 GROUP BY 1, 2
 """
 
+CLEANSED_PRODUCTS = f"""
+SELECT file_name, line_no, trim(f[1], ' ') AS product_id, f[2] AS product_name,
+    nullif(trim(f[3], ' '), '') AS category, cost AS unit_cost, weight AS weight_kg,
+    f[6] AS automotive_grade, f[7] AS active_status, created_date,
+    {_PRODUCT_VALUES[9]} AS last_updated_date
+FROM {_PRODUCTS}
+WHERE error_code IS NULL
+"""
+
 PRODUCT_REJECTS = f"""
 SELECT file_name, line_no, error_code,
     ['Unknown Error', 'Missing Product ID', 'Negative Unit Cost', 'Invalid or Missing Weight',

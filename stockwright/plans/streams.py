@@ -10,7 +10,7 @@ from stockwright.plans.defaults import INTAKE_RUN, NIGHTLY_RUN
 from stockwright.plans.stock_control import transfer_results
 from stockwright.schemas import PAIR
 from stockwright.sources.feeds import ordered_feed, table_feed
-from stockwright.sources.inbound import CapturedLines
+from stockwright.sources.inbound import open_inbound
 from stockwright.sources.warehouse import Warehouse
 from stockwright.streaming import dashboards, stock
 from stockwright.streaming.deliveries import stream_deliveries
@@ -31,11 +31,12 @@ def _sandbox_and_movements(spark: SparkSession, data_dir: str) -> tuple[Warehous
 
 
 def stream_delivery_import(
-    spark: SparkSession, data_dir: str, at: datetime = INTAKE_RUN
+    spark: SparkSession, data_dir: str, inbound_dir: str | None = None, at: datetime = INTAKE_RUN
 ) -> DataFrame:
     """The delivery history once every delivery file has been merged as it arrived."""
     trial = Warehouse(spark, data_dir).sandbox()
-    stream_deliveries(trial, CapturedLines(trial), _clock_stopped_at(at)).awaitTermination()
+    inbound = open_inbound(trial, inbound_dir)
+    stream_deliveries(trial, inbound, _clock_stopped_at(at)).awaitTermination()
     return merge_report(trial["supplier_performance"], trial["merged_deliveries"]).drop("action")
 
 

@@ -1,3 +1,5 @@
+"""The column functions at their boundaries. The malformed texts are made up for the tests."""
+
 from datetime import date
 from decimal import Decimal
 
