@@ -9,6 +9,8 @@ Handler = Callable[[Warehouse, Namespace], None]
 
 
 class Commands:
+    """Adds subcommands, each of which works on a warehouse."""
+
     def __init__(self, parser: ArgumentParser):
         self._subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 

@@ -9,6 +9,7 @@ from stockwright.cli.commands import Commands, Handler, add_inbound_options
 from stockwright.jobs import deliveries, files, products, publishing, replenishment, stock
 from stockwright.jobs.runs import Run
 from stockwright.operators.replenishment import ReorderPolicy
+from stockwright.operators.transfers import standing_outcomes
 from stockwright.sources.inbound import open_inbound
 from stockwright.sources.warehouse import Warehouse
 
@@ -44,6 +45,7 @@ TRAINING_JOBS = {
 
 def add_commands(commands: Commands) -> None:
     _add_replenishment_jobs(commands)
+    _add_single_transfer(commands)
     for name, job in FILE_JOBS.items():
         add_inbound_options(_add(commands, name, job, _file_job))
     for name, (job, table) in FEED_JOBS.items():
@@ -88,6 +90,15 @@ def _add_replenishment_jobs(commands: Commands) -> None:
         )
 
 
+def _add_single_transfer(commands: Commands) -> None:
+    command = _add(commands, "move-stock", _move_stock, _move_stock)
+    command.add_argument("request_seq", type=int, help="the request's place among all requests")
+    for name in ("product_id", "from_location", "to_location"):
+        command.add_argument(name)
+    command.add_argument("quantity", type=int)
+    command.add_argument("--approved-by")
+
+
 def _add(
     commands: Commands, name: str, job: Callable, handler: Handler, **fixed
 ) -> ArgumentParser:
@@ -114,6 +125,18 @@ def _recalculate(warehouse: Warehouse, args: Namespace) -> None:
         replenishment.recalculate_reorder_points(warehouse, run, *terms)
 
 
+def _move_stock(warehouse: Warehouse, args: Namespace) -> None:
+    """Carry out a single transfer request, and fail if it is refused."""
+    request = warehouse.spark.createDataFrame(
+        [{**vars(args), "requested_at": args.at}], schemas.TRANSFER_REQUESTS.ddl
+    )
+    stock.transfer_stock(warehouse, Run(args.at, label=str(args.request_seq)), request)
+    outcomes = standing_outcomes(warehouse["transfer_outcomes"])
+    reason = outcomes.where(outcomes.request_seq == args.request_seq).first().error_reason
+    if reason:
+        raise SystemExit(f"stockwright: refused with {reason}")
+
+
 def _file_job(warehouse: Warehouse, args: Namespace) -> None:
     args.function(warehouse, Run(args.at), open_inbound(warehouse, args.inbound, args.encoding))
 

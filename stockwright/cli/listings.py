@@ -78,7 +78,7 @@ def _read_argument(query: Callable, name: str, texts: list[str]) -> Any:
 
 def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run Spark SQL on the tables, with the functions stock_value() and supplier_rating()."""
-    register_sql(warehouse.snapshot())
+    register_sql(warehouse)
     return warehouse.spark.sql(args.statement)
 
 

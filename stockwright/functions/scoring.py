@@ -68,10 +68,12 @@ def weighted_score() -> Column:
 
 
 def tier(score: Column) -> Column:
+    """The tier of a score, with the advice that goes with it. No score is poor."""
     return first_match(((score.between(low, high), name) for low, high, name in TIERS), POOR_TIER)
 
 
 def rating_band(rating: Column) -> Column:
+    """The band of a quality rating, or null if it has none."""
     return first_match(
         (rating.between(Decimal(low), Decimal(high)), band) for low, high, band in RATING_BANDS
     )

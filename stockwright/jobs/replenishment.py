@@ -1,6 +1,6 @@
 """The daily replenishment cycle: new reorder points at night, the stock check in the morning."""
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -35,7 +35,7 @@ def recalculate_reorder_points(
     The figures behind the levels are left in ``reorder_points``. Every new level is audited, and
     each row at or below it gets an alert.
     """
-    daily = demand.daily_demand(tables[movements], run.at.date(), policy.lookback_days)
+    daily = _recent_demand(tables, movements, run.at.date(), policy.lookback_days)
     points = _store_points(tables, policy, tables["inventory_master"], daily)
     side_by_side(
         tables,
@@ -56,7 +56,7 @@ def recalculate_chosen_pairs(
 ) -> None:
     """Recalculate only the given products at the given locations. Unstocked pairs are skipped."""
     chosen = pin(tables["inventory_master"].join(pairs.select(*PAIR).distinct(), PAIR, "left_semi"))
-    daily = demand.daily_demand(tables[movements], run.at.date(), policy.lookback_days)
+    daily = _recent_demand(tables, movements, run.at.date(), policy.lookback_days)
     # Spark moves this join down to the scan of the movements if the chosen rows are few.
     points = _store_points(tables, policy, chosen, daily.join(chosen, PAIR, "left_semi"))
     side_by_side(
@@ -66,6 +66,11 @@ def recalculate_chosen_pairs(
     )
 
 
+def _recent_demand(tables: Draft, movements: str, today: date, days: int) -> DataFrame:
+    first_month = f"{today - timedelta(days=days):%Y-%m}"
+    return demand.daily_demand(tables.read(movements, since=first_month), today, days)
+
+
 def _store_points(
     tables: Draft, policy: ReorderPolicy, inventory: DataFrame, daily: DataFrame
 ) -> DataFrame:

@@ -40,6 +40,7 @@ class Run:
     label: str = ""
 
     def batch_id(self, prefix: str) -> str:
+        """The id under which the run is logged, such as ``SD_20250915020000``."""
         return "_".join(filter(None, [prefix, f"{self.at:%Y%m%d%H%M%S}", self.label]))
 
 

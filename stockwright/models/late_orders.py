@@ -88,6 +88,7 @@ class LateOrderModel:
         )
 
     def save(self, folder: str) -> None:
+        """Write the model to a new folder, from which ``load`` restores it."""
         self.records.write.parquet(f"{folder}/records")
         numbers = {
             "regression": asdict(self.regression),

@@ -23,6 +23,7 @@ class LinearModel:
 
     @classmethod
     def fit(cls, estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> LinearModel:
+        """Fit a linear estimator on the feature columns and the ``label`` of examples."""
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         fitted = estimator.fit(assembler.transform(examples))
         weights = (round(float(weight), PLACES) for weight in fitted.coefficients.toArray())

@@ -47,6 +47,8 @@ def weekly_issues(transactions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class WeeklyDemandModel:
+    """The weights with which a product's recent means and medians make its forecast."""
+
     blend: LinearModel
 
     @classmethod
@@ -89,6 +91,7 @@ class WeeklyDemandModel:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, from which ``load`` restores it."""
         Location(spark, f"{folder}/blend.json").create_text(json.dumps(asdict(self.blend)))
 
     @classmethod

@@ -50,6 +50,7 @@ def renamed_rows(rows: DataFrame, renames: DataFrame) -> DataFrame:
 
 
 def rename_edits(inventory: DataFrame, renames: DataFrame) -> DataFrame:
+    """The stock edits that renames amount to, for the audit trail."""
     return inventory.join(renames, "product_id").select(
         "inventory_id",
         stock_row().alias("old_row"),
@@ -103,6 +104,7 @@ def without_products(rows: DataFrame, product_ids: DataFrame) -> DataFrame:
 
 
 def deletion_edits(inventory: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """The stock edits that deleting products amounts to, for the audit trail."""
     return inventory.join(product_ids, "product_id", "left_semi").select(
         "inventory_id", stock_row().alias("old_row"), F.lit(None).cast(STOCK_ROW).alias("new_row")
     )

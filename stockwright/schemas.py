@@ -370,6 +370,7 @@ _NEW_STOCK = Field("new_stock", "bigint")
 _REVISION = Field("revision", "int")
 
 _JOB_TABLES = (
+    # Each recalculated stock row as it was, with the figures behind its new level.
     _output(
         "reorder_points",
         (
@@ -386,7 +387,9 @@ _JOB_TABLES = (
             *_plain(current_stock="bigint", reorder_level="bigint", message="string"),
         ),
     ),
+    # Demand per pair and day as each micro-batch saw it; a day's rows add up.
     _output("demand_increments", _plain(*PAIR, demand_date="date", qty_out="bigint")),
+    # Every distinct movement, unchecked; then the checked ones, by their verdict.
     _output("movement_ledger", TRANSACTIONS.fields, TRANSACTIONS.key, BY_MONTH),
     _output("posted_transactions", (*TRANSACTIONS.fields, _NEW_STOCK), TRANSACTIONS.key, BY_MONTH),
     _output(
@@ -395,10 +398,12 @@ _JOB_TABLES = (
         TRANSACTIONS.key,
         BY_MONTH,
     ),
+    # Verdicts counted per run or micro-batch; the rows add up.
     _output(
         "posting_counts",
         _plain("location_id", error_code="int", transactions="bigint", units="bigint"),
     ),
+    # Every decision on a request or change. Of several, that with the highest revision stands.
     _output(
         "transfer_outcomes",
         (
@@ -413,12 +418,15 @@ _JOB_TABLES = (
         (*INVENTORY_CHANGES.fields, *_plain("refusal", old_row=STOCK_ROW), _REVISION),
     ),
     _output("refused_changes", (*INVENTORY_CHANGES.fields, Field("refusal"))),
+    # The rows that each merge inserted into or updated in the delivery history.
     _output("merged_deliveries", (*DELIVERIES.fields, *_plain("action", "batch_id"))),
+    # The file and line from which a streamed delivery has its values.
     _output(
         "delivery_origins",
         (*_plain("supplier_id", "po_number", delivery_date="date"), *_FILE_PLACE),
         key=tuple(DELIVERY_KEY),
     ),
+    # Results and quarantines of the latest run of each file job.
     _output(
         "product_summary",
         (
@@ -437,6 +445,7 @@ _JOB_TABLES = (
     _output("load_verdicts", _LOAD_VERDICT),
     _output("load_quarantine", _LOAD_VERDICT),
     _output("order_quarantine", (*_FILE_PLACE, *_plain("verdict", "raw_line"))),
+    # Reports of the latest rename and deletion of products.
     _output(
         "product_renames",
         (
@@ -448,6 +457,7 @@ _JOB_TABLES = (
         "product_deletions",
         _plain("table_name", rows_before="bigint", rows_deleted="bigint", rows_after="bigint"),
     ),
+    # Prepared for readers: the rows of the latest extract, and two summaries.
     _output(
         "stock_status",
         (
@@ -458,6 +468,7 @@ _JOB_TABLES = (
     ),
     _output("weekly_issues", _plain("product_id", week_start="date", units="bigint")),
     _output("order_sketches", _plain("country", "month", deliveries="bigint", orders="binary")),
+    # The live tables of the streams.
     _output(
         "live_stock",
         (

@@ -93,6 +93,7 @@ class Inbound(ABC):
     """A source of inbound files."""
 
     def records(self, layout: Layout) -> DataFrame:
+        """The records of the layout's files, as ``split_records`` describes them."""
         return split_records(self.lines(layout), layout)
 
     @abstractmethod

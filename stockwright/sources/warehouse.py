@@ -84,6 +84,7 @@ class Warehouse:
         return Snapshot(self.spark, self._newest())
 
     def draft(self, max_patches: int = 0) -> Draft:
+        """Begin a set of changes. ``max_patches`` is explained under ``Draft.upsert``."""
         return Draft(self, self._newest(), max_patches)
 
     def sandbox(self) -> Warehouse:
@@ -124,14 +125,20 @@ class Snapshot:
         files = self._files(name)
         return bool(files.folders or files.partitions or files.patches)
 
-    def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        """A table's rows. Given ``partitions``, the files of other partitions are not listed."""
+    def read(
+        self, name: str, partitions: Iterable[str] | None = None, since: str | None = None
+    ) -> DataFrame:
+        """A table's rows.
+
+        Of a partitioned table, one can ask for only some ``partitions``, or those ``since`` one.
+        The files of the others are then not even listed.
+        """
         table, files = TABLES[name], self._files(name)
         if not (table.starts_empty or files.folders or files.partitions):
             raise MissingTableError(f"no table {name} in {self._manifest.opening}")
         rows = self._scan(table, files.folders)
         if table.partitioning:
-            return self._with_partitions(table, files, rows, partitions)
+            return self._with_partitions(table, files, rows, partitions, since)
         return self._with_patches(table, files.patches, rows) if files.patches else rows
 
     def sole_path(self, name: str) -> str | None:
@@ -153,6 +160,7 @@ class Snapshot:
         return sorted(paths)
 
     def has_finished(self, work: str, step: int = 0) -> bool:
+        """Whether a run, or a stream's batch number ``step``, has been published."""
         return self._manifest.finished.get(work, -1) >= step
 
     def last_number(self, name: str) -> int | None:
@@ -166,15 +174,24 @@ class Snapshot:
         return TableFiles([opening.path] if opening.exists() else [])
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(*folders)
+        # Selecting drops the columns that Spark adds for an opening table's own subfolders.
+        return self.spark.read.schema(table.ddl).parquet(*folders).selectExpr(*table.columns)
 
     def _with_partitions(
-        self, table: Table, files: TableFiles, rows: DataFrame, chosen: Iterable[str] | None
+        self,
+        table: Table,
+        files: TableFiles,
+        rows: DataFrame,
+        chosen: Iterable[str] | None,
+        since: str | None,
     ) -> DataFrame:
         partition = F.expr(table.partitioning.expression)
         wanted = list(files.partitions if chosen is None else dict.fromkeys(chosen))
         if chosen is not None:
             rows = rows.where(partition.isin(wanted))
+        if since is not None:
+            rows = rows.where(partition >= since)
+            wanted = [value for value in wanted if value >= since]
         if files.replaced:
             rows = rows.where(partition.isNull() | ~partition.isin(files.replaced))
         folders = [folder for value in wanted for folder in files.partitions.get(value, [])]

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from stockwright.functions.dates import named_month
 from stockwright.operators.reports import stock_values
 from stockwright.operators.suppliers import rating, rating_terms
-from stockwright.schemas import TABLES
-from stockwright.sources.warehouse import Snapshot
+from stockwright.schemas import RUN_LOG, TABLES
+from stockwright.sources.warehouse import Warehouse
 
 _STOCK_VALUE_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION stock_value(product STRING, location STRING)
@@ -32,11 +32,14 @@ RETURN (
 """
 
 
-def register_sql(tables: Snapshot) -> None:
+def register_sql(warehouse: Warehouse) -> None:
     """Make the tables, ``stock_value()`` and ``supplier_rating()`` usable from ``spark.sql``.
 
-    The functions are SQL, so Spark turns a call per row into a join.
+    The views show the tables as they stand now. The functions are SQL, so Spark turns a call per
+    row into a join.
     """
+    tables = warehouse.snapshot()
+    warehouse.run_log.read().createOrReplaceTempView(RUN_LOG.name)
     for name, table in TABLES.items():
         if name in tables or table.starts_empty:
             tables[name].createOrReplaceTempView(name)

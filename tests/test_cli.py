@@ -45,9 +45,18 @@ def test_queries_and_sql_see_what_a_job_published(run, tmp_path):
     quantities = [record["suggested_reorder_qty"] for record in read_extract(tmp_path / "report")]
     assert quantities == ["15", "5"]
     assert "transfer_stock" in run("runs")
+    assert "SUCCEEDED" in run("sql", "SELECT status FROM etl_run_log")
     assert "/stock_transfers/000001-" in run("paths")
 
 
+def test_a_single_transfer_can_be_requested(run, warehouse):
+    run("move-stock", 7, "P1", "L2", "L1", 20, "--approved-by", "lead")
+    assert values(warehouse["inventory_master"], "current_stock") == [30, 50, 70]
+    assert values(warehouse["stock_transfers"], "request_seq", "approved_by") == [(7, "lead")]
+    with pytest.raises(SystemExit, match="NO_DESTINATION"):
+        run("move-stock", 8, "P1", "L2", "L3", 20)
+
+
 def test_a_query_takes_dates_and_filters(run):
     assert "2025-05-23" not in run("query", "daily_demand")
     assert "2025-05-23" in run("query", "daily_demand", "--arg", "as_of", "2025-06-30")

@@ -80,7 +80,7 @@ def test_each_location_name_gets_an_extract_and_a_rerun_replaces_them(warehouse)
 
 
 def test_stock_value_can_be_asked_in_sql(spark, warehouse):
-    register_sql(warehouse.snapshot())
+    register_sql(warehouse)
     asked = "SELECT stock_value('P1', 'L1'), stock_value('P1', 'L2'), stock_value('P1', 'L3')"
     assert tuple(spark.sql(f"{asked}, stock_value(NULL, 'L1')").first()) == (36, None, 0, 0)
     per_row = spark.sql("SELECT location_id, stock_value('P1', location_id) AS v FROM locations")

@@ -49,7 +49,7 @@ def test_a_rating_can_be_asked_in_sql_for_a_month_in_any_spelling(spark, warehou
         delivery(3, 1, 10, 5, performance_month="Jun-25"),
         delivery(2, 1, 10, 0, performance_month="Q2-25"),
     ]
-    register_sql(warehouse_with(suppliers=[{}, {}], supplier_performance=deliveries).snapshot())
+    register_sql(warehouse_with(suppliers=[{}, {}], supplier_performance=deliveries))
     calls = ["'S1'", "'S1', '2025-06'", "'S1', 'Jun-25'", "'S1', '06/2025'", "'S1', 'May-25'"]
     asked = spark.sql("SELECT " + ", ".join(f"supplier_rating({call})" for call in calls))
     overall, june = Decimal("1.77"), Decimal("2.05")

@@ -50,7 +50,7 @@ def test_a_request_passes_or_fails_because_of_earlier_ones(table):
     assert values(outcomes, "request_seq", "error_code", "source_stock", "destination_stock") == [
         (1, 0, 0, 10),
         (2, 0, 3, 7),
-        (3, transfers.CHECK_FAILED, 0, 7),
+        (3, -2290, 0, 7),
         (4, 0, 3, 3),
     ]
 

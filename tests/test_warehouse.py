@@ -120,6 +120,13 @@ def test_a_missing_input_is_an_error_and_a_missing_log_is_empty(spark, tmp_path)
         warehouse["inventory_transactions"]
 
 
+def test_an_opening_table_may_have_subfolders_of_its_own(spark, table, tmp_path):
+    products = table("products", [{}])
+    folder = str(tmp_path / "products.parquet")
+    products.withColumn("month", F.lit(8)).write.partitionBy("month", "category").parquet(folder)
+    assert Warehouse(spark, tmp_path)["products"].collect() == products.collect()
+
+
 def test_a_partitioned_table_may_open_with_rows(warehouse_with, table):
     july, august = ({"transaction_date": datetime(2025, month, 1)} for month in (7, 8))
     draft = warehouse_with(movement_ledger=[july, august]).draft()
