@@ -18,7 +18,9 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
         },
     )

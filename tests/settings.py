@@ -1,7 +1,8 @@
 """Session settings under which small tables behave like large ones."""
 
-# Nothing is broadcast, and shuffles keep all their partitions.
+# Inputs have several partitions, nothing is broadcast, and shuffles keep all their partitions.
 SPREAD_OUT = {
+    "spark.sql.leafNodeDefaultParallelism": "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -1,6 +1,5 @@
 """Every query runs on realistic, awkward and empty tables, and returns what its SQL returns."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -10,6 +9,7 @@ from stockwright.plans.deliveries_sql import REFUSED_DELIVERY_RECORDS
 from stockwright.plans.replenishment_sql import REORDER_ALERTS
 from stockwright.session import temporary_settings
 from tests.comparison import assert_same_rows, run_sql
+from tests.parallel import computed_ahead
 from tests.rows import executed_plan, write_tables
 from tests.settings import SPREAD_OUT
 
@@ -47,19 +47,16 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module", params=SETTINGS)
 def results(request, spark):
-    """A set of tables and the selected queries' results on it, which are computed side by side."""
+    """A set of tables and the selected queries' results on it."""
     folder = str(request.getfixturevalue(f"{request.param}_dir"))
-    selected = (test for test in request.session.items if test.module is request.module)
-    cases = (test.callspec.params for test in selected)
-    names = [case["name"] for case in cases if case["results"] == request.param]
 
     def run(name):
         result = QUERIES[name](spark, folder)
         return result.toArrow(), executed_plan(result)
 
-    with temporary_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(5) as pool:
-        yield request.param, folder, {name: pool.submit(run, name) for name in names}
-        pool.shutdown(cancel_futures=True)
+    with temporary_settings(spark, SETTINGS[request.param]):
+        with computed_ahead(request, "name", run) as pending:
+            yield request.param, folder, pending
 
 
 @pytest.mark.parametrize("name", QUERIES)

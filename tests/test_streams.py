@@ -23,6 +23,7 @@ from stockwright.streaming.replenishment import stream_reorder_points
 from stockwright.streaming.runner import StreamOptions, start_stream
 from stockwright.streaming.transit import stream_leg_matches
 from tests.comparison import assert_same_rows, run_sql
+from tests.parallel import computed_ahead
 from tests.rows import RUN, by_key, land, values, write_file
 
 OPTIONS = StreamOptions(clock=lambda: RUN.at)
@@ -89,26 +90,36 @@ def stopped(warehouse, after_publishing):
             yield
 
 
-@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
-def test_shuffled_batches_and_two_stops_give_the_batch_result(
-    spark, awkward, awkward_dir, tmp_path, stream
-):
-    name, result, sql = STREAMS[stream]
-    warehouse, rows = Warehouse(spark, awkward_dir).sandbox(), awkward[name]
+@pytest.fixture(scope="module")
+def interrupted(request, spark, awkward, awkward_dir, tmp_path_factory):
+    """Per stream, a warehouse after three shuffled batches and a stop in two of them."""
+    root = tmp_path_factory.mktemp("feeds")
 
-    def run():
-        feed = folder_feed(spark, name, tmp_path, BatchSize(files=1))
-        stream(warehouse, feed, OPTIONS).awaitTermination()
+    def interrupt(stream):
+        name, landing = STREAMS[stream][0], root / stream.__name__
+        warehouse, rows = Warehouse(spark, awkward_dir).sandbox(), awkward[name]
 
-    land(tmp_path, name, rows[0::3])
-    with stopped(warehouse, after_publishing=True):
-        run()
-    land(tmp_path, name, rows[1::3])
-    with stopped(warehouse, after_publishing=False):
+        def run():
+            feed = folder_feed(spark, name, landing, BatchSize(files=1))
+            stream(warehouse, feed, OPTIONS).awaitTermination()
+
+        land(landing, name, rows[0::3])
+        with stopped(warehouse, after_publishing=True):
+            run()
+        land(landing, name, rows[1::3])
+        with stopped(warehouse, after_publishing=False):
+            run()
+        land(landing, name, rows[2::3])
         run()
-    land(tmp_path, name, rows[2::3])
-    run()
+        return warehouse
+
+    with computed_ahead(request, "stream", interrupt) as pending:
+        yield pending
 
+
+@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
+def test_shuffled_batches_and_two_stops_give_the_batch_result(interrupted, awkward_dir, stream):
+    (_, result, sql), warehouse = STREAMS[stream], interrupted[stream].result()
     assert_same_rows(result(warehouse), run_sql(awkward_dir, sql))
     statuses = Counter(values(warehouse.run_log.read(), "status"))
     assert statuses == {"FAILED": 2, "SKIPPED": 1, "SUCCEEDED": 2}
