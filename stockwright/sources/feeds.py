@@ -1,7 +1,6 @@
 """Streaming sources: landing folders of Parquet files, and stored tables played back."""
 
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,8 @@ from stockwright.schemas import TABLES
 from stockwright.sources.scratch import scratch_path
 from stockwright.sources.warehouse import Warehouse
 
-ROWS_PER_REPLAY_FILE = 1_000_000
+# A replayed batch is written by all cores, as far as that keeps its files within these sizes.
+MIN_FILE_ROWS, MAX_FILE_ROWS = 10_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -55,10 +55,11 @@ def ordered_feed(tables: Warehouse, name: str, batches: int) -> DataFrame:
     count, cuts = rows.agg(F.count("*"), F.percentile_approx(sequence, shares)).first()
     inner_cuts = sorted(set((cuts or [])[:-1]))
     batch_of_row = sum(((F.col(sequence) > cut).cast("int") for cut in inner_cuts), F.lit(0))
-    files = max(1, ceil(count / batches / ROWS_PER_REPLAY_FILE))
+    fewest, most = (count // (batches * size) + 1 for size in (MAX_FILE_ROWS, MIN_FILE_ROWS))
+    files = max(fewest, min(most, tables.spark.sparkContext.defaultParallelism))
     landing = scratch_path(tables.spark, name)
     # Written one after the other, because the file source takes older files first.
     for batch in range(len(inner_cuts) + 1):
-        arrival = rows.where(batch_of_row == batch).repartition(files, sequence)
+        arrival = rows.where(batch_of_row == batch).repartition(files)
         arrival.write.mode("append").parquet(landing)
     return folder_feed(tables.spark, name, landing, BatchSize(files=files))

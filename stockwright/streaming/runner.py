@@ -1,10 +1,12 @@
 """Running a stream so that every micro-batch changes the warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime
 from threading import Lock
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,8 +45,19 @@ class StreamOptions:
 
 
 def first_sightings(transactions: DataFrame) -> DataFrame:
-    """A stream of movements without those that were sent before, however long ago."""
-    return transactions.dropDuplicates(["transaction_id"])
+    """A stream of movements without those that were sent before, however long ago.
+
+    Streaming deduplication shuffles every row, so a sender stuck in a loop would flood one task.
+    The copies within each Arrow batch are therefore dropped where they are read.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["transaction_id"]
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    thinned = transactions.mapInArrow(thin_out, transactions.schema)
+    return thinned.dropDuplicates(["transaction_id"])
 
 
 def start_stream(

@@ -23,8 +23,8 @@ def stream_leg_matches(
     return start_stream(warehouse, "stream_leg_matches", legs, _match_batch, options)
 
 
-def _match_batch(tables: Draft, run: Run, new_legs: DataFrame) -> None:
-    tables.append("transfer_legs", new_legs)
+def _match_batch(tables: Draft, run: Run, batch: DataFrame) -> None:
+    new_legs = tables.append("transfer_legs", batch.distinct())
     nearby = tables.read("transfer_legs", _months_within_reach(new_legs))
     matches = transit.match_legs(transit.legs_affected_by(nearby, new_legs))
     tables.upsert("transfer_leg_matches", matches)
