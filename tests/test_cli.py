@@ -79,6 +79,23 @@ def test_a_stream_works_off_its_folder_and_stops(run, warehouse, tmp_path):
     assert values(warehouse["live_stock"], "live_stock", "status") == [(42, "low")]
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        ["daily-schedule", "--at", "2025-08-31", "--movements", "movement_ledger"],
+        ["extract-status", "--location", "North Works", "--moved", "2025-08-31"],
+        ["train-late-orders", "2025-06-01"],
+        ["store-movements"],
+        ["stage-deliveries"],
+        ["purge-staging"],
+    ],
+    ids=lambda command: command[0],
+)
+def test_other_kinds_of_job_command_succeed(run, warehouse, command):
+    run(*command)
+    assert set(values(warehouse.run_log.read(), "status")) == {"SUCCEEDED"}
+
+
 def test_integrity_listings(run):
     assert "L9" in run("orphans")
     assert "P1" not in run("duplicates", "inventory_master", "products")

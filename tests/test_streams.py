@@ -14,7 +14,7 @@ from stockwright.operators.postings import combine_counts
 from stockwright.plans import streams_sql
 from stockwright.plans.stock_control import transfer_results
 from stockwright.schemas import PAIR
-from stockwright.sources.feeds import BatchSize, folder_feed, ordered_feed
+from stockwright.sources.feeds import BatchSize, folder_feed, ordered_feed, table_feed
 from stockwright.sources.inbound import InboundFolder
 from stockwright.sources.warehouse import Warehouse
 from stockwright.streaming import dashboards, stock
@@ -194,6 +194,22 @@ def test_a_stream_with_an_interval_keeps_running(spark, warehouse_with, tmp_path
         query.stop()
 
 
+@pytest.mark.parametrize("max_patches", [0, 1])
+def test_a_table_that_a_job_has_changed_can_be_streamed(warehouse_with, table, max_patches):
+    name, seen = "supplier_performance", []
+    warehouse = warehouse_with(supplier_performance=[{"qty_delivered": 1}, {"qty_delivered": 2}])
+    draft = warehouse.draft(max_patches)
+    draft.upsert(name, table(name, [{"qty_delivered": 3}]))
+    warehouse.publish(draft, "correction")
+
+    def note(tables, run, batch):
+        seen.extend(values(batch, "qty_delivered"))
+
+    feed = table_feed(warehouse, name, BatchSize(files=1))
+    start_stream(warehouse, "backfill", feed, note, OPTIONS).awaitTermination()
+    assert sorted(seen) == [2, 3]
+
+
 def test_a_stored_feed_is_played_back_in_several_ordered_batches(spark, awkward, awkward_dir):
     warehouse, batches = Warehouse(spark, awkward_dir).sandbox(), []
 
