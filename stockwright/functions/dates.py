@@ -21,7 +21,7 @@ def moment(value: date | datetime) -> Column:
 
 
 def between_days(time: Column, first: date, last: date) -> Column:
-    """Whether a time falls on one of the days ``first`` to ``last``, as a pushable range."""
+    """Whether a time falls on one of the days ``first`` to ``last``."""
     return (time >= moment(first)) & (time < moment(last + timedelta(days=1)))
 
 

@@ -95,7 +95,7 @@ def scan_of(spark):
     return find
 
 
-def test_demand_reads_only_the_lookback_and_the_columns_it_needs(spark, sample_dir, scan_of):
+def test_demand_filters_at_the_scan_and_reads_only_its_columns(spark, sample_dir, scan_of):
     scan = scan_of(replenishment.daily_demand(spark, sample_dir), "inventory_transactions")
     assert "GreaterThanOrEqual(transaction_date,2025-06-02" in scan
     assert "reference_no" not in scan

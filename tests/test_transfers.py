@@ -63,6 +63,14 @@ def test_waves_give_the_same_outcomes(spark, awkward_dir, spread_out):
     )
 
 
+def test_a_flood_of_requests_for_unstocked_products_needs_no_waves(table):
+    flood = [request("A", "B", 1, product_id=product) for product in (None, "unknown")] * 3
+    requests = table("transfer_requests", [*flood, request("A", "B", 1)])
+    stock = table("inventory_master", [site("A", 1), site("B", 0)])
+    outcomes = transfers.carry_out_transfers(requests, stock, wave_size=2)
+    assert values(outcomes, "error_reason") == [None, *["NO_SOURCE"] * 6]
+
+
 def rounds_by_loop(requests, inventory):
     rows = {(row["product_id"], row["location_id"]): dict(row) for row in inventory}
     accepted = dict.fromkeys(each["request_seq"] for each in requests)
