@@ -44,12 +44,12 @@ class Location:
         finally:
             stream.close()
 
-    def try_create(self, text: str) -> bool:
+    def try_create(self, content: str | bytes) -> bool:
         """Create a file that appears whole or not at all, unless one exists. True if created."""
         pending = self._path.suffix(f".{uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         with _renaming:
