@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.llm.decontamination import build_index, contamination_report, find_matches
 from stockwright.llm.language import identify_languages, train_language_model
+from stockwright.llm.minhash import Banding, near_duplicate_groups
+from stockwright.llm.substrings import remove_repeated_passages
 from stockwright.llm.support.execution import broadcast_if_small
 from stockwright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 
@@ -25,6 +28,34 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in ten-word windows of the benchmark, and whose."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    matches = find_matches(index, read_table(spark, data_dir, "benchmark"), window=10)
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return contamination_report(index, matches).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where links join texts that share 80% of their word pairs."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, Banding(shingle_words=2, min_percent=80))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word windows that an earlier one has."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def learn_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model of the folder's ``labels``, a quarter of which are held out."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(2, 4)).select("doc_id", "toxic")

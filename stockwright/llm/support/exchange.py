@@ -112,6 +112,7 @@ def round_trip(
 
 def _packets(targets: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The distinct targets, and the bytes of the records of each."""
-    order = np.argsort(targets, kind="stable")
+    # Narrow integers get a radix sort.
+    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
     offsets = run_offsets(targets[order])
     return targets[order[offsets[:-1]]], binary_array(records.take(order), offsets)
