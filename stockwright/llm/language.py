@@ -22,7 +22,13 @@ from stockwright.llm.support.arrays import (
     row_numbers,
     row_sums,
 )
-from stockwright.llm.support.execution import Columns, annotate, map_partitions, text_portions
+from stockwright.llm.support.execution import (
+    Columns,
+    annotate,
+    as_text,
+    map_partitions,
+    text_portions,
+)
 from stockwright.llm.support.training import balanced_sample, minibatches
 
 UNDETERMINED = "und"
@@ -90,7 +96,7 @@ def train_language_model(
     sample in which repeated rows count once. Without such rows the model knows no language.
     """
     examples = documents.select(
-        F.make_valid_utf8(F.col(text_column).cast("string")).alias("text"),
+        as_text(text_column).alias("text"),
         F.col(language_column).cast("string").alias("label"),
     ).dropna()
     sample = balanced_sample(examples, training.max_rows, training.max_bytes)
@@ -127,7 +133,7 @@ def identify_languages(
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return annotate(
         documents,
-        text_column,
+        as_text(text_column),
         lambda texts: shared.value.predict(texts),
         "lang_pred string, score double",
     )

@@ -29,6 +29,7 @@ from stockwright.llm.support.components import components
 from stockwright.llm.support.execution import (
     Columns,
     annotate,
+    as_text,
     broadcast_if_small,
     map_partitions,
     settle,
@@ -57,10 +58,9 @@ def near_duplicate_groups(
     is linked wherever one of its texts is. A row with a null id has no links and is kept. Other
     columns are not read.
     """
-    texts = documents.select(
-        F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")
-    )
-    sketches = settle(annotate(texts, "text", partial(sketch, banding=banding), SKETCH).drop("text"))
+    texts = documents.select(F.col(id_column).cast("long"), as_text(text_column)).toDF("id", "text")
+    sketched = annotate(texts, F.col("text"), partial(sketch, banding=banding), SKETCH)
+    sketches = settle(sketched.drop("text"))
     originals, copies = _split_off_copies(sketches)
     suspects = settle(_suspects(originals))
     suspect_ids = broadcast_if_small(settle(suspects.select("id")))
@@ -232,6 +232,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame
             ]
             yield batch.select(["a", "b"]).filter(similar).columns
 
-    texts = texts.select("id", F.make_valid_utf8("text").cast("binary")).toDF("id", "text").dropna()
+    texts = texts.select("id", F.col("text").cast("binary")).dropna()
     both = pairs.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return map_partitions(both, verify, "a long, b long")

@@ -1,15 +1,22 @@
 """Ready-made queries that apply each corpus operator to whole tables in a folder."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.llm.bpe import Vocabulary, decode_tokens, encode_texts, load_vocabulary
 from stockwright.llm.decontamination import build_index, contamination_report, find_matches
+from stockwright.llm.embeddings import near_duplicate_vectors
 from stockwright.llm.language import identify_languages, train_language_model
 from stockwright.llm.minhash import Banding, near_duplicate_groups
 from stockwright.llm.substrings import remove_repeated_passages
 from stockwright.llm.support.execution import broadcast_if_small
 from stockwright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 
+VOCABULARY_FILE = "byte_bpe_50k.json"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table that lies in the folder as ``<name>.parquet``."""
@@ -56,6 +63,30 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The byte-level vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return load_vocabulary(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE)
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they decode to."""
+    vocabulary = read_vocabulary(tokenizer_dir)
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
+    return decode_tokens(encoded, vocabulary).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every vector, where links join those of one label at a cosine of 0.98."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.98)
+
+
 def learn_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model of the folder's ``labels``, a quarter of which are held out."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(2, 4)).select("doc_id", "toxic")

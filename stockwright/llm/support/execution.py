@@ -11,7 +11,7 @@ from zipfile import ZipFile
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,17 +54,22 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def text_portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]:
-    """Cut texts into runs of bounded size. A text is never cut."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return portions(sizes, max_bytes, 1 << PORTION_ROW_BITS)
+    """Cut texts, or lists of tokens, into runs of bounded size. A text is never cut."""
+    sizes = texts.value_lengths() if pa.types.is_nested(texts.type) else pc.binary_length(texts)
+    return portions(sizes.fill_null(0).to_numpy(), max_bytes, 1 << PORTION_ROW_BITS)
+
+
+def as_text(column: str) -> Column:
+    """A column as text in which broken UTF-8 has become U+FFFD."""
+    return F.make_valid_utf8(F.col(column).cast("string"))
 
 
 def annotate(
-    rows: DataFrame, text_column: str, describe: Callable[[pa.Array], Columns], schema: str
+    rows: DataFrame, source: Column, describe: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:
-    """Add the columns that ``describe`` computes from texts, replacing any of the same names.
+    """Add the columns that ``describe`` computes from ``source``, replacing any of the same names.
 
-    Only the texts go to Python. Broken UTF-8 arrives there as U+FFFD.
+    Only ``source`` goes to Python.
     """
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
@@ -78,7 +83,7 @@ def annotate(
     call = F.arrow_udf(describe_batch, fields).asNondeterministic()
     result = "_" * max(map(len, rows.columns)) + "result"
     return (
-        rows.withColumn(result, call(F.make_valid_utf8(F.col(text_column).cast("string"))))
+        rows.withColumn(result, call(source))
         .withColumns({name: F.col(result)[name] for name in fields.names})
         .drop(result)
     )

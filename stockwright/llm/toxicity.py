@@ -26,7 +26,7 @@ from stockwright.llm.support.arrays import (
     row_numbers,
     row_sums,
 )
-from stockwright.llm.support.execution import PORTION_ROW_BITS, annotate, text_portions
+from stockwright.llm.support.execution import PORTION_ROW_BITS, annotate, as_text, text_portions
 from stockwright.llm.support.training import balanced_sample, minibatches
 from stockwright.llm.support.words import ALPHANUMERIC, split_words
 
@@ -104,7 +104,7 @@ def train_toxicity_model(
     toxic example, the model gives every text the score 0.
     """
     labelled = examples.select(
-        F.col(text_column).cast("string").alias("text"),
+        as_text(text_column).alias("text"),
         (F.col(label_column).cast("int") == 1).alias("label"),
     )
     sample = balanced_sample(labelled, training.max_rows, training.max_bytes)
@@ -123,7 +123,7 @@ def score_toxicity(
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     scored = annotate(
-        documents, text_column, lambda texts: [shared.value.score(texts)], "score double"
+        documents, as_text(text_column), lambda texts: [shared.value.score(texts)], "score double"
     )
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
