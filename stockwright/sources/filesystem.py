@@ -26,6 +26,10 @@ class Location:
     def absolute(self) -> Location:
         return Location(self.spark, self._files.makeQualified(self._path).toString())
 
+    def uri(self) -> str:
+        """The path with special characters percent-encoded."""
+        return self._path.toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
