@@ -1,6 +1,7 @@
 """Ready-made queries that apply each corpus operator to whole tables in a folder."""
 
 import os
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +12,23 @@ from stockwright.llm.decontamination import build_index, contamination_report, f
 from stockwright.llm.embeddings import near_duplicate_vectors
 from stockwright.llm.language import identify_languages, train_language_model
 from stockwright.llm.minhash import Banding, near_duplicate_groups
+from stockwright.llm.ngrams import score_texts, train_ngram_model, unigram_scores
+from stockwright.llm.pii import find_personal_data, train_span_classifier
+from stockwright.llm.pii.spans import BASE_KINDS
 from stockwright.llm.substrings import remove_repeated_passages
 from stockwright.llm.support.execution import broadcast_if_small
 from stockwright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from stockwright.llm.warc import (
+    page_chunks,
+    page_id_in,
+    read_archives,
+    record_summaries,
+    write_archives,
+)
+from stockwright.sources.scratch import scratch_path
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+ARCHIVE_CHUNK_BYTES = 64 << 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,6 +100,25 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.98)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data as ``kind:start:end``, with counts of the kinds found by rule."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def how_many(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
+
+    documents = read_table(spark, data_dir, "documents")
+    return find_personal_data(documents, train_span_classifier(documents)).select(
+        "doc_id",
+        *(how_many(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(F.filter("spans", lambda span: span.base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def learn_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model of the folder's ``labels``, a quarter of which are held out."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(2, 4)).select("doc_id", "toxic")
@@ -99,3 +131,32 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     scored = score_toxicity(documents, learn_toxicity(spark, data_dir), threshold=0.3)
     return scored.select("doc_id", in_fold(2, 4).alias("held_out"), "score", "predicted")
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives in the shared folder, and report the records read back."""
+    folder = scratch_path(spark, "archives")
+    pages = read_table(spark, data_dir, "pages")
+    write_archives(page_chunks(pages, datetime.now(UTC), 1000, ARCHIVE_CHUNK_BYTES), folder)
+    return record_summaries(read_archives(spark, folder, ARCHIVE_CHUNK_BYTES)).select(
+        page_id_in(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_id_in(F.col("refers_to")).alias("refers_to"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a trigram and a unigram model of four fifths."""
+    key = F.struct("doc_id", in_fold(1, 5).alias("held_out"), F.xxhash64("text").alias("text_hash"))
+    documents = read_table(spark, data_dir, "documents").select(key.alias("key"), "text")
+    training = documents.where(~F.col("key.held_out"))
+    scores = score_texts(documents, train_ngram_model(training, order=3), id_column="key")
+    return (
+        unigram_scores(documents, training, id_column="key")
+        .join(scores.groupBy("key").agg(F.min("score").alias("score")), "key")
+        .select(
+            "key.doc_id", "key.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        )
+    )

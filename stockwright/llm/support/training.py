@@ -17,13 +17,13 @@ def lottery(*columns: Column | str) -> Column:
 
 
 def balanced_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """Distinct whole rows of ``examples(text, label)``, each label getting an equal allowance.
+    """Distinct whole rows of ``examples(text, label, ...)``, each label with an equal allowance.
 
     There are at most ``max_rows`` rows, of about ``max_bytes`` of text at most. ``weight`` says how
     many rows each stands for. Rows with a null are not examples. The sample and its order depend on
     the texts and labels alone, not on ids or partitions.
     """
-    examples = examples.select("text", "label").dropna()
+    examples = examples.dropna()
     sizes = settle(
         examples.groupBy("label").agg(
             F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")
@@ -35,7 +35,7 @@ def balanced_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Ta
         examples.join(broadcast_if_small(weights), "label")
         .where(lottery("text") * F.col("weight") < 1)
         .distinct()
-        .orderBy(F.xxhash64("label", "text"))
+        .orderBy(F.xxhash64(*sorted(examples.columns)))
         .limit(max_rows)
         .toArrow()
     )
