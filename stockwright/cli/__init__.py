@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from stockwright.cli import jobs, listings, streams
 from stockwright.cli.commands import Commands
+from stockwright.jobs.runs import ReusedRunError
 from stockwright.session import build_session
 from stockwright.sources.warehouse import ConcurrentChangeError, MissingTableError, Warehouse
 
@@ -17,10 +18,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     warehouse = Warehouse(build_session(args.master), args.warehouse, args.tables)
-    outputs_before = warehouse.snapshot().outputs
     try:
         args.handler(warehouse, args)
-    except (MissingTableError, ConcurrentChangeError, FileNotFoundError) as error:
+    except (MissingTableError, ConcurrentChangeError, ReusedRunError, FileNotFoundError) as error:
         raise SystemExit(f"stockwright: {error}") from error
-    for name, folder in sorted(warehouse.snapshot().outputs.items() - outputs_before.items()):
-        print(f"{name}: {folder}")

@@ -1,5 +1,6 @@
 """Commands that run a batch job."""
 
+import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import date, datetime
@@ -109,6 +110,8 @@ def _add(
         default=datetime.now(),
         help="the run's time; give the same one to restart a run (default: now)",
     )
+    if "output_dir" in inspect.signature(job).parameters:
+        command.add_argument("--output-dir", help="default: outputs/ in the warehouse")
     return command
 
 
@@ -138,21 +141,26 @@ def _move_stock(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _file_job(warehouse: Warehouse, args: Namespace) -> None:
-    args.function(warehouse, Run(args.at), open_inbound(warehouse, args.inbound, args.encoding))
+    _start(warehouse, args, open_inbound(warehouse, args.inbound, args.encoding))
 
 
 def _feed_job(warehouse: Warehouse, args: Namespace) -> None:
     reader = warehouse.spark.read.schema(schemas.TABLES[args.table].ddl)
     feed = reader.parquet(args.feed) if args.feed else warehouse[args.table]
-    args.function(warehouse, Run(args.at), feed)
+    _start(warehouse, args, feed)
 
 
 def _table_job(warehouse: Warehouse, args: Namespace) -> None:
-    args.function(warehouse, Run(args.at), *args.operands)
+    _start(warehouse, args, *args.operands)
 
 
 def _extract_status(warehouse: Warehouse, args: Namespace) -> None:
-    args.function(warehouse, Run(args.at), args.location, args.category, args.moved)
+    _start(warehouse, args, args.location, args.category, args.moved)
+
+
+def _start(warehouse: Warehouse, args: Namespace, *operands) -> None:
+    output = {"output_dir": args.output_dir} if "output_dir" in args else {}
+    args.function(warehouse, Run(args.at), *operands, **output)
 
 
 def _policy(args: Namespace) -> ReorderPolicy:

@@ -93,7 +93,7 @@ def _duplicates(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 def _paths(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """List the folders that published tables and outputs lie in, which housekeeping must keep."""
+    """List the folders that published tables lie in, which housekeeping must keep."""
     paths = [(path,) for path in warehouse.snapshot().paths_in_use()]
     return warehouse.spark.createDataFrame(paths, "path string")
 

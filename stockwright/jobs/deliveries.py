@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.dates import moment
 from stockwright.functions.identifiers import ERROR_ID
-from stockwright.jobs.records import append_numbered
+from stockwright.jobs.records import append_numbered, last_number
 from stockwright.jobs.runs import Run, restartable, side_by_side
 from stockwright.operators import deliveries
 from stockwright.operators.ordering import sort_into_slices
 from stockwright.operators.suppliers import respell_months
 from stockwright.sources.inbound import DELIVERY_FILES, FILE_ORDER, Inbound
 from stockwright.sources.scratch import pin
-from stockwright.sources.warehouse import Draft
+from stockwright.sources.warehouse import Draft, partitions_of
 
 BATCH_PREFIX = "SD"
 STAGING = "stg_supplier_delivery"
+HISTORY = "supplier_performance"
 
 
 @restartable(BATCH_PREFIX)
@@ -52,17 +53,19 @@ def import_records(
     side_by_side(
         tables,
         merge,
-        lambda: tables.replace_partition(STAGING, batch_id, staged),
+        lambda: tables.replace_partitions(STAGING, [batch_id], staged),
         lambda: _log_errors(tables, run, deliveries.refused_records(judged), job),
     )
 
 
 def _merge(tables: Draft, run: Run, winners: DataFrame) -> None:
-    """Upsert one version per delivery into the history."""
-    upserts = deliveries.delivery_upserts(tables["supplier_performance"], winners)
+    """Upsert one version per delivery into the history, reading and writing only their months."""
+    stored = tables.read(HISTORY, partitions_of(HISTORY, winners))
+    upserts, last = deliveries.delivery_upserts(stored, winners, last_number(tables, HISTORY))
     batch_id = F.lit(run.batch_id(BATCH_PREFIX))
     written = tables.append("merged_deliveries", upserts.withColumn("batch_id", batch_id))
-    tables.upsert("supplier_performance", written)
+    tables.upsert(HISTORY, written)
+    tables.set_last_number(HISTORY, last)
 
 
 @restartable(BATCH_PREFIX)
@@ -77,7 +80,8 @@ def stage_deliveries(tables: Draft, run: Run, inbound: Inbound) -> None:
     """Stage the records that pass the lookups as the run's batch, replacing any rows of it."""
     batch_id = run.batch_id(BATCH_PREFIX)
     judged = _judged(tables, inbound.records(DELIVERY_FILES))
-    tables.replace_partition(STAGING, batch_id, deliveries.staging_rows(judged, batch_id, run.at))
+    staged = deliveries.staging_rows(judged, batch_id, run.at)
+    tables.replace_partitions(STAGING, [batch_id], staged)
 
 
 @restartable(BATCH_PREFIX)
@@ -87,7 +91,7 @@ def purge_staged_batch(tables: Draft, run: Run, batch_id: str | None = None) ->
         batch_id = tables[STAGING].agg(F.max("batch_id")).first()[0]
     if batch_id is not None:
         purged = deliveries.without_malformed_dates(tables.read(STAGING, [batch_id]))
-        tables.replace_partition(STAGING, batch_id, purged)
+        tables.replace_partitions(STAGING, [batch_id], purged)
 
 
 @restartable(BATCH_PREFIX)
@@ -113,7 +117,7 @@ def merge_staged_deliveries(tables: Draft, run: Run, batch_ids: list[str] | None
 @restartable()
 def respell_booking_months(tables: Draft, run: Run) -> None:
     """Give every readable booking month in the delivery history the spelling ``Jun-25``."""
-    tables.replace("supplier_performance", respell_months(tables["supplier_performance"]))
+    tables.replace(HISTORY, respell_months(tables[HISTORY]))
 
 
 def _judged(tables: Draft, records: DataFrame) -> DataFrame:

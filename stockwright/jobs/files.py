@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.jobs.publishing import write_extracts
 from stockwright.jobs.runs import Run, restartable, side_by_side
 from stockwright.operators import loading, product_files, stock_files
 from stockwright.operators.keyed import union_all
 from stockwright.schemas import INVENTORY
 from stockwright.sources import inbound as files
-from stockwright.sources.extracts import write_extract
 from stockwright.sources.inbound import FILE_ORDER, Inbound, Layout
 from stockwright.sources.scratch import pin
 from stockwright.sources.warehouse import Draft
@@ -58,41 +58,42 @@ def load_purchase_orders(tables: Draft, run: Run, inbound: Inbound) -> None:
 
 
 @restartable()
-def summarize_products(tables: Draft, run: Run, inbound: Inbound) -> None:
+def summarize_products(
+    tables: Draft, run: Run, inbound: Inbound, output_dir: str | None = None
+) -> None:
     """Validate the product files, and write a summary of the good records and a list of the rest.
 
-    These are the extracts ``product_summary``, which is also kept as a table, and
-    ``product_rejects``.
+    These are the extracts ``summary`` and ``rejects`` of the output ``product_summary``. The summary
+    is also kept in the table of that name.
     """
     judged = pin(product_files.judge_product_records(inbound.records(files.PRODUCT_FILES)))
     summary = tables.replace("product_summary", product_files.product_summary(judged))
     rejects = product_files.product_rejects(judged)
-    _write_extracts(tables, product_summary=summary, product_rejects=rejects)
+    write_extracts(tables, output_dir, "product_summary", summary=summary, rejects=rejects)
 
 
 @restartable()
 def reconcile_stock(
-    tables: Draft, run: Run, inbound: Inbound, threshold: int = stock_files.EXCEPTION_THRESHOLD
+    tables: Draft,
+    run: Run,
+    inbound: Inbound,
+    output_dir: str | None = None,
+    threshold: int = stock_files.EXCEPTION_THRESHOLD,
 ) -> None:
     """Route every record of the stock files, and write each route as an extract.
 
-    These are ``stock_exceptions``, ``stock_reconciled`` and ``stock_rejects``. All records are also
-    kept in the table ``stock_reconciliation``.
+    These are ``exceptions``, ``reconciled`` and ``rejects`` in the output ``stock_reconciliation``.
+    All records are also kept in the table of that name.
     """
     judged = stock_files.reconcile_stock_records(inbound.records(files.STOCK_FILES), threshold)
     routed = tables.replace("stock_reconciliation", judged)
     figures = [*INVENTORY.columns, "variance", "reorder_flag", "overstock_flag"]
     route = F.col("route")
-    _write_extracts(
-        tables,
-        stock_exceptions=routed.where(route == stock_files.EXCEPTION).select(*figures),
-        stock_reconciled=routed.where(route == stock_files.NORMAL).select(*figures),
-        stock_rejects=routed.where(route == stock_files.REJECTED).select(*FILE_ORDER, "raw_line"),
-    )
-
-
-def _write_extracts(tables: Draft, **extracts: DataFrame) -> None:
-    side_by_side(
+    write_extracts(
         tables,
-        *(partial(write_extract, rows, tables.new_output(name)) for name, rows in extracts.items()),
+        output_dir,
+        "stock_reconciliation",
+        exceptions=routed.where(route == stock_files.EXCEPTION).select(*figures),
+        reconciled=routed.where(route == stock_files.NORMAL).select(*figures),
+        rejects=routed.where(route == stock_files.REJECTED).select(*FILE_ORDER, "raw_line"),
     )

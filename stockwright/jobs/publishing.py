@@ -1,16 +1,31 @@
 """Jobs that prepare data for readers: extracts, summaries, fitted models and compact tables."""
 
+from contextlib import AbstractContextManager
 from datetime import date
+from functools import partial
 
-from stockwright.jobs.runs import Run, restartable
+from pyspark.sql import DataFrame
+
+from stockwright.jobs.runs import Run, restartable, side_by_side
 from stockwright.models.late_orders import LateOrderModel
 from stockwright.models.weekly_demand import WeeklyDemandModel, weekly_issues
 from stockwright.operators import reports, sketches
 from stockwright.operators.reports import Choice
-from stockwright.sources.extracts import write_extract_per
+from stockwright.sources.extracts import next_version, write_extract, write_extract_per
 from stockwright.sources.warehouse import Draft
 
 
+def write_extracts(tables: Draft, output_dir: str | None, name: str, **extracts: DataFrame) -> None:
+    """Write a new version of an output, with a folder of CSV files for each of its extracts."""
+    with _next_version(tables, output_dir, name) as folder:
+        writes = (partial(write_extract, rows, f"{folder}/{key}") for key, rows in extracts.items())
+        side_by_side(tables, *writes)
+
+
+def _next_version(tables: Draft, output_dir: str | None, name: str) -> AbstractContextManager[str]:
+    return next_version(tables.spark, output_dir or tables.output_dir, name)
+
+
 @restartable()
 def extract_stock_status(
     tables: Draft,
@@ -18,8 +33,9 @@ def extract_stock_status(
     location_names: Choice = None,
     categories: Choice = None,
     movement_dates: Choice = None,
+    output_dir: str | None = None,
 ) -> None:
-    """Write the filtered stock report as the extract ``stock_status``, a folder per location.
+    """Write the filtered stock report as the output ``stock_status``, a folder per location.
 
     Locations that share a name share a folder. The rows are also kept in the table of that name.
     """
@@ -32,7 +48,8 @@ def extract_stock_status(
         movement_dates,
     )
     rows = tables.replace("stock_status", reports.status_extract(stock))
-    write_extract_per(rows, "location_name", tables.new_output("stock_status"))
+    with _next_version(tables, output_dir, "stock_status") as folder:
+        write_extract_per(rows, "location_name", folder)
 
 
 @restartable()
@@ -43,26 +60,30 @@ def summarize_orders(tables: Draft, run: Run) -> None:
 
 
 @restartable()
-def train_weekly_demand(tables: Draft, run: Run, first_week: date) -> None:
+def train_weekly_demand(
+    tables: Draft, run: Run, first_week: date, output_dir: str | None = None
+) -> None:
     """Fit the model ``weekly_demand`` on the weeks before the Monday ``first_week``.
 
     The ledger is read once, into ``weekly_issues``, from which forecasts can be made too.
     """
     weekly = tables.replace("weekly_issues", weekly_issues(tables["inventory_transactions"]))
     model = WeeklyDemandModel.fit(tables["products"], weekly, first_week)
-    model.save(tables.spark, tables.new_output("weekly_demand"))
+    with _next_version(tables, output_dir, "weekly_demand") as folder:
+        model.save(tables.spark, folder)
 
 
 @restartable()
-def train_late_orders(tables: Draft, run: Run, before: date) -> None:
+def train_late_orders(tables: Draft, run: Run, before: date, output_dir: str | None = None) -> None:
     """Fit the model ``late_orders`` on the orders that were placed and had arrived before a day."""
     model = LateOrderModel.fit(
         tables["purchase_orders"], tables["po_line_items"], tables["suppliers"], before
     )
-    model.save(tables.new_output("late_orders"))
+    with _next_version(tables, output_dir, "late_orders") as folder:
+        model.save(folder)
 
 
 @restartable()
 def compact_table(tables: Draft, run: Run, name: str) -> None:
-    """Rewrite a table that many small appends or patches have scattered into evenly sized files."""
+    """Rewrite a table that many small appends have scattered into evenly sized files."""
     tables.replace(name, tables[name].hint("rebalance"))

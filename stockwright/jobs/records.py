@@ -14,6 +14,13 @@ from stockwright.schemas import TABLES
 from stockwright.sources.warehouse import Draft
 
 
+def last_number(tables: Draft, name: str) -> int:
+    """The highest number in a table's ids. Only the first job to ask has to search for it."""
+    if (known := tables.last_number(name)) is not None:
+        return known
+    return highest_number(tables[name], *TABLES[name].key) if name in tables else 0
+
+
 def append_numbered(
     tables: Draft, log: str, entries: SortedRows, id_format: IdFormat, **fields: Column
 ) -> None:
@@ -24,12 +31,10 @@ def append_numbered(
     if entries.count == 0:
         return
     (id_column,) = TABLES[log].key
-    after = tables.last_number(log)
-    if after is None:
-        after = highest_number(tables[log], id_column) if log in tables else 0
+    after = last_number(tables, log)
     fields[id_column] = id_format.render(F.col(id_column))
-    records = entries.numbered(id_column, after).withColumns(fields)
-    tables.append(log, records, last_number=after + entries.count)
+    tables.append(log, entries.numbered(id_column, after).withColumns(fields))
+    tables.set_last_number(log, after + entries.count)
 
 
 def audit(tables: Draft, run: Run, edits: DataFrame) -> None:

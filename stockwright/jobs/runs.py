@@ -1,22 +1,26 @@
 """What makes a job restartable: it is logged, published as a whole, and done only once."""
 
 import getpass
+import inspect
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
 from contextvars import copy_context
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import wraps
+from hashlib import sha256
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 
 from stockwright.sources.run_log import FAILED, SKIPPED, SUCCEEDED
 from stockwright.sources.scratch import scratch_scope
-from stockwright.sources.warehouse import ConcurrentChangeError, Draft, Warehouse
+from stockwright.sources.warehouse import Draft, Mark, Warehouse
 
-RETRIES_ON_CONFLICT = 3
+
+class ReusedRunError(ValueError):
+    """A job was given a finished run together with other arguments than it had then."""
 
 
 def running_user() -> str:
@@ -44,42 +48,25 @@ class Run:
         return "_".join(filter(None, [prefix, f"{self.at:%Y%m%d%H%M%S}", self.label]))
 
 
-@dataclass(frozen=True)
-class Attempt:
-    """How a piece of work is logged, and the mark and step by which a restart knows it is done."""
-
-    job: str
-    batch_id: str
-    mark: str
-    step: int = 0
-
-
 def run_once(
-    warehouse: Warehouse, attempt: Attempt, work: Callable[[Draft], None], max_patches: int = 0
-) -> None:
-    """Do the work on a draft and publish it, unless an earlier attempt has.
-
-    If another job has changed the same tables in the meantime, the work is done again on those.
-    """
-    for _ in range(RETRIES_ON_CONFLICT):
-        with suppress(ConcurrentChangeError):
-            return _logged_attempt(warehouse, attempt, work, max_patches)
-    return _logged_attempt(warehouse, attempt, work, max_patches)
-
-
-def _logged_attempt(
-    warehouse: Warehouse, attempt: Attempt, work: Callable[[Draft], None], max_patches: int
+    warehouse: Warehouse, job: str, batch_id: str, mark: Mark, work: Callable[[Draft], None]
 ) -> None:
-    entry = warehouse.run_log.start(attempt.job, attempt.batch_id)
+    """Do the work on a draft and publish it, unless an earlier attempt has. Log the attempt."""
+    entry = warehouse.run_log.start(job, batch_id)
     status = FAILED
     try:
-        draft = warehouse.draft(max_patches)
-        if draft.has_finished(attempt.mark, attempt.step):
+        draft = warehouse.draft()
+        if done := warehouse.finished(mark.work):
+            if done != mark:
+                raise ReusedRunError(
+                    f"{mark.work} was done with ({done.arguments}); "
+                    f"give ({mark.arguments}) a run with another time or label"
+                )
             status = SKIPPED
             return
         with scratch_scope(warehouse.spark):
             work(draft)
-        warehouse.publish(draft, attempt.mark, attempt.step)
+        warehouse.publish(draft, mark)
         status = SUCCEEDED
     finally:
         warehouse.run_log.close(entry, status)
@@ -90,6 +77,8 @@ def restartable(batch_prefix: str = "RUN") -> Callable[[Callable], Callable]:
 
     Called with a ``Warehouse`` in place of the draft, the job is logged under its name and runs
     through ``run_once``. Called with a draft, it becomes part of the caller's changes.
+
+    A restart must have the same arguments; a DataFrame counts as the same if its files are.
     """
 
     def decorate(work: Callable) -> Callable:
@@ -99,14 +88,27 @@ def restartable(batch_prefix: str = "RUN") -> Callable[[Callable], Callable]:
                 work(target, run, *args, **kwargs)
                 return
             name, batch_id = work.__name__, run.batch_id(batch_prefix)
-            attempt = Attempt(name, batch_id, mark=f"{name}/{batch_id}")
-            run_once(target, attempt, lambda draft: work(draft, run, *args, **kwargs))
+            call = inspect.signature(work).bind(target, run, *args, **kwargs)
+            mark = Mark(f"{name}/{batch_id}", _describe_arguments(call))
+            run_once(target, name, batch_id, mark, lambda draft: work(draft, run, *args, **kwargs))
 
         return job
 
     return decorate
 
 
+def _describe_arguments(call: inspect.BoundArguments) -> str:
+    def describe(value: Any) -> str:
+        if isinstance(value, DataFrame):
+            files = sorted(value.inputFiles())
+            return f"<{len(files)} files, {sha256(repr(files).encode()).hexdigest()[:16]}>"
+        return str(sorted(value) if isinstance(value, set) else value)
+
+    call.apply_defaults()
+    _, _, *own = call.arguments.items()
+    return ", ".join(f"{name}={describe(value)}" for name, value in own)
+
+
 def side_by_side(tables: Draft, *steps: Callable[[], Any]) -> list:
     """Run steps that write different tables at the same time, and return their results.
 

@@ -130,7 +130,7 @@ def store_movements(tables: Draft, run: Run, transactions: DataFrame) -> None:
 @restartable()
 def replace_ledger_month(tables: Draft, run: Run, month: str, transactions: DataFrame) -> None:
     """Replace one ``yyyy-MM`` month of ``movement_ledger`` with the given movements of it."""
-    tables.replace_partition("movement_ledger", month, transactions.distinct())
+    tables.replace_partitions("movement_ledger", [month], transactions.distinct())
 
 
 def _not_stored(tables: Draft, transactions: DataFrame, ledgers: list[str]) -> DataFrame:

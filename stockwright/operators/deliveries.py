@@ -13,7 +13,7 @@ from stockwright.functions.logic import filled, first_match, holds
 from stockwright.functions.parsing import has_iso_shape, read_date, read_number, trimmed
 from stockwright.operators.keyed import flag_known, last_per_key, union_all
 from stockwright.operators.logs import highest_number
-from stockwright.operators.ordering import sort_into_slices
+from stockwright.operators.ordering import SortedRows, sort_into_slices
 from stockwright.schemas import (
     DELIVERIES,
     DELIVERY_KEY,
@@ -204,21 +204,24 @@ def not_superseded(winners: DataFrame, origins: DataFrame) -> DataFrame:
     return winners.join(merged_from, DELIVERY_KEY, "left").where(~superseded).drop("merged_from")
 
 
-def delivery_upserts(history: DataFrame, winners: DataFrame) -> DataFrame:
+def delivery_upserts(history: DataFrame, winners: DataFrame, after: int) -> tuple[DataFrame, int]:
     """The rows of the delivery history that winning versions write, each with its ``action``.
 
     A winner overwrites every stored row with its key, with nulls too. Without such a row it is
-    inserted under the next free id, since the ids that suppliers send may be blank or taken.
+    inserted under the next number from ``after + 1``, since the ids that suppliers send may be blank
+    or taken. The last number in use is returned as well.
     """
     winners = winners.select(*DELIVERY_KEY, *MEASURES)
     stored = history.select("performance_id", *DELIVERY_KEY)
     new = winners.join(stored.select(*DELIVERY_KEY).distinct(), DELIVERY_KEY, "left_anti")
-    inserted = _with_new_ids(new, DELIVERY_KEY, highest_number(history, "performance_id"))
+    in_order = sort_into_slices(new, DELIVERY_KEY)
+    inserted = _with_new_ids(in_order, after)
     actions = {UPDATED: stored.join(winners, DELIVERY_KEY), INSERTED: inserted}
-    return union_all(
+    upserts = union_all(
         rows.select(*DELIVERIES.columns, F.lit(action).alias("action"))
         for action, rows in actions.items()
     )
+    return upserts, after + in_order.count
 
 
 def merge_report(history: DataFrame, upserts: DataFrame) -> DataFrame:
@@ -243,9 +246,9 @@ def assign_performance_ids(staged: DataFrame, history: DataFrame) -> DataFrame:
     lacking = staged.where(trimmed(F.col("performance_id")).isNull() & filled(*delivery))
     ids_in_use = union_all(table.select("performance_id") for table in (staged, history))
     after = highest_number(ids_in_use, "performance_id")
-    return _with_new_ids(lacking.select(*delivery).distinct(), delivery, after)
+    return _with_new_ids(sort_into_slices(lacking.select(*delivery).distinct(), delivery), after)
 
 
-def _with_new_ids(rows: DataFrame, order: list[str], after: int) -> DataFrame:
-    numbered = sort_into_slices(rows, order).numbered("performance_id", after)
+def _with_new_ids(rows: SortedRows, after: int) -> DataFrame:
+    numbered = rows.numbered("performance_id", after)
     return numbered.withColumn("performance_id", PERFORMANCE_ID.render(F.col("performance_id")))

@@ -53,6 +53,7 @@ def match_legs(legs: DataFrame, max_hours: int = MAX_TRANSIT_HOURS) -> DataFrame
         match["transaction_id"].alias("in_id"),
         transit.alias("transit_seconds"),
         (-F.col("quantity") - or_zero(match["quantity"])).alias("missing_units"),
+        time.alias("sent_at"),
     )
 
 

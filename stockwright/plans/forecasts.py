@@ -12,6 +12,7 @@ from stockwright.models.late_orders import LateOrderModel, was_late
 from stockwright.models.trend import trend_forecast
 from stockwright.models.weekly_demand import WeeklyDemandModel, with_actuals
 from stockwright.plans.defaults import CLOSING_DAY, NIGHTLY_RUN
+from stockwright.sources.extracts import current_version
 from stockwright.sources.warehouse import Warehouse
 
 
@@ -29,7 +30,7 @@ def weekly_demand_model(
     """Fit weekly demand on the time before a Monday, and test it on the four weeks from there."""
     trial = Warehouse(spark, data_dir).sandbox()
     train_weekly_demand(trial, Run(NIGHTLY_RUN), first_week)
-    model = WeeklyDemandModel.load(spark, trial.snapshot().outputs["weekly_demand"])
+    model = WeeklyDemandModel.load(spark, current_version(spark, trial.output_dir, "weekly_demand"))
     weekly = trial["weekly_issues"]
     return with_actuals(model.forecast(trial["products"], weekly, first_week), weekly)
 
@@ -40,7 +41,7 @@ def late_order_model(
     """Learn lateness from the orders before a day, and score every order placed from then on."""
     trial = Warehouse(spark, data_dir).sandbox()
     train_late_orders(trial, Run(NIGHTLY_RUN), before=first_day)
-    model = LateOrderModel.load(spark, trial.snapshot().outputs["late_orders"])
+    model = LateOrderModel.load(spark, current_version(spark, trial.output_dir, "late_orders"))
     new_orders = trial["purchase_orders"].where(F.col("order_date") >= first_day)
     scored = model.score(new_orders, trial["po_line_items"], trial["suppliers"])
     return scored.select("po_number", was_late().alias("was_late"), "late_probability")

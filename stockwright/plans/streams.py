@@ -76,7 +76,7 @@ def stream_transfer_leg_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outbound transfer with its arrival, its time in transit and the units missing."""
     trial, movements = _sandbox_and_movements(spark, data_dir)
     stream_leg_matches(trial, movements).awaitTermination()
-    return trial["transfer_leg_matches"]
+    return trial["transfer_leg_matches"].drop("sent_at")
 
 
 def stream_supplier_tracking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,9 +76,13 @@ def _output(
     return Table(name, fields, key, partitioning, starts_empty=True)
 
 
+def _by_month_of(column: str) -> Partitioning:
+    return Partitioning("month", f"coalesce(left(string(date({column})), 7), 'unknown')")
+
+
 _ACTIVE_STATUS = Field("active_status", check=_one_of("Y", "N"), default="'Y'")
 
-BY_MONTH = Partitioning("month", "coalesce(left(string(transaction_date), 7), 'unknown')")
+BY_MONTH = _by_month_of("transaction_date")
 
 # Master data, stock and purchasing.
 
@@ -191,6 +195,7 @@ DELIVERIES = Table(
         Field("performance_month", required=True, max_length=7),
     ),
     key=("performance_id",),
+    partitioning=_by_month_of("delivery_date"),
     starts_empty=True,
 )
 
@@ -242,6 +247,7 @@ TRANSACTIONS = Table(
         Field("created_by", required=True, max_length=50),
     ),
     key=("transaction_id",),
+    partitioning=BY_MONTH,
 )
 
 TRANSFER_REQUESTS = Table(
@@ -425,6 +431,7 @@ _JOB_TABLES = (
         "delivery_origins",
         (*_plain("supplier_id", "po_number", delivery_date="date"), *_FILE_PLACE),
         key=tuple(DELIVERY_KEY),
+        partitioning=DELIVERIES.partitioning,
     ),
     # Results and quarantines of the latest run of each file job.
     _output(
@@ -484,6 +491,7 @@ _JOB_TABLES = (
             *_plain(units_in="bigint", units_out="bigint"),
         ),
         key=("location_id", "hour_start"),
+        partitioning=_by_month_of("hour_start"),
     ),
     _output(
         "supplier_tracking",
@@ -492,6 +500,7 @@ _JOB_TABLES = (
             *_plain(qty_delivered="bigint", qty_rejected="bigint", avg_rating="double"),
         ),
         key=("supplier_id", "window_start"),
+        partitioning=_by_month_of("window_start"),
     ),
     _output(
         "transfer_legs",
@@ -503,8 +512,12 @@ _JOB_TABLES = (
     ),
     _output(
         "transfer_leg_matches",
-        _plain("out_id", "in_id", transit_seconds="bigint", missing_units="bigint"),
+        (
+            *_plain("out_id", "in_id", transit_seconds="bigint", missing_units="bigint"),
+            Field("sent_at", TIMESTAMP),
+        ),
         key=("out_id",),
+        partitioning=_by_month_of("sent_at"),
     ),
 )
 

@@ -1,8 +1,20 @@
-"""Delimited text for people and tools that do not read Parquet."""
+"""Delimited text for people and tools that do not read Parquet, and where jobs put it.
 
-from pyspark.sql import Column, DataFrame
+Each run of a job fills a folder ``<output_dir>/<name>/v000001``, ``v000002`` and so on, and finishes
+it with an empty file ``_COMPLETE``. The highest version with that file is the current one.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.sources.filesystem import Location
+
+COMPLETE = "_COMPLETE"
+VERSION_DIGITS = 6
+
 # A header, RFC 4180 quoting, and text exactly as stored, where Spark would trim it.
 CSV_OPTIONS = {
     "header": True,
@@ -13,6 +25,29 @@ CSV_OPTIONS = {
 }
 
 
+@contextmanager
+def next_version(spark: SparkSession, output_dir: str, name: str) -> Iterator[str]:
+    """The folder for a new version of an output, which is current once the ``with`` block ends."""
+    output = Location(spark, output_dir) / name
+    last = max((int(version[1:]) for version in _versions(output)), default=0)
+    folder = output / f"v{last + 1:0{VERSION_DIGITS}d}"
+    yield folder.path
+    (folder / COMPLETE).create_text("")
+
+
+def current_version(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The folder of the newest complete version of an output."""
+    output = Location(spark, output_dir) / name
+    for version in reversed(_versions(output)):
+        if (output / version / COMPLETE).exists():
+            return (output / version).path
+    raise FileNotFoundError(f"no complete version in {output.path}")
+
+
+def _versions(output: Location) -> list[str]:
+    return output.names("v" + "[0-9]" * VERSION_DIGITS)
+
+
 def write_extract(rows: DataFrame, folder: str) -> None:
     """Write rows to a new folder as CSV files, one per task, each with a header."""
     rows.write.options(**CSV_OPTIONS).csv(folder)

@@ -118,6 +118,9 @@ class InboundFolder(Inbound):
         self._root = Location(spark, root)
         self._encoding = codecs.lookup(encoding).name
 
+    def __repr__(self) -> str:
+        return f"InboundFolder({self._root.absolute().path}, {self._encoding})"
+
     def lines(self, layout: Layout) -> DataFrame:
         folder = self._root / layout.folder
         if not folder.exists():
@@ -180,6 +183,9 @@ class CapturedLines(Inbound):
     def __init__(self, tables: Warehouse):
         self._tables = tables
 
+    def __repr__(self) -> str:
+        return "CapturedLines()"
+
     def lines(self, layout: Layout) -> DataFrame:
         return self._of_layout(self._tables[schemas.INBOUND_LINES.name], layout)
 

@@ -1,25 +1,24 @@
 """A folder of Parquet tables that jobs change all at once or not at all.
 
 A warehouse opens with whatever lies at ``<root>/<table>.parquet``. Files are never changed or
-removed afterwards: a job writes new folders, then publishes one small manifest that lists the
-folders of every table and the runs that have finished. A job that stops earlier has changed
-nothing, and one that is started again after publishing finds its own mark and does nothing.
+removed afterwards: a job writes new folders for the tables or partitions that it changes, then
+publishes one small manifest that lists the folders in use and names the work. A job that stops
+earlier has changed nothing, and one that is started again after publishing finds its own mark.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
-from copy import deepcopy
-from dataclasses import asdict, dataclass, field
-from itertools import chain
-from urllib.parse import unquote
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date, timedelta
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.schemas import TABLES, Field, Table
+from stockwright.schemas import TABLES, TRANSACTIONS, Field, Table
 from stockwright.sources.filesystem import Location, NumberedFiles
 from stockwright.sources.run_log import RunLog
 from stockwright.sources.scratch import scratch_path
@@ -33,36 +32,41 @@ class ConcurrentChangeError(RuntimeError):
     """Another job changed a table that this one changes too. Running the job again is safe."""
 
 
-@dataclass
+@dataclass(frozen=True)
 class TableFiles:
-    """Where one table's rows are.
+    """Where one table's rows are: in ``folders`` of any rows, and in those of its ``partitions``.
 
-    ``folders`` and ``partitions`` hold plain rows; those of a partition that is ``replaced`` no
-    longer count in ``folders``. ``patches`` hold rows that supersede the ones with their key.
+    The rows of a partition that is ``replaced`` no longer count in ``folders``.
     """
 
     folders: list[str] = field(default_factory=list)
     partitions: dict[str, list[str]] = field(default_factory=dict)
     replaced: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
     last_number: int | None = None
 
 
-@dataclass
+@dataclass(frozen=True)
+class Mark:
+    """Names a run or a stream's batch, and says with what arguments it was done."""
+
+    work: str
+    arguments: str = ""
+
+
+@dataclass(frozen=True)
 class Manifest:
-    """One published state. ``finished`` holds the last finished step of each run or stream."""
+    """One published state, and the work that led to it."""
 
     opening: str
     version: int = 0
     tables: dict[str, TableFiles] = field(default_factory=dict)
-    outputs: dict[str, str] = field(default_factory=dict)
-    finished: dict[str, int] = field(default_factory=dict)
+    mark: Mark | None = None
 
     @classmethod
     def parse(cls, text: str) -> Manifest:
         stored = json.loads(text)
-        tables = {name: TableFiles(**files) for name, files in stored.pop("tables").items()}
-        return cls(tables=tables, **stored)
+        tables = {name: TableFiles(**files) for name, files in stored["tables"].items()}
+        return cls(stored["opening"], stored["version"], tables, Mark(**stored["mark"]))
 
 
 class Warehouse:
@@ -79,36 +83,52 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         return self.snapshot()[name]
 
+    @property
+    def output_dir(self) -> str:
+        """Where jobs put extracts and models unless they are given another folder."""
+        return f"{self.root.path}/outputs"
+
     def snapshot(self) -> Snapshot:
         """All tables as they stand now, unaffected by jobs that publish later."""
         return Snapshot(self.spark, self._newest())
 
-    def draft(self, max_patches: int = 0) -> Draft:
-        """Begin a set of changes. ``max_patches`` is explained under ``Draft.upsert``."""
-        return Draft(self, self._newest(), max_patches)
+    def draft(self) -> Draft:
+        """Begin a set of changes."""
+        return Draft(self, self._newest())
 
     def sandbox(self) -> Warehouse:
         """A warehouse in scratch space that opens with this one's tables, for trial runs."""
         current = self._newest()
         copy = Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
-        copy._known = Manifest(current.opening, tables=current.tables, outputs=current.outputs)
+        copy._known = Manifest(current.opening, tables=current.tables)
         return copy
 
-    def publish(self, draft: Draft, work: str, step: int = 0) -> None:
-        """Make everything in a draft visible and mark ``work`` finished, in one file creation."""
+    def publish(self, draft: Draft, mark: Mark) -> None:
+        """Make everything in a draft visible and its work finished, in one file creation."""
         while True:
-            manifest = self._newest()
-            draft.merge_into(manifest)
-            manifest.finished[work] = step
-            manifest.version += 1
-            if self._manifests[manifest.version].try_create(json.dumps(asdict(manifest))):
+            newest = self._newest()
+            if newest.mark:
+                # Each manifest names only its own work, so the last one's mark is filed first.
+                self._mark_file(newest.mark.work).try_create(newest.mark.arguments)
+            following = Manifest(newest.opening, newest.version + 1, draft.on_top_of(newest), mark)
+            if self._manifests[following.version].try_create(json.dumps(asdict(following))):
                 return
 
+    def finished(self, work: str) -> Mark | None:
+        """The mark of some work, if it has been published."""
+        newest, filed = self._newest().mark, self._mark_file(work)
+        if newest and newest.work == work:
+            return newest
+        return Mark(work, filed.read_text()) if filed.exists() else None
+
+    def _mark_file(self, work: str) -> Location:
+        return self.root / "_finished" / f"{quote(work)}.txt"
+
     def _newest(self) -> Manifest:
         version = self._manifests.highest()
         if version != self._known.version:
             self._known = Manifest.parse(self._manifests[version].read_text())
-        return deepcopy(self._known)
+        return self._known
 
 
 class Snapshot:
@@ -116,122 +136,107 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, manifest: Manifest):
         self.spark = spark
-        self._manifest = manifest
+        self._opening = manifest.opening
+        self._tables = dict(manifest.tables)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
     def __contains__(self, name: str) -> bool:
-        files = self._files(name)
-        return bool(files.folders or files.partitions or files.patches)
+        return name in self._tables or bool(self._files(name).folders)
 
     def read(
-        self, name: str, partitions: Iterable[str] | None = None, since: str | None = None
+        self, name: str, partitions: Collection[str] | None = None, since: str = ""
     ) -> DataFrame:
-        """A table's rows.
+        """A table's rows, or only those of some of its ``partitions``.
 
-        Of a partitioned table, one can ask for only some ``partitions``, or those ``since`` one.
-        The files of the others are then not even listed.
+        With ``since``, the folders of earlier partitions are skipped, also in an opening table that
+        has such folders. Earlier rows in other files are left for the caller to filter.
         """
         table, files = TABLES[name], self._files(name)
-        if not (table.starts_empty or files.folders or files.partitions):
-            raise MissingTableError(f"no table {name} in {self._manifest.opening}")
-        rows = self._scan(table, files.folders)
-        if table.partitioning:
-            return self._with_partitions(table, files, rows, partitions, since)
-        return self._with_patches(table, files.patches, rows) if files.patches else rows
+        if not (table.starts_empty or files.folders or name in self._tables):
+            raise MissingTableError(f"no table {name} in {self._opening}")
+        if not table.partitioning:
+            return self._scan(table, files.folders)
+        wanted = files.partitions.keys() & (files.partitions if partitions is None else partitions)
+        folders = [
+            folder for value in sorted(wanted) if value >= since for folder in files.partitions[value]
+        ]
+        if not files.folders:
+            return self._scan(table, folders)
+        opening = self._opening_rows(table, files, partitions, since)
+        return opening.unionByName(self._scan(table, folders)) if folders else opening
+
+    def recent_movements(self, as_of: date, days: int, name: str = TRANSACTIONS.name) -> DataFrame:
+        """A table of movements without the months that ended over ``days`` before ``as_of``."""
+        return self.read(name, since=f"{as_of - timedelta(days=days):%Y-%m}")
 
     def sole_path(self, name: str) -> str | None:
         """The one file or folder that holds exactly a table's rows, if there is such a path."""
         files = self._files(name)
-        plain = len(files.folders) == 1 and not (files.partitions or files.patches)
+        plain = len(files.folders) == 1 and not (files.partitions or files.replaced)
         return files.folders[0] if plain else None
 
-    @property
-    def outputs(self) -> dict[str, str]:
-        """The folder of the current version of each extract and model."""
-        return dict(self._manifest.outputs)
-
     def paths_in_use(self) -> list[str]:
-        """The paths that the published tables and outputs lie in. Older versions are not needed."""
-        paths = list(self.outputs.values())
-        for files in self._manifest.tables.values():
-            paths += chain(files.folders, files.patches, *files.partitions.values())
-        return sorted(paths)
-
-    def has_finished(self, work: str, step: int = 0) -> bool:
-        """Whether a run, or a stream's batch number ``step``, has been published."""
-        return self._manifest.finished.get(work, -1) >= step
+        """The paths that the published tables lie in. Older versions are not needed."""
+        return sorted(
+            path
+            for files in self._tables.values()
+            for paths in (files.folders, *files.partitions.values())
+            for path in paths
+        )
 
     def last_number(self, name: str) -> int | None:
-        """The last number given to a row of a log, if this warehouse has numbered any."""
+        """The last number given to a row of a table, if this warehouse has numbered any."""
         return self._files(name).last_number
 
     def _files(self, name: str) -> TableFiles:
-        if name in self._manifest.tables:
-            return self._manifest.tables[name]
-        opening = Location(self.spark, f"{self._manifest.opening}/{name}.parquet")
+        if name in self._tables:
+            return self._tables[name]
+        opening = Location(self.spark, f"{self._opening}/{name}.parquet")
         return TableFiles([opening.path] if opening.exists() else [])
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         # Selecting drops the columns that Spark adds for an opening table's own subfolders.
         return self.spark.read.schema(table.ddl).parquet(*folders).selectExpr(*table.columns)
 
-    def _with_partitions(
-        self,
-        table: Table,
-        files: TableFiles,
-        rows: DataFrame,
-        chosen: Iterable[str] | None,
-        since: str | None,
+    def _opening_rows(
+        self, table: Table, files: TableFiles, partitions: Collection[str] | None, since: str
     ) -> DataFrame:
+        rows = self.spark.read.schema(table.ddl).parquet(*files.folders)
         partition = F.expr(table.partitioning.expression)
-        wanted = list(files.partitions if chosen is None else dict.fromkeys(chosen))
-        if chosen is not None:
-            rows = rows.where(partition.isin(wanted))
-        if since is not None:
-            rows = rows.where(partition >= since)
-            wanted = [value for value in wanted if value >= since]
+        if (table.partitioning.name, "string") in rows.dtypes:
+            # Spark puts the rows without a value into a folder whose label reads as null.
+            label = F.col(table.partitioning.name)
+            fits = label >= since if partitions is None else label.isin(list(partitions))
+            rows = rows.where(label.isNull() | fits)
+        if partitions is not None:
+            rows = rows.where(partition.isin(list(partitions)))
         if files.replaced:
             rows = rows.where(partition.isNull() | ~partition.isin(files.replaced))
-        folders = [folder for value in wanted for folder in files.partitions.get(value, [])]
-        return rows.unionByName(self._scan(table, folders))
-
-    def _with_patches(self, table: Table, folders: list[str], rows: DataFrame) -> DataFrame:
-        schema = f"{table.ddl}, _patch int, _deleted boolean"
-        patches = self.spark.read.schema(schema).parquet(*folders)
-        newest = (
-            patches.groupBy(*table.key)
-            .agg(F.max_by(F.struct("*"), "_patch").alias("row"))
-            .where(~F.col("row._deleted"))
-            .select(*(f"row.{column}" for column in table.columns))
-        )
-        return newest.unionByName(rows.join(patches, list(table.key), "left_anti"))
+        return rows.selectExpr(*table.columns)
 
 
 class Draft(Snapshot):
     """Changes that only their job sees until the warehouse publishes them.
 
-    Every write happens at once, into a new folder. ``replace`` and ``append`` return the rows as
-    written, so that the next step of a job reads them instead of computing them again.
+    Every write happens at once, into a new folder, and returns the rows as written, so that the
+    next step of a job reads them instead of computing them again.
     """
 
-    def __init__(self, warehouse: Warehouse, manifest: Manifest, max_patches: int):
+    def __init__(self, warehouse: Warehouse, manifest: Manifest):
         super().__init__(warehouse.spark, manifest)
+        self.output_dir = warehouse.output_dir
         self._root = warehouse.root.path
-        self._base = deepcopy(manifest)
-        self._max_patches = max_patches
+        self._base = manifest
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
         return self._add(name, rows, TableFiles(last_number=self.last_number(name)))
 
-    def append(self, name: str, rows: DataFrame, last_number: int | None = None) -> DataFrame:
-        """Add rows to a table; a numbered log also records the last number that it has used."""
-        files = deepcopy(self._files(name))
-        if last_number is not None:
-            files.last_number = last_number
-        return self._add(name, rows, files)
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table."""
+        return self._add(name, rows, self._files(name))
 
     def append_split(
         self, rows: DataFrame, passes: Column, passed: str, others: str
@@ -241,53 +246,48 @@ class Draft(Snapshot):
         target = F.when(passes, passed).otherwise(others)
         _write(TABLES[passed], rows.withColumn("table", target), folder, "table")
         return tuple(
-            self._register(name, f"{folder}/table={name}", deepcopy(self._files(name)))
+            self._register(name, f"{folder}/table={name}", self._files(name))
             for name in (passed, others)
         )
 
-    def replace_partition(self, name: str, value: str, rows: DataFrame) -> DataFrame:
-        """Make those of ``rows`` that belong to one partition its content, touching no other."""
-        table, files, folder = TABLES[name], deepcopy(self._files(name)), self._new_folder(name)
-        belonging = _conform(table, rows).where(F.expr(table.partitioning.expression) == value)
-        belonging.write.parquet(folder)
-        files.partitions[value] = [folder]
-        files.replaced = sorted({*files.replaced, value}) if files.folders else []
-        self._manifest.tables[name] = files
-        return self._scan(table, [folder])
+    def replace_partitions(self, name: str, values: Collection[str], rows: DataFrame) -> DataFrame:
+        """Make those of ``rows`` that belong to some partitions their content, touching no other."""
+        files, partition = self._files(name), F.expr(TABLES[name].partitioning.expression)
+        others = replace(
+            files,
+            partitions={key: held for key, held in files.partitions.items() if key not in values},
+            replaced=sorted({*files.replaced, *values}) if files.folders else [],
+        )
+        return self._add(name, _conform(TABLES[name], rows).where(partition.isin(list(values))), others)
 
     def upsert(self, name: str, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or overwrite rows by key, one row per key; ``deleted`` rows remove their key.
 
-        Only the given rows are written, as a patch, unless the table has ``max_patches`` of those
-        already. Then it is rewritten in one piece.
+        Of a partitioned table only the partitions of these rows are rewritten, so a key must stay
+        in its partition.
         """
-        table, files = TABLES[name], deepcopy(self._files(name))
-        deleted = F.lit(False) if deleted is None else deleted
-        if name not in self:
-            self.replace(name, rows.where(~deleted))
-        elif len(files.patches) >= self._max_patches:
-            untouched = self[name].join(rows, list(table.key), "left_anti")
-            self.replace(name, untouched.unionByName(_conform(table, rows.where(~deleted))))
-        else:
-            marks = {"_patch": F.lit(len(files.patches)), "_deleted": deleted}
-            files.patches.append(self._new_folder(name))
-            _conform(table, rows.withColumns(marks), *marks).write.parquet(files.patches[-1])
-            self._manifest.tables[name] = files
-
-    def new_output(self, name: str) -> str:
-        """An unused folder that becomes the current version of an extract or a model."""
-        self._manifest.outputs[name] = self._new_folder(f"outputs/{name}")
-        return self._manifest.outputs[name]
-
-    def merge_into(self, newest: Manifest) -> None:
-        """Add this draft's changes to the newest manifest, unless that changed the same tables."""
-        base, own = self._base.tables, self._manifest.tables
-        changed = {name: files for name, files in own.items() if files != base.get(name)}
-        contested = sorted(name for name in changed if newest.tables.get(name) != base.get(name))
-        if contested:
+        table = TABLES[name]
+        touched = partitions_of(name, rows) if table.partitioning and name in self else None
+        merged = _conform(table, rows if deleted is None else rows.where(~deleted))
+        if name in self:
+            untouched = self.read(name, touched).join(rows, list(table.key), "left_anti")
+            merged = merged.unionByName(untouched)
+        if touched is None:
+            self.replace(name, merged)
+        elif touched:
+            self.replace_partitions(name, touched, merged)
+
+    def set_last_number(self, name: str, number: int) -> None:
+        """Record the last number given to a row of a table, so that no job need search for it."""
+        self._tables[name] = replace(self._files(name), last_number=number)
+
+    def on_top_of(self, newest: Manifest) -> dict[str, TableFiles]:
+        """The newest tables with this draft's changes, unless they have changed there too."""
+        base = self._base.tables
+        changed = {name: files for name, files in self._tables.items() if files != base.get(name)}
+        if contested := [name for name in changed if newest.tables.get(name) != base.get(name)]:
             raise ConcurrentChangeError(f"changed by another job: {', '.join(contested)}")
-        newest.tables.update(changed)
-        newest.outputs.update(self._manifest.outputs.items() - self._base.outputs.items())
+        return newest.tables | changed
 
     def _new_folder(self, name: str) -> str:
         return f"{self._root}/{name}/{self._base.version + 1:06d}-{uuid4().hex[:12]}"
@@ -300,27 +300,35 @@ class Draft(Snapshot):
     def _register(self, name: str, folder: str, files: TableFiles) -> DataFrame:
         """Make a table consist of ``files`` and a newly written folder, and return the new rows."""
         table = TABLES[name]
-        if table.partitioning:
-            prefix = f"{table.partitioning.name}="
-            entries = Location(self.spark, folder).names(f"{prefix}*")
-            written = [f"{folder}/{entry}" for entry in entries]
-            for entry, path in zip(entries, written):
-                files.partitions.setdefault(unquote(entry.removeprefix(prefix)), []).append(path)
-        else:
-            written = [folder]
-            files.folders.append(folder)
-        self._manifest.tables[name] = files
-        return self._scan(table, written)
+        if not table.partitioning:
+            self._tables[name] = replace(files, folders=[*files.folders, folder])
+            return self._scan(table, [folder])
+        prefix = f"{table.partitioning.name}="
+        written = {
+            unquote(entry.removeprefix(prefix)): f"{folder}/{entry}"
+            for entry in Location(self.spark, folder).names(f"{prefix}*")
+        }
+        grown = {key: [*files.partitions.get(key, []), path] for key, path in written.items()}
+        self._tables[name] = replace(files, partitions=files.partitions | grown)
+        return self._scan(table, list(written.values()))
+
+
+def partitions_of(name: str, rows: DataFrame) -> list[str]:
+    """The partitions of a table, such as its months, to which some rows belong."""
+    labels = rows.selectExpr(TABLES[name].partitioning.expression).distinct()
+    return [label for (label,) in labels.collect()]
 
 
 def _write(table: Table, rows: DataFrame, folder: str, *partition_by: str) -> None:
     if table.partitioning:
-        rows = rows.withColumn(table.partitioning.name, F.expr(table.partitioning.expression))
         partition_by = (*partition_by, table.partitioning.name)
+        labelled = rows.withColumn(table.partitioning.name, F.expr(table.partitioning.expression))
+        # So the number of files follows the size of each partition, not the number of tasks.
+        rows = labelled.hint("rebalance", *partition_by)
     rows.write.partitionBy(*partition_by).parquet(folder)
 
 
-def _conform(table: Table, rows: DataFrame, *kept: str) -> DataFrame:
+def _conform(table: Table, rows: DataFrame) -> DataFrame:
     """Rows in a table's layout. A default fills a column that is absent, never a null."""
     given = set(rows.columns)
 
@@ -328,4 +336,4 @@ def _conform(table: Table, rows: DataFrame, *kept: str) -> DataFrame:
         value = column.name if column.name in given else column.default or column.name
         return f"CAST({value} AS {column.type}) AS {column.name}"
 
-    return rows.selectExpr(*map(typed, table.fields), *kept)
+    return rows.selectExpr(*map(typed, table.fields))

@@ -10,13 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stockwright.jobs.runs import Attempt, Run, run_once, running_user
+from stockwright.jobs.runs import Run, run_once, running_user
 from stockwright.session import temporary_settings
 from stockwright.sources.scratch import pin, scratch_scope
-from stockwright.sources.warehouse import Draft, Warehouse
-
-# A stream writes only the rows that a batch changes, and the whole table once in this many batches.
-MAX_PATCHES = 16
+from stockwright.sources.warehouse import Draft, Mark, Warehouse
 
 # No row is ever dropped for being late, so state has no watermark to bound it. It is therefore kept
 # on disk, and a batch checkpoints only its own changes.
@@ -83,10 +80,10 @@ def start_stream(
         run = Run(options.clock(), options.user, label=f"{number:06d}")
         # Batch numbers start again with a new checkpoint, and so does the query id.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        attempt = Attempt(name, run.batch_id(batch_prefix), f"{name}/{query_id}", number)
+        batch_id, mark = run.batch_id(batch_prefix), Mark(f"{name}/{query_id}/{number}")
         with scratch_scope(spark):
             landed = land(batch) if land else pin(batch, reader=spark)
-            run_once(warehouse, attempt, lambda tables: work(tables, run, landed), MAX_PATCHES)
+            run_once(warehouse, name, batch_id, mark, lambda tables: work(tables, run, landed))
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = (

@@ -144,6 +144,12 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def newest_complete(output_dir: str | Path, name: str) -> Path:
+    """The current version of an output, found as a reader without this library would."""
+    markers = (Path(str(output_dir).removeprefix("file:")) / name).glob("v*/_COMPLETE")
+    return max(markers).parent
+
+
 def read_extract(folder: str | Path) -> list[dict]:
     """The records of all CSV files in an extract's folder."""
     records = []

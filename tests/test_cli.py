@@ -65,11 +65,11 @@ def test_a_query_takes_dates_and_filters(run):
         assert ("180+ Days" in printed) == listed
 
 
-def test_a_file_job_prints_where_its_extracts_are(run, tmp_path):
+def test_a_file_job_takes_input_and_output_folders(run, tmp_path):
     write_file(tmp_path / "in" / "products" / "a.csv", "P1,Bolt,FASTENERS,1,1,Y,,2024-01-01,")
-    printed = run("summarize-products", "--inbound", tmp_path / "in")
-    folders = dict(line.split(": ") for line in printed.splitlines())
-    assert [len(read_extract(folders[name])) for name in sorted(folders)] == [0, 1]
+    run("summarize-products", "--inbound", tmp_path / "in", "--output-dir", tmp_path / "out")
+    version = tmp_path / "out" / "product_summary" / "v000001"
+    assert [len(read_extract(version / name)) for name in ("rejects", "summary")] == [0, 1]
 
 
 def test_a_stream_works_off_its_folder_and_stops(run, warehouse, tmp_path):

@@ -6,9 +6,10 @@ from decimal import Decimal
 import pytest
 
 from stockwright.jobs import files as jobs
+from stockwright.sources.extracts import current_version, next_version
 from stockwright.sources.inbound import InboundFolder
 from stockwright.sources.warehouse import Warehouse
-from tests.rows import NEXT_RUN, RUN, read_extract, values, write_file
+from tests.rows import NEXT_RUN, RUN, newest_complete, read_extract, values, write_file
 
 
 @pytest.fixture
@@ -27,7 +28,8 @@ def warehouse(spark, tmp_path):
 
 
 def extract(warehouse, name, *columns):
-    records = read_extract(warehouse.snapshot().outputs[name])
+    output, part = name.split("/")
+    records = read_extract(newest_complete(warehouse.output_dir, output) / part)
     return sorted(tuple(record[column] for column in columns) for record in records)
 
 
@@ -58,15 +60,30 @@ def test_products_are_summarised_or_rejected_for_their_first_fault(root, inbound
     jobs.summarize_products(warehouse, RUN, inbound)
 
     figures = "category", "created_date", "total_weight", "avg_unit_cost", "total_products"
-    summary = extract(warehouse, "product_summary", *figures)
+    summary = extract(warehouse, "product_summary/summary", *figures)
     assert summary == [("FASTENERS", "2024-01-01", "2.001", "0.01", "2")]
-    rejects = extract(warehouse, "product_rejects", "line_no", "error_code", "raw_line")
+    rejects = extract(warehouse, "product_summary/rejects", "line_no", "error_code", "raw_line")
     assert [reject[1:] for reject in rejects] == list(zip("1234000", rejected))
 
     write_file(root / "products" / "a.csv", product())
     jobs.summarize_products(warehouse, NEXT_RUN, inbound)
-    assert extract(warehouse, "product_summary", "total_products") == [("1",)]
-    assert extract(warehouse, "product_rejects") == []
+    assert extract(warehouse, "product_summary/summary", "total_products") == [("1",)]
+    assert extract(warehouse, "product_summary/rejects") == []
+
+
+def test_a_reader_finds_the_newest_complete_version_in_the_output_folder(
+    spark, root, inbound, warehouse, tmp_path
+):
+    out = tmp_path / "exports"
+    write_file(root / "products" / "a.csv", product())
+    jobs.summarize_products(warehouse, RUN, inbound, out)
+    with pytest.raises(RuntimeError), next_version(spark, out, "product_summary") as folder:
+        spark.range(1).write.csv(f"{folder}/summary")
+        raise RuntimeError("stopped")
+    assert current_version(spark, out, "product_summary") == f"{out}/product_summary/v000001"
+
+    jobs.summarize_products(warehouse, NEXT_RUN, inbound, out)
+    assert newest_complete(out, "product_summary").name == "v000003"
 
 
 def test_a_variance_of_exactly_the_threshold_is_normal(root, inbound, warehouse):
@@ -75,12 +92,13 @@ def test_a_variance_of_exactly_the_threshold_is_normal(root, inbound, warehouse)
     jobs.reconcile_stock(warehouse, RUN, inbound)
 
     shown = "inventory_id", "variance", "reorder_flag", "overstock_flag"
-    assert extract(warehouse, "stock_reconciled", *shown) == [
+    assert extract(warehouse, "stock_reconciliation/reconciled", *shown) == [
         ("I100", "-100", "Y", "N"),
         ("I300", "100", "N", "Y"),
     ]
-    assert extract(warehouse, "stock_exceptions", "variance") == [("-101",), ("101",)]
-    assert extract(warehouse, "stock_rejects", "raw_line") == [(records[-1],)]
+    exceptions = extract(warehouse, "stock_reconciliation/exceptions", "variance")
+    assert exceptions == [("-101",), ("101",)]
+    assert extract(warehouse, "stock_reconciliation/rejects", "raw_line") == [(records[-1],)]
 
 
 def test_tables_are_loaded_parents_first_and_first_record_first(root, inbound, warehouse):

@@ -1,13 +1,12 @@
 from datetime import timedelta
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
 from stockwright.jobs.publishing import extract_stock_status
 from stockwright.plans import replenishment, stock_reports
 from stockwright.sql_access import register_sql
-from tests.rows import NEXT_RUN, NOON, RUN, by_key, read_extract, values
+from tests.rows import NEXT_RUN, NOON, RUN, by_key, newest_complete, read_extract, values
 
 
 @pytest.fixture
@@ -65,7 +64,7 @@ def test_aging_buckets_include_their_bounds(spark, warehouse_with):
 
 def test_each_location_name_gets_an_extract_and_a_rerun_replaces_them(warehouse):
     def extracts():
-        folder = Path(warehouse.snapshot().outputs["stock_status"].removeprefix("file:"))
+        folder = newest_complete(warehouse.output_dir, "stock_status")
         shown = "location_name", "product_name", "category_stock"
         return sorted(
             [tuple(record[name] for name in shown) for record in read_extract(extract)]

@@ -16,7 +16,7 @@ from stockwright.plans.stock_control import transfer_results
 from stockwright.schemas import PAIR
 from stockwright.sources.feeds import BatchSize, folder_feed, ordered_feed, table_feed
 from stockwright.sources.inbound import InboundFolder
-from stockwright.sources.warehouse import Warehouse
+from stockwright.sources.warehouse import Mark, Warehouse
 from stockwright.streaming import dashboards, stock
 from stockwright.streaming.deliveries import stream_deliveries
 from stockwright.streaming.replenishment import stream_reorder_points
@@ -54,7 +54,7 @@ STREAMS = {
     ),
     stream_leg_matches: (
         MOVEMENTS,
-        lambda tables: tables["transfer_leg_matches"],
+        lambda tables: tables["transfer_leg_matches"].drop("sent_at"),
         streams_sql.STREAM_TRANSFER_LEG_MATCH,
     ),
     dashboards.stream_live_stock: (
@@ -194,13 +194,12 @@ def test_a_stream_with_an_interval_keeps_running(spark, warehouse_with, tmp_path
         query.stop()
 
 
-@pytest.mark.parametrize("max_patches", [0, 1])
-def test_a_table_that_a_job_has_changed_can_be_streamed(warehouse_with, table, max_patches):
+def test_a_table_that_a_job_has_changed_can_be_streamed(warehouse_with, table):
     name, seen = "supplier_performance", []
     warehouse = warehouse_with(supplier_performance=[{"qty_delivered": 1}, {"qty_delivered": 2}])
-    draft = warehouse.draft(max_patches)
+    draft = warehouse.draft()
     draft.upsert(name, table(name, [{"qty_delivered": 3}]))
-    warehouse.publish(draft, "correction")
+    warehouse.publish(draft, Mark("correction"))
 
     def note(tables, run, batch):
         seen.extend(values(batch, "qty_delivered"))

@@ -1,24 +1,26 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from stockwright.jobs.deliveries import import_deliveries
 from stockwright.jobs.publishing import compact_table
-from stockwright.jobs.runs import restartable
+from stockwright.jobs.runs import ReusedRunError, restartable
+from stockwright.jobs.stock import post_transactions, store_movements
 from stockwright.operators.logs import latest_runs, log_history
+from stockwright.sources.inbound import InboundFolder
 from stockwright.sources.scratch import pin, scratch_scope, shared_folder
-from stockwright.sources.warehouse import ConcurrentChangeError, MissingTableError, Warehouse
-from tests.rows import NEXT_RUN, RUN, by_key, values
+from stockwright.sources.warehouse import ConcurrentChangeError, Mark, MissingTableError, Warehouse
+from tests.rows import NEXT_RUN, RUN, by_key, values, write_file
 
 
 @restartable()
-def add_stock(tables, run, units, fail=False):
+def add_stock(tables, run, units):
     stock = tables["inventory_master"].withColumn("current_stock", F.col("current_stock") + units)
     tables.replace("inventory_master", stock)
-    if fail:
-        raise RuntimeError("stopped")
 
 
 @pytest.fixture
@@ -31,8 +33,9 @@ def stocks(tables):
 
 
 def test_a_run_takes_effect_once_however_often_it_is_started(spark, warehouse):
-    with pytest.raises(RuntimeError, match="stopped"):
-        add_stock(warehouse, RUN, 10, fail=True)
+    with patch.object(warehouse, "publish", side_effect=RuntimeError("stopped")):
+        with pytest.raises(RuntimeError, match="stopped"):
+            add_stock(warehouse, RUN, 10)
     assert stocks(warehouse) == {"I1": 1, "I2": 2}
 
     for _ in range(2):
@@ -74,30 +77,73 @@ def test_drafts_conflict_only_over_tables_that_both_change(warehouse, table):
     reads_stock.replace("products", table("products", [{}] * len(stocks(reads_stock))))
     add_stock(warehouse, RUN, 10)
 
-    warehouse.publish(reads_stock, "unrelated")
+    warehouse.publish(reads_stock, Mark("unrelated"))
     with pytest.raises(ConcurrentChangeError, match="inventory_master"):
-        warehouse.publish(changes_stock, "stale")
+        warehouse.publish(changes_stock, Mark("stale"))
     assert (stocks(warehouse)["I1"], warehouse["products"].count()) == (11, 2)
 
 
-def test_a_job_that_is_overtaken_does_its_work_again(warehouse):
+def test_a_job_that_is_overtaken_changes_nothing_and_can_be_started_again(warehouse):
     @restartable()
     def slow_job(tables, run):
         add_stock(tables, run, 5)
         add_stock(warehouse, run, 10)
 
+    with pytest.raises(ConcurrentChangeError):
+        slow_job(warehouse, RUN)
+    assert stocks(warehouse)["I1"] == 11
     slow_job(warehouse, RUN)
     assert stocks(warehouse)["I1"] == 16
 
 
-@pytest.mark.parametrize("max_patches", [0, 2, 16])
-def test_upserts_give_the_same_table_patched_or_rewritten(warehouse, table, max_patches):
-    draft = warehouse.draft(max_patches)
+def test_a_finished_run_refuses_other_arguments_however_long_ago_it_was(warehouse):
+    add_stock(warehouse, RUN, 10)
+    add_stock(warehouse, NEXT_RUN, 10)
+    for run in (RUN, NEXT_RUN):
+        add_stock(warehouse, run, units=10)
+        with pytest.raises(ReusedRunError, match=r"units=10.*units=7"):
+            add_stock(warehouse, run, 7)
+    assert stocks(warehouse)["I1"] == 21
+
+
+def test_a_finished_run_refuses_a_feed_from_other_files(warehouse, table):
+    june, july = (pin(table("inventory_transactions", [{}])) for _ in range(2))
+    for _ in range(2):
+        store_movements(warehouse, RUN, june)
+    with pytest.raises(ReusedRunError):
+        store_movements(warehouse, RUN, july)
+
+
+def test_an_import_leaves_the_files_of_other_months_untouched(spark, warehouse_with, tmp_path):
+    warehouse = warehouse_with(suppliers=[{}], purchase_orders=[{}])
+
+    def import_months(run, months, units):
+        root = tmp_path / run.batch_id("in")
+        records = (f",S1,PO1,2025-{month}-01,2025-06-01,4,{units},0," for month in months)
+        write_file(root / "deliveries" / "Supplier_1.csv", *records)
+        import_deliveries(warehouse, run, InboundFolder(spark, root))
+        return set(warehouse["supplier_performance"].inputFiles())
+
+    before, after = import_months(RUN, ["05", "06", "07"], 1), import_months(NEXT_RUN, ["06"], 2)
+    assert sorted(Path(file).parent.name for file in before ^ after) == ["month=2025-06"] * 2
+    assert values(warehouse["supplier_performance"], "qty_delivered") == [1, 1, 2]
+    assert warehouse.snapshot().last_number("supplier_performance") == 3
+
+
+def test_the_number_of_files_follows_the_data_and_not_the_tasks(spark, sample_dir, spread_out):
+    trial = Warehouse(spark, sample_dir).sandbox()
+    post_transactions(trial, RUN, trial["inventory_transactions"].repartition(16))
+    folders = [Path(file).parent for file in trial["posted_transactions"].inputFiles()]
+    assert len(folders) == len(set(folders)) > 6
+
+
+def test_upserts_insert_overwrite_and_delete_by_key(warehouse, table):
+    draft = warehouse.draft()
     for changes in [{"I1": 5, "I3": 3}, {"I2": None, "I3": 4}, {"I2": 7, "I1": None}, {}]:
         rows = [{"inventory_id": key, "current_stock": units} for key, units in changes.items()]
         deleted = F.col("current_stock").isNull()
         draft.upsert("inventory_master", table("inventory_master", rows), deleted)
-    warehouse.publish(draft, "upserts")
+    warehouse.publish(draft, Mark("upserts"))
     assert stocks(warehouse) == {"I2": 7, "I3": 4}
 
     compact_table(warehouse, RUN, "inventory_master")
@@ -132,7 +178,7 @@ def test_a_partitioned_table_may_open_with_rows(warehouse_with, table):
     draft = warehouse_with(movement_ledger=[july, august]).draft()
     draft.append("movement_ledger", table("movement_ledger", [{**july, "transaction_id": "T3"}]))
     assert values(draft.read("movement_ledger", ["2025-07"]), "transaction_id") == ["T1", "T3"]
-    draft.replace_partition("movement_ledger", "2025-07", table("movement_ledger", []))
+    draft.replace_partitions("movement_ledger", ["2025-07"], table("movement_ledger", []))
     assert values(draft["movement_ledger"], "transaction_id") == ["T2"]
 
 
