@@ -7,7 +7,15 @@ from datetime import date, datetime
 
 from stockwright import schemas
 from stockwright.cli.commands import Commands, Handler, add_inbound_options
-from stockwright.jobs import deliveries, files, products, publishing, replenishment, stock
+from stockwright.jobs import (
+    deliveries,
+    files,
+    movements,
+    products,
+    publishing,
+    replenishment,
+    stock,
+)
 from stockwright.jobs.runs import Run
 from stockwright.operators.replenishment import ReorderPolicy
 from stockwright.operators.transfers import standing_outcomes
@@ -25,8 +33,8 @@ FILE_JOBS = {
 }
 FEED_JOBS = {
     "transfer-stock": (stock.transfer_stock, "transfer_requests"),
-    "post-transactions": (stock.post_transactions, "inventory_transactions"),
-    "store-movements": (stock.store_movements, "inventory_transactions"),
+    "post-transactions": (movements.post_transactions, "inventory_transactions"),
+    "store-movements": (movements.store_movements, "inventory_transactions"),
     "apply-changes": (stock.apply_inventory_changes, "inventory_changes"),
 }
 TABLE_JOBS = {

@@ -1,4 +1,4 @@
-"""Jobs that take in the three stock feeds: transfer requests, movements and row changes.
+"""Jobs that take in the two ordered stock feeds: transfer requests and row changes.
 
 Each keeps the outcome of every entry that it has seen, so giving it the same entries again, in the
 same run or a later one, does nothing.
@@ -11,11 +11,10 @@ from stockwright.functions.dates import moment
 from stockwright.functions.identifiers import TRANSFER_ID
 from stockwright.jobs.records import append_numbered, edit_stock
 from stockwright.jobs.runs import Run, restartable, side_by_side
-from stockwright.operators import changes, postings, transfers
+from stockwright.operators import changes, transfers
 from stockwright.operators.arrivals import sort_out_arrivals
 from stockwright.operators.keyed import union_all
 from stockwright.operators.ordering import sort_into_slices
-from stockwright.schemas import BY_MONTH, TRANSACTIONS
 from stockwright.sources.scratch import pin
 from stockwright.sources.warehouse import Draft
 
@@ -89,59 +88,3 @@ def _history(tables: Draft, name: str) -> DataFrame | None:
 
 def _with_revision(outcomes: DataFrame, revision: int) -> DataFrame:
     return outcomes.withColumn("revision", F.lit(revision))
-
-
-@restartable()
-def post_transactions(tables: Draft, run: Run, transactions: DataFrame) -> None:
-    """Check movements against the stock limits, and post each good one once.
-
-    See ``post_new_transactions`` for what is written.
-    """
-    unseen = _not_stored(tables, transactions, ["posted_transactions", "refused_transactions"])
-    post_new_transactions(tables, run, unseen)
-
-
-def post_new_transactions(tables: Draft, run: Run, transactions: DataFrame) -> None:
-    """Check distinct movements that were not seen before, and post those that pass.
-
-    They go to ``posted_transactions`` or, with code and reason, to ``refused_transactions``, and
-    are counted in ``posting_counts``. A stock row with a posted movement has its last movement set
-    to the run's time and is audited once. Its stock figure is not changed.
-    """
-    inventory = tables["inventory_master"]
-    judged = postings.judge_transactions(transactions, inventory).drop("inventory_id")
-    posted, refused = tables.append_split(
-        judged, postings.is_accepted(), "posted_transactions", "refused_transactions"
-    )
-    counts = postings.count_verdicts(postings.stored_verdicts(posted, refused))
-    side_by_side(
-        tables,
-        lambda: edit_stock(tables, run, postings.stamp_edits(inventory, posted, run.at)),
-        lambda: tables.append("posting_counts", counts),
-    )
-
-
-@restartable()
-def store_movements(tables: Draft, run: Run, transactions: DataFrame) -> None:
-    """Add movements, unchecked and each once, to ``movement_ledger``, one folder per month."""
-    tables.append("movement_ledger", _not_stored(tables, transactions, ["movement_ledger"]))
-
-
-@restartable()
-def replace_ledger_month(tables: Draft, run: Run, month: str, transactions: DataFrame) -> None:
-    """Replace one ``yyyy-MM`` month of ``movement_ledger`` with the given movements of it."""
-    tables.replace_partitions("movement_ledger", [month], transactions.distinct())
-
-
-def _not_stored(tables: Draft, transactions: DataFrame, ledgers: list[str]) -> DataFrame:
-    """The distinct movements that none of the ledgers holds.
-
-    A copy has the date of its original, so only the months of the movements are searched.
-    """
-    distinct = transactions.select(*TRANSACTIONS.columns).distinct()
-    existing = [name for name in ledgers if name in tables]
-    if not existing:
-        return distinct
-    months = [row[0] for row in transactions.selectExpr(BY_MONTH.expression).distinct().collect()]
-    stored = union_all(tables.read(name, months).select("transaction_id") for name in existing)
-    return distinct.join(stored, "transaction_id", "left_anti")

@@ -25,9 +25,14 @@ def daily_demand(
     while a day without any movement has no row.
     """
     since = moment(as_of - timedelta(days=lookback_days))
-    recent = transactions.where(filled(*PAIR) & (F.col("transaction_date") >= since))
+    return demand_by_day(transactions.where(F.col("transaction_date") >= since))
+
+
+def demand_by_day(transactions: DataFrame) -> DataFrame:
+    """Units drawn per product, location and day with a movement."""
+    placed = transactions.where(filled(*PAIR, "transaction_date"))
     day = F.col("transaction_date").cast("date").alias("demand_date")
-    movements = once_each(recent, *PAIR, day, demand_units().alias("qty_out"))
+    movements = once_each(placed, *PAIR, day, demand_units().alias("qty_out"))
     return combine_daily_demand(movements)
 
 

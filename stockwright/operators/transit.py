@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.amounts import or_zero
+from stockwright.functions.dates import month_of
 from stockwright.functions.logic import filled
 from stockwright.functions.stock import of_type
 from stockwright.operators.keyed import rebalanced
@@ -62,7 +63,8 @@ def legs_affected_by(
 ) -> DataFrame:
     """Once each, the outbound legs whose match new legs can change and their possible arrivals."""
     time, limit = F.col("transaction_date"), _hours(max_hours)
-    spans = new_legs.groupBy(*NOTE).agg(
+    # A span never bridges months, so it needs no legs beyond those near the new ones.
+    spans = new_legs.groupBy(*NOTE, month_of(time).alias("month")).agg(
         (F.min(time) - limit).alias("earliest"), F.max(time).alias("latest")
     )
     latest = F.when(_is_outbound(), F.col("latest")).otherwise(F.col("latest") + limit)

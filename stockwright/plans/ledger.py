@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.jobs.movements import store_movements
 from stockwright.jobs.runs import Run
-from stockwright.jobs.stock import store_movements
 from stockwright.operators import ledger, sketches
 from stockwright.plans.defaults import CLOSING_DAY, INTAKE_RUN
 from stockwright.schemas import PAIR

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.jobs import stock as jobs
+from stockwright.jobs.movements import post_transactions
 from stockwright.jobs.runs import Run
 from stockwright.operators import changes, logs, postings, transfers
 from stockwright.plans.defaults import INTAKE_RUN
@@ -38,7 +39,7 @@ def transfer_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail after all requests are carried out, newest first: two records per move."""
     trail = _after_transfers(spark, data_dir)["audit_trail"]
-    return logs.log_history(trail.drop("changed_by"), "change_date", "audit_id")
+    return logs.log_history(trail, "change_date", "audit_id")
 
 
 def _after_transfers(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -67,7 +68,7 @@ def transaction_posting_job(
 ) -> DataFrame:
     """Post all movements, and show each one's outcome and the stock that it would leave."""
     trial = Warehouse(spark, data_dir).sandbox()
-    jobs.post_transactions(trial, Run(at), trial["inventory_transactions"])
+    post_transactions(trial, Run(at), trial["inventory_transactions"])
     verdicts = postings.stored_verdicts(trial["posted_transactions"], trial["refused_transactions"])
     return verdicts.select("transaction_id", "new_stock", "error_code")
 

@@ -62,7 +62,7 @@ def stream_live_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live stock figure and status of every stock row that has moved."""
     trial, movements = _sandbox_and_movements(spark, data_dir)
     dashboards.stream_live_stock(trial, movements).awaitTermination()
-    return trial["live_stock"]
+    return trial["live_stock"].drop("net_units")
 
 
 def stream_plant_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -374,6 +374,7 @@ _LOAD_VERDICT = (Field("folder"), *_FILE_PLACE, *_plain("record_id", "verdict",
 _REFUSAL = _plain(error_code="int", error_reason="string")
 _NEW_STOCK = Field("new_stock", "bigint")
 _REVISION = Field("revision", "int")
+_COUNTED_MOVEMENT = _plain("transaction_id", *PAIR, transaction_date=TIMESTAMP, effect="bigint")
 
 _JOB_TABLES = (
     # Each recalculated stock row as it was, with the figures behind its new level.
@@ -393,8 +394,12 @@ _JOB_TABLES = (
             *_plain(current_stock="bigint", reorder_level="bigint", message="string"),
         ),
     ),
-    # Demand per pair and day as each micro-batch saw it; a day's rows add up.
-    _output("demand_increments", _plain(*PAIR, demand_date="date", qty_out="bigint")),
+    # Demand per pair and day as each addition to the ledger brought it; a day's rows add up.
+    _output(
+        "demand_increments",
+        _plain(*PAIR, demand_date="date", qty_out="bigint"),
+        partitioning=_by_month_of("demand_date"),
+    ),
     # Every distinct movement, unchecked; then the checked ones, by their verdict.
     _output("movement_ledger", TRANSACTIONS.fields, TRANSACTIONS.key, BY_MONTH),
     _output("posted_transactions", (*TRANSACTIONS.fields, _NEW_STOCK), TRANSACTIONS.key, BY_MONTH),
@@ -475,12 +480,14 @@ _JOB_TABLES = (
     ),
     _output("weekly_issues", _plain("product_id", week_start="date", units="bigint")),
     _output("order_sketches", _plain("country", "month", deliveries="bigint", orders="binary")),
-    # The live tables of the streams.
+    # The live tables of the streams, and the movements that two of them have counted.
+    _output("live_stock_movements", _COUNTED_MOVEMENT, partitioning=BY_MONTH),
+    _output("plant_activity_movements", _COUNTED_MOVEMENT, partitioning=BY_MONTH),
     _output(
         "live_stock",
         (
             *_plain(*PAIR, movements="bigint", live_stock="bigint", last_transaction=TIMESTAMP),
-            Field("status"),
+            *_plain("status", net_units="bigint"),
         ),
         key=tuple(PAIR),
     ),

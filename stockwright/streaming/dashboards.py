@@ -1,4 +1,4 @@
-"""Live tables for dashboards. Each is a running aggregate whose changed rows are upserted."""
+"""Live tables for dashboards. Each is a running aggregate that every micro-batch adds to."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,13 @@ from stockwright.functions.dates import hour_of, monday_of
 from stockwright.functions.logic import filled, first_match
 from stockwright.functions.scoring import is_on_time
 from stockwright.functions.stock import stock_effect
+from stockwright.jobs.movements import not_stored
 from stockwright.jobs.runs import Run
+from stockwright.operators.keyed import union_all
 from stockwright.operators.suppliers import mean_rating
 from stockwright.schemas import PAIR
-from stockwright.sources.warehouse import Draft, Warehouse
-from stockwright.streaming.runner import StreamOptions, first_sightings, start_stream
+from stockwright.sources.warehouse import Draft, Warehouse, partitions_of
+from stockwright.streaming.runner import StreamOptions, start_stream
 
 TRACKING_WEEKS = 4
 
@@ -22,23 +24,37 @@ def stream_live_stock(
     warehouse: Warehouse, transactions: DataFrame, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Keep in ``live_stock`` the stored stock plus all movements, with a status, per stock row."""
-    movements = transactions.select(
-        "transaction_id", *PAIR, "transaction_date", stock_effect().alias("effect")
-    ).where(filled(*PAIR, "effect"))
+    movements = _effects(transactions).where(filled(*PAIR, "effect"))
+    return start_stream(warehouse, "stream_live_stock", movements, _update_live_stock, options)
+
+
+def _effects(transactions: DataFrame) -> DataFrame:
+    effect = stock_effect().alias("effect")
+    return transactions.select("transaction_id", *PAIR, "transaction_date", effect)
+
+
+def _uncounted(tables: Draft, movements: DataFrame, counted: str) -> DataFrame:
+    """The movements that a table of ``counted`` ones lacked, which it now holds too."""
+    return tables.append(counted, not_stored(tables, movements, counted))
+
+
+def _update_live_stock(tables: Draft, run: Run, batch: DataFrame) -> None:
+    added = _uncounted(tables, batch, "live_stock_movements").select(
+        *PAIR,
+        F.lit(1).alias("movements"),
+        F.col("effect").alias("net_units"),
+        F.col("transaction_date").alias("last_transaction"),
+    )
     totals = (
-        first_sightings(movements)
+        union_all([tables["live_stock"], added])
         .groupBy(*PAIR)
         .agg(
-            F.count("*").alias("movements"),
-            F.sum("effect").alias("net"),
-            F.max("transaction_date").alias("last_transaction"),
+            F.sum("movements").alias("movements"),
+            F.sum("net_units").alias("net_units"),
+            F.max("last_transaction").alias("last_transaction"),
         )
     )
-    return start_stream(warehouse, "stream_live_stock", totals, _update_live_stock, options)
-
-
-def _update_live_stock(tables: Draft, run: Run, totals: DataFrame) -> None:
-    stock = or_zero("current_stock") + F.col("net")
+    stock = or_zero("current_stock") + F.col("net_units")
     status = first_match(
         [
             (stock <= 0, "out"),
@@ -48,34 +64,34 @@ def _update_live_stock(tables: Draft, run: Run, totals: DataFrame) -> None:
         "ok",
     )
     stocked = totals.join(tables["inventory_master"], PAIR)
-    tables.upsert("live_stock", stocked.withColumns({"live_stock": stock, "status": status}))
+    tables.replace("live_stock", stocked.withColumns({"live_stock": stock, "status": status}))
 
 
 def stream_plant_activity(
     warehouse: Warehouse, transactions: DataFrame, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Keep in ``plant_activity`` the movements and the units in and out per location and hour."""
-    movements = transactions.where(filled("location_id", "transaction_date")).select(
-        "transaction_id",
-        "location_id",
-        hour_of(F.col("transaction_date")).alias("hour_start"),
-        stock_effect().alias("effect"),
-    )
-    effect = F.col("effect")
+    movements = _effects(transactions).where(filled("location_id", "transaction_date"))
+    return start_stream(warehouse, "stream_plant_activity", movements, _update_activity, options)
+
+
+def _update_activity(tables: Draft, run: Run, batch: DataFrame) -> None:
+    counted, effect = "plant_activity_movements", F.col("effect")
+    movements = _uncounted(tables, batch, counted)
+    figures = {
+        "transactions": F.lit(1),
+        "units_in": F.when(effect > 0, effect),
+        "units_out": F.when(effect < 0, -effect),
+    }
+    added = movements.withColumns({"hour_start": hour_of(F.col("transaction_date")), **figures})
+    months = partitions_of(counted, movements)
     hours = (
-        first_sightings(movements)
+        union_all([tables.read("plant_activity", months), added])
         .groupBy("location_id", "hour_start")
-        .agg(
-            F.count("*").alias("transactions"),
-            total(F.when(effect > 0, effect)).alias("units_in"),
-            total(F.when(effect < 0, -effect)).alias("units_out"),
-        )
+        .agg(*(total(name).alias(name) for name in figures))
+        .join(tables["locations"], "location_id", "left_semi")
     )
-    return start_stream(warehouse, "stream_plant_activity", hours, _update_activity, options)
-
-
-def _update_activity(tables: Draft, run: Run, hours: DataFrame) -> None:
-    tables.upsert("plant_activity", hours.join(tables["locations"], "location_id", "left_semi"))
+    tables.replace_partitions("plant_activity", months, hours)
 
 
 def stream_supplier_tracking(

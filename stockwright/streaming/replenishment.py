@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockwright.jobs.movements import DEMAND, LEDGER, add_to_ledger
 from stockwright.jobs.records import edit_stock
 from stockwright.jobs.replenishment import append_alerts
 from stockwright.jobs.runs import Run, side_by_side
@@ -14,10 +15,7 @@ from stockwright.operators.replenishment import ReorderPolicy
 from stockwright.schemas import PAIR
 from stockwright.sources.scratch import pin
 from stockwright.sources.warehouse import Draft, Warehouse
-from stockwright.streaming.runner import StreamOptions, first_sightings, start_stream
-
-LEDGER = "movement_ledger"
-INCREMENTS = "demand_increments"
+from stockwright.streaming.runner import StreamOptions, start_stream
 
 
 def stream_reorder_points(
@@ -37,32 +35,21 @@ def stream_reorder_points(
     lead_times = pin(demand.observed_lead_times(orders, lines))
 
     def recalculate(tables: Draft, run: Run, batch: DataFrame) -> None:
-        if INCREMENTS not in tables and LEDGER in tables:
-            earlier = demand.daily_demand(tables[LEDGER], run.at.date(), policy.lookback_days)
-            tables.append(INCREMENTS, earlier)
-        side_by_side(
-            tables,
-            lambda: _store(tables, run, _touched_points(tables, run, batch, lead_times, policy)),
-            lambda: tables.append(LEDGER, batch),
-        )
+        if DEMAND not in tables:
+            tables.append(DEMAND, demand.demand_by_day(tables[LEDGER]))
+        touched = pin(add_to_ledger(tables, batch).select(*PAIR).distinct())
+        _store(tables, run, _points_of(tables, run, touched, lead_times, policy))
 
-    unseen = first_sightings(transactions)
-    return start_stream(warehouse, "stream_reorder_points", unseen, recalculate, options)
+    return start_stream(warehouse, "stream_reorder_points", transactions, recalculate, options)
 
 
-def _touched_points(
-    tables: Draft, run: Run, batch: DataFrame, lead_times: DataFrame, policy: ReorderPolicy
+def _points_of(
+    tables: Draft, run: Run, pairs: DataFrame, lead_times: DataFrame, policy: ReorderPolicy
 ) -> DataFrame:
-    today = run.at.date()
-    _, touched = side_by_side(
-        tables,
-        lambda: tables.append(INCREMENTS, demand.daily_demand(batch, today, policy.lookback_days)),
-        lambda: pin(batch.select(*PAIR).distinct()),
-    )
-    in_lookback = F.col("demand_date") >= today - timedelta(days=policy.lookback_days)
-    increments = tables[INCREMENTS].where(in_lookback).join(touched, PAIR, "left_semi")
-    stock = tables["inventory_master"].join(touched, PAIR, "left_semi")
-    daily = demand.combine_daily_demand(increments)
+    first_day = run.at.date() - timedelta(days=policy.lookback_days)
+    recent = tables.read(DEMAND, since=f"{first_day:%Y-%m}").where(F.col("demand_date") >= first_day)
+    daily = demand.combine_daily_demand(recent.join(pairs, PAIR, "left_semi"))
+    stock = tables["inventory_master"].join(pairs, PAIR, "left_semi")
     return pin(replenishment.reorder_points(stock, daily, lead_times, policy))
 
 

@@ -1,12 +1,10 @@
 """Running a stream so that every micro-batch changes the warehouse exactly once."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 from threading import Lock
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +13,8 @@ from stockwright.session import temporary_settings
 from stockwright.sources.scratch import pin, scratch_scope
 from stockwright.sources.warehouse import Draft, Mark, Warehouse
 
-# No row is ever dropped for being late, so state has no watermark to bound it. It is therefore kept
-# on disk, and a batch checkpoints only its own changes.
+# No row is ever dropped for being late, so running totals have no watermark to close them. They
+# are kept on disk, and a batch checkpoints only its own changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,22 +39,6 @@ class StreamOptions:
     user: str = field(default_factory=running_user)
 
 
-def first_sightings(transactions: DataFrame) -> DataFrame:
-    """A stream of movements without those that were sent before, however long ago.
-
-    Streaming deduplication shuffles every row, so a sender stuck in a loop would flood one task.
-    The copies within each Arrow batch are therefore dropped where they are read.
-    """
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["transaction_id"]
-            yield batch.take(pc.index_in(pc.unique(ids), ids))
-
-    thinned = transactions.mapInArrow(thin_out, transactions.schema)
-    return thinned.dropDuplicates(["transaction_id"])
-
-
 def start_stream(
     warehouse: Warehouse,
     name: str,

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stockwright.jobs import stock
+from stockwright.jobs import movements, stock
 from stockwright.sources.warehouse import Warehouse
-from stockwright.streaming.runner import StreamOptions, first_sightings, start_stream
+from stockwright.streaming.runner import StreamOptions, start_stream
 
 
 def stream_postings(
     warehouse: Warehouse, transactions: DataFrame, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Check and post movements as they arrive, keeping ``posting_counts`` up to date."""
-    unseen = first_sightings(transactions)
-    return start_stream(warehouse, "stream_postings", unseen, stock.post_new_transactions, options)
+    work = movements.post_transactions
+    return start_stream(warehouse, "stream_postings", transactions, work, options)
 
 
 def stream_transfers(

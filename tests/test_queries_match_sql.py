@@ -7,6 +7,7 @@ import pytest
 from stockwright.plans.catalog import ready_made_queries
 from stockwright.plans.deliveries_sql import REFUSED_DELIVERY_RECORDS
 from stockwright.plans.replenishment_sql import REORDER_ALERTS
+from stockwright.plans.stock_control_sql import TRANSFER_AUDIT_TRAIL
 from stockwright.session import temporary_settings
 from tests.comparison import assert_same_rows, run_sql
 from tests.parallel import computed_ahead
@@ -16,7 +17,11 @@ from tests.settings import SPREAD_OUT
 QUERIES = ready_made_queries()
 
 # Queries with columns that SQL cannot state; it covers the other columns.
-PARTIAL_SQL = {"delivery_error_log": REFUSED_DELIVERY_RECORDS, "reorder_alert_log": REORDER_ALERTS}
+PARTIAL_SQL = {
+    "delivery_error_log": REFUSED_DELIVERY_RECORDS,
+    "reorder_alert_log": REORDER_ALERTS,
+    "transfer_audit_trail": TRANSFER_AUDIT_TRAIL,
+}
 
 # Queries that SQL cannot state; their results are tested against loops, bounds or held-out data.
 WITHOUT_SQL = {

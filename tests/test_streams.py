@@ -3,14 +3,16 @@
 import os
 from collections import Counter
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stockwright.jobs.movements import post_transactions, store_movements
 from stockwright.jobs.replenishment import recalculate_reorder_points
-from stockwright.jobs.stock import store_movements
 from stockwright.operators.postings import combine_counts
+from stockwright.operators.transit import match_legs, transfer_legs
 from stockwright.plans import streams_sql
 from stockwright.plans.stock_control import transfer_results
 from stockwright.schemas import PAIR
@@ -24,7 +26,7 @@ from stockwright.streaming.runner import StreamOptions, start_stream
 from stockwright.streaming.transit import stream_leg_matches
 from tests.comparison import assert_same_rows, run_sql
 from tests.parallel import computed_ahead
-from tests.rows import RUN, by_key, land, values, write_file
+from tests.rows import NEXT_RUN, RUN, by_key, land, values, write_file
 
 OPTIONS = StreamOptions(clock=lambda: RUN.at)
 YEARS_AGO = datetime(2015, 1, 1).timestamp()
@@ -59,7 +61,7 @@ STREAMS = {
     ),
     dashboards.stream_live_stock: (
         MOVEMENTS,
-        lambda tables: tables["live_stock"],
+        lambda tables: tables["live_stock"].drop("net_units"),
         streams_sql.STREAM_LIVE_STOCK,
     ),
     dashboards.stream_plant_activity: (
@@ -219,3 +221,73 @@ def test_a_stored_feed_is_played_back_in_several_ordered_batches(spark, awkward,
     start_stream(warehouse, "playback", feed, note, OPTIONS).awaitTermination()
     assert [len(batch) for batch in batches] == [100] * 4
     assert sum(batches, []) == sorted(row["request_seq"] for row in awkward["transfer_requests"])
+
+
+def stream_files(spark, stream, warehouse, folder, *batches):
+    """Land each batch of movements as a file, and let the stream take them one by one."""
+    for batch in batches:
+        land(folder, MOVEMENTS, batch)
+    feed = folder_feed(spark, MOVEMENTS, folder, BatchSize(files=1))
+    stream(warehouse, feed, OPTIONS).awaitTermination()
+
+
+@pytest.mark.parametrize(
+    ("job", "stream", "ledger"),
+    [
+        (post_transactions, stock.stream_postings, "posted_transactions"),
+        (store_movements, stream_reorder_points, "movement_ledger"),
+    ],
+)
+def test_a_movement_counts_once_across_job_stream_and_a_new_checkpoint(
+    spark, warehouse_with, table, tmp_path, job, stream, ledger
+):
+    warehouse, movements = warehouse_with(inventory_master=[{}]), [{"quantity": 1}] * 2
+    job(warehouse, RUN, table(MOVEMENTS, movements[:1]))
+    stream_files(spark, stream, warehouse, tmp_path / "feed", movements)
+    without_checkpoint = warehouse.sandbox()
+    stream_files(spark, stream, without_checkpoint, tmp_path / "feed")
+    assert values(without_checkpoint[ledger], "transaction_id") == ["T1", "T2"]
+
+
+def test_the_reorder_stream_sees_demand_that_a_job_stores_meanwhile(
+    spark, warehouse_with, table, tmp_path
+):
+    warehouse = warehouse_with(inventory_master=[{"max_stock_level": 1000}])
+    first, by_job, last = ([{"transaction_id": f"T{n}", "quantity": n}] for n in (1, 7, 2))
+    stream_files(spark, stream_reorder_points, warehouse, tmp_path / "feed", first)
+    store_movements(warehouse, NEXT_RUN, table(MOVEMENTS, by_job))
+    stream_files(spark, stream_reorder_points, warehouse, tmp_path / "feed", last)
+    assert values(warehouse["inventory_master"], "reorder_level") == [140]
+
+
+def leg(name, quantity, time, note="N1"):
+    transfer = {"transaction_type": "TRANSFER", "reference_no": note}
+    return {"transaction_id": name, "quantity": quantity, "transaction_date": time, **transfer}
+
+
+def test_legs_months_apart_leave_the_matches_between_them_alone(spark, warehouse_with, tmp_path):
+    matched = [leg("OUT1", -10, datetime(2025, 1, 30)), leg("IN1", 10, datetime(2025, 2, 2))]
+    around = [leg("OUT2", -1, datetime(2025, 1, 15)), leg("OUT3", -1, datetime(2025, 3, 15))]
+    warehouse = warehouse_with()
+    stream_files(spark, stream_leg_matches, warehouse, tmp_path / "feed", matched, around)
+    matches = by_key(warehouse["transfer_leg_matches"], "out_id", "in_id", "missing_units")
+    assert matches == {"OUT1": ("IN1", 0), "OUT2": (None, 1), "OUT3": (None, 1)}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_sparse_legs_over_many_months_match_alike_however_they_are_cut(
+    spark, warehouse_with, table, tmp_path, seed
+):
+    pick, legs = Random(seed), []
+    for number in range(8):
+        sent = datetime(2025, pick.randint(2, 11), 1) - timedelta(pick.randint(0, 4))
+        arrived = sent + timedelta(pick.randint(0, 8))
+        legs += [leg(f"O{number}", -5, sent), leg(f"I{number}", 5, arrived)]
+    legs += [leg(f"lost{month}", -1, datetime(2025, month, 15)) for month in (1, 4, 9, 12)]
+    pick.shuffle(legs)
+    cuts = [0, *sorted(pick.sample(range(12, len(legs)), 3)), len(legs)]
+    batches = (legs[start:stop] for start, stop in zip(cuts, cuts[1:]))
+    warehouse = warehouse_with()
+    stream_files(spark, stream_leg_matches, warehouse, tmp_path / "feed", *batches)
+    at_once = match_legs(transfer_legs(table(MOVEMENTS, legs)))
+    assert_same_rows(warehouse["transfer_leg_matches"], at_once)

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright.jobs.deliveries import import_deliveries
+from stockwright.jobs.movements import post_transactions, store_movements
 from stockwright.jobs.publishing import compact_table
 from stockwright.jobs.runs import ReusedRunError, restartable
-from stockwright.jobs.stock import post_transactions, store_movements
 from stockwright.operators.logs import latest_runs, log_history
 from stockwright.sources.inbound import InboundFolder
 from stockwright.sources.scratch import pin, scratch_scope, shared_folder
