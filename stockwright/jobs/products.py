@@ -8,20 +8,18 @@ from pyspark.sql import DataFrame
 from stockwright.jobs.records import audit
 from stockwright.jobs.runs import Run, restartable, side_by_side
 from stockwright.operators import product_keys
+from stockwright.schemas import TABLES
 from stockwright.sources.scratch import pin
 from stockwright.sources.warehouse import Draft
 
-# The tables whose rows belong to a product: those that every warehouse has, and the others.
-PRODUCT_TABLES = ("products", "inventory_master", "inventory_transactions", "po_line_items")
-OPTIONAL_PRODUCT_TABLES = (
-    "stock_transfers",
-    "transfer_outcomes",
-    "rnd_allocation",
-    "reorder_alerts",
-    "movement_ledger",
-    "posted_transactions",
-    "demand_increments",
-)
+# Every table whose rows belong to a product, except the one that quotes inbound files.
+PRODUCT_TABLES = [
+    name
+    for name, table in TABLES.items()
+    if "product_id" in table.columns and name != "stock_reconciliation"
+]
+# Those of them that every warehouse has.
+CORE_TABLES = ["products", "inventory_master", "inventory_transactions", "po_line_items"]
 
 
 class IntegrityError(RuntimeError):
@@ -87,5 +85,4 @@ def _rewrite(
 
 
 def _product_tables(tables: Draft) -> dict[str, DataFrame]:
-    present = [name for name in OPTIONAL_PRODUCT_TABLES if name in tables]
-    return {name: tables[name] for name in (*PRODUCT_TABLES, *present)}
+    return {name: tables[name] for name in PRODUCT_TABLES if name in CORE_TABLES or name in tables}

@@ -1,6 +1,6 @@
 """The daily replenishment cycle: new reorder points at night, the stock check in the morning."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
@@ -36,7 +36,8 @@ def recalculate_reorder_points(
     each row at or below it gets an alert.
     """
     daily = _recent_demand(tables, movements, run.at.date(), policy.lookback_days)
-    points = _store_points(tables, policy, tables["inventory_master"], daily)
+    inventory = tables["inventory_master"]
+    points = tables.replace("reorder_points", _points(tables, policy, inventory, daily))
     side_by_side(
         tables,
         lambda: tables.replace("inventory_master", replenishment.with_new_levels(points)),
@@ -58,25 +59,24 @@ def recalculate_chosen_pairs(
     chosen = pin(tables["inventory_master"].join(pairs.select(*PAIR).distinct(), PAIR, "left_semi"))
     daily = _recent_demand(tables, movements, run.at.date(), policy.lookback_days)
     # Spark moves this join down to the scan of the movements if the chosen rows are few.
-    points = _store_points(tables, policy, chosen, daily.join(chosen, PAIR, "left_semi"))
+    points = pin(_points(tables, policy, chosen, daily.join(chosen, PAIR, "left_semi")))
     side_by_side(
         tables,
+        lambda: tables.upsert("reorder_points", points),
         lambda: edit_stock(tables, run, replenishment.level_edits(points)),
         lambda: append_alerts(tables, run, points) if raise_alerts else None,
     )
 
 
 def _recent_demand(tables: Draft, movements: str, today: date, days: int) -> DataFrame:
-    first_month = f"{today - timedelta(days=days):%Y-%m}"
-    return demand.daily_demand(tables.read(movements, since=first_month), today, days)
+    return demand.daily_demand(tables.recent_movements(today, days, movements), today, days)
 
 
-def _store_points(
+def _points(
     tables: Draft, policy: ReorderPolicy, inventory: DataFrame, daily: DataFrame
 ) -> DataFrame:
     lead_times = demand.observed_lead_times(tables["purchase_orders"], tables["po_line_items"])
-    points = replenishment.reorder_points(inventory, daily, lead_times, policy)
-    return tables.replace("reorder_points", points)
+    return replenishment.reorder_points(inventory, daily, lead_times, policy)
 
 
 def append_alerts(tables: Draft, run: Run, points: DataFrame) -> None:

@@ -44,9 +44,15 @@ def accepted_renames(judged: DataFrame) -> DataFrame:
 
 
 def renamed_rows(rows: DataFrame, renames: DataFrame) -> DataFrame:
-    """Any table with its ``product_id`` renamed."""
+    """Any table with its ``product_id`` renamed, and that of a remembered ``old_row`` too."""
     joined = rows.join(renames, "product_id", "left")
-    return joined.withColumn("product_id", F.coalesce("new_id", "product_id")).select(*rows.columns)
+    renamed = joined.withColumn("product_id", F.coalesce("new_id", "product_id"))
+    if "old_row" in rows.columns:
+        row = F.col("old_row")
+        renamed = renamed.join(
+            renames.toDF("from_id", "to_id"), row["product_id"] == F.col("from_id"), "left"
+        ).withColumn("old_row", row.withField("product_id", F.coalesce("to_id", row["product_id"])))
+    return renamed.select(*rows.columns)
 
 
 def rename_edits(inventory: DataFrame, renames: DataFrame) -> DataFrame:

@@ -17,11 +17,11 @@ from stockwright.sources.warehouse import Warehouse
 
 
 def demand_trend_forecast(
-    spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY
+    spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY, days: int = 90
 ) -> DataFrame:
     """Each product's daily demand for the next 30 days, along its trend of the last 90."""
-    tables = Warehouse(spark, data_dir)
-    return trend_forecast(tables["products"], tables["inventory_transactions"], as_of)
+    tables = Warehouse(spark, data_dir).snapshot()
+    return trend_forecast(tables["products"], tables.recent_movements(as_of, days), as_of, days)
 
 
 def weekly_demand_model(

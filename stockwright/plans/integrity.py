@@ -1,9 +1,10 @@
 """Broken rules, keys and links between tables, and the repairs that keep those links whole."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwright import schemas
-from stockwright.jobs.products import delete_products, rename_products
+from stockwright.jobs.products import CORE_TABLES, delete_products, rename_products
 from stockwright.jobs.runs import Run
 from stockwright.operators import integrity
 from stockwright.operators.keyed import union_all
@@ -59,7 +60,7 @@ def product_rekey_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the inactive products and their dependent rows, and show each table's row counts."""
+    """Delete the inactive products and their dependent rows, and count the core tables' rows."""
     trial = Warehouse(spark, data_dir).sandbox()
     delete_products(trial, Run(INTAKE_RUN))
-    return trial["product_deletions"]
+    return trial["product_deletions"].where(F.col("table_name").isin(CORE_TABLES))

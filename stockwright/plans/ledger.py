@@ -30,13 +30,18 @@ def stock_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def low_stock_episodes(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
     """When, and for how long, each stock row sat at or below its reorder level this year."""
-    inventory, transactions = _stock_and_movements(spark, data_dir)
-    return ledger.low_stock_episodes(inventory, transactions, date(as_of.year, 1, 1), as_of)
+    tables, new_year = Warehouse(spark, data_dir).snapshot(), date(as_of.year, 1, 1)
+    movements = tables.recent_movements(as_of, (as_of - new_year).days)
+    return ledger.low_stock_episodes(tables["inventory_master"], movements, new_year, as_of)
 
 
-def inventory_turnover(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
+def inventory_turnover(
+    spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY, days: int = 90
+) -> DataFrame:
     """How many times each stock row's value was issued in the last 90 days."""
-    return ledger.inventory_turnover(*_stock_and_movements(spark, data_dir), as_of)
+    tables = Warehouse(spark, data_dir).snapshot()
+    movements = tables.recent_movements(as_of, days)
+    return ledger.inventory_turnover(tables["inventory_master"], movements, as_of, days)
 
 
 def excess_and_idle_stock(

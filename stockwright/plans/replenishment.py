@@ -19,7 +19,7 @@ SPOT_POLICY = ReorderPolicy(lookback_days=120, service_level=0.99)
 
 def daily_demand(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
     """Units leaving each location per product and day since 90 days before ``as_of``."""
-    return demand.daily_demand(Warehouse(spark, data_dir)["inventory_transactions"], as_of)
+    return demand.daily_demand(_recent_movements(Warehouse(spark, data_dir), as_of), as_of)
 
 
 def demand_statistics(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
@@ -96,7 +96,7 @@ def stockout_risk(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY)
     """Days of cover per stock row, flagging those that run out before a new order could arrive."""
     tables = Warehouse(spark, data_dir)
     return replenishment.stockout_risk(
-        tables["inventory_master"], tables["inventory_transactions"], _lead_times(tables), as_of
+        tables["inventory_master"], _recent_movements(tables, as_of), _lead_times(tables), as_of
     )
 
 
@@ -111,5 +111,9 @@ def stock_sharing_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharing.sharing_pools(tables["inventory_master"], tables["inventory_transactions"])
 
 
+def _recent_movements(tables: Warehouse, as_of: date) -> DataFrame:
+    return tables.snapshot().recent_movements(as_of, demand.DEFAULT_LOOKBACK_DAYS)
+
+
 def _lead_times(tables: Warehouse) -> DataFrame:
     return demand.observed_lead_times(tables["purchase_orders"], tables["po_line_items"])

@@ -37,6 +37,11 @@ class Location:
         """The sorted names of the folder's entries that match a glob."""
         return sorted(entry.getPath().getName() for entry in self._glob(pattern))
 
+    def filled_files(self, pattern: str) -> list[str]:
+        """The names of the matching entries that are files and not empty."""
+        files = (entry for entry in self._glob(pattern) if entry.isFile() and entry.getLen())
+        return sorted(entry.getPath().getName() for entry in files)
+
     def count(self, pattern: str = "*") -> int:
         """How many of the folder's entries match a glob."""
         return len(self._glob(pattern))

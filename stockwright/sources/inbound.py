@@ -9,6 +9,7 @@ import codecs
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ from stockwright.sources.warehouse import Warehouse
 
 # Identifies a record within its folder, and orders records: a later one corrects an earlier one.
 FILE_ORDER = ["file_name", "line_no"]
+FIRST_RECORD_LINE = 2
 MAX_FIELD_LENGTH = 50
+HIDDEN_FILE_NOTICE = "<file not read: its name must not start with an underscore or a dot>"
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ def split_records(lines: DataFrame, layout: Layout) -> DataFrame:
     values = [F.get(fields, index) for index in range(len(layout.columns))]
     short_enough = F.greatest(*map(F.length, values)) <= MAX_FIELD_LENGTH
     return (
-        lines.where((F.col("line_no") > 1) & ~F.col("line_text").isin("", "\r"))
+        lines.where((F.col("line_no") >= FIRST_RECORD_LINE) & ~F.col("line_text").isin("", "\r"))
         .select(*FILE_ORDER, _without_carriage_return(F.col("line_text")).alias("raw_line"))
         # A generator keeps later filters from inlining, and so repeating, the split.
         .withColumn("fields", F.explode(F.array(F.split("raw_line", ","))))
@@ -110,7 +113,11 @@ class Inbound(ABC):
 
 
 class InboundFolder(Inbound):
-    """Files in ``<root>/<folder>``. Subfolders, such as an archive, are left alone."""
+    """Files in ``<root>/<folder>``. Subfolders, such as an archive, are left alone.
+
+    Spark cannot read a file whose name starts with ``_`` or ``.``. Such a file gives one record that
+    says so and fits no layout, which jobs log or quarantine like any other bad record.
+    """
 
     def __init__(self, spark: SparkSession, root: str, encoding: str = "UTF-8"):
         """``encoding`` is UTF-8 or a single-byte code page such as ``windows-1252``."""
@@ -127,7 +134,12 @@ class InboundFolder(Inbound):
             raise FileNotFoundError(f"no folder {folder.path}")
         paths = [f"{folder.path}/{layout.glob}"] if folder.count(layout.glob) else []
         text = self._spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        return self.batch_lines(self._with_origin(text, folder))
+        lines = self.batch_lines(self._with_origin(text, folder))
+        hidden = [name for name in folder.filled_files("[._]*") if fnmatchcase(name, layout.glob)]
+        if not hidden:
+            return lines
+        notices = [(name, FIRST_RECORD_LINE, HIDDEN_FILE_NOTICE) for name in hidden]
+        return lines.union(self._spark.createDataFrame(notices, lines.columns))
 
     def watch(self, layout: Layout, size: BatchSize = BatchSize()) -> DataFrame:
         folder = self._root / layout.folder

@@ -134,3 +134,12 @@ def test_the_last_good_version_of_an_order_is_kept(root, inbound, warehouse):
     jobs.load_purchase_orders(warehouse, RUN, inbound)
     assert values(warehouse["purchase_orders"], "total_amount") == [Decimal("2.01")]
     assert values(warehouse["order_quarantine"], "raw_line") == bad
+
+
+def test_a_file_that_spark_hides_is_refused_by_name(root, inbound, warehouse):
+    for name in ("a.csv", "_b.csv", ".c.csv"):
+        write_file(root / "products" / name, product())
+    (root / "products" / "_SUCCESS").touch()
+    jobs.summarize_products(warehouse, RUN, inbound)
+    assert extract(warehouse, "product_summary/summary", "total_products") == [("1",)]
+    assert extract(warehouse, "product_summary/rejects", "file_name") == [(".c.csv",), ("_b.csv",)]

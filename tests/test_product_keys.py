@@ -1,9 +1,12 @@
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from stockwright import schemas
 from stockwright.jobs.products import IntegrityError, delete_products, rename_products
+from stockwright.jobs.stock import apply_inventory_changes
 from stockwright.operators import integrity, product_keys
+from tests.comparison import assert_same_rows
 from tests.rows import NEXT_RUN, RUN, by_key, values
 
 
@@ -21,6 +24,8 @@ def warehouse(warehouse_with):
         inventory_master=of_products("A/", "B/", "Z/"),
         inventory_transactions=of_products("A/", "A/", None),
         po_line_items=of_products("C/I"),
+        transfer_requests=of_products("A/", "Z/"),
+        inventory_changes=[{"operation_type": "DELETE", "inventory_id": "I1"}],
         rnd_allocation=[{"allocation_id": "R1", "project_id": "J1", "product_id": "A/"}],
     )
 
@@ -41,6 +46,21 @@ def test_ids_are_renamed_everywhere_unless_they_would_collide(warehouse):
     assert (old[:13], new[:13]) == ("Product ID=A/", "Product ID=AI")
 
 
+@pytest.mark.parametrize("job", [rename_products, delete_products])
+def test_no_table_gains_an_orphan(warehouse, job):
+    before = integrity.foreign_key_orphans(warehouse, schemas.CHECKED_TABLES).toArrow()
+    job(warehouse, RUN)
+    after = integrity.foreign_key_orphans(warehouse, schemas.CHECKED_TABLES)
+    of_products_before = before.filter(pc.field("column_name") == "product_id")
+    assert_same_rows(after.where("column_name = 'product_id'"), of_products_before)
+
+
+def test_rows_that_a_late_change_could_restore_are_renamed_too(warehouse):
+    apply_inventory_changes(warehouse, RUN, warehouse["inventory_changes"])
+    rename_products(warehouse, RUN)
+    assert warehouse["change_outcomes"].first().old_row.product_id == "AI"
+
+
 def test_a_rename_that_fails_verification_publishes_nothing(spark, warehouse, monkeypatch):
     colliding = spark.createDataFrame(pa.table({"product_id": ["B/"], "new_id": ["BI"]}))
     monkeypatch.setattr(product_keys, "accepted_renames", lambda judged: colliding)
@@ -63,6 +83,8 @@ def test_deletion_cascades_and_a_second_run_deletes_nothing(warehouse):
         "inventory_transactions": (2, 1),
         "po_line_items": (0, 1),
         "rnd_allocation": (1, 0),
+        "transfer_requests": (1, 1),
+        "inventory_changes": (0, 1),
     }
     delete_products(warehouse, NEXT_RUN)
     assert set(values(warehouse["product_deletions"], "rows_deleted")) == {0}

@@ -146,3 +146,14 @@ def test_rebalancing_equals_moving_unit_by_unit(table, spread_out):
     assert values(moves, "from_location", "to_location", "quantity") == sorted(
         (*route, quantity) for route, quantity in expected.items()
     )
+
+
+def test_a_spot_recalculation_keeps_the_points_of_the_other_pairs(warehouse_with, table):
+    warehouse = warehouse_with(
+        inventory_master=[{"max_stock_level": 1000}, {"location_id": "L2"}],
+        inventory_transactions=[{"quantity": 10}],
+    )
+    jobs.recalculate_reorder_points(warehouse, RUN)
+    chosen, quick = table("inventory_master", [{}]), ReorderPolicy(default_lead_days=7)
+    jobs.recalculate_chosen_pairs(warehouse, RUN, chosen, quick)
+    assert by_key(warehouse["reorder_points"], "location_id", "new_level") == {"L1": 70, "L2": 0}

@@ -1,16 +1,20 @@
 """Properties of the physical plans that decide whether a query survives very large tables."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from stockwright.functions.dates import month_of
 from stockwright.models import keying_errors
 from stockwright.operators import deliveries, ledger, postings, purchasing, reports, transit
 from stockwright.plans import replenishment, stock_control, stock_reports, suppliers
+from stockwright.plans.catalog import ready_made_queries
 from stockwright.session import temporary_settings
 from stockwright.sources.scratch import pin
 from stockwright.sources.warehouse import Warehouse
+from tests.comparison import assert_same_rows
 from tests.rows import RUN, executed_plan
 from tests.settings import SKEW_SENSITIVE
 
@@ -21,6 +25,17 @@ HOT_COLUMNS = {
     "stg_supplier_delivery": ["supplier_id"],
     "inventory_master": ["product_id", "location_id", "last_movement"],
 }
+WINDOWED_QUERIES = [
+    "demand_statistics",
+    "nightly_reorder_recalc",
+    "reorder_spot_recalc",
+    "service_level_comparison",
+    "stockout_risk",
+    "inventory_turnover",
+    "low_stock_episodes",
+    "demand_trend_forecast",
+    "stock_policy_optimization",
+]
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +116,36 @@ def test_demand_filters_at_the_scan_and_reads_only_its_columns(spark, sample_dir
     assert "reference_no" not in scan
 
 
+@pytest.fixture(scope="module")
+def spoiled_past(spark, sample_dir, tmp_path_factory):
+    """The sample with its movements in month folders, plus an old month that cannot be read."""
+    folder = tmp_path_factory.mktemp("months")
+    movements = folder / "inventory_transactions.parquet"
+    for file in sample_dir.glob("*.parquet"):
+        if file.name != movements.name:
+            (folder / file.name).symlink_to(file)
+    rows = Warehouse(spark, sample_dir)["inventory_transactions"]
+    labelled = rows.withColumn("month", month_of(F.col("transaction_date")))
+    labelled.write.partitionBy("month").parquet(str(movements))
+    (movements / "month=2024-06").mkdir()
+    (movements / "month=2024-06" / "part-0.parquet").write_text("made-up damage, not Parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", WINDOWED_QUERIES)
+def test_a_windowed_query_does_not_open_the_files_of_older_months(spark, spoiled_past, name):
+    assert ready_made_queries()[name](spark, spoiled_past).toArrow().num_rows > 0
+
+
+def test_month_folders_change_no_result_and_old_ones_are_read_on_demand(
+    spark, sample_dir, spoiled_past
+):
+    results = (replenishment.daily_demand(spark, each) for each in (spoiled_past, sample_dir))
+    assert_same_rows(*results)
+    with pytest.raises(Exception, match="month=2024-06"):
+        replenishment.daily_demand(spark, spoiled_past, date(2024, 8, 31)).collect()
+
+
 def test_report_filters_reach_the_scans(spark, sample_dir, scan_of):
     report = stock_reports.inventory_status_report(spark, sample_dir, categories=["A", "B"])
     assert "In(category, [A,B])" in scan_of(report, "products")
