@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.identifiers import AUDIT_ID, IdFormat
 from stockwright.jobs.runs import Run, side_by_side
+from stockwright.operators.arrivals import Arrivals, sort_out_arrivals
 from stockwright.operators.edits import audit_fields, final_states
 from stockwright.operators.logs import highest_number
-from stockwright.operators.ordering import SortedRows, sort_into_slices
+from stockwright.operators.ordering import PlacedRows, SortedRows, sort_into_slices
 from stockwright.schemas import TABLES
 from stockwright.sources.warehouse import Draft
 
+Entries = SortedRows | PlacedRows
+
 
 def last_number(tables: Draft, name: str) -> int:
     """The highest number in a table's ids. Only the first job to ask has to search for it."""
@@ -22,7 +25,7 @@ def last_number(tables: Draft, name: str) -> int:
 
 
 def append_numbered(
-    tables: Draft, log: str, entries: SortedRows, id_format: IdFormat, **fields: Column
+    tables: Draft, log: str, entries: Entries, id_format: IdFormat, **fields: Column
 ) -> None:
     """Append entries to a log under gapless ids that go on from its last one.
 
@@ -44,17 +47,31 @@ def audit(tables: Draft, run: Run, edits: DataFrame) -> None:
 
 def edit_stock(tables: Draft, run: Run, edits: DataFrame, order: Sequence[str] = ()) -> None:
     """Apply edits to the stock table and audit each. Several edits of one row need an ``order``."""
-    in_order = sort_into_slices(edits, [*order, "inventory_id"])
-    if in_order.count == 0:
+    store_edits(tables, run, sort_into_slices(edits, [*order, "inventory_id"]), order)
+
+
+def store_edits(tables: Draft, run: Run, edits: Entries, order: Sequence[str]) -> None:
+    """Do as ``edit_stock`` with edits that are in the order of the audit trail already."""
+    if edits.count == 0:
         return
-    states = final_states(in_order.rows, order)
+    states = final_states(edits.rows, order)
     side_by_side(
         tables,
         lambda: tables.upsert("inventory_master", states, deleted=F.col("deleted")),
-        lambda: _append_audit(tables, run, in_order),
+        lambda: _append_audit(tables, run, edits),
     )
 
 
-def _append_audit(tables: Draft, run: Run, edits: SortedRows) -> None:
+def arrivals_of(tables: Draft, feed: DataFrame, log: str, sequence: str, subject: str) -> Arrivals:
+    """The entries of an ordered feed that are due, given the ``log`` of its outcomes so far."""
+    return sort_out_arrivals(feed, tables[log] if log in tables else None, sequence, subject)
+
+
+def record_outcomes(tables: Draft, log: str, outcomes: DataFrame, arrivals: Arrivals) -> DataFrame:
+    """Add outcomes to their log, where they supersede any earlier ones of the same entries."""
+    return tables.append(log, outcomes.withColumn("revision", F.lit(arrivals.revision)))
+
+
+def _append_audit(tables: Draft, run: Run, edits: Entries) -> None:
     fields = audit_fields(edits.rows, run.at, run.user)
     append_numbered(tables, "audit_trail", edits, AUDIT_ID, **fields)

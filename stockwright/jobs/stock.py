@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.dates import moment
 from stockwright.functions.identifiers import TRANSFER_ID
-from stockwright.jobs.records import append_numbered, edit_stock
+from stockwright.jobs.records import (
+    append_numbered,
+    arrivals_of,
+    edit_stock,
+    record_outcomes,
+    store_edits,
+)
 from stockwright.jobs.runs import Run, restartable, side_by_side
 from stockwright.operators import changes, transfers
-from stockwright.operators.arrivals import sort_out_arrivals
 from stockwright.operators.keyed import union_all
-from stockwright.operators.ordering import sort_into_slices
+from stockwright.operators.ordering import PlacedRows, sort_into_slices
 from stockwright.sources.scratch import pin
 from stockwright.sources.warehouse import Draft
 
@@ -26,29 +31,34 @@ def transfer_stock(
     """Carry out transfer requests in order: move the stock, log each move and audit both its rows.
 
     Every request's outcome, with the code and reason of a refusal, goes to ``transfer_outcomes``.
-    A request that arrives after later ones of its product still takes its turn: those are judged
-    again, and any that no longer passes is logged as ``REVERSED`` and moved back.
+    A request that arrives after later ones of its product still takes its turn: the stock rows are
+    taken back to where it belongs, the later requests are judged again, and any that no longer
+    passes is logged as ``REVERSED``.
     """
     inventory = tables["inventory_master"]
-    history = _history(tables, "transfer_outcomes")
-    arrivals = sort_out_arrivals(requests, history, "request_seq", subject="product_id")
-    opening = inventory
+    arrivals = arrivals_of(tables, requests, "transfer_outcomes", "request_seq", "product_id")
+    opening, rewinds = inventory, []
     if arrivals.overruled is not None:
-        undone = transfers.reversed_moves(arrivals.overruled.where(transfers.is_accepted()))
-        opening = transfers.stock_after(inventory, undone)
+        undone = arrivals.overruled.where(transfers.is_accepted())
+        opening, rewinds = _rewind(run, inventory, transfers.rows_before_moves(inventory, undone))
     judged = transfers.carry_out_transfers(arrivals.entries, opening, wave_size)
-    outcomes = tables.append("transfer_outcomes", _with_revision(judged, arrivals.revision))
-
-    moves = transfers.net_moves(outcomes, arrivals.overruled)
+    outcomes = record_outcomes(tables, "transfer_outcomes", judged, arrivals)
+    log = sort_into_slices(transfers.net_moves(outcomes, arrivals.overruled), ["request_seq"])
 
     def log_moves() -> None:
-        log = sort_into_slices(moves, ["request_seq"])
         date = F.col("requested_at")
         append_numbered(tables, "stock_transfers", log, TRANSFER_ID, transfer_date=date)
 
     def move_stock() -> None:
-        edits = transfers.transfer_edits(inventory, moves)
-        edit_stock(tables, run, edits, order=["change_seq", "inbound"])
+        order = ["change_seq", "inbound"]
+        if rewinds:
+            edits = transfers.transfer_edits(inventory, outcomes.where(transfers.is_accepted()))
+            edit_stock(tables, run, union_all([edits, *rewinds]), order)
+        else:
+            # Every logged move has two audit records, so the log's sort numbers those too.
+            edits = transfers.transfer_edits(inventory, log.numbered("move"), "move")
+            position = 2 * F.col("move") - 1 + F.col("inbound").cast("int")
+            store_edits(tables, run, PlacedRows(edits, position, 2 * log.count), order)
 
     side_by_side(tables, log_moves, move_stock)
 
@@ -62,18 +72,12 @@ def apply_inventory_changes(tables: Draft, run: Run, feed: DataFrame) -> None:
     belongs, which is audited too, and the changes from there on are applied again.
     """
     inventory = tables["inventory_master"]
-    history = _history(tables, "change_outcomes")
-    arrivals = sort_out_arrivals(feed, history, "change_seq", subject="inventory_id")
+    arrivals = arrivals_of(tables, feed, "change_outcomes", "change_seq", "inventory_id")
     opening, rewinds = inventory, []
     if arrivals.overruled is not None:
-        before = pin(changes.rows_before(arrivals.overruled))
-        opening = changes.rewound(inventory, before)
-        by_this_run = {"changed_by": F.lit(run.user), "changed_at": moment(run.at)}
-        rewinds = [changes.rewind_edits(inventory, before).withColumns(by_this_run)]
+        opening, rewinds = _rewind(run, inventory, changes.rows_before(arrivals.overruled))
     judged = changes.judge_changes(arrivals.entries, opening)
-    outcomes = tables.append("change_outcomes", _with_revision(judged, arrivals.revision))
-
-    # A rewind has no change_seq, which sorts it before the changes.
+    outcomes = record_outcomes(tables, "change_outcomes", judged, arrivals)
     edits = union_all([changes.change_edits(outcomes), *rewinds])
     side_by_side(
         tables,
@@ -82,9 +86,12 @@ def apply_inventory_changes(tables: Draft, run: Run, feed: DataFrame) -> None:
     )
 
 
-def _history(tables: Draft, name: str) -> DataFrame | None:
-    return tables[name] if name in tables else None
+def _rewind(run: Run, inventory: DataFrame, before: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The stock table with some rows put back as they were ``before``, and the edits that do so.
 
-
-def _with_revision(outcomes: DataFrame, revision: int) -> DataFrame:
-    return outcomes.withColumn("revision", F.lit(revision))
+    These have no ``change_seq``, which sorts them before all other edits.
+    """
+    before = pin(before)
+    by_this_run = {"changed_by": F.lit(run.user), "changed_at": moment(run.at)}
+    edits = changes.rewind_edits(inventory, before).withColumns(by_this_run)
+    return changes.rewound(inventory, before), [edits]

@@ -1,4 +1,4 @@
-"""Applying an ordered feed of inserts, updates and deletes to the stock table.
+"""Applying an ordered feed of inserts, updates and deletes to a table, above all that of stock.
 
 This looks like a job for a loop per row, but is not. After an INSERT the row exists and after a
 DELETE it does not, whether or not that change was refused. So the last INSERT or DELETE before a
@@ -13,14 +13,14 @@ from stockwright.functions.logic import first_match, holds
 from stockwright.functions.stock import stock_row
 from stockwright.operators.keyed import first_per_key, last_per_key, top_per_group, union_all
 from stockwright.operators.ordering import sort_into_slices
-from stockwright.schemas import INVENTORY_CHANGES
+from stockwright.schemas import INVENTORY, INVENTORY_CHANGES, Table
 
 OPERATIONS = ("INSERT", "UPDATE", "DELETE")
 
 _HOLDING = ("stock_rows", "units", "stock_value")
 
 
-def _is_operation(*names: str) -> Column:
+def is_operation(*names: str) -> Column:
     return holds(F.col("operation_type").isin(*names))
 
 
@@ -34,51 +34,60 @@ def judge_changes(changes: DataFrame, inventory: DataFrame) -> DataFrame:
     An outcome is the change with its ``refusal``, null if it applies, and the ``old_row`` that it
     meets, null if its id is absent at that moment. Only presence is tested, no other rule.
     """
-    opening = inventory.select("inventory_id", stock_row().alias("opening_row"))
     feed = changes.select(*INVENTORY_CHANGES.columns).distinct()
-    in_order = sort_into_slices(
-        feed.join(opening, "inventory_id", "left"), ["change_seq"], within=["inventory_id"]
-    )
-    present = F.coalesce("left_present", F.col("opening_row").isNotNull())
+    present = F.col("old_row").isNotNull()
     refusal = first_match(
         [
             (F.col("inventory_id").isNull(), "MISSING_ID"),
-            (~_is_operation(*OPERATIONS), "UNKNOWN_OPERATION"),
-            (_is_operation("INSERT") & present, "ALREADY_PRESENT"),
-            (~_is_operation("INSERT") & ~present, "NOT_PRESENT"),
+            (~is_operation(*OPERATIONS), "UNKNOWN_OPERATION"),
+            (is_operation("INSERT") & present, "ALREADY_PRESENT"),
+            (~is_operation("INSERT") & ~present, "NOT_PRESENT"),
         ]
     )
-    leaves_present = F.when(_is_operation("INSERT", "DELETE"), _is_operation("INSERT"))
-    judged = (
+    met = with_rows_met(feed, inventory, INVENTORY, is_valid=F.lit(True))
+    return met.select(*INVENTORY_CHANGES.columns, refusal.alias("refusal"), "old_row")
+
+
+def with_rows_met(feed: DataFrame, stored: DataFrame, table: Table, is_valid: Column) -> DataFrame:
+    """Add to each change of any keyed table the ``old_row`` that it meets, null if there is none.
+
+    A change takes effect if it ``is_valid`` and its key is absent for an INSERT, present otherwise.
+    """
+    (key,) = table.key
+    row = F.struct(*(name for name in table.columns if name != key))
+    opening = stored.select(key, row.alias("opening_row"))
+    in_order = sort_into_slices(feed.join(opening, key, "left"), ["change_seq"], within=[key])
+    counts = F.col(key).isNotNull() & is_operation(*OPERATIONS) & is_valid
+    leaves_present = F.when(counts & ~is_operation("UPDATE"), is_operation("INSERT"))
+    present = F.coalesce("left_present", F.col("opening_row").isNotNull())
+    takes_effect = counts & (present != is_operation("INSERT"))
+    met = (
         in_order.running(previous={"left_present": leaves_present})
-        .running(previous={"written_row": F.when(refusal.isNull(), stock_row())})
+        .running(previous={"written_row": F.when(takes_effect, row)})
         .rows
     )
-    return judged.select(
-        *INVENTORY_CHANGES.columns,
-        refusal.alias("refusal"),
-        F.when(present, F.coalesce("written_row", "opening_row")).alias("old_row"),
-    )
+    old_row = F.when(present, F.coalesce("written_row", "opening_row"))
+    return met.select(*feed.columns, old_row.alias("old_row"))
 
 
 def change_edits(outcomes: DataFrame) -> DataFrame:
     """The stock edits of the applied changes, ordered by ``change_seq``."""
-    new_row = F.when(~_is_operation("DELETE"), stock_row()).alias("new_row")
+    new_row = F.when(~is_operation("DELETE"), stock_row()).alias("new_row")
     return outcomes.where(is_applied()).select(
         "inventory_id", "change_seq", "changed_by", "changed_at", "old_row", new_row
     )
 
 
-def rows_before(overruled: DataFrame) -> DataFrame:
-    """Per inventory id, the ``old_row`` that the first of its ``overruled`` outcomes met."""
-    met = overruled.select("inventory_id", "change_seq", "old_row")
-    return first_per_key(met, ["inventory_id"], ["change_seq"]).drop("change_seq")
+def rows_before(overruled: DataFrame, key: str = "inventory_id") -> DataFrame:
+    """Per key, the ``old_row`` that the first of its ``overruled`` outcomes met."""
+    met = overruled.select(key, "change_seq", "old_row")
+    return first_per_key(met, [key], ["change_seq"]).drop("change_seq")
 
 
-def rewound(inventory: DataFrame, before: DataFrame) -> DataFrame:
-    """The stock table with the rows of ``rows_before`` put back."""
-    restored = before.where(F.col("old_row").isNotNull()).select("inventory_id", "old_row.*")
-    return inventory.join(before, "inventory_id", "left_anti").unionByName(restored)
+def rewound(stored: DataFrame, before: DataFrame, key: str = "inventory_id") -> DataFrame:
+    """A table with the rows of ``rows_before`` put back."""
+    restored = before.where(F.col("old_row").isNotNull()).select(key, "old_row.*")
+    return stored.join(before, key, "left_anti").unionByName(restored)
 
 
 def rewind_edits(inventory: DataFrame, before: DataFrame) -> DataFrame:

@@ -127,6 +127,19 @@ class SortedRows:
         return summaries.select(*self.keys, state.alias(_CARRIED), following.alias(_SLICE))
 
 
+@dataclass(frozen=True, eq=False)
+class PlacedRows:
+    """Rows whose ``position``, from 1 to ``count``, is known without sorting them."""
+
+    rows: DataFrame
+    position: Column
+    count: int
+
+    def numbered(self, name: str, after: int = 0) -> DataFrame:
+        """All rows with gapless numbers from ``after + 1``."""
+        return self.rows.withColumn(name, self.position + after)
+
+
 def _of_slice(values: Mapping[int, int]) -> Column:
     """The value that a row's slice has in a mapping; null if it has none."""
     listed = [values.get(number) for number in range(max(values, default=0) + 1)]

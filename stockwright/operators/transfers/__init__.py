@@ -2,7 +2,7 @@
 
 from stockwright.operators.transfers.moves import (
     net_moves,
-    reversed_moves,
+    rows_before_moves,
     standing_outcomes,
     stock_after,
     transfer_edits,
@@ -17,7 +17,7 @@ __all__ = [
     "net_moves",
     "precheck_transfers",
     "retry_transfers",
-    "reversed_moves",
+    "rows_before_moves",
     "standing_outcomes",
     "stock_after",
     "transfer_edits",

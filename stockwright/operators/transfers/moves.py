@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from stockwright.functions.amounts import or_zero, total
 from stockwright.functions.stock import stock_row
 from stockwright.operators.keyed import last_per_key
-from stockwright.operators.ordering import sort_into_slices
 from stockwright.operators.transfers.rules import is_accepted
-from stockwright.schemas import PAIR, TRANSFER_REQUESTS
+from stockwright.schemas import PAIR
 
 COMPLETED = "COMPLETED"
 REVERSED = "REVERSED"
@@ -36,35 +35,51 @@ def stock_after(inventory: DataFrame, moves: DataFrame) -> DataFrame:
     return inventory.join(flows, PAIR, "left").withColumns(after).drop("moved_at")
 
 
-def transfer_edits(inventory: DataFrame, moves: DataFrame) -> DataFrame:
-    """The two stock edits of each move, ordered by ``change_seq`` and ``inbound``."""
-    change = F.when(F.col("inbound"), F.col("quantity")).otherwise(-F.col("quantity"))
-    legs = (
-        sort_into_slices(_legs(moves), ["request_seq", "inbound"], within=PAIR)
-        .running(totals={"net": change}, previous={"moved_before": F.col("requested_at")})
-        .rows
-    )
-    stock = F.col("current_stock") + F.col("net")
-    moved_before = F.coalesce("moved_before", "last_movement")
-    return legs.join(inventory, PAIR).select(
+def transfer_edits(inventory: DataFrame, moves: DataFrame, *kept: str) -> DataFrame:
+    """The two stock edits of each accepted outcome, ordered by ``change_seq`` and ``inbound``."""
+    stock, time = F.col("stock"), F.col("requested_at")
+    return _legs(moves).join(inventory, PAIR).select(
         "inventory_id",
         F.col("request_seq").alias("change_seq"),
         "inbound",
-        F.col("requested_at").alias("changed_at"),
-        stock_row(current_stock=stock - change, last_movement=moved_before).alias("old_row"),
-        stock_row(current_stock=stock, last_movement=F.col("requested_at")).alias("new_row"),
+        time.alias("changed_at"),
+        stock_row(current_stock=stock - F.col("change"), last_movement=F.col("moved")).alias("old_row"),
+        stock_row(current_stock=stock, last_movement=time).alias("new_row"),
+        *kept,
     )
 
 
+def rows_before_moves(inventory: DataFrame, moves: DataFrame) -> DataFrame:
+    """Per stock row that accepted outcomes touch, the ``old_row`` if they had never been carried out.
+
+    The units are taken back from the present stock, so other edits since then stay in force.
+    """
+    first_found = F.min_by("moved", F.struct("request_seq", "inbound"))
+    undone = _legs(moves).groupBy(*PAIR).agg(F.sum("change").alias("net"), first_found.alias("moved"))
+    row = stock_row(current_stock=F.col("current_stock") - F.col("net"), last_movement=F.col("moved"))
+    return inventory.join(undone, PAIR).select("inventory_id", row.alias("old_row"))
+
+
 def _legs(moves: DataFrame) -> DataFrame:
-    """Each move as its debit and its credit."""
-    legs = F.array(
-        *(
-            F.struct(F.col(location).alias("location_id"), F.lit(inbound).alias("inbound"))
-            for location, inbound in (("from_location", False), ("to_location", True))
-        )
-    )
-    return moves.select("request_seq", "requested_at", "product_id", "quantity", F.inline(legs))
+    """Each move as its debit and its credit: the ``change``, the ``stock`` after it, and when the
+    row had last ``moved``. A move within one site is debited first."""
+    quantity, in_place = F.col("quantity"), F.col("from_location") == F.col("to_location")
+    debit = {
+        "location_id": F.col("from_location"),
+        "inbound": F.lit(False),
+        "change": -quantity,
+        "stock": F.col("source_stock") - F.when(in_place, quantity).otherwise(0),
+        "moved": F.col("source_moved"),
+    }
+    credit = {
+        "location_id": F.col("to_location"),
+        "inbound": F.lit(True),
+        "change": quantity,
+        "stock": F.col("destination_stock"),
+        "moved": F.when(in_place, F.col("requested_at")).otherwise(F.col("destination_moved")),
+    }
+    legs = (F.struct(*(value.alias(name) for name, value in leg.items())) for leg in (debit, credit))
+    return moves.select("*", F.inline(F.array(*legs)))
 
 
 def standing_outcomes(history: DataFrame) -> DataFrame:
@@ -72,7 +87,7 @@ def standing_outcomes(history: DataFrame) -> DataFrame:
     return last_per_key(history, ["request_seq"], ["revision"])
 
 
-def reversed_moves(moves: DataFrame) -> DataFrame:
+def _reversed_moves(moves: DataFrame) -> DataFrame:
     """Moves that undo the given ones."""
     return moves.withColumns(
         {"from_location": F.col("to_location"), "to_location": F.col("from_location")}
@@ -85,12 +100,12 @@ def net_moves(outcomes: DataFrame, overruled: DataFrame | None = None) -> DataFr
     ``overruled`` are earlier outcomes of requests that were judged again. Those accepted both times
     have moved already, and those accepted only the first time are moved back.
     """
-    accepted = outcomes.where(is_accepted()).select(*TRANSFER_REQUESTS.columns)
+    accepted = outcomes.where(is_accepted())
     if overruled is None:
         return accepted.withColumn("status", F.lit(COMPLETED))
-    before = overruled.where(is_accepted()).select(*TRANSFER_REQUESTS.columns)
+    before = overruled.where(is_accepted())
     gained = accepted.join(before, "request_seq", "left_anti")
-    lost = reversed_moves(before.join(accepted, "request_seq", "left_anti"))
+    lost = _reversed_moves(before.join(accepted, "request_seq", "left_anti"))
     return gained.withColumn("status", F.lit(COMPLETED)).unionByName(
         lost.withColumn("status", F.lit(REVERSED))
     )

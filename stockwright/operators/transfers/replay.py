@@ -2,81 +2,154 @@
 
 Whether a request passes depends on which earlier ones did, so no running sum gives the answer.
 These functions run inside tasks, over Arrow batches sorted by product and request. Spark has
-already reduced the rules to two bounds on the net units that a request's sites have gained so far.
+already reduced the rules to what a request's source can spare and what its destination has room
+for before any of the requests is carried out.
 
 The module is sent to executors by value, so it must not import the rest of the package.
 """
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, groupby, islice
+from heapq import heappop, heappush
+from itertools import groupby, islice
+from math import inf
 from operator import itemgetter
 
 import pyarrow as pa
 
 ROWS_PER_BATCH = 10_000
 
-# What ``_attempt`` needs to know of a request, in the order of its parameters.
-MOVE = ["from_location", "to_location", "units", "least_source_gain", "most_destination_gain"]
+# What the replay needs to know of a request. All but the last make up its route.
+MOVE = ["from_location", "to_location", "spare", "room", "units"]
 
+Route = tuple[str, str, int, int]
 Gains = defaultdict[str | None, int]
 
 
 def with_gains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the ``source_gain`` and ``destination_gain`` that each request finds at its turn."""
-    current, gains = None, defaultdict(int)
+    """Add what each request finds at its turn: the net units that its two sites have gained so far,
+    and the times of the last accepted requests there."""
+    current, gains, moved = None, defaultdict(int), {}
     for batch in batches:
-        at_source, at_destination = [], []
-        for product, _, move in _requests(batch):
+        found = []
+        times = batch["requested_at"].cast(pa.int64()).to_pylist()
+        for (product, possible, *route, units), time in zip(
+            _rows(batch, "product_id", "possible", *MOVE), times
+        ):
             if product != current:
-                current, gains = product, defaultdict(int)
-            at_source.append(gains[move[0]])
-            at_destination.append(gains[move[1]])
-            _attempt(gains, *move)
-        batch = batch.append_column("source_gain", pa.array(at_source, pa.int64()))
-        yield batch.append_column("destination_gain", pa.array(at_destination, pa.int64()))
+                current, gains, moved = product, defaultdict(int), {}
+            source, target = route[:2]
+            found.append((gains[source], gains[target], moved.get(source), moved.get(target)))
+            if possible and _attempt(gains, route, units):
+                moved[source] = moved[target] = time
+        names = "source_gain", "destination_gain", "source_stamp", "destination_stamp"
+        kinds = pa.int64(), pa.int64(), batch["requested_at"].type, batch["requested_at"].type
+        for name, kind, values in zip(names, kinds, zip(*found)):
+            batch = batch.append_column(name, pa.array(values, kind))
+        yield batch
 
 
 def accepted_rounds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``request_seq`` and ``accepted_round`` of the requests that pass sooner or later."""
-    rows = (row for batch in batches for row in _requests(batch))
-    products = groupby(rows, itemgetter(0))
-    accepted = (result for _, requests in products for result in _settle(list(requests)))
+    rows = (row for batch in batches for row in _rows(batch, "product_id", "request_seq", *MOVE))
+    accepted = (result for _, requests in groupby(rows, itemgetter(0)) for result in _settle(requests))
     schema = pa.schema({"request_seq": pa.int64(), "accepted_round": pa.int32()})
     while results := list(islice(accepted, ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*results)), schema=schema)
 
 
-def _requests(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """The product, the sequence number and the move of each request."""
-    products, numbers, *moves = (
-        batch[name].to_numpy(zero_copy_only=False).tolist()
-        for name in ("product_id", "request_seq", *MOVE)
-    )
-    return zip(products, numbers, zip(*moves))
-
-
-def _settle(pending: list[tuple]) -> Iterator[tuple[int, int]]:
-    gains = defaultdict(int)
-    for round_number in count(1):
-        refused = []
-        for request in pending:
-            _, request_seq, move = request
-            if _attempt(gains, *move):
-                yield request_seq, round_number
-            else:
-                refused.append(request)
-        if len(refused) == len(pending):
-            return
-        pending = refused
-
-
-def _attempt(
-    gains: Gains, source: str | None, destination: str | None, units: int, least: int, most: int
-) -> bool:
-    """Move the units if both gains are within their bounds, and say whether they were."""
-    passes = gains[source] >= least and gains[destination] <= most
+class _Queue:
+    """The waiting requests of one route in order, in a tree that knows the fewest units below a node."""
+
+    def __init__(self, requests: list[tuple[int, int]]):
+        self.numbers, self.units = zip(*requests)
+        self._leaves = 1 << len(requests).bit_length()
+        self._fewest = [inf] * (2 * self._leaves)
+        self._fewest[self._leaves : self._leaves + len(requests)] = self.units
+        for node in range(self._leaves - 1, 0, -1):
+            self._fewest[node] = min(self._fewest[2 * node], self._fewest[2 * node + 1])
+
+    def first_fitting(self, start: int, capacity: int) -> int | None:
+        """The place of the first request from ``start`` on with at most ``capacity`` units."""
+        if self._fewest[1] > capacity:
+            return None
+        node = self._leaves + start
+        while self._fewest[node] > capacity:
+            while node % 2:
+                node //= 2
+            if not node:
+                return None
+            node += 1
+        while node < self._leaves:
+            node = 2 * node + (self._fewest[2 * node] > capacity)
+        return node - self._leaves
+
+    def remove(self, place: int) -> None:
+        node = self._leaves + place
+        self._fewest[node] = inf
+        while node := node // 2:
+            self._fewest[node] = min(self._fewest[2 * node], self._fewest[2 * node + 1])
+
+
+def _settle(requests: Iterable[tuple]) -> Iterator[tuple[int, int]]:
+    """Go through one product's requests once, then visit only the waiting ones that can pass.
+
+    Each route is on the agenda with its next request that fits. It is looked at anew when that
+    request's turn has come, or when a move has given its source stock or its destination room.
+    """
+    gains, waiting = defaultdict(int), defaultdict(list)
+    for _, number, *route, units in requests:
+        if _attempt(gains, route, units):
+            yield number, 1
+        else:
+            waiting[tuple(route)].append((number, units))
+    queues = {route: _Queue(refused) for route, refused in waiting.items()}
+    leaving, arriving = defaultdict(list), defaultdict(list)
+    for route in queues:
+        leaving[route[0]].append(route)
+        arriving[route[1]].append(route)
+    agenda, due = [], {}
+
+    def plan(route: Route, round_number: int, after: float) -> None:
+        queue, capacity = queues[route], _capacity(gains, route)
+        place = queue.first_fitting(bisect_right(queue.numbers, after), capacity)
+        if place is None:
+            place, round_number = queue.first_fitting(0, capacity), round_number + 1
+        turn = None if place is None else (round_number, queue.numbers[place], place, route)
+        if turn and turn != due.get(route):
+            heappush(agenda, turn)
+        due[route] = turn
+
+    for route in queues:
+        plan(route, 1, inf)
+    while agenda:
+        turn = round_number, number, place, route = heappop(agenda)
+        if turn != due[route]:
+            continue
+        affected = [route]
+        if _attempt(gains, route, queues[route].units[place]):
+            yield number, round_number
+            queues[route].remove(place)
+            affected += leaving[route[1]] + arriving[route[0]]
+        for each in affected:
+            plan(each, round_number, number)
+
+
+def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
+
+
+def _capacity(gains: Gains, route: Route) -> int:
+    """The most units that can take a route now."""
+    source, destination, spare, room = route
+    return min(spare + gains[source], room - gains[destination])
+
+
+def _attempt(gains: Gains, route: Route, units: int) -> bool:
+    """Move the units if they fit, and say whether they did."""
+    passes = units <= _capacity(gains, route)
     if passes:
-        gains[source] -= units
-        gains[destination] += units
+        gains[route[0]] -= units
+        gains[route[1]] += units
     return passes

@@ -54,24 +54,23 @@ def decide(requests: DataFrame) -> DataFrame:
         translate(F.col("error_code"), REASONS).alias("error_reason"),
         (source - moved).alias("source_stock"),
         (destination + moved).alias("destination_stock"),
+        "source_moved",
+        "destination_moved",
     )
 
 
 def with_bounds(requests: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Reduce the rules to how much the two sites must have gained for a request to pass.
-
-    A request that is not ``possible`` with any stocks moves no units.
-    """
+    """Reduce the rules to the units that a request's source can ``spare`` and the other site has
+    ``room`` for, and to whether the request is ``possible`` with any stocks at all."""
     quantity = F.col("quantity")
-    possible = F.col("has_source") & F.col("has_destination") & holds(quantity >= 0)
-    least = quantity + F.greatest("safety_stock", F.lit(0)) - F.col("source_stock")
-    most = F.col("max_stock_level") - quantity - F.col("destination_stock")
+    spare = F.col("source_stock") - F.greatest("safety_stock", F.lit(0))
+    room = F.col("max_stock_level") - F.col("destination_stock")
     return _with_stock_rows(requests, inventory).withColumns(
         {
-            "possible": possible,
-            "units": F.when(possible, quantity).otherwise(0),
-            "least_source_gain": F.coalesce(least, F.lit(-_UNBOUNDED)),
-            "most_destination_gain": F.coalesce(most, F.lit(_UNBOUNDED)),
+            "possible": F.col("has_source") & F.col("has_destination") & holds(quantity >= 0),
+            "spare": F.coalesce(spare, F.lit(_UNBOUNDED)),
+            "room": F.coalesce(room, F.lit(_UNBOUNDED)),
+            "units": F.coalesce(quantity, F.lit(0)),
         }
     )
 
@@ -102,8 +101,8 @@ def within_reach(requests: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def _with_stock_rows(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     def rows_as(role: str, location: str, limit: str) -> DataFrame:
-        return inventory.select(*PAIR, "current_stock", limit, F.lit(True)).toDF(
-            "product_id", location, f"{role}_stock", limit, f"has_{role}"
+        return inventory.select(*PAIR, "current_stock", "last_movement", limit, F.lit(True)).toDF(
+            "product_id", location, f"{role}_stock", f"{role}_moved", limit, f"has_{role}"
         )
 
     sources = rows_as("source", "from_location", "safety_stock")

@@ -33,8 +33,9 @@ def carry_out_transfers(
 ) -> DataFrame:
     """The outcome of each request when all are carried out in ``request_seq`` order.
 
-    An outcome is the request with ``error_code``, ``error_reason``, and the ``source_stock`` and
-    ``destination_stock`` after it. Each request sees the stock that earlier accepted ones left.
+    An outcome is the request with ``error_code``, ``error_reason``, the ``source_stock`` and
+    ``destination_stock`` after it, and the two rows' last movements before it, ``source_moved`` and
+    ``destination_moved``. Each request sees the stock that earlier accepted ones left.
     """
     work = _Workload.of(requests, inventory, wave_size)
     outcomes = _replay_within_tasks(work.calm, inventory)
@@ -111,13 +112,15 @@ def _replay_in_waves(work: _Workload, size: int) -> DataFrame:
 
 def _replay_within_tasks(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     ordered = _in_product_order(with_bounds(requests, inventory))
-    schema = f"{ordered.schema.toDDL()}, source_gain bigint, destination_gain bigint"
-    at_its_turn = {
-        f"{role}_stock": F.col(f"{role}_stock") + F.col(f"{role}_gain")
-        for role in ("source", "destination")
-    }
-    replayed = ordered.mapInArrow(replay.with_gains, schema)
-    return decide(replayed.withColumns(at_its_turn))
+    schema = (
+        f"{ordered.schema.toDDL()}, source_gain bigint, destination_gain bigint, "
+        "source_stamp timestamp_ntz, destination_stamp timestamp_ntz"
+    )
+    at_its_turn = {}
+    for role in ("source", "destination"):
+        at_its_turn[f"{role}_stock"] = F.col(f"{role}_stock") + F.col(f"{role}_gain")
+        at_its_turn[f"{role}_moved"] = F.coalesce(f"{role}_stamp", f"{role}_moved")
+    return decide(ordered.mapInArrow(replay.with_gains, schema).withColumns(at_its_turn))
 
 
 def _settle_within_tasks(requests: DataFrame, stock: DataFrame, rounds_done: int) -> DataFrame:

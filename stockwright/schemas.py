@@ -421,6 +421,7 @@ _JOB_TABLES = (
             *TRANSFER_REQUESTS.fields,
             *_REFUSAL,
             *_plain(source_stock="bigint", destination_stock="bigint"),
+            *_plain(source_moved=TIMESTAMP, destination_moved=TIMESTAMP),
             _REVISION,
         ),
     ),

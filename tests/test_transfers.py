@@ -1,5 +1,7 @@
+from datetime import datetime
 from itertools import count
 from random import Random
+from time import perf_counter
 
 import pytest
 
@@ -129,6 +131,35 @@ def test_retries_have_no_limit(table):
     assert result == {n + 1: hops - n for n in range(hops)}
 
 
+def test_a_unit_that_shuttles_a_hundred_thousand_times_settles_in_seconds(table):
+    trips = 50_000
+    rows = [request("A", "B", 1)] * trips + [request("B", "A", 1)] * trips
+    inputs = table("transfer_requests", rows), table("inventory_master", [site("A", 1), site("B", 0)])
+    began = perf_counter()
+    result = by_key(transfers.retry_transfers(*inputs), "request_seq", "accepted_round")
+    assert perf_counter() - began < 60
+    assert result == {n + 1: n % trips + 1 for n in range(2 * trips)}
+
+
+def test_retries_among_few_cramped_sites_equal_a_plain_loop(table):
+    pick, products = Random(8), [f"P{n}" for n in range(30)]
+    inventory = [
+        {"product_id": product, **site(name, pick.randint(0, 9), pick.choice([None, 1]), 9)}
+        for product in products
+        for name in "ABC"
+    ]
+    requests = [
+        request(*pick.choices("ABC", k=2), pick.randint(1, 6), product_id=product, request_seq=n)
+        for n, product in enumerate(pick.choices(products, k=3000))
+    ]
+    expected = rounds_by_loop(requests, inventory)
+    assert max(filter(None, expected.values())) > 4
+    result = transfers.retry_transfers(
+        table("transfer_requests", requests), table("inventory_master", inventory)
+    )
+    assert by_key(result, "request_seq", "accepted_round") == expected
+
+
 def test_job_moves_logs_and_audits_each_request_once(warehouse_with, table):
     warehouse = warehouse_with(inventory_master=[site("A", 940, 438), site("B", 458, None, 3817)])
     first = [request("A", "B", 200, approved_by="lead"), request("A", "B", 600)]
@@ -162,6 +193,20 @@ def test_a_late_request_takes_its_turn_and_reverses_what_it_displaces(warehouse_
     ]
 
 
+def test_a_row_is_stamped_by_its_last_request_that_stands(warehouse_with, table):
+    august, early, late = datetime(2025, 8, 1), datetime(2025, 9, 1), datetime(2025, 9, 10)
+    stock = [site("A", 10), site("B", 0), {**site("C", 0), "last_movement": august}]
+    warehouse = warehouse_with(inventory_master=stock)
+    on_time = [
+        request("A", "B", 1, request_seq=2, requested_at=late),
+        request("A", "C", 9, request_seq=3, requested_at=late),
+    ]
+    for run, rows in ((RUN, on_time), (NEXT_RUN, [request("A", "B", 1, requested_at=early)])):
+        transfer_stock(warehouse, run, table("transfer_requests", rows))
+    stamps = by_key(warehouse["inventory_master"], "location_id", "last_movement")
+    assert stamps == {"A": late, "B": late, "C": august}
+
+
 def test_outcomes_and_stock_do_not_depend_on_arrival(spark, table, awkward, awkward_dir):
     at_once, in_parts = (Warehouse(spark, awkward_dir).sandbox() for _ in range(2))
     transfer_stock(at_once, RUN, at_once["transfer_requests"])
@@ -170,5 +215,5 @@ def test_outcomes_and_stock_do_not_depend_on_arrival(spark, table, awkward, awkw
         transfer_stock(in_parts, run, table("transfer_requests", part))
 
     assert_same_rows(transfer_results(in_parts), transfer_results(at_once))
-    stocks = (each["inventory_master"].drop("last_movement") for each in (in_parts, at_once))
+    stocks = (each["inventory_master"] for each in (in_parts, at_once))
     assert_same_rows(*stocks)
