@@ -13,6 +13,7 @@ from stockwright.jobs import (
     movements,
     products,
     publishing,
+    purchasing,
     replenishment,
     stock,
 )
@@ -24,6 +25,7 @@ from stockwright.sources.warehouse import Warehouse
 
 FILE_JOBS = {
     "load-tables": files.load_tables,
+    "merge-master-data": files.merge_master_data,
     "load-orders": files.load_purchase_orders,
     "summarize-products": files.summarize_products,
     "reconcile-stock": files.reconcile_stock,
@@ -34,16 +36,20 @@ FILE_JOBS = {
 FEED_JOBS = {
     "transfer-stock": (stock.transfer_stock, "transfer_requests"),
     "post-transactions": (movements.post_transactions, "inventory_transactions"),
+    "correct-movements": (movements.correct_movements, "movement_corrections"),
     "store-movements": (movements.store_movements, "inventory_transactions"),
     "apply-changes": (stock.apply_inventory_changes, "inventory_changes"),
+    "change-order-lines": (purchasing.change_order_lines, "order_line_changes"),
 }
 TABLE_JOBS = {
     "check-stock": replenishment.check_reorder_levels,
+    "check-staging": deliveries.check_staged_deliveries,
     "purge-staging": deliveries.purge_staged_batch,
     "merge-staging": deliveries.merge_staged_deliveries,
     "respell-months": deliveries.respell_booking_months,
     "rename-products": products.rename_products,
     "delete-products": products.delete_products,
+    "summarize-production": publishing.summarize_production,
     "summarize-orders": publishing.summarize_orders,
 }
 TRAINING_JOBS = {

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from stockwright import schemas
+from stockwright import lookups, schemas
 from stockwright.cli.commands import Commands
 from stockwright.operators import integrity
 from stockwright.operators.logs import latest_runs, log_history
@@ -37,6 +37,10 @@ def add_commands(commands: Commands) -> None:
     checked = [table.name for table in schemas.CHECKED_TABLES]
     _add(commands, "violations", _violations).add_argument("table", nargs="+", choices=checked)
     _add(commands, "duplicates", _duplicates).add_argument("table", nargs="+", choices=checked)
+    _add(commands, "alerts", _alerts).add_argument(
+        "--pair", nargs=2, action="append", required=True, metavar=("PRODUCT", "LOCATION")
+    )
+    _add(commands, "batch", _batch).add_argument("batch_id")
     _add(commands, "orphans", _orphans)
     _add(commands, "paths", _paths)
     _add(commands, "runs", _runs)
@@ -92,6 +96,17 @@ def _duplicates(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return integrity.key_violations(warehouse, [schemas.TABLES[name] for name in args.table])
 
 
+def _alerts(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """List the reorder alerts of some products at some locations, newest first."""
+    pairs = warehouse.spark.createDataFrame(args.pair, schemas.PAIR)
+    return lookups.alerts_of(warehouse, pairs).orderBy(*schemas.PAIR, "position")
+
+
+def _batch(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """List the staged rows and the errors of one delivery load."""
+    return lookups.delivery_batch(warehouse, args.batch_id)
+
+
 def _paths(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """List the folders that published tables lie in, which housekeeping must keep."""
     paths = [(path,) for path in warehouse.snapshot().paths_in_use()]

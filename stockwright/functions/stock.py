@@ -1,5 +1,7 @@
 """What movements mean for stock, and how a stock row is described."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,20 +9,23 @@ from stockwright.functions.amounts import or_zero
 from stockwright.functions.logic import first_match
 from stockwright.schemas import STOCK_FIELDS
 
+# Gives the value of a movement's field by name. Usually that is just the column of this name.
+Fields = Callable[[str], Column]
+
 
 def of_type(*types: str) -> Column:
     """Whether a movement has exactly one of the types."""
     return F.col("transaction_type").isin(*types)
 
 
-def stock_effect() -> Column:
+def stock_effect(field: Fields = F.col) -> Column:
     """The units that a movement adds to stock; null for an unknown type or quantity.
 
     Sites send issues with either sign, and an issue always takes stock away.
     """
-    quantity = F.col("quantity")
+    kind, quantity = field("transaction_type"), field("quantity")
     return first_match(
-        [(of_type("ISSUE"), -F.abs(quantity)), (of_type("RECEIPT", "TRANSFER"), quantity)]
+        [(kind == "ISSUE", -F.abs(quantity)), (kind.isin("RECEIPT", "TRANSFER"), quantity)]
     )
 
 

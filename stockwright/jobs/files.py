@@ -41,6 +41,28 @@ def load_tables(tables: Draft, run: Run, inbound: Inbound) -> None:
     tables.replace("load_quarantine", settled.where(F.col("verdict") != loading.LOADED))
 
 
+@restartable()
+def merge_master_data(tables: Draft, run: Run, inbound: Inbound) -> None:
+    """Upsert the location, supplier, product and order files into their tables, parents first.
+
+    The last record of each id that keeps the table's rules replaces the whole stored row. Other
+    stored rows stay. Every record's verdict goes to ``merge_verdicts``, and the text of the refused
+    ones to ``merge_quarantine``.
+    """
+
+    def merge(layout: Layout) -> DataFrame:
+        table, typed = layout.table, loading.typed_records(inbound.records(layout), layout)
+        judged = pin(loading.refuse_orphans(loading.refuse_broken_rules(typed, table), table, tables))
+        latest = loading.last_versions(judged, table)
+        compared = pin(loading.compare_with_stored(latest, tables[table.name], table))
+        tables.upsert(table.name, compared.where(F.col("action") != loading.UNCHANGED))
+        return loading.merge_verdicts(judged, compared, layout)
+
+    of_parents = side_by_side(tables, *(partial(merge, layout) for layout in MASTER_FILES))
+    verdicts = tables.replace("merge_verdicts", union_all([*of_parents, merge(files.ORDER_FILES)]))
+    tables.replace("merge_quarantine", verdicts.where(F.col("raw_line").isNotNull()))
+
+
 @restartable()
 def load_purchase_orders(tables: Draft, run: Run, inbound: Inbound) -> None:
     """Build the order table from the latest good version of each order in the files.

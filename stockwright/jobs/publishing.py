@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from stockwright.jobs.runs import Run, restartable, side_by_side
 from stockwright.models.late_orders import LateOrderModel
 from stockwright.models.weekly_demand import WeeklyDemandModel, weekly_issues
-from stockwright.operators import reports, sketches
+from stockwright.operators import production, reports, sketches
 from stockwright.operators.reports import Choice
 from stockwright.sources.extracts import next_version, write_extract, write_extract_per
+from stockwright.sources.scratch import pin
 from stockwright.sources.warehouse import Draft
 
 
@@ -52,6 +53,27 @@ def extract_stock_status(
         write_extract_per(rows, "location_name", folder)
 
 
+@restartable()
+def summarize_production(tables: Draft, run: Run, output_dir: str | None = None) -> None:
+    """Validate the plants' production receipts, and write their output per day and the rejects.
+
+    These are the extracts ``summary`` and ``rejects`` of the output ``production_output``. The
+    summary is also kept in the table of that name.
+    """
+    locations = tables["locations"]
+    receipts = pin(
+        production.judge_production_receipts(
+            tables["inventory_transactions"],
+            tables["inventory_master"],
+            locations,
+            tables["purchase_orders"],
+        )
+    )
+    summary = tables.replace("production_output", production.daily_output(receipts, locations))
+    rejects = receipts.dropna(subset=["reject_reason"])
+    write_extracts(tables, output_dir, "production_output", summary=summary, rejects=rejects)
+
+
 @restartable()
 def summarize_orders(tables: Draft, run: Run) -> None:
     """Store in ``order_sketches`` one combinable summary of orders per country and month."""

@@ -115,6 +115,16 @@ def judge_staged_rows(staged: DataFrame, orders: DataFrame, suppliers: DataFrame
     return with_typed_delivery(looked_up).withColumn("fault", fault)
 
 
+def staging_errors(staged: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The staged rows with a fault, as they are, with its ``err_code`` and staging ``err_column``."""
+    whole = staged.withColumn("staged", F.struct("*"))
+    typed = with_typed_delivery(_with_lookups(whole, orders, suppliers))
+    faulty = typed.withColumn("fault", _first_fault([*_lookup_faults(), *_value_faults()]))
+    name = F.col("fault.err_column")
+    column = F.when(name.isin(DELIVERY_TEXT_COLUMNS), name).otherwise(F.concat(name, F.lit("_txt")))
+    return faulty.where(filled("fault")).select("staged.*", "fault.err_code", column.alias("err_column"))
+
+
 def _with_lookups(rows: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     with_order = flag_known(rows, orders, "po_number", "known_order")
     return flag_known(with_order, suppliers, "supplier_id", "known_supplier")

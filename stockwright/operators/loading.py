@@ -13,6 +13,7 @@ from stockwright.schemas import Table
 from stockwright.sources.inbound import FILE_ORDER, Layout
 
 LOADED = "LOADED"
+INSERTED, UPDATED, UNCHANGED = "INSERTED", "UPDATED", "UNCHANGED"
 
 
 def typed_records(records: DataFrame, layout: Layout) -> DataFrame:
@@ -40,6 +41,12 @@ def refuse_failed_checks(typed: DataFrame, table: Table) -> DataFrame:
     return typed.withColumn("verdict", F.coalesce("verdict", F.when(failed, "FAILED_CHECK")))
 
 
+def refuse_broken_rules(typed: DataFrame, table: Table) -> DataFrame:
+    """Refuse the records that break any of the table's rules, its lengths included."""
+    failed = any_of(broken for _, _, broken in broken_rules(table))
+    return typed.withColumn("verdict", F.coalesce("verdict", F.when(failed, "RULE_BROKEN")))
+
+
 def refuse_orphans(typed: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Refuse the records that name a row which their parent table lacks."""
     for field in table.fields:
@@ -90,3 +97,28 @@ def settle_duplicates(verdicts: DataFrame) -> DataFrame:
             "raw_line": F.when(F.col("loaded").isNull(), F.col("raw_line")),
         }
     )
+
+
+def compare_with_stored(records: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Add what merging each record, one per key, would do: its ``action`` and ``changed_columns``."""
+    (key,) = table.key
+    old = F.col("stored")
+    differing = sum((~F.col(name).eqNullSafe(old[name])).cast("int") for name in table.columns)
+    action = first_match([(old.isNull(), INSERTED), (differing == 0, UNCHANGED)], UPDATED)
+    return (
+        records.join(stored.select(key, F.struct("*").alias("stored")), key, "left")
+        .withColumn("action", action)
+        .withColumn("changed_columns", F.when(F.col("action") == UPDATED, differing))
+        .drop("stored")
+    )
+
+
+def merge_verdicts(typed: DataFrame, compared: DataFrame, layout: Layout) -> DataFrame:
+    """Every record's verdict in a merge. Only refused records keep their text."""
+    actions = compared.select(*FILE_ORDER, "action", "changed_columns")
+    return record_verdicts(typed, layout).join(actions, FILE_ORDER, "left").withColumns(
+        {
+            "raw_line": F.when(filled("verdict"), F.col("raw_line")),
+            "verdict": F.coalesce("verdict", "action", F.lit("SUPERSEDED")),
+        }
+    )

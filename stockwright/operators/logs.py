@@ -2,12 +2,13 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.identifiers import trailing_number
 from stockwright.functions.logic import all_of
 from stockwright.operators.keyed import last_per_key
+from stockwright.schemas import PAIR
 
 
 def highest_number(rows: DataFrame, id_column: str) -> int:
@@ -33,3 +34,15 @@ def log_history(
         F.desc_nulls_first(time_column), trailing_number(F.col(id_column)).desc()
     )
     return newest_first if limit is None else newest_first.limit(limit)
+
+
+def alert_history(alerts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The alerts of the given pairs, whose ``position`` counts from each pair's newest.
+
+    A run alerts a pair once at most, so no pair has a large share of the log.
+    """
+    newest_first = F.desc("alerted_on"), trailing_number(F.col("alert_id")).desc()
+    position = F.row_number().over(Window.partitionBy(*PAIR).orderBy(*newest_first))
+    return alerts.join(pairs.select(*PAIR).distinct(), PAIR, "left_semi").select(
+        *PAIR, position.alias("position"), "alert_id", "alerted_on", "current_stock", "reorder_level"
+    )

@@ -8,13 +8,13 @@ _RECORDS = records("deliveries", "file_name GLOB 'Supplier_*.csv'")
 
 _FIELDS = ", ".join(f"f[{n}] AS {name}" for n, name in enumerate(DELIVERY_TEXT_COLUMNS, start=1))
 
-_TYPED = f"""
+TYPED_FIELDS = f"""
     {day("delivery_date_txt")} AS delivery_date, {day("promised_date_txt")} AS promised_date,
     {number("quality_rating_txt", 2, 1)} AS quality_rating,
     ({number("qty_delivered_txt", 10, 0)})::BIGINT AS qty_delivered,
     ({number("qty_rejected_txt", 10, 0)})::BIGINT AS qty_rejected"""
 
-_CONTENT_FAULTS = """
+CONTENT_FAULTS = """
     WHEN po_number IS NULL OR po_number NOT IN (SELECT po_number FROM purchase_orders)
     THEN 'UNKNOWN_PO'
     WHEN supplier_id IS NULL OR supplier_id NOT IN (SELECT supplier_id FROM suppliers)
@@ -26,8 +26,8 @@ _CONTENT_FAULTS = """
 
 _JUDGED = f"""(
     SELECT *, CASE WHEN len(f) <> 9 THEN 'BAD_LAYOUT'
-        WHEN longest > 20 OR length(f[9]) > 10 THEN 'TOO_LONG' {_CONTENT_FAULTS} END AS err_code
-    FROM (SELECT *, {_TYPED} FROM (SELECT *, {_FIELDS} FROM {_RECORDS})))"""
+        WHEN longest > 20 OR length(f[9]) > 10 THEN 'TOO_LONG' {CONTENT_FAULTS} END AS err_code
+    FROM (SELECT *, {TYPED_FIELDS} FROM (SELECT *, {_FIELDS} FROM {_RECORDS})))"""
 
 
 def _merged(candidates: str, best_first: str) -> str:
@@ -101,15 +101,15 @@ WHERE batch_id IS NULL OR batch_id < (SELECT max(batch_id) FROM stg_supplier_del
 """
 
 STAGED_DELIVERY_TYPING = f"""
-SELECT batch_id, performance_id, supplier_id, po_number, {_TYPED},
+SELECT batch_id, performance_id, supplier_id, po_number, {TYPED_FIELDS},
     strftime(delivery_date, '%Y-%m') AS performance_month
 FROM stg_supplier_delivery
 """
 
 STAGED_DELIVERY_MERGE = _merged(
     f"""(
-    SELECT *, CASE WHEN batch_id IS NULL THEN 'NO_BATCH' {_CONTENT_FAULTS} END AS err_code
-    FROM (SELECT *, {_TYPED} FROM stg_supplier_delivery))""",
+    SELECT *, CASE WHEN batch_id IS NULL THEN 'NO_BATCH' {CONTENT_FAULTS} END AS err_code
+    FROM (SELECT *, {TYPED_FIELDS} FROM stg_supplier_delivery))""",
     """batch_id DESC, performance_id DESC NULLS LAST, promised_date DESC,
     quality_rating DESC NULLS LAST, qty_delivered DESC NULLS LAST, qty_rejected DESC NULLS LAST""",
 )

@@ -24,6 +24,15 @@ def initial_table_load(
     return trial["load_verdicts"].drop("raw_line")
 
 
+def master_data_merge_job(
+    spark: SparkSession, data_dir: str, inbound_dir: str | None = None
+) -> DataFrame:
+    """Merge the master and order files into the stored tables, and show each record's verdict."""
+    trial = Warehouse(spark, data_dir).sandbox()
+    jobs.merge_master_data(trial, Run(INTAKE_RUN), open_inbound(trial, inbound_dir))
+    return trial["merge_verdicts"].drop("raw_line")
+
+
 def purchase_order_file_load(
     spark: SparkSession, data_dir: str, inbound_dir: str | None = None
 ) -> DataFrame:

@@ -57,6 +57,87 @@ FROM (
     UNION ALL FROM stock UNION ALL FROM bought)
 """
 
+
+def _merge_verdicts(
+    table: str,
+    names: str,
+    typed: dict[int, str],
+    required: list[int],
+    broken: str,
+    orphaned: str = "false",
+) -> str:
+    columns = names.split()
+    values = ", ".join(f"{typed.get(n, f'f[{n}]')} AS {name}" for n, name in enumerate(columns, 1))
+    differing = " + ".join(f"(r.{name} IS DISTINCT FROM s.{name})::INT" for name in columns)
+    return f"""(
+    SELECT folder, file_name, line_no, record_id,
+        CASE WHEN fault IS NOT NULL THEN fault
+            WHEN row_number() OVER (
+                PARTITION BY record_id, fault ORDER BY file_name DESC, line_no DESC) > 1
+            THEN 'SUPERSEDED'
+            WHEN s.{columns[0]} IS NULL THEN 'INSERTED'
+            WHEN {differing} = 0 THEN 'UNCHANGED' ELSE 'UPDATED' END AS verdict,
+        {differing} AS differing
+    FROM (
+        SELECT *, CASE WHEN reading NOT IN ('LOADED', 'DUPLICATE_KEY') THEN reading
+            WHEN length(record_id) > 20 OR {broken} THEN 'RULE_BROKEN'
+            WHEN {orphaned} THEN 'UNKNOWN_PARENT' END AS fault
+        FROM (
+            SELECT folder, file_name, line_no, record_id, verdict AS reading, {values}
+            FROM {_verdicts(table, len(columns), typed, required)})) r
+    LEFT JOIN {table} s ON s.{columns[0]} = record_id)"""
+
+
+_MERGED_SITES = _merge_verdicts(
+    "locations",
+    "location_id location_name location_type country specialization capacity active_status",
+    _SITE_VALUES,
+    [1, 2, 3, 4],
+    """length(location_name) > 100 OR location_type NOT IN ('PLANT', 'WAREHOUSE', 'RND_LAB')
+    OR length(country) > 50 OR length(specialization) > 100 OR capacity < 0
+    OR active_status NOT IN ('Y', 'N')""",
+)
+_MERGED_SELLERS = _merge_verdicts(
+    "suppliers",
+    """supplier_id supplier_name country supplier_type quality_rating lead_time_days payment_terms
+    certification active_status""",
+    _SUPPLIER_VALUES,
+    [1, 2, 3, 4, 7, 8],
+    """length(supplier_name) > 100 OR length(country) > 50
+    OR supplier_type NOT IN ('OEM', 'AFTERMARKET') OR quality_rating NOT BETWEEN 1 AND 5
+    OR lead_time_days < 0 OR length(payment_terms) > 30 OR length(certification) > 50
+    OR active_status NOT IN ('Y', 'N')""",
+)
+_MERGED_ITEMS = _merge_verdicts(
+    "products",
+    """product_id product_name category unit_cost weight_kg automotive_grade active_status
+    created_date last_updated_date""",
+    _PRODUCT_VALUES,
+    [1, 2, 3, 4, 5, 6, 8],
+    """length(product_name) > 100 OR length(category) > 30 OR unit_cost < 0 OR weight_kg <= 0
+    OR automotive_grade NOT IN ('Y', 'N') OR active_status NOT IN ('Y', 'N')""",
+)
+_MERGED_ORDERS = _merge_verdicts(
+    "purchase_orders",
+    """po_number supplier_id order_date expected_date actual_date total_amount order_status
+    created_by""",
+    _ORDER_VALUES,
+    _ORDER_REQUIRED,
+    """length(supplier_id) > 20 OR total_amount < 0 OR length(created_by) > 50
+    OR order_status NOT IN ('PENDING', 'DELIVERED', 'CANCELLED')""",
+    """supplier_id NOT IN (
+        SELECT supplier_id FROM suppliers
+        UNION SELECT record_id FROM sellers WHERE verdict = 'INSERTED')""",
+)
+
+MASTER_DATA_MERGE_JOB = f"""
+WITH sellers AS {_MERGED_SELLERS}
+SELECT * EXCLUDE (differing), if(verdict = 'UPDATED', differing, NULL) AS changed_columns
+FROM (
+    FROM {_MERGED_SITES} UNION ALL FROM sellers
+    UNION ALL FROM {_MERGED_ITEMS} UNION ALL FROM {_MERGED_ORDERS})
+"""
+
 PURCHASE_ORDER_FILE_LOAD = f"""
 SELECT f[1] AS po_number, f[2] AS supplier_id, {_ORDER_VALUES[3]} AS order_date,
     {_ORDER_VALUES[4]} AS expected_date, {_ORDER_VALUES[5]} AS actual_date,

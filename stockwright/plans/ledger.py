@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.jobs.movements import store_movements
+from stockwright.jobs.publishing import summarize_production
 from stockwright.jobs.runs import Run
 from stockwright.operators import ledger, sketches
 from stockwright.plans.defaults import CLOSING_DAY, INTAKE_RUN
@@ -70,6 +71,13 @@ def approx_busiest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.busiest_products(Warehouse(spark, data_dir)["inventory_transactions"])
 
 
+def production_output_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the production receipts, and show each plant's daily output against its capacity."""
+    trial = Warehouse(spark, data_dir).sandbox()
+    summarize_production(trial, Run(INTAKE_RUN))
+    return trial["production_output"]
+
+
 def ledger_month_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the movements by month, and show control totals read back from the store."""
     trial = Warehouse(spark, data_dir).sandbox()

@@ -1,6 +1,7 @@
 """The analyses of stock movements in DuckDB's SQL."""
 
 from stockwright.plans.shared_sql import DEMAND_UNITS, MOVEMENTS, STOCK_EFFECT, money
+from stockwright.plans.stock_control_sql import VERDICTS
 
 INVENTORY_MOVEMENTS = """
 SELECT inventory_id, product_id, location_id, current_stock, last_movement, transaction_id,
@@ -109,3 +110,21 @@ SELECT coalesce(strftime(transaction_date, '%Y-%m'), 'unknown') AS month, transa
 FROM {MOVEMENTS}
 GROUP BY ALL
 """
+
+PRODUCTION_OUTPUT_JOB = f"""
+SELECT * EXCLUDE (capacity), CASE WHEN capacity > 0 THEN month_units / capacity END AS capacity_share
+FROM (
+    SELECT *, CASE WHEN output_date IS NOT NULL THEN sum(units) OVER (
+        PARTITION BY location_id, date_trunc('month', output_date) ORDER BY output_date)
+        END::BIGINT AS month_units
+    FROM (
+        SELECT location_id, transaction_date::DATE AS output_date, capacity,
+            count(*) FILTER (good) AS good_receipts, count(*) FILTER (NOT good) AS rejected_receipts,
+            coalesce(sum(quantity) FILTER (good), 0)::BIGINT AS units,
+            coalesce(sum({money("quantity", "unit_cost")}) FILTER (good), 0) AS output_value
+        FROM (SELECT *, error_code = 0 AND quantity > 0 AS good FROM {VERDICTS})
+        JOIN locations USING (location_id)
+        WHERE transaction_type = 'RECEIPT' AND location_type = 'PLANT' AND reference_no IS NOT NULL
+            AND reference_no NOT IN (SELECT po_number FROM purchase_orders)
+        GROUP BY ALL))
+"""

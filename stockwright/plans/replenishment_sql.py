@@ -20,7 +20,7 @@ def _stock_with_demand(since: str) -> str:
     GROUP BY ALL"""
 
 
-def _reorder_points(since: str = "2025-06-02", factor: float = 1.65) -> str:
+def reorder_points(since: str = "2025-06-02", factor: float = 1.65) -> str:
     return f"""
     SELECT *, coalesce(current_stock <= new_level, false) AS alert
     FROM (
@@ -35,7 +35,7 @@ def _reorder_points(since: str = "2025-06-02", factor: float = 1.65) -> str:
             FROM ({_stock_with_demand(since)}) s LEFT JOIN {LEAD_TIMES} USING (product_id)))"""
 
 
-REORDER_POINTS = f"({_reorder_points()})"
+REORDER_POINTS = f"({reorder_points()})"
 
 DAILY_DEMAND = _daily_demand("2025-06-02")
 
@@ -65,7 +65,7 @@ WHERE alert
 
 REORDER_SPOT_RECALC = f"""
 SELECT product_id, location_id, new_level, alert
-FROM ({_reorder_points("2025-05-03", 2.33)}) p
+FROM ({reorder_points("2025-05-03", 2.33)}) p
 WHERE EXISTS (
     SELECT 1 FROM transfer_requests r
     WHERE r.product_id = p.product_id AND r.to_location = p.location_id)
@@ -97,7 +97,7 @@ SERVICE_LEVEL_COMPARISON = " UNION ALL ".join(
         coalesce(sum(new_level), 0)::BIGINT AS total_level,
         coalesce(sum({money("new_level", "unit_cost")}), 0) AS level_value,
         count(*) FILTER (alert) AS alerts
-    FROM ({_reorder_points(factor=factor)})
+    FROM ({reorder_points(factor=factor)})
     GROUP BY location_id"""
     for level, factor in [
         (0.85, 1.04),

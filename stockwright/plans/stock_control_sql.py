@@ -112,7 +112,9 @@ FROM (
         WINDOW legs AS (PARTITION BY inventory_id ORDER BY request_seq, inbound)))
 """
 
-VERDICTS = f"""(
+
+def verdicts_on(movements: str) -> str:
+    return f"""(
     SELECT t.*, inventory_id, current_stock + {STOCK_EFFECT} AS new_stock,
         CASE
             WHEN inventory_id IS NULL THEN -1403
@@ -123,7 +125,10 @@ VERDICTS = f"""(
             WHEN coalesce(quantity, 0) = 0 OR t.unit_cost < 0 OR transaction_date IS NULL
                 OR created_by IS NULL THEN -2290
             ELSE 0 END AS error_code
-    FROM {MOVEMENTS} t LEFT JOIN inventory_master USING (product_id, location_id))"""
+    FROM {movements} t LEFT JOIN inventory_master USING (product_id, location_id))"""
+
+
+VERDICTS = verdicts_on(MOVEMENTS)
 
 TRANSACTION_POSTING_JOB = f"SELECT transaction_id, new_stock, error_code FROM {VERDICTS}"
 

@@ -54,6 +54,12 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def row_type(self) -> str:
+        """The type of a struct of all columns but the key."""
+        others = (field for field in self.fields if field.name not in self.key)
+        return "struct<" + ",".join(f"{field.name}:{field.type}" for field in others) + ">"
+
 
 def _id(name: str, parent: str | None = None) -> Field:
     return Field(name, required=True, max_length=20, parent=parent)
@@ -116,6 +122,14 @@ LOCATIONS = Table(
     key=("location_id",),
 )
 
+# What one order costs at a site, and what holding stock costs a year as a share of its value.
+LOCATION_COSTS = Table(
+    "location_costs",
+    _plain("location_id", order_cost=COST, carrying_rate="decimal(4,3)"),
+    key=("location_id",),
+    starts_empty=True,
+)
+
 SUPPLIERS = Table(
     "suppliers",
     (
@@ -152,7 +166,7 @@ INVENTORY = Table(
 # Everything in a stock row but its id: what a change replaces and an audit image shows.
 STOCK_FIELDS = INVENTORY.columns[1:]
 _STOCK_TYPES = {field.name: field.type for field in INVENTORY.fields[1:]}
-STOCK_ROW = "struct<" + ",".join(f"{name}:{kind}" for name, kind in _STOCK_TYPES.items()) + ">"
+STOCK_ROW = INVENTORY.row_type
 
 PURCHASE_ORDERS = Table(
     "purchase_orders",
@@ -275,6 +289,30 @@ INVENTORY_CHANGES = Table(
     key=("change_seq",),
 )
 
+ORDER_LINE_CHANGES = Table(
+    "order_line_changes",
+    (
+        Field("change_seq", "bigint", required=True),
+        Field("operation_type"),
+        *(Field(field.name, field.type) for field in ORDER_LINES.fields),
+    ),
+    key=("change_seq",),
+)
+
+# What a correction can change in a movement. It lists in ``fields`` the ones that it does.
+CORRECTABLE = ["transaction_type", "quantity", "unit_cost", "reference_no", "created_by"]
+
+MOVEMENT_CORRECTIONS = Table(
+    "movement_corrections",
+    (
+        Field("transaction_id", required=True),
+        Field("correction_seq", "bigint", required=True),
+        Field("fields", "array<string>", required=True),
+        *(Field(field.name, field.type) for field in TRANSACTIONS.fields if field.name in CORRECTABLE),
+    ),
+    key=("transaction_id", "correction_seq"),
+)
+
 INBOUND_LINES = Table(
     "inbound_file_lines",
     _plain("file_name", "folder", line_no="bigint", line_text="string", arrived_at=TIMESTAMP),
@@ -430,6 +468,19 @@ _JOB_TABLES = (
         (*INVENTORY_CHANGES.fields, *_plain("refusal", old_row=STOCK_ROW), _REVISION),
     ),
     _output("refused_changes", (*INVENTORY_CHANGES.fields, Field("refusal"))),
+    _output(
+        "line_change_outcomes",
+        (*ORDER_LINE_CHANGES.fields, *_plain("verdict", old_row=ORDER_LINES.row_type), _REVISION),
+    ),
+    _output("refused_line_changes", (*ORDER_LINE_CHANGES.fields, Field("verdict"))),
+    _output("correction_outcomes", (*MOVEMENT_CORRECTIONS.fields, *_REFUSAL)),
+    _output("refused_corrections", (*MOVEMENT_CORRECTIONS.fields, *_REFUSAL)),
+    # The staged rows that cannot be merged, each with its first fault.
+    _output(
+        "staging_errors",
+        (*STAGED_DELIVERIES.fields, *_plain("err_code", "err_column")),
+        partitioning=STAGED_DELIVERIES.partitioning,
+    ),
     # The rows that each merge inserted into or updated in the delivery history.
     _output("merged_deliveries", (*DELIVERIES.fields, *_plain("action", "batch_id"))),
     # The file and line from which a streamed delivery has its values.
@@ -457,6 +508,8 @@ _JOB_TABLES = (
     ),
     _output("load_verdicts", _LOAD_VERDICT),
     _output("load_quarantine", _LOAD_VERDICT),
+    _output("merge_verdicts", (*_LOAD_VERDICT, Field("changed_columns", "int"))),
+    _output("merge_quarantine", _LOAD_VERDICT),
     _output("order_quarantine", (*_FILE_PLACE, *_plain("verdict", "raw_line"))),
     # Reports of the latest rename and deletion of products.
     _output(
@@ -470,7 +523,7 @@ _JOB_TABLES = (
         "product_deletions",
         _plain("table_name", rows_before="bigint", rows_deleted="bigint", rows_after="bigint"),
     ),
-    # Prepared for readers: the rows of the latest extract, and two summaries.
+    # Prepared for readers: the rows of the latest extracts, and two summaries.
     _output(
         "stock_status",
         (
@@ -479,6 +532,14 @@ _JOB_TABLES = (
             *_plain(last_movement=TIMESTAMP, category_stock="bigint"),
         ),
     ),
+    _output(
+        "production_output",
+        (
+            *_plain("location_id", output_date="date"),
+            *_plain(good_receipts="bigint", rejected_receipts="bigint", units="bigint"),
+            *_plain(output_value="decimal(38,2)", month_units="bigint", capacity_share="double"),
+        ),
+    ),
     _output("weekly_issues", _plain("product_id", week_start="date", units="bigint")),
     _output("order_sketches", _plain("country", "month", deliveries="bigint", orders="binary")),
     # The live tables of the streams, and the movements that two of them have counted.
@@ -551,7 +612,10 @@ TABLES = {
     table.name: table
     for table in (
         *CHECKED_TABLES,
+        LOCATION_COSTS,
         INVENTORY_CHANGES,
+        ORDER_LINE_CHANGES,
+        MOVEMENT_CORRECTIONS,
         INBOUND_LINES,
         STAGED_DELIVERIES,
         ERROR_LOG,
