@@ -171,10 +171,10 @@ def _search(points: DataFrame, min_cosine: float, index: PivotIndex) -> DataFram
         .agg(F.ceil(F.count("*") / index.block_rows).alias("blocks"))
         .withColumn("bucket", F.monotonically_increasing_id())
     )
+    blocks = F.col("blocks")
+    seat = {"block": F.pmod(F.hash("id"), blocks), "partners": F.sequence(F.lit(0), blocks - 1)}
     return compare_in_tiles(
-        entries.join(broadcast_if_small(settle(lists)), list_key).drop("label"),
-        F.pmod(F.xxhash64("id"), F.col("blocks")),
-        F.col("blocks"),
+        entries.join(broadcast_if_small(settle(lists)), list_key).withColumns(seat).drop("label"),
         partial(_link, min_cosine=min_cosine, min_shared=min(index.min_shared, len(pivots))),
         "id long, links long, root long",
     )

@@ -1,30 +1,22 @@
 """From sketches to groups of near-duplicates, without listing the pairs inside a group.
 
 1. Texts with the same shingle set are linked to the first of them, which alone goes on.
-2. Each text is verified against the one earlier text with which it leads most tables. That joins
-   most of a group of near copies at one comparison per member.
-3. Table buckets that still hold several groups are searched in tiles for pairs across groups that
-   the bitmaps cannot rule out. Each text has its best few verified. This repeats with ever more
-   per text until no such pair is left, so no bucket is capped and no candidate is skipped.
+2. Each text is verified against one or two of the earlier texts that lead its tables. That joins
+   most of a group of near copies at a cost in proportion to its size.
+3. Table buckets that still hold several groups are searched for pairs across groups that the bitmaps
+   cannot rule out. Each text has its best few verified. This repeats with ever more per text until
+   no such pair is left, so no bucket is capped and no candidate is skipped.
 """
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import count
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.minhash.sketches import (
-    SKETCH,
-    Banding,
-    are_similar,
-    least_differences,
-    shingle_set,
-    sketch,
-)
+from stockwright.llm.minhash import candidates
+from stockwright.llm.minhash.sketches import SKETCH, Banding, are_similar, shingle_set, sketch
 from stockwright.llm.support.components import components
 from stockwright.llm.support.execution import (
     Columns,
@@ -34,9 +26,9 @@ from stockwright.llm.support.execution import (
     map_partitions,
     settle,
 )
-from stockwright.llm.support.tiles import compare_in_tiles
 
 BLOCK_ROWS = 512
+FIRST_PARTNERS = 2
 PARTNER_GROWTH = 8
 
 
@@ -62,24 +54,7 @@ def near_duplicate_groups(
     sketched = annotate(texts, F.col("text"), partial(sketch, banding=banding), SKETCH)
     sketches = settle(sketched.drop("text"))
     originals, copies = _split_off_copies(sketches)
-    suspects = settle(_suspects(originals))
-    suspect_ids = broadcast_if_small(settle(suspects.select("id")))
-    suspect_texts = settle(texts.join(suspect_ids, "id", "left_semi").distinct())
-    bitmaps = settle(
-        originals.join(suspect_ids, "id", "left_semi").select("id", "n_shingles", "bitmap").distinct()
-    )
-
-    first_guesses = suspects.select("id", "leader").toDF("a", "b").dropna()
-    links = settle(_verified(first_guesses, suspect_texts, banding))
-    for attempt in count():
-        partners = 2 * PARTNER_GROWTH**attempt
-        members = _bucket_members(suspects, components(links))
-        pairs = settle(_pairs_across_groups(members, bitmaps, partners + 1, banding, block_rows))
-        best = pairs.where(F.col("rank") <= partners)
-        links = links.union(settle(_verified(best, suspect_texts, banding)))
-        if not pairs.where(F.col("rank") > partners).count():
-            break
-
+    links = _near_links(originals, texts, banding, block_rows)
     groups = broadcast_if_small(components(links.union(copies)))
     component = F.coalesce("component", "id")
     return sketches.join(groups, "id", "left").select(
@@ -107,116 +82,31 @@ def _split_off_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return originals, copies.select("id", "first").toDF("a", "b")
 
 
-def _suspects(originals: DataFrame) -> DataFrame:
-    """The texts that can share a table key, with their shared ``halves`` and likeliest partner.
-
-    A half-key that no other text has cannot be part of a shared table key, so most texts never
-    have their table keys formed. ``leader`` is the earlier text that is the first holder of most of
-    the halves, provided that those are two at least.
-    """
-    halves = originals.select("id", F.explode("halves").alias("half"))
-    shared = (
-        halves.groupBy("half")
-        .agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-        .where(F.col("leader") < F.col("last"))
-        .drop("last")
-    )
-    is_partner = (F.col("leader") < F.col("id")) & (F.size("halves") > 1)
-    closeness = F.when(is_partner, F.struct(-F.size("halves"), "leader"))
-    return (
-        halves.join(broadcast_if_small(settle(shared)), "half")
-        .repartition("id")
-        .groupBy("id", "leader")
-        .agg(F.collect_set("half").alias("halves"))
-        .groupBy("id")
-        .agg(
-            F.flatten(F.collect_list("halves")).alias("halves"),
-            F.min(closeness)["leader"].alias("leader"),
-        )
-        .where(F.size("halves") > 1)
-    )
-
-
-def _bucket_members(suspects: DataFrame, groups: DataFrame) -> DataFrame:
-    """``id``, its ``group`` so far, and a ``bucket`` for every two of its half-keys."""
-    later_halves = F.slice("halves", F.col("place") + 2, F.size("halves"))
-    return (
-        suspects.join(broadcast_if_small(groups), "id", "left")
-        .select("id", F.coalesce("component", "id").alias("group"), F.sort_array("halves").alias("halves"))
-        .select("*", F.posexplode("halves").alias("place", "first"))
-        .select("id", "group", "first", F.explode(later_halves).alias("second"))
-        .select("id", "group", F.xxhash64("first", "second").alias("bucket"))
-    )
-
-
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with several groups: their ``size``, ``main_group`` and how many are ``others``.
-
-    Of buckets with the very same members, one stands for all.
-    """
-    by_group = members.groupBy("bucket", "group").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("roll")
-    )
-    return (
-        by_group.groupBy("bucket")
-        .agg(
-            F.sum("size").alias("size"),
-            (F.sum("size") - F.max("size")).alias("others"),
-            F.max_by("group", "size").alias("main_group"),
-            F.bit_xor("roll").alias("roll"),
-        )
-        .where(F.col("others") > 0)
-        .dropDuplicates(["roll", "size"])
-        .drop("roll")
-    )
-
-
-def _pairs_across_groups(
-    members: DataFrame, bitmaps: DataFrame, partners: int, banding: Banding, block_rows: int
+def _near_links(
+    originals: DataFrame, texts: DataFrame, banding: Banding, block_rows: int
 ) -> DataFrame:
-    """For each text ``a``, its likeliest ``partners`` bucket mates ``b`` in other groups, by ``rank``.
-
-    In a bucket of several blocks, the main group has blocks of its own, which do not meet each
-    other. So the work on a hot bucket grows with its size times the few outsiders.
-    """
-
-    def some_block(rows: Column) -> Column:
-        return F.pmod(F.xxhash64("id"), F.ceil(rows / block_rows))
-
-    size, others = F.col("size"), F.col("others")
-    set_apart = F.when(size > block_rows, size - others).otherwise(0)
-    is_apart = (set_apart > 0) & (F.col("group") == F.col("main_group"))
-    mixed_blocks = F.ceil(others / block_rows)
-    proposed = compare_in_tiles(
-        members.join(broadcast_if_small(settle(_mixed_buckets(members))), "bucket").join(bitmaps, "id"),
-        F.when(is_apart, mixed_blocks + some_block(set_apart)).otherwise(some_block(others)),
-        mixed_blocks + F.when(is_apart, 0).otherwise(F.ceil(set_apart / block_rows)),
-        partial(_propose, partners=partners, min_percent=banding.min_percent),
-        "a long, b long, distance double",
-    )
-    return (
-        proposed.groupBy("a", "b")
-        .agg(F.min("distance").alias("distance"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy("distance", "b")))
-        .where(F.col("rank") <= partners)
-    )
-
-
-def _propose(
-    left: pa.RecordBatch, right: pa.RecordBatch, partners: int, min_percent: int
-) -> Iterator[Columns]:
-    def outer(operation: np.ufunc, column: str) -> np.ndarray:
-        return operation.outer(left[column].to_numpy(), right[column].to_numpy())
-
-    differences, sizes = least_differences(left, right), outer(np.add, "n_shingles")
-    possible = (100 + min_percent) * differences <= (100 - min_percent) * sizes
-    possible &= outer(np.greater if left is right else np.not_equal, "group")
-    rows, columns = np.nonzero(possible)
-    if len(rows):
-        ids, distances = right["id"].to_numpy()[columns], differences[possible] / sizes[possible]
-        order = np.lexsort((ids, distances, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < partners]
-        yield left["id"].take(rows[best]), ids[best], distances[best]
+    """Verified links ``(a, b)`` that connect all the texts that all such links would."""
+    suspects = settle(candidates.suspects(originals))
+    suspect_ids = broadcast_if_small(settle(suspects.select("id")))
+    texts = settle(texts.join(suspect_ids, "id", "left_semi").distinct())
+    bitmaps = originals.join(suspect_ids, "id", "left_semi").select("id", "n_shingles", "bitmap")
+
+    first_guesses = suspects.select("id", F.explode("leaders")).toDF("a", "b")
+    links = settle(_verified(first_guesses, texts, banding))
+    groups = components(links)
+    seats = settle(candidates.seats(suspects, groups, block_rows).join(bitmaps.distinct(), "id"))
+    partners = FIRST_PARTNERS
+    while True:
+        pairs = settle(candidates.likeliest_pairs(seats, groups, partners + 1, banding.min_percent))
+        links = links.union(settle(_verified(pairs.where(F.col("rank") <= partners), texts, banding)))
+        unfinished = pairs.where(F.col("rank") > partners).select(F.col("a").alias("id"))
+        if not (waiting := unfinished.count()):
+            return links
+        # Few texts are left by now, and they may use as many comparisons as there are texts.
+        partners = max(partners * PARTNER_GROWTH, originals.count() // waiting)
+        groups = components(links)
+        still_open = seats.join(unfinished, "id", "left_semi").select("bucket").distinct()
+        seats = settle(seats.join(still_open, "bucket", "left_semi"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:

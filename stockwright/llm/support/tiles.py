@@ -7,7 +7,7 @@ meet in exactly one tile, and the tiles of a hot bucket are spread over the whol
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.support.execution import Columns, map_groups
@@ -15,21 +15,18 @@ from stockwright.llm.support.execution import Columns, map_groups
 
 def compare_in_tiles(
     members: DataFrame,
-    block: Column,
-    blocks_to_meet: Column,
     compare: Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
     """Call ``compare`` with the two blocks of each tile of each ``bucket`` of ``members``.
 
-    A member lies in ``block`` and meets the blocks numbered below ``blocks_to_meet``. Where a block
-    meets itself, both arguments are the same object.
+    A member lies in its ``block`` and meets those in its array ``partners``. The lower block comes
+    first, and where a block meets itself, both arguments are the same object.
     """
     tiled = (
-        members.withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
+        members.withColumn("partner", F.explode("partners"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("partner")
+        .drop("partner", "partners")
     )
 
     def compare_tile(tile: pa.RecordBatch) -> Iterable[Columns]:
