@@ -1,7 +1,9 @@
 """Movements that pass every stock check but are far from their product's usual size.
 
 Movement sizes spread by ratio rather than by difference, so they are compared on a log scale. A
-product's profile is the median and the quartiles there, which the errors themselves barely move.
+profile is the median and the quartiles there, which the errors themselves barely move. Goods arrive
+in larger lots than they leave, so each product has a profile per type of movement. It starts from
+that of all products, which therefore speaks for a product with hardly any history.
 """
 
 import math
@@ -13,47 +15,51 @@ from stockwright.functions.amounts import value_of
 from stockwright.functions.logic import filled, first_match
 from stockwright.functions.stock import stock_effect
 from stockwright.operators import postings
-from stockwright.operators.keyed import once_each, rebalanced
+from stockwright.operators.keyed import once_each, rebalanced, union_all
 from stockwright.schemas import PAIR
 from stockwright.sources.scratch import pin
 
 # Sizes are counted in steps of 5%, so even the busiest product has at most a few hundred counts.
 LOG_STEP = 0.05
 QUARTILE_RANGE_IN_DEVIATIONS = 1.349
+QUARTILES = [0.25, 0.5, 0.75]
+PROFILE_KEY = ["product_id", "transaction_type"]
 
-# A product's spread starts from this one, which weighs as much as this many movements.
-PRIOR_SPREAD = 0.6
-PRIOR_MOVEMENTS = 8
-
-# A product needs this many movements to have a usual size.
-MIN_MOVEMENTS = 5
+# In a profile's spread, the spread of all products weighs as much as this many movements.
+POOLED_MOVEMENTS = 8
 
 
 def _log_size() -> Column:
     return F.log(F.abs(F.col("quantity").cast("double")))
 
 
+def _spread(quartiles: Column) -> Column:
+    return (quartiles[2] - quartiles[0]) * LOG_STEP / QUARTILE_RANGE_IN_DEVIATIONS
+
+
 def size_profiles(transactions: DataFrame) -> DataFrame:
-    """The ``centre`` and ``spread`` of the log size of each product's distinct movements."""
+    """The ``centre`` and ``spread`` of the log size of the distinct movements per product and type.
+
+    The quartiles of all products join each profile as three more movements, so that a lone error
+    cannot make itself the usual size.
+    """
     sized = transactions.where(filled("product_id") & (stock_effect() != 0))
-    step = F.round(_log_size() / LOG_STEP).cast("int").alias("step")
-    quartiles = F.percentile("step", [0.25, 0.5, 0.75], F.col("count"))
-    movements = F.sum("count")
-    seen_spread = (quartiles[2] - quartiles[0]) * LOG_STEP / QUARTILE_RANGE_IN_DEVIATIONS
-    spread = (movements * seen_spread + PRIOR_MOVEMENTS * PRIOR_SPREAD) / (
-        movements + PRIOR_MOVEMENTS
-    )
+    step = F.round(_log_size() / LOG_STEP).alias("step")
+    counts = pin(once_each(sized, *PROFILE_KEY, step).groupBy(*PROFILE_KEY, "step").count())
+    quartiles = F.percentile("step", QUARTILES, F.col("count"))
+    pooled = counts.groupBy("transaction_type").agg(quartiles.alias("pooled"))
+    # There are three types of movement that change stock.
+    borrowed = counts.select(*PROFILE_KEY).distinct().join(F.broadcast(pooled), "transaction_type")
+    movements = F.sum("count") - len(QUARTILES)
+    weighted = movements * _spread(quartiles) + POOLED_MOVEMENTS * _spread(F.max("pooled"))
     return (
-        once_each(sized, "product_id", step)
-        .groupBy("product_id", "step")
-        .count()
-        .groupBy("product_id")
+        union_all([counts, borrowed.withColumns({"step": F.explode("pooled"), "count": F.lit(1)})])
+        .groupBy(*PROFILE_KEY)
         .agg(
             movements.alias("movements"),
             (quartiles[1] * LOG_STEP).alias("centre"),
-            spread.alias("spread"),
+            (weighted / (movements + POOLED_MOVEMENTS)).alias("spread"),
         )
-        .where(F.col("movements") >= MIN_MOVEMENTS)
     )
 
 
@@ -71,7 +77,7 @@ def unusual_movements(
     """
     distance = _log_size() - F.col("centre")
     limit = F.greatest(min_deviations * F.col("spread"), F.lit(math.log(min_ratio)))
-    suspects = transactions.join(pin(profiles), "product_id").where(F.abs(distance) >= limit)
+    suspects = transactions.join(pin(profiles), PROFILE_KEY).where(F.abs(distance) >= limit)
     usual = F.round(F.exp("centre")).cast("bigint")
     return (
         postings.judge_transactions(rebalanced(suspects).distinct(), inventory)
@@ -84,8 +90,9 @@ def unusual_movements(
             "created_by",
             "quantity",
             usual.alias("usual_quantity"),
+            F.col("movements").alias("movements_seen"),
             F.round(F.exp(distance), 3).alias("times_usual"),
-            F.round(distance / F.col("spread"), 2).alias("deviations"),
+            F.round(F.try_divide(distance, "spread"), 2).alias("deviations"),
             _likely_slip(distance).alias("likely_slip"),
             value_of(F.abs(F.abs("quantity") - usual)).alias("value_at_stake"),
         )

@@ -9,20 +9,25 @@ things are chosen anew:
   with an exponential tail the cheapest split is in just that proportion.
 
 Demand during a lead time is taken as logistic, which is close to normal, has the heavier tail that
-lumpy demand shows, and gives the expected shortage and its inverse in closed form.
+lumpy demand shows, and gives the expected shortage and its inverse in closed form. A slow mover's
+few demands are blended with those of its product at all sites, and a product's with the company's.
+
+That model sees only the demand that history makes foreseeable, so it is not trusted to say what
+service it gives. Fill rates come from a trial on demand that the levels have not seen.
 """
 
 import math
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions.amounts import MONEY
+from stockwright.functions.amounts import MONEY, or_zero
 from stockwright.functions.logic import first_match, holds, is_active
+from stockwright.models.policy_trial import units_served
 from stockwright.operators import demand
-from stockwright.operators.keyed import rebalanced, union_all
+from stockwright.operators.keyed import rebalanced
 from stockwright.schemas import PAIR
 from stockwright.sources.scratch import pin
 
@@ -36,128 +41,183 @@ _LEVELS = ("safety_stock", "reorder_level", "max_stock_level")
 class PolicyTerms:
     """What stock costs, what service is wanted, and how far history is trusted.
 
-    The ``planned_fill_rate`` covers the demand that history makes foreseeable; real demand also
-    jumps, so the rate achieved is lower. ``drift`` is how far a row's rate of demand is expected to
-    stray, as a fraction of it. A row needs demand on ``min_demand_days`` days to get new levels.
+    The rate achieved is lower than the ``planned_fill_rate``, because real demand also jumps.
+    ``drift`` is how far a row's rate of demand is expected to stray, as a fraction of it, and
+    ``spread_factor`` how much wider demand turns out to spread than a short history shows. The two
+    costs apply to sites that have none of their own.
     """
 
     planned_fill_rate: float = 0.9999
     yearly_carrying_rate: float = 0.25
     cost_per_order: float = 25.0
     min_days_per_order: int = 28
-    history_days: int = 140
+    history_days: int = 90
     recent_days: int = 28
+    trial_days: int = 60
     drift: float = 0.5
-    min_demand_days: int = 3
+    spread_factor: float = 2.5
 
 
-def recommend_levels(
+def costed_stock(
     inventory: DataFrame,
+    products: DataFrame,
+    locations: DataFrame,
+    site_costs: DataFrame,
+    terms: PolicyTerms = PolicyTerms(),
+) -> DataFrame:
+    """Stock rows with their levels, their costs, and whether product or site is ``retired``.
+
+    ``holding`` is the yearly cost of carrying a unit, valued at the product's cost if the location
+    has none; it is null if neither has.
+    """
+    items = products.select(
+        "product_id", F.col("unit_cost").alias("standard_cost"), is_active().alias("item_active")
+    )
+    sites = locations.select("location_id", is_active().alias("site_active"))
+    cost = first_match((F.col(name) > 0, F.col(name)) for name in ("unit_cost", "standard_cost"))
+    rate = F.when(F.col("carrying_rate") > 0, F.col("carrying_rate").cast("double"))
+    order_cost = F.when(F.col("order_cost") >= 0, F.col("order_cost").cast("double"))
+    return (
+        inventory.join(items, "product_id", "left")
+        .join(sites.join(site_costs, "location_id", "left"), "location_id", "left")
+        .select(
+            *PAIR,
+            *_LEVELS,
+            (cost * rate.otherwise(terms.yearly_carrying_rate)).alias("holding"),
+            order_cost.otherwise(terms.cost_per_order).alias("order_cost"),
+            holds(~F.col("item_active") | ~F.col("site_active")).alias("retired"),
+        )
+    )
+
+
+def recommend_levels(
+    stock: DataFrame,
     transactions: DataFrame,
     orders: DataFrame,
     lines: DataFrame,
-    products: DataFrame,
-    locations: DataFrame,
     as_of: date,
     terms: PolicyTerms = PolicyTerms(),
 ) -> DataFrame:
-    """Every stock row with its present and its ``new_`` levels, and the ``basis`` of these.
+    """Every row of ``costed_stock`` with its present and ``new_`` levels and their yearly costs.
 
-    The basis is ``optimized``, in which case the expected fill rates and yearly carrying costs of
-    both sets of levels are given; ``run_down`` for an inactive product or location without demand,
-    whose levels go to 0; or ``kept`` where demand is too rare or the cost unknown.
+    The ``basis`` is ``optimized``; ``pooled`` for a row without demand of its own; ``run_down`` for
+    such a row that is retired, whose levels go to 0; or ``no_cost``, where the levels stay.
+
+    The fill rates are those of the row's ``trial_demand`` in the last ``trial_days``: under its
+    present levels, and under the levels that would have been advised before these days.
     """
-    plausible_orders = orders.where(F.col("actual_date") >= F.col("order_date"))
-    lead_times = demand.observed_lead_times(plausible_orders, lines)
-    profiled = inventory.join(_demand_profiles(transactions, as_of, terms), PAIR, "left")
-    rows = pin(_with_master_data(demand.with_lead_time(profiled, lead_times), products, locations))
-
-    plannable = holds((F.col("demand_days") >= terms.min_demand_days) & (F.col("cost") > 0))
-    run_down = F.col("demand_days").isNull() & F.col("retired")
-    others = rows.where(~plannable).withColumns(
-        {"basis": F.when(run_down, "run_down").otherwise("kept")}
-        | {f"new_{level}": F.when(run_down, 0).otherwise(F.col(level)) for level in _LEVELS}
-    )
-    return union_all([_optimized(rows.where(plannable), terms), others]).select(
+    stock = pin(stock)
+    daily = demand.daily_demand(transactions, as_of, terms.history_days + terms.trial_days - 1)
+    daily = pin(daily.where((F.col("qty_out") > 0) & (F.col("demand_date") <= as_of)))
+    trial_start = as_of - timedelta(days=terms.trial_days)
+    advice, earlier = (_advice(stock, daily, orders, lines, day, terms) for day in (as_of, trial_start))
+    return advice.join(_trial(earlier, daily, trial_start, terms.trial_days), PAIR, "left").select(
         *PAIR,
         "basis",
         *_LEVELS,
         *(f"new_{level}" for level in _LEVELS),
+        or_zero("trial_demand").alias("trial_demand"),
         "fill_rate",
         "new_fill_rate",
-        "carrying_cost",
-        "new_carrying_cost",
+        _carrying_cost(""),
+        _carrying_cost("new_"),
     )
 
 
-def _demand_profiles(transactions: DataFrame, as_of: date, terms: PolicyTerms) -> DataFrame:
-    """Per pair with demand, its daily ``rate`` and the ``lump`` in which a typical unit is drawn.
+def _advice(
+    stock: DataFrame, daily: DataFrame, orders: DataFrame, lines: DataFrame, day: date, terms: PolicyTerms
+) -> DataFrame:
+    """The stock rows with new levels, from what was known at the end of a day."""
+    known_orders = orders.where(F.col("actual_date").between(F.col("order_date"), day))
+    profiled = _with_demand(stock, daily, day, terms)
+    timed = demand.with_lead_time(profiled, demand.observed_lead_times(known_orders, lines))
+    return _with_levels(pin(_with_lead_time_demand(timed, terms)), terms)
+
+
+def _trial(advice: DataFrame, daily: DataFrame, start: date, days: int) -> DataFrame:
+    """The demand of each pair with any on the days after ``start``, and the shares of it served."""
+    day = F.datediff("demand_date", F.lit(start))
+    by_day = (or_zero(F.sum(F.when(day == n, F.col("qty_out")))) for n in range(1, days + 1))
+    drawn = daily.where(day > 0).groupBy(*PAIR).agg(
+        F.array(*by_day).alias("by_day"), F.sum("qty_out").alias("trial_demand")
+    )
+
+    def fill_rate(prefix: str) -> Column:
+        levels = F.col(f"{prefix}reorder_level"), F.col(f"{prefix}max_stock_level")
+        served = units_served(F.col("by_day"), *levels, F.col("lead_time"))
+        return F.round(served / F.col("trial_demand"), 6).alias(f"{prefix}fill_rate")
+
+    return drawn.join(advice, PAIR).select(*PAIR, "trial_demand", fill_rate(""), fill_rate("new_"))
+
+
+def _with_demand(stock: DataFrame, daily: DataFrame, day: date, terms: PolicyTerms) -> DataFrame:
+    """Add each row's daily ``rate`` and the ``lump`` in which a typical unit is drawn.
 
-    The rate is the higher of the long and the recent mean, so growing demand is not cut short.
+    The product's demand counts for a row as much as one day of its own, and the company's for a
+    product likewise. The rate is at least the recent mean, so growing demand is not cut short.
     """
-    age, units = F.datediff(F.lit(as_of), "demand_date"), F.col("qty_out").cast("double")
-    recent_rate = F.sum(F.when(age < terms.recent_days, units)) / terms.recent_days
-    return (
-        demand.daily_demand(transactions, as_of, terms.history_days - 1)
-        .where((age >= 0) & (units > 0))
+    age, units = F.datediff(F.lit(day), "demand_date"), F.col("qty_out").cast("double")
+    own = (
+        daily.where(age.between(0, terms.history_days - 1))
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("demand_days"),
-            F.greatest(F.sum(units) / terms.history_days, recent_rate).alias("rate"),
-            (F.sum(units * units) / F.sum(units)).alias("lump"),
+            F.sum(units).alias("units"),
+            F.sum(units * units).alias("squares"),
+            F.sum(F.when(age < terms.recent_days, units)).alias("recent_units"),
         )
     )
-
-
-def _with_master_data(rows: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add the ``cost``, the product's if the location has none, and whether either is retired."""
-    items = products.select(
-        "product_id", F.col("unit_cost").alias("standard_cost"), is_active().alias("item_active")
+    rows = pin(stock.join(own, PAIR, "left").fillna(0, ["demand_days", "units", "squares"]))
+    days, units = F.col("demand_days"), F.col("units")
+    usual_size = rows.agg(F.exp(F.avg(F.log(F.try_divide(units, days))))).first()[0] or 1.0
+    pooled = rows.groupBy("product_id").agg(
+        ((F.sum(days) + 1) / (F.count("*") + 1)).alias("pooled_days"),
+        ((F.sum(units) + round(usual_size, 6)) / (F.sum(days) + 1)).alias("pooled_size"),
     )
-    sites = locations.select("location_id", is_active().alias("site_active"))
-    cost = first_match([(F.col("unit_cost") > 0, F.col("unit_cost"))], F.col("standard_cost"))
-    retired = holds(~F.col("item_active") | ~F.col("site_active"))
-    return (
-        rows.join(items, "product_id", "left")
-        .join(sites, "location_id", "left")
-        .withColumns({"cost": cost.cast("double"), "retired": retired})
+    size = F.col("pooled_size")
+    long_rate = (units + size) / (1 + 1 / F.col("pooled_days")) / terms.history_days
+    return rows.join(rebalanced(pooled), "product_id").withColumns(
+        {
+            "rate": F.greatest(long_rate, F.col("recent_units") / terms.recent_days),
+            "lump": (F.col("squares") + size * size) / (units + size),
+        }
     )
 
 
-def _optimized(rows: DataFrame, terms: PolicyTerms) -> DataFrame:
-    modelled = _with_lead_time_demand(rows, terms)
+def _with_levels(modelled: DataFrame, terms: PolicyTerms) -> DataFrame:
     rate, scale, holding = F.col("rate"), F.col("scale"), F.col("holding")
     mean, undershoot = F.col("lead_demand"), F.col("undershoot")
 
     allowances = modelled.groupBy("product_id").agg(
         ((1 - terms.planned_fill_rate) * F.sum(rate) / F.sum(scale * holding)).alias("allowance")
     )
-    economic_lot = F.sqrt(2 * terms.cost_per_order * DAYS_PER_YEAR * rate / holding)
+    economic_lot = F.sqrt(2 * F.col("order_cost") * DAYS_PER_YEAR * rate / holding)
     lot = F.greatest(economic_lot, terms.min_days_per_order * rate, undershoot + 1)
     # The shortage per order that is this row's share, in units of its scale.
     shortage = F.least(F.col("allowance") * holding * lot / rate, F.lit(math.log(2)))
     safety = _whole_units(-scale * F.log(F.expm1(shortage)))
     reorder = _whole_units(mean) + safety
-    planned = modelled.join(rebalanced(allowances), "product_id").withColumns(
-        {
-            "basis": F.lit("optimized"),
-            "new_safety_stock": safety,
-            "new_reorder_level": reorder,
-            "new_max_stock_level": reorder + _whole_units(lot - undershoot),
-        }
-    )
-    return planned.withColumns(_expectations("") | _expectations("new_"))
+    planned = dict(zip(_LEVELS, (safety, reorder, reorder + _whole_units(lot - undershoot))))
+
+    idle, basis = F.col("demand_days") == 0, F.col("basis")
+    cases = [(idle & F.col("retired"), "run_down"), (holding.isNull(), "no_cost"), (idle, "pooled")]
+    levels = {
+        f"new_{name}": first_match([(basis == "run_down", 0), (basis == "no_cost", F.col(name))], level)
+        for name, level in planned.items()
+    }
+    shared_out = modelled.join(rebalanced(allowances), "product_id")
+    return shared_out.withColumn("basis", first_match(cases, "optimized")).withColumns(levels)
 
 
 def _with_lead_time_demand(rows: DataFrame, terms: PolicyTerms) -> DataFrame:
     """Add the mean and logistic ``scale`` of what a reorder level has to cover.
 
     That is the demand of one lead time, and the ``undershoot`` by which the last lump takes stock
-    below the level before anything is ordered. ``holding`` is the yearly cost of carrying a unit.
+    below the level before anything is ordered.
     """
     rate, lump, days = F.col("rate"), F.col("lump"), F.greatest("lead_time", F.lit(1.0))
     undershoot = lump / 2
-    rate_error = terms.drift**2 + 1 / F.col("demand_days")
+    rate_error = terms.drift**2 + 1 / (F.col("demand_days") + 1)
     variance = (
         days * rate * lump
         + rate**2 * F.col("lead_time_variance")
@@ -168,23 +228,17 @@ def _with_lead_time_demand(rows: DataFrame, terms: PolicyTerms) -> DataFrame:
         {
             "undershoot": undershoot,
             "lead_demand": rate * days + undershoot,
-            "scale": F.sqrt(variance) * LOGISTIC_SCALE_PER_DEVIATION,
-            "holding": F.col("cost") * terms.yearly_carrying_rate,
+            "scale": F.sqrt(variance) * terms.spread_factor * LOGISTIC_SCALE_PER_DEVIATION,
         }
     )
 
 
-def _expectations(prefix: str) -> dict[str, Column]:
-    """Fill rate and yearly carrying cost of the levels with a prefix; null if a level is."""
+def _carrying_cost(prefix: str) -> Column:
+    """The expected yearly cost of the stock held under the levels with a prefix."""
     reorder, maximum = F.col(f"{prefix}reorder_level"), F.col(f"{prefix}max_stock_level")
     lot = _positive_part(maximum - reorder) + F.col("undershoot")
-    margin, scale = reorder - F.col("lead_demand"), F.col("scale")
-    shortage = _positive_part(-margin) + scale * F.log1p(F.exp(-F.abs(margin) / scale))
-    carried = _positive_part(margin + lot / 2)
-    return {
-        f"{prefix}fill_rate": F.round(_positive_part(1 - shortage / lot), 6),
-        f"{prefix}carrying_cost": (carried * F.col("holding")).cast(MONEY),
-    }
+    carried = _positive_part(reorder - F.col("lead_demand") + lot / 2)
+    return (carried * F.col("holding")).cast(MONEY).alias(f"{prefix}carrying_cost")
 
 
 def _positive_part(value: Column) -> Column:

@@ -66,13 +66,11 @@ def stock_policy_optimization(
     spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY
 ) -> DataFrame:
     """Safety stock, reorder and maximum levels that keep service at a lower carrying cost."""
-    tables = Warehouse(spark, data_dir)
+    tables, terms = Warehouse(spark, data_dir).snapshot(), stock_policy.PolicyTerms()
+    stock = stock_policy.costed_stock(
+        tables["inventory_master"], tables["products"], tables["locations"], tables["location_costs"]
+    )
+    movements = tables.recent_movements(as_of, terms.history_days + terms.trial_days)
     return stock_policy.recommend_levels(
-        tables["inventory_master"],
-        tables["inventory_transactions"],
-        tables["purchase_orders"],
-        tables["po_line_items"],
-        tables["products"],
-        tables["locations"],
-        as_of,
+        stock, movements, tables["purchase_orders"], tables["po_line_items"], as_of, terms
     )

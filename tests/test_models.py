@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright.models import keying_errors, segments
-from stockwright.models.late_orders import LateOrderModel
-from stockwright.models.stock_policy import PolicyTerms, recommend_levels
+from stockwright.models.late_orders import LateOrderModel, was_late
+from stockwright.models.stock_policy import PolicyTerms, costed_stock, recommend_levels
 from stockwright.models.trend import trend_forecast
 from stockwright.models.weekly_demand import WeeklyDemandModel, weekly_issues
 from stockwright.operators import demand
@@ -101,11 +101,39 @@ def test_late_probabilities_ignore_outcomes_not_yet_known(lateness, sample):
     assert_same_rows(scored.select("po_number", "late_probability"), lateness.drop("was_late"))
 
 
+def test_only_an_order_that_has_arrived_is_late_or_not(table):
+    orders = [
+        {"actual_date": TODAY},
+        {"actual_date": TODAY + timedelta(1)},
+        {"actual_date": None},
+        {"actual_date": TODAY + timedelta(1), "order_status": "PENDING"},
+    ]
+    judged = table("purchase_orders", orders).withColumn("was_late", was_late())
+    assert [late for _, late in values(judged, "po_number", "was_late")] == [False, True, None, None]
+
+
 def test_without_any_history_lateness_is_a_coin_toss(table):
     tables = table("purchase_orders", [{}]), table("po_line_items", []), table("suppliers", [])
     assert values(LateOrderModel.fit(*tables, TODAY).score(*tables), "late_probability") == [0.5]
 
 
+def test_segment_measures_count_only_rated_deliveries_with_units(table):
+    late = {"delivery_date": TODAY + timedelta(1)}
+    deliveries = [
+        {"quality_rating": 5, "qty_delivered": 10, "qty_rejected": 1},
+        {"quality_rating": 4, "qty_delivered": 30, "delivery_date": TODAY - timedelta(1)},
+        {"quality_rating": 3, "qty_delivered": 20, "qty_rejected": 0},
+        {"quality_rating": 2, "qty_delivered": 40, "qty_rejected": 7, **late},
+        {"quality_rating": None, "qty_delivered": 50, "qty_rejected": 50, **late},
+        {"quality_rating": 1, "qty_delivered": 0, **late},
+        {"quality_rating": 1, "qty_delivered": 5, "supplier_id": "unknown"},
+    ]
+    measures = segments.supplier_measures(
+        table("supplier_performance", deliveries), table("suppliers", [{}])
+    )
+    assert values(measures, *segments.MEASURES) == [(0.75, 3.5, 0.08)]
+
+
 def test_segments_are_tight_ordered_and_repeatable(spark, sample, sample_dir):
     result = forecasts.supplier_segments(spark, sample_dir)
     suppliers = result.toPandas()
@@ -147,12 +175,12 @@ def test_planted_keying_errors_are_found_and_usual_movements_are_not(table):
         "doubled": {"quantity": 1313, "transaction_type": "RECEIPT"},
         "dropped": {"quantity": -9, "product_id": "P2"},
         "refused anyway": {"quantity": -120_000},
-        "no history": {"quantity": -5000, "product_id": "P3"},
     }
+    receipts = [{"transaction_type": "RECEIPT", "quantity": 120 + n} for n in range(20)]
     odd = [{"quantity": None}, {"quantity": 0}, {"product_id": None, "quantity": 9999}]
     slips = [{"transaction_id": name, "unit_cost": 2, **row} for name, row in planted.items()]
-    movements = table("inventory_transactions", usual + odd + slips * 2)
-    stock = [{"product_id": f"P{n}", "current_stock": 10_000} for n in (1, 2, 3)]
+    movements = table("inventory_transactions", usual + receipts + odd + slips * 2)
+    stock = [{"product_id": f"P{n}", "current_stock": 10_000} for n in (1, 2)]
 
     found = keying_errors.unusual_movements(
         movements, table("inventory_master", stock), keying_errors.size_profiles(movements)
@@ -166,6 +194,27 @@ def test_planted_keying_errors_are_found_and_usual_movements_are_not(table):
     assert figures["zeros"] == (12, 2376)
 
 
+@pytest.mark.parametrize("sizes", [[5000], [25, 5000]])
+def test_an_error_is_found_in_a_product_with_hardly_any_history(table, sizes):
+    pick = Random(3)
+    others = [{"quantity": round(20 * pick.lognormvariate(0, 0.6))} for _ in range(300)]
+    few = [{"product_id": "P2", "quantity": units} for units in sizes]
+    movements = table("inventory_transactions", others + few)
+    stock = table("inventory_master", [{"product_id": "P2"}])
+    profiles = keying_errors.size_profiles(movements)
+    found = keying_errors.unusual_movements(movements, stock, profiles)
+    assert values(found, "quantity", "movements_seen") == [(5000, len(sizes))]
+
+
+def test_receipts_of_just_what_was_ordered_are_hardly_ever_flagged(spark, sample_dir):
+    tables = Warehouse(spark, sample_dir.with_name("sf0.1"))
+    lines = tables["po_line_items"].withColumnRenamed("po_number", "reference_no")
+    as_ordered = tables["inventory_transactions"].join(lines, ["reference_no", "product_id", "quantity"])
+    flagged = set(values(forecasts.unusual_movement_detection(spark, tables.root.path), "transaction_id"))
+    false_alarms = flagged & set(values(as_ordered, "transaction_id"))
+    assert len(flagged) > 50 and len(false_alarms) <= 0.03 * len(flagged)
+
+
 def replay_policy(reorder, maximum, lead_days, daily):
     """Run stock rows through days of demand; return the units served and the mean stock of each."""
     rows, days = daily.shape
@@ -184,14 +233,14 @@ def replay_policy(reorder, maximum, lead_days, daily):
     return served, held
 
 
-def test_recommended_levels_keep_service_for_less_money_on_later_demand(sample):
+def test_recommended_levels_keep_service_for_less_money_on_later_demand(spark, sample_dir):
+    # The default terms were chosen on demand up to this day.
     as_of, days = date(2025, 5, 31), 92
+    sample = Warehouse(spark, sample_dir.with_name("sf0.1"))
     inventory, movements = sample["inventory_master"], sample["inventory_transactions"]
     orders, lines = sample["purchase_orders"], sample["po_line_items"]
-    known_orders = orders.where(F.col("actual_date") <= as_of)
-    advice = recommend_levels(
-        inventory, movements, known_orders, lines, sample["products"], sample["locations"], as_of
-    )
+    stock = costed_stock(inventory, sample["products"], sample["locations"], sample["location_costs"])
+    advice = recommend_levels(stock, movements, orders, lines, as_of)
     assert advice.count() == inventory.count()
     costs = inventory.select(*PAIR, F.col("unit_cost").cast("double"))
     rows = (
@@ -205,37 +254,43 @@ def test_recommended_levels_keep_service_for_less_money_on_later_demand(sample):
         if row[:2] in place and row.demand_date <= TODAY:
             daily[place[row[:2]], (row.demand_date - as_of).days - 1] = row.qty_out
 
-    def outcome(prefix):
+    def outcome(prefix, demand=daily):
         levels = (rows[f"{prefix}{level}"].to_numpy(float) for level in LEVELS)
-        served, held = replay_policy(*levels, rows.lead_time.clip(1).round().to_numpy(int), daily)
-        return served.sum() / daily.sum(), held @ rows.unit_cost
+        served, held = replay_policy(*levels, rows.lead_time.clip(1).round().to_numpy(int), demand)
+        return served.sum() / demand.sum(), held @ rows.unit_cost
 
     (fill_rate, tied_up), (new_fill_rate, new_tied_up) = outcome(""), outcome("new_")
     assert new_fill_rate >= fill_rate - 0.005
     assert new_tied_up <= 0.8 * tied_up
+    tried = rows[rows.trial_demand > 0]
+    reported = tried.new_fill_rate @ tried.trial_demand / tried.trial_demand.sum()
+    borne_out, _ = outcome("new_", daily[:, : PolicyTerms().trial_days])
+    assert reported == pytest.approx(borne_out, abs=0.005)
 
 
-def test_a_dearer_site_gets_less_safety_stock_and_thin_history_changes_nothing(table):
+def test_dearer_sites_hold_less_and_slow_movers_borrow_their_products_demand(table):
     levels = {"safety_stock": 1, "reorder_level": 2, "max_stock_level": 3}
-    costs = {"L1": 1, "L2": 100, "L3": 1, "L4": 1}
+    costs = {"L1": 1, "L2": 100, "L3": 1, "L4": 1, "L5": 1, "L6": 1}
     stock = [{"location_id": site, "unit_cost": cost, **levels} for site, cost in costs.items()]
     issues = [
         {"location_id": site, "quantity": 10, "transaction_date": NOON - timedelta(age)}
-        for site, days in (("L1", 140), ("L2", 140), ("L3", 2))
+        for site, days in (("L1", 150), ("L2", 150), ("L3", 2), ("L6", 150))
         for age in range(days)
     ]
-    advice = recommend_levels(
-        table("inventory_master", stock),
-        table("inventory_transactions", issues),
-        table("purchase_orders", []),
-        table("po_line_items", []),
+    costed = costed_stock(
+        table("inventory_master", [*stock, {"product_id": "unknown", **levels}]),
         table("products", [{}]),
-        table("locations", [{}, {}, {}, {"active_status": "N"}]),
-        TODAY,
-        PolicyTerms(planned_fill_rate=0.99),
+        table("locations", [{}, {}, {}, {"active_status": "N"}, {}, {}]),
+        table("location_costs", [{"location_id": "L6", "order_cost": 0, "carrying_rate": 0.25}]),
     )
-    cheap, dear, thin, closed = advice.orderBy("location_id").collect()
+    others = table("purchase_orders", []), table("po_line_items", [])
+    terms = PolicyTerms(planned_fill_rate=0.99)
+    advice = recommend_levels(costed, table("inventory_transactions", issues), *others, TODAY, terms)
+    cheap, dear, slow, closed, idle, free_orders, costless = advice.orderBy(*PAIR).collect()
     assert cheap.new_safety_stock > dear.new_safety_stock > 0
-    assert (cheap.new_fill_rate + dear.new_fill_rate) / 2 == pytest.approx(0.99, abs=0.001)
-    assert (thin.basis, thin.new_reorder_level) == ("kept", 2)
+    assert free_orders.new_max_stock_level < cheap.new_max_stock_level
+    assert (cheap.trial_demand, cheap.new_fill_rate) == (600, 1) and cheap.fill_rate < 0.01
+    assert cheap.new_reorder_level > slow.new_reorder_level > idle.new_reorder_level > 0
+    assert (slow.basis, idle.basis) == ("optimized", "pooled") and idle.new_carrying_cost > 0
     assert (closed.basis, closed.new_max_stock_level) == ("run_down", 0)
+    assert (costless.basis, costless.new_reorder_level) == ("no_cost", 2)
