@@ -70,6 +70,7 @@ _KEY_PREFIXES = {
 }
 _ARROW_TYPES = {
     "string": pa.string(),
+    "array<string>": pa.list_(pa.string()),
     "bigint": pa.int64(),
     "int": pa.int32(),
     "date": pa.date32(),

@@ -88,6 +88,8 @@ def test_a_stream_works_off_its_folder_and_stops(run, warehouse, tmp_path):
         ["store-movements"],
         ["stage-deliveries"],
         ["purge-staging"],
+        ["summarize-production"],
+        ["merge-master-data"],
     ],
     ids=lambda command: command[0],
 )
@@ -96,6 +98,13 @@ def test_other_kinds_of_job_command_succeed(run, warehouse, command):
     assert set(values(warehouse.run_log.read(), "status")) == {"SUCCEEDED"}
 
 
+def test_logs_can_be_looked_up(run):
+    run("recalculate", "--at", "2025-08-31", "--lookback-days", 120)
+    assert "ALR-00000001" in run("alerts", "--pair", "P1", "L1")
+    assert "ALR-" not in run("alerts", "--pair", "P1", "L2")
+    assert "err_code" in run("batch", "SD_20250901000000")
+
+
 def test_integrity_listings(run):
     assert "L9" in run("orphans")
     assert "P1" not in run("duplicates", "inventory_master", "products")
