@@ -276,7 +276,7 @@ def test_legs_months_apart_leave_the_matches_between_them_alone(spark, warehouse
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_sparse_legs_over_many_months_match_alike_however_they_are_cut(
-    spark, warehouse_with, table, tmp_path, seed
+    spark, warehouse_with, tmp_path, seed
 ):
     pick, legs = Random(seed), []
     for number in range(8):
@@ -289,5 +289,5 @@ def test_sparse_legs_over_many_months_match_alike_however_they_are_cut(
     batches = (legs[start:stop] for start, stop in zip(cuts, cuts[1:]))
     warehouse = warehouse_with()
     stream_files(spark, stream_leg_matches, warehouse, tmp_path / "feed", *batches)
-    at_once = match_legs(transfer_legs(table(MOVEMENTS, legs)))
+    at_once = match_legs(transfer_legs(spark.read.parquet(str(tmp_path / "feed"))))
     assert_same_rows(warehouse["transfer_leg_matches"], at_once)
