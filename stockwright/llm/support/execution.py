@@ -1,12 +1,9 @@
 """Running array code on DataFrames, in portions that bound a task's memory."""
 
-import io
+import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from importlib import resources
-from importlib.resources.abc import Traversable
 from itertools import pairwise
-from weakref import WeakSet
-from zipfile import ZipFile
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import stockwright
 from stockwright.llm.support.arrays import portions
 from stockwright.session import temporary_settings
-from stockwright.sources.filesystem import Location
-from stockwright.sources.scratch import pin, scratch_path
+from stockwright.sources.scratch import pin
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -31,7 +28,7 @@ BROADCAST_FILE_BYTES = 4 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_supplied_contexts = WeakSet()
+_LIBRARY_FOLDER = str(Path(stockwright.__file__).resolve().parents[1])
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -78,7 +75,7 @@ def annotate(
         parts = [_as_batch(describe(texts[part]), arrow_schema) for part in text_portions(texts)]
         return pa.concat_batches(parts).to_struct_array()
 
-    prepare_workers(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     # Otherwise a filter on a result would be pushed down as a second call of the function.
     call = F.arrow_udf(describe_batch, fields).asNondeterministic()
     result = "_" * max(map(len, rows.columns)) + "result"
@@ -102,7 +99,7 @@ def map_partitions(
         for columns in convert(batches):
             yield _as_batch(columns, arrow_schema)
 
-    prepare_workers(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(convert_partition, fields)
 
 
@@ -124,27 +121,16 @@ def map_groups(
     )
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import this library, and send them small batches unless told otherwise."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Send Python workers small batches unless told otherwise, and show them where this library is.
+
+    The latter serves workers on the same machine. Others get the library through ``--py-files``.
+    """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, ARROW_BATCH_BYTES)
-    if spark.sparkContext in _supplied_contexts:
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w") as archive:
-        _add_sources(archive, resources.files("stockwright"), "stockwright")
-    copy = Location(spark, f"{scratch_path(spark, 'stockwright')}.zip").absolute()
-    copy.try_create(content.getvalue())
-    spark.sparkContext.addPyFile(copy.path)
-    _supplied_contexts.add(spark.sparkContext)
-
-
-def _add_sources(archive: ZipFile, folder: Traversable, path: str) -> None:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            _add_sources(archive, entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            archive.writestr(f"{path}/{entry.name}", entry.read_bytes())
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), _LIBRARY_FOLDER]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
