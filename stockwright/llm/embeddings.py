@@ -22,6 +22,7 @@ from stockwright.llm.support.arrays import flat_values, list_array, ranges, row_
 from stockwright.llm.support.components import components, smallest_reachable
 from stockwright.llm.support.execution import Columns, annotate, broadcast_if_small, settle
 from stockwright.llm.support.tiles import compare_in_tiles
+from stockwright.llm.support.training import lottery
 
 SIMILARITIES_AT_ONCE = 1 << 21
 
@@ -105,9 +106,10 @@ def choose_pivots(points: DataFrame, min_cosine: float, index: PivotIndex) -> np
     Without that spacing a large group of near copies would supply many pivots, and its members
     would each prefer different ones.
     """
-    largest = points.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    wanted = min(index.nearest * (largest // index.list_rows + 4), index.max_pivots)
-    drawn = points.orderBy(F.xxhash64("id")).limit(wanted).select("vector").toArrow()
+    largest, total = points.groupBy("label").count().agg(F.max("count"), F.sum("count")).first()
+    wanted = min(index.nearest * ((largest or 0) // index.list_rows + 4), index.max_pivots)
+    thinned = points.where(lottery("id") * (total or 0) < 2 * wanted)
+    drawn = thinned.orderBy(lottery("id")).limit(wanted).select("vector").toArrow()
     pivots = unit_vectors(drawn["vector"].combine_chunks()).astype(np.float32)
     too_close = 2 * max(min_cosine, 0) ** 2 - 1
     spaced = np.ones(len(pivots), bool)
