@@ -10,7 +10,9 @@ from stockwright.llm.pii.labelers import LABELERS, Mention
 from stockwright.llm.pii.spans import KINDS
 from stockwright.llm.support.arrays import SparseRows, offsets_of, row_numbers
 
-FEATURES = 1 << 16
+# Each kind hashes its features into slots of its own, so that no kind learns from another.
+SLOTS_PER_KIND = 1 << 15
+FEATURES = len(KINDS) * SLOTS_PER_KIND
 # How likely a span is to be personal if no labeler has an opinion.
 UNVOTED_CHANCE = 0.25
 # Before any evidence, a labeler counts as having been right in 17 of 20 votes.
@@ -35,8 +37,9 @@ class SpanClassifier:
 
     def chance(self, mention: Mention, votes: list[int]) -> float:
         """How likely a span is to be personal data."""
-        from_votes = self.vote_weights[KINDS.index(mention.kind)] @ votes
-        from_looks = self.weights[_slots(looks_of(mention))].sum()
+        kind = KINDS.index(mention.kind)
+        from_votes = self.vote_weights[kind] @ votes
+        from_looks = self.weights[_slots(kind, looks_of(mention))].sum()
         return float(_sigmoid(_logit(UNVOTED_CHANCE) + from_votes + from_looks))
 
 
@@ -50,7 +53,7 @@ def looks_of(mention: Mention) -> str:
         *(f"before{far}={word}" for far, word in enumerate(reversed(mention.before))),
         *(f"after{far}={word}" for far, word in enumerate(mention.after)),
     ]
-    return " ".join(f"{mention.kind}.{feature}" for feature in features)
+    return " ".join(dict.fromkeys(features))
 
 
 def estimate_reliability(kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -82,8 +85,8 @@ def fit_classifier(
     for the spans on which every labeler is silent.
     """
     targets = np.tile(_posterior(reliability, kinds, votes, UNVOTED_CHANCE), 2)
+    slots = list(map(_slots, kinds.tolist(), looks)) * 2
     kinds, votes = np.tile(kinds, 2), np.concatenate([votes, np.zeros_like(votes)])
-    slots = [_slots(each) for each in looks] * 2
     columns = np.array([slot for each in slots for slot in each], np.int64)
     vectors = SparseRows(offsets_of(list(map(len, slots))), columns, np.ones(len(columns)))
     owners, by_kind = row_numbers(vectors.offsets), np.eye(len(KINDS))[kinds].T
@@ -109,8 +112,9 @@ def _posterior(
     return _sigmoid(_logit(prior) + (_logit(accuracy)[kinds] * votes).sum(axis=1))
 
 
-def _slots(looks: str) -> list[int]:
-    return [crc32(feature) % FEATURES for feature in looks.encode().split()]
+def _slots(kind: int, looks: str) -> list[int]:
+    first = kind * SLOTS_PER_KIND
+    return [first + crc32(feature) % SLOTS_PER_KIND for feature in looks.encode().split()]
 
 
 def _logit(chance: np.ndarray | float) -> np.ndarray:

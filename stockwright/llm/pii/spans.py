@@ -20,6 +20,7 @@ _TELLTALE = re.compile(r"[0-9@:=(\[]")
 _WORD = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,30}"
 _NAME = re.compile(rf"[A-ZÀ-ÖØ-Þ](?<!\w.)[a-zß-öø-ÿ]{{1,30}}+(?=( {_WORD})\b)")
 _DOT = r"(?: ?[\[(]dot[\])] ?|\.)"
+_ASSIGNED_OR_LONG = r"""(?:[:=] ?["']?|(?<![\w-])(?=[\w-]{20}))"""
 # The first group of each is the span.
 _POSSIBLE = {
     "masked_email": rf"(?<![\w.+-])([\w.+-]{{1,64}}+ ?[\[(]at[\])] ?[\w-]++(?:{_DOT}[\w-]++)+)",
@@ -29,7 +30,7 @@ _POSSIBLE = {
     "iban": r"([A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?)(?!\w)",
     "ipv6": r"(?<![\w:])([\da-fA-F]{1,4}+(?:::?[\da-fA-F]{1,4}+){2,7})(?![\w:])",
     "address": rf"(\d(?<!\w.)\d{{0,4}}(?: {_WORD}){{2,4}})\b",
-    "secret": r"""[:=] ?["']?((?=[^\s"']{0,255}\d)[\w!#$%&*+/@^~-]{8,256}+)(?!\w)""",
+    "secret": _ASSIGNED_OR_LONG + r"""((?=[^\s"']{0,255}\d)[\w!#$%&*+/@^~-]{8,256}+)(?!\w)""",
 }
 _POSSIBLE_PATTERNS = {kind: re.compile(pattern) for kind, pattern in _POSSIBLE.items()}
 
