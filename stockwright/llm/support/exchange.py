@@ -24,14 +24,15 @@ from stockwright.llm.support.execution import (
 
 PACKETS = "segment long, shard long, payload binary"
 SEGMENT_BYTES = ARROW_BATCH_BYTES * 9 // 8
-SHARDS_PER_PARTITION = 4
+# The bytes of text whose keys make one shard.
+MIN_SHARD_BYTES, MAX_SHARD_BYTES = 256 << 10, 4 << 20
 
 
 def shard_count(texts: DataFrame) -> int:
-    """Enough shards for the ``text`` column to fill none beyond a segment, and all tasks evenly."""
+    """Enough shards for the ``text`` column to overfill none, and to keep the tasks busy."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(size // SEGMENT_BYTES, min(SHARDS_PER_PARTITION * partitions, size >> 16)) + 1
+    return max(size // MAX_SHARD_BYTES, min(partitions, size // MIN_SHARD_BYTES)) + 1
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
