@@ -21,7 +21,18 @@ from stockwright.llm.support.exchange import shard_of
 # The counts that are kept for a key. As an n-gram: its occurrences beyond the first. As a context:
 # the sum of that over the n-grams that extend it, and how many different ones do.
 STATISTICS = REPEATS, FOLLOWER_REPEATS, FOLLOWERS = range(3)
-BITS_PER_PROBE = 5
+MAX_LEVEL = 255
+BITS_PER_MASK = 5
+MASK_CHOICE_BITS = 13
+
+
+def _scrambled(rows: int, columns: int) -> np.ndarray:
+    return mix(np.arange(1, rows * columns + 1, dtype=np.uint64) * GOLDEN_RATIO).reshape(rows, -1)
+
+
+# Keys are hashes already, so one multiplication picks an entry's word and one of these bit masks.
+_MULTIPLIERS = _scrambled(MAX_LEVEL + 1, len(STATISTICS)) | 1
+_MASKS = np.bitwise_or.reduce(1 << (_scrambled(1 << MASK_CHOICE_BITS, BITS_PER_MASK) & 63), axis=1)
 
 
 @dataclass(frozen=True)
@@ -63,12 +74,12 @@ class BloomFilter:
         firsts, sizes = self.offsets[slices], np.diff(self.offsets).astype(np.uint64)[slices]
         levels = np.zeros(len(keys), np.uint8)
         rising = np.arange(len(keys))
-        for level in range(1, np.iinfo(np.uint8).max):
+        for level in range(1, MAX_LEVEL + 1):
             places, masks = _entries(keys, statistic, level, sizes)
             present = np.flatnonzero(self.words.take(firsts + places) & masks == masks)
             if not len(present):
                 break
-            rising, keys, firsts, sizes = (each[present] for each in (rising, keys, firsts, sizes))
+            rising, keys, firsts, sizes = (each.take(present) for each in (rising, keys, firsts, sizes))
             levels[rising] = level
         return levels
 
@@ -92,9 +103,9 @@ def _entries(
     keys: np.ndarray, statistic: int, level: int, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The word within its slice, and the bits, of each key's entry."""
-    salt = (level * len(STATISTICS) + statistic) * int(GOLDEN_RATIO) % (1 << 64)
-    hashes = mix(keys + np.uint64(salt))
-    masks = np.zeros_like(hashes)
-    for shift in range(0, 6 * BITS_PER_PROBE, 6):
-        masks |= np.uint64(1) << (hashes >> shift & 63)
-    return ((hashes >> 32) * sizes >> 32).view(np.int64), masks
+    hashes = keys * _MULTIPLIERS[level, statistic]
+    masks = _MASKS.take((hashes >> (32 - MASK_CHOICE_BITS)).view(np.int64) & (len(_MASKS) - 1))
+    hashes >>= 32
+    hashes *= sizes
+    hashes >>= 32
+    return hashes.view(np.int64), masks
