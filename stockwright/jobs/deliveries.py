@@ -117,7 +117,9 @@ def merge_staged_deliveries(tables: Draft, run: Run, batch_ids: list[str] | None
 @restartable(BATCH_PREFIX)
 def check_staged_deliveries(tables: Draft, run: Run) -> None:
     """List in ``staging_errors`` every staged row that cannot be merged, with its first fault."""
-    errors = deliveries.staging_errors(tables[STAGING], tables["purchase_orders"], tables["suppliers"])
+    errors = deliveries.staging_errors(
+        tables[STAGING], tables["purchase_orders"], tables["suppliers"]
+    )
     tables.replace("staging_errors", errors)
 
 

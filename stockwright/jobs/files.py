@@ -52,7 +52,8 @@ def merge_master_data(tables: Draft, run: Run, inbound: Inbound) -> None:
 
     def merge(layout: Layout) -> DataFrame:
         table, typed = layout.table, loading.typed_records(inbound.records(layout), layout)
-        judged = pin(loading.refuse_orphans(loading.refuse_broken_rules(typed, table), table, tables))
+        checked = loading.refuse_broken_rules(typed, table)
+        judged = pin(loading.refuse_orphans(checked, table, tables))
         latest = loading.last_versions(judged, table)
         compared = pin(loading.compare_with_stored(latest, tables[table.name], table))
         tables.upsert(table.name, compared.where(F.col("action") != loading.UNCHANGED))
@@ -85,8 +86,8 @@ def summarize_products(
 ) -> None:
     """Validate the product files, and write a summary of the good records and a list of the rest.
 
-    These are the extracts ``summary`` and ``rejects`` of the output ``product_summary``. The summary
-    is also kept in the table of that name.
+    These are the extracts ``summary`` and ``rejects`` of the output ``product_summary``. The
+    summary is also kept in the table of that name.
     """
     judged = pin(product_files.judge_product_records(inbound.records(files.PRODUCT_FILES)))
     summary = tables.replace("product_summary", product_files.product_summary(judged))

@@ -19,7 +19,8 @@ def change_order_lines(tables: Draft, run: Run, feed: DataFrame) -> None:
     arrivals = arrivals_of(tables, feed, "line_change_outcomes", "change_seq", "line_id")
     lines = tables["po_line_items"]
     if arrivals.overruled is not None:
-        lines = changes.rewound(lines, changes.rows_before(arrivals.overruled, "line_id"), "line_id")
+        before = changes.rows_before(arrivals.overruled, "line_id")
+        lines = changes.rewound(lines, before, "line_id")
     judged = order_lines.judge_line_changes(
         arrivals.entries, lines, tables["purchase_orders"], tables["products"]
     )

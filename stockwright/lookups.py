@@ -1,4 +1,4 @@
-"""Answers from the stored logs: the alerts of some stock rows, and the story of one delivery load."""
+"""Answers from the stored logs: the alerts of some stock rows, and one delivery load."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +16,19 @@ def alerts_of(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
 def delivery_batch(warehouse: Warehouse, batch_id: str) -> DataFrame:
     """What is stored of one load, by its ``source``; only the batch's own folders are opened.
 
-    ``staging`` are its staged rows, and ``error`` those of them that the last check of staging found
-    faulty. ``refused`` are the records that its run logged, which have a ``src_file``, ``line_no``
-    and ``raw_line`` in place of the staged columns.
+    ``staging`` are its staged rows, and ``error`` those of them that the last check of staging
+    found faulty. ``refused`` are the records that its run logged, which have a ``src_file``,
+    ``line_no`` and ``raw_line`` in place of the staged columns.
     """
     tables = warehouse.snapshot()
     logged = tables["etl_error_log"].where(F.col("batch_id") == batch_id)
     sources = {
         "staging": tables.read("stg_supplier_delivery", [batch_id]),
         "error": tables.read("staging_errors", [batch_id]),
-        "refused": logged.select("batch_id", "err_code", "err_column", "src_file", "line_no", "raw_line"),
+        "refused": logged.select(
+            "batch_id", "err_code", "err_column", "src_file", "line_no", "raw_line"
+        ),
     }
-    return union_all(rows.select(F.lit(name).alias("source"), "*") for name, rows in sources.items())
+    return union_all(
+        rows.select(F.lit(name).alias("source"), "*") for name, rows in sources.items()
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def units_served(daily: Column, reorder: Column, maximum: Column, lead_days: Column) -> Column:
-    """How much of a stock row's ``daily`` demand would have been met from stock; null without levels.
+    """How much of a row's ``daily`` demand would have been met from stock; null without levels.
 
     The row starts halfway between its levels and is ordered up to its maximum on any evening when
     its stock and open orders are at or below the reorder level. What it lacks is owed. All arrays

@@ -110,7 +110,9 @@ def recommend_levels(
     daily = demand.daily_demand(transactions, as_of, terms.history_days + terms.trial_days - 1)
     daily = pin(daily.where((F.col("qty_out") > 0) & (F.col("demand_date") <= as_of)))
     trial_start = as_of - timedelta(days=terms.trial_days)
-    advice, earlier = (_advice(stock, daily, orders, lines, day, terms) for day in (as_of, trial_start))
+    advice, earlier = (
+        _advice(stock, daily, orders, lines, day, terms) for day in (as_of, trial_start)
+    )
     return advice.join(_trial(earlier, daily, trial_start, terms.trial_days), PAIR, "left").select(
         *PAIR,
         "basis",
@@ -125,7 +127,12 @@ def recommend_levels(
 
 
 def _advice(
-    stock: DataFrame, daily: DataFrame, orders: DataFrame, lines: DataFrame, day: date, terms: PolicyTerms
+    stock: DataFrame,
+    daily: DataFrame,
+    orders: DataFrame,
+    lines: DataFrame,
+    day: date,
+    terms: PolicyTerms,
 ) -> DataFrame:
     """The stock rows with new levels, from what was known at the end of a day."""
     known_orders = orders.where(F.col("actual_date").between(F.col("order_date"), day))
@@ -202,7 +209,9 @@ def _with_levels(modelled: DataFrame, terms: PolicyTerms) -> DataFrame:
     idle, basis = F.col("demand_days") == 0, F.col("basis")
     cases = [(idle & F.col("retired"), "run_down"), (holding.isNull(), "no_cost"), (idle, "pooled")]
     levels = {
-        f"new_{name}": first_match([(basis == "run_down", 0), (basis == "no_cost", F.col(name))], level)
+        f"new_{name}": first_match(
+            [(basis == "run_down", 0), (basis == "no_cost", F.col(name))], level
+        )
         for name, level in planned.items()
     }
     shared_out = modelled.join(rebalanced(allowances), "product_id")

@@ -116,13 +116,15 @@ def judge_staged_rows(staged: DataFrame, orders: DataFrame, suppliers: DataFrame
 
 
 def staging_errors(staged: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """The staged rows with a fault, as they are, with its ``err_code`` and staging ``err_column``."""
+    """The faulty staged rows as they are, with an ``err_code`` and a staging ``err_column``."""
     whole = staged.withColumn("staged", F.struct("*"))
     typed = with_typed_delivery(_with_lookups(whole, orders, suppliers))
     faulty = typed.withColumn("fault", _first_fault([*_lookup_faults(), *_value_faults()]))
     name = F.col("fault.err_column")
     column = F.when(name.isin(DELIVERY_TEXT_COLUMNS), name).otherwise(F.concat(name, F.lit("_txt")))
-    return faulty.where(filled("fault")).select("staged.*", "fault.err_code", column.alias("err_column"))
+    return faulty.where(filled("fault")).select(
+        "staged.*", "fault.err_code", column.alias("err_column")
+    )
 
 
 def _with_lookups(rows: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -218,8 +220,8 @@ def delivery_upserts(history: DataFrame, winners: DataFrame, after: int) -> tupl
     """The rows of the delivery history that winning versions write, each with its ``action``.
 
     A winner overwrites every stored row with its key, with nulls too. Without such a row it is
-    inserted under the next number from ``after + 1``, since the ids that suppliers send may be blank
-    or taken. The last number in use is returned as well.
+    inserted under the next number from ``after + 1``, since the ids that suppliers send may be
+    blank or taken. The last number in use is returned as well.
     """
     winners = winners.select(*DELIVERY_KEY, *MEASURES)
     stored = history.select("performance_id", *DELIVERY_KEY)

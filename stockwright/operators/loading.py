@@ -100,7 +100,7 @@ def settle_duplicates(verdicts: DataFrame) -> DataFrame:
 
 
 def compare_with_stored(records: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """Add what merging each record, one per key, would do: its ``action`` and ``changed_columns``."""
+    """Add the ``action`` and ``changed_columns`` of merging each record, one per key."""
     (key,) = table.key
     old = F.col("stored")
     differing = sum((~F.col(name).eqNullSafe(old[name])).cast("int") for name in table.columns)

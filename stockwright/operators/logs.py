@@ -44,5 +44,10 @@ def alert_history(alerts: DataFrame, pairs: DataFrame) -> DataFrame:
     newest_first = F.desc("alerted_on"), trailing_number(F.col("alert_id")).desc()
     position = F.row_number().over(Window.partitionBy(*PAIR).orderBy(*newest_first))
     return alerts.join(pairs.select(*PAIR).distinct(), PAIR, "left_semi").select(
-        *PAIR, position.alias("position"), "alert_id", "alerted_on", "current_stock", "reorder_level"
+        *PAIR,
+        position.alias("position"),
+        "alert_id",
+        "alerted_on",
+        "current_stock",
+        "reorder_level",
     )

@@ -17,8 +17,8 @@ def judge_line_changes(
 ) -> DataFrame:
     """Each distinct change with its ``verdict`` and the ``old_row`` that it meets, null if none.
 
-    Changes take effect in ``change_seq`` order. A line that is inserted or updated must name a known
-    product and order and keep the table's value rules.
+    Changes take effect in ``change_seq`` order. A line that is inserted or updated must name a
+    known product and order and keep the table's value rules.
     """
     feed = changes.select(*ORDER_LINE_CHANGES.columns).distinct()
     feed = flag_known(feed, products, "product_id", "known_product")
@@ -50,7 +50,9 @@ def is_applied() -> Column:
 
 def final_lines(outcomes: DataFrame) -> DataFrame:
     """Each line that the outcomes concern as they leave it, with a ``deleted`` flag if absent."""
-    states = outcomes.where(F.col("line_id").isNotNull()).select("line_id", "change_seq", _line_after())
+    states = outcomes.where(F.col("line_id").isNotNull()).select(
+        "line_id", "change_seq", _line_after()
+    )
     last = last_per_key(states, ["line_id"], ["change_seq"])
     return last.select("line_id", "line.*", F.col("line").isNull().alias("deleted"))
 
@@ -60,7 +62,9 @@ def change_report(outcomes: DataFrame) -> DataFrame:
     standing = last_per_key(outcomes, ["change_seq"], ["revision"])
     lines = standing.select("change_seq", "line_id", "verdict", _line_after())
     line_total = (F.col("line.quantity") * F.col("line.unit_price")).try_cast("decimal(14,2)")
-    return lines.select("change_seq", "line_id", "verdict", "line.*", line_total.alias("line_total"))
+    return lines.select(
+        "change_seq", "line_id", "verdict", "line.*", line_total.alias("line_total")
+    )
 
 
 def _line_after() -> Column:

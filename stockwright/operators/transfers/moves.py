@@ -38,25 +38,31 @@ def stock_after(inventory: DataFrame, moves: DataFrame) -> DataFrame:
 def transfer_edits(inventory: DataFrame, moves: DataFrame, *kept: str) -> DataFrame:
     """The two stock edits of each accepted outcome, ordered by ``change_seq`` and ``inbound``."""
     stock, time = F.col("stock"), F.col("requested_at")
-    return _legs(moves).join(inventory, PAIR).select(
+    old_row = stock_row(current_stock=stock - F.col("change"), last_movement=F.col("moved"))
+    legs = _legs(moves).join(inventory, PAIR)
+    return legs.select(
         "inventory_id",
         F.col("request_seq").alias("change_seq"),
         "inbound",
         time.alias("changed_at"),
-        stock_row(current_stock=stock - F.col("change"), last_movement=F.col("moved")).alias("old_row"),
+        old_row.alias("old_row"),
         stock_row(current_stock=stock, last_movement=time).alias("new_row"),
         *kept,
     )
 
 
 def rows_before_moves(inventory: DataFrame, moves: DataFrame) -> DataFrame:
-    """Per stock row that accepted outcomes touch, the ``old_row`` if they had never been carried out.
+    """Per stock row that accepted outcomes touch, the ``old_row`` that it would be without them.
 
     The units are taken back from the present stock, so other edits since then stay in force.
     """
     first_found = F.min_by("moved", F.struct("request_seq", "inbound"))
-    undone = _legs(moves).groupBy(*PAIR).agg(F.sum("change").alias("net"), first_found.alias("moved"))
-    row = stock_row(current_stock=F.col("current_stock") - F.col("net"), last_movement=F.col("moved"))
+    undone = _legs(moves).groupBy(*PAIR).agg(
+        F.sum("change").alias("net"), first_found.alias("moved")
+    )
+    row = stock_row(
+        current_stock=F.col("current_stock") - F.col("net"), last_movement=F.col("moved")
+    )
     return inventory.join(undone, PAIR).select("inventory_id", row.alias("old_row"))
 
 
@@ -78,7 +84,9 @@ def _legs(moves: DataFrame) -> DataFrame:
         "stock": F.col("destination_stock"),
         "moved": F.when(in_place, F.col("requested_at")).otherwise(F.col("destination_moved")),
     }
-    legs = (F.struct(*(value.alias(name) for name, value in leg.items())) for leg in (debit, credit))
+    legs = (
+        F.struct(*(value.alias(name) for name, value in leg.items())) for leg in (debit, credit)
+    )
     return moves.select("*", F.inline(F.array(*legs)))
 
 

@@ -53,14 +53,16 @@ def with_gains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def accepted_rounds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``request_seq`` and ``accepted_round`` of the requests that pass sooner or later."""
     rows = (row for batch in batches for row in _rows(batch, "product_id", "request_seq", *MOVE))
-    accepted = (result for _, requests in groupby(rows, itemgetter(0)) for result in _settle(requests))
+    accepted = (
+        result for _, requests in groupby(rows, itemgetter(0)) for result in _settle(requests)
+    )
     schema = pa.schema({"request_seq": pa.int64(), "accepted_round": pa.int32()})
     while results := list(islice(accepted, ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*results)), schema=schema)
 
 
 class _Queue:
-    """The waiting requests of one route in order, in a tree that knows the fewest units below a node."""
+    """One route's waiting requests in order, in a tree that knows the fewest units under a node."""
 
     def __init__(self, requests: list[tuple[int, int]]):
         self.numbers, self.units = zip(*requests)

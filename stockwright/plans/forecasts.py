@@ -68,7 +68,10 @@ def stock_policy_optimization(
     """Safety stock, reorder and maximum levels that keep service at a lower carrying cost."""
     tables, terms = Warehouse(spark, data_dir).snapshot(), stock_policy.PolicyTerms()
     stock = stock_policy.costed_stock(
-        tables["inventory_master"], tables["products"], tables["locations"], tables["location_costs"]
+        tables["inventory_master"],
+        tables["products"],
+        tables["locations"],
+        tables["location_costs"],
     )
     movements = tables.recent_movements(as_of, terms.history_days + terms.trial_days)
     return stock_policy.recommend_levels(

@@ -112,14 +112,15 @@ GROUP BY ALL
 """
 
 PRODUCTION_OUTPUT_JOB = f"""
-SELECT * EXCLUDE (capacity), CASE WHEN capacity > 0 THEN month_units / capacity END AS capacity_share
+SELECT * EXCLUDE (capacity), if(capacity > 0, month_units / capacity, NULL) AS capacity_share
 FROM (
     SELECT *, CASE WHEN output_date IS NOT NULL THEN sum(units) OVER (
         PARTITION BY location_id, date_trunc('month', output_date) ORDER BY output_date)
         END::BIGINT AS month_units
     FROM (
         SELECT location_id, transaction_date::DATE AS output_date, capacity,
-            count(*) FILTER (good) AS good_receipts, count(*) FILTER (NOT good) AS rejected_receipts,
+            count(*) FILTER (good) AS good_receipts,
+            count(*) FILTER (NOT good) AS rejected_receipts,
             coalesce(sum(quantity) FILTER (good), 0)::BIGINT AS units,
             coalesce(sum({money("quantity", "unit_cost")}) FILTER (good), 0) AS output_value
         FROM (SELECT *, error_code = 0 AND quantity > 0 AS good FROM {VERDICTS})

@@ -308,7 +308,11 @@ MOVEMENT_CORRECTIONS = Table(
         Field("transaction_id", required=True),
         Field("correction_seq", "bigint", required=True),
         Field("fields", "array<string>", required=True),
-        *(Field(field.name, field.type) for field in TRANSACTIONS.fields if field.name in CORRECTABLE),
+        *(
+            Field(field.name, field.type)
+            for field in TRANSACTIONS.fields
+            if field.name in CORRECTABLE
+        ),
     ),
     key=("transaction_id", "correction_seq"),
 )

@@ -1,7 +1,7 @@
 """Delimited text for people and tools that do not read Parquet, and where jobs put it.
 
-Each run of a job fills a folder ``<output_dir>/<name>/v000001``, ``v000002`` and so on, and finishes
-it with an empty file ``_COMPLETE``. The highest version with that file is the current one.
+Each run of a job fills a folder ``<output_dir>/<name>/v000001``, ``v000002`` and so on, and
+finishes it with an empty file ``_COMPLETE``. The highest version with that file is the current one.
 """
 
 from collections.abc import Iterator

@@ -115,8 +115,8 @@ class Inbound(ABC):
 class InboundFolder(Inbound):
     """Files in ``<root>/<folder>``. Subfolders, such as an archive, are left alone.
 
-    Spark cannot read a file whose name starts with ``_`` or ``.``. Such a file gives one record that
-    says so and fits no layout, which jobs log or quarantine like any other bad record.
+    Spark cannot read a file whose name starts with ``_`` or ``.``. Such a file gives one record
+    that says so and fits no layout, which jobs log or quarantine like any other bad record.
     """
 
     def __init__(self, spark: SparkSession, root: str, encoding: str = "UTF-8"):

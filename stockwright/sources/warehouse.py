@@ -160,7 +160,7 @@ class Snapshot:
             return self._scan(table, files.folders)
         wanted = files.partitions.keys() & (files.partitions if partitions is None else partitions)
         folders = [
-            folder for value in sorted(wanted) if value >= since for folder in files.partitions[value]
+            path for value in sorted(wanted) if value >= since for path in files.partitions[value]
         ]
         if not files.folders:
             return self._scan(table, folders)
@@ -251,14 +251,15 @@ class Draft(Snapshot):
         )
 
     def replace_partitions(self, name: str, values: Collection[str], rows: DataFrame) -> DataFrame:
-        """Make those of ``rows`` that belong to some partitions their content, touching no other."""
+        """Make the ``rows`` that belong to some partitions their content, touching no other."""
         files, partition = self._files(name), F.expr(TABLES[name].partitioning.expression)
         others = replace(
             files,
             partitions={key: held for key, held in files.partitions.items() if key not in values},
             replaced=sorted({*files.replaced, *values}) if files.folders else [],
         )
-        return self._add(name, _conform(TABLES[name], rows).where(partition.isin(list(values))), others)
+        belonging = _conform(TABLES[name], rows).where(partition.isin(list(values)))
+        return self._add(name, belonging, others)
 
     def upsert(self, name: str, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or overwrite rows by key, one row per key; ``deleted`` rows remove their key.

@@ -47,7 +47,8 @@ def _points_of(
     tables: Draft, run: Run, pairs: DataFrame, lead_times: DataFrame, policy: ReorderPolicy
 ) -> DataFrame:
     first_day = run.at.date() - timedelta(days=policy.lookback_days)
-    recent = tables.read(DEMAND, since=f"{first_day:%Y-%m}").where(F.col("demand_date") >= first_day)
+    months = tables.read(DEMAND, since=f"{first_day:%Y-%m}")
+    recent = months.where(F.col("demand_date") >= first_day)
     daily = demand.combine_daily_demand(recent.join(pairs, PAIR, "left_semi"))
     stock = tables["inventory_master"].join(pairs, PAIR, "left_semi")
     return pin(replenishment.reorder_points(stock, daily, lead_times, policy))

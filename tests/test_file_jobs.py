@@ -145,7 +145,9 @@ def test_a_file_that_spark_hides_is_refused_by_name(root, inbound, warehouse):
     assert extract(warehouse, "product_summary/rejects", "file_name") == [(".c.csv",), ("_b.csv",)]
 
 
-def test_a_merge_takes_the_last_good_record_parents_first_and_only_once(root, inbound, warehouse_with):
+def test_a_merge_takes_the_last_good_record_parents_first_and_only_once(
+    root, inbound, warehouse_with
+):
     warehouse = warehouse_with(locations=[{}], products=[{}, {"unit_cost": -1}])
     write_file(root / "locations" / "a.csv", "L1,North Works,PLANT,Northland,,,")
     write_file(root / "suppliers" / "a.csv", "S1,Forge,Northland,OEM,4,7,net 30,none,Y")
@@ -153,7 +155,8 @@ def test_a_merge_takes_the_last_good_record_parents_first_and_only_once(root, in
     write_file(root / "purchase_orders" / "a.csv", order("PO1"), order("PO2", "S2"))
     jobs.merge_master_data(warehouse, RUN, inbound)
 
-    assert values(warehouse["merge_verdicts"], "record_id", "line_no", "verdict", "changed_columns") == [
+    shown = "record_id", "line_no", "verdict", "changed_columns"
+    assert values(warehouse["merge_verdicts"], *shown) == [
         ("L1", 2, "UNCHANGED", None),
         ("P1", 2, "SUPERSEDED", None),
         ("P1", 3, "UPDATED", 3),
@@ -163,6 +166,8 @@ def test_a_merge_takes_the_last_good_record_parents_first_and_only_once(root, in
         ("S1", 2, "INSERTED", None),
     ]
     assert values(warehouse["products"], "product_id", "unit_cost") == [("P1", 3), ("P2", -1)]
-    assert values(warehouse["merge_quarantine"], "raw_line") == [product(cost="-4"), order("PO2", "S2")]
+    assert values(warehouse["merge_quarantine"], "raw_line") == [
+        product(cost="-4"), order("PO2", "S2")
+    ]
     jobs.merge_master_data(warehouse, NEXT_RUN, inbound)
     assert not {"INSERTED", "UPDATED"} & set(values(warehouse["merge_verdicts"], "verdict"))

@@ -10,14 +10,20 @@ EARLIER = datetime(2025, 8, 1)
 
 
 def test_a_run_without_a_start_is_newest_and_ties_go_to_the_higher_id(spark):
-    starts = {"plain": [NOON, EARLIER], "tied": [NOON, NOON], "open": [None, NOON], "both": [None, None]}
+    starts = {
+        "plain": [NOON, EARLIER], "tied": [NOON, NOON], "open": [None, NOON], "both": [None, None]
+    }
     runs = [
         ("load", batch, run_id, start)
         for batch, times in starts.items()
         for run_id, start in enumerate(times, start=1)
     ]
-    log = spark.createDataFrame(runs, "package_name string, message string, run_id long, start_ts timestamp_ntz")
-    assert by_key(latest_runs(log), "message", "run_id") == {"plain": 1, "tied": 2, "open": 1, "both": 2}
+    log = spark.createDataFrame(
+        runs, "package_name string, message string, run_id long, start_ts timestamp_ntz"
+    )
+    assert by_key(latest_runs(log), "message", "run_id") == {
+        "plain": 1, "tied": 2, "open": 1, "both": 2
+    }
 
 
 def test_alerts_of_the_requested_pairs_come_newest_first(warehouse_with, table):
@@ -46,7 +52,9 @@ def test_a_batch_is_traced_through_staging_and_both_error_lists(spark, warehouse
     check_staged_deliveries(warehouse, RUN)
 
     def trace(batch_id):
-        return values(lookups.delivery_batch(warehouse, batch_id), "source", "line_no", "err_column")
+        return values(
+            lookups.delivery_batch(warehouse, batch_id), "source", "line_no", "err_column"
+        )
 
     assert trace(RUN.batch_id("SD")) == [
         ("error", None, "qty_delivered_txt"),

@@ -109,7 +109,9 @@ def test_only_an_order_that_has_arrived_is_late_or_not(table):
         {"actual_date": TODAY + timedelta(1), "order_status": "PENDING"},
     ]
     judged = table("purchase_orders", orders).withColumn("was_late", was_late())
-    assert [late for _, late in values(judged, "po_number", "was_late")] == [False, True, None, None]
+    assert [late for _, late in values(judged, "po_number", "was_late")] == [
+        False, True, None, None
+    ]
 
 
 def test_without_any_history_lateness_is_a_coin_toss(table):
@@ -209,8 +211,12 @@ def test_an_error_is_found_in_a_product_with_hardly_any_history(table, sizes):
 def test_receipts_of_just_what_was_ordered_are_hardly_ever_flagged(spark, sample_dir):
     tables = Warehouse(spark, sample_dir.with_name("sf0.1"))
     lines = tables["po_line_items"].withColumnRenamed("po_number", "reference_no")
-    as_ordered = tables["inventory_transactions"].join(lines, ["reference_no", "product_id", "quantity"])
-    flagged = set(values(forecasts.unusual_movement_detection(spark, tables.root.path), "transaction_id"))
+    as_ordered = tables["inventory_transactions"].join(
+        lines, ["reference_no", "product_id", "quantity"]
+    )
+    flagged = set(
+        values(forecasts.unusual_movement_detection(spark, tables.root.path), "transaction_id")
+    )
     false_alarms = flagged & set(values(as_ordered, "transaction_id"))
     assert len(flagged) > 50 and len(false_alarms) <= 0.03 * len(flagged)
 
@@ -239,7 +245,9 @@ def test_recommended_levels_keep_service_for_less_money_on_later_demand(spark, s
     sample = Warehouse(spark, sample_dir.with_name("sf0.1"))
     inventory, movements = sample["inventory_master"], sample["inventory_transactions"]
     orders, lines = sample["purchase_orders"], sample["po_line_items"]
-    stock = costed_stock(inventory, sample["products"], sample["locations"], sample["location_costs"])
+    stock = costed_stock(
+        inventory, sample["products"], sample["locations"], sample["location_costs"]
+    )
     advice = recommend_levels(stock, movements, orders, lines, as_of)
     assert advice.count() == inventory.count()
     costs = inventory.select(*PAIR, F.col("unit_cost").cast("double"))
@@ -285,7 +293,9 @@ def test_dearer_sites_hold_less_and_slow_movers_borrow_their_products_demand(tab
     )
     others = table("purchase_orders", []), table("po_line_items", [])
     terms = PolicyTerms(planned_fill_rate=0.99)
-    advice = recommend_levels(costed, table("inventory_transactions", issues), *others, TODAY, terms)
+    advice = recommend_levels(
+        costed, table("inventory_transactions", issues), *others, TODAY, terms
+    )
     cheap, dear, slow, closed, idle, free_orders, costless = advice.orderBy(*PAIR).collect()
     assert cheap.new_safety_stock > dear.new_safety_stock > 0
     assert free_orders.new_max_stock_level < cheap.new_max_stock_level

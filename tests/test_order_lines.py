@@ -8,7 +8,9 @@ from tests.rows import NEXT_RUN, RUN, by_key, values
 
 
 def change(operation, line_id, **line):
-    return {"operation_type": operation, "line_id": line_id, "quantity": 2, "unit_price": 1.5, **line}
+    return {
+        "operation_type": operation, "line_id": line_id, "quantity": 2, "unit_price": 1.5, **line
+    }
 
 
 CASES = [

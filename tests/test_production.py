@@ -18,7 +18,9 @@ def test_output_adds_up_within_each_month_and_rejects_are_listed(warehouse_with,
         receipt(5, datetime(2025, 8, 1)),
         receipt(7, None),
     ]
-    others = [receipt(1, reference_no="PO1"), receipt(1, reference_no=None), receipt(1, location_id="L2")]
+    others = [
+        receipt(1, reference_no="PO1"), receipt(1, reference_no=None), receipt(1, location_id="L2")
+    ]
     warehouse = warehouse_with(
         locations=[{"capacity": 100}, {"location_type": "WAREHOUSE"}],
         inventory_master=[{"current_stock": 50, "max_stock_level": 500}],

@@ -134,7 +134,9 @@ def test_retries_have_no_limit(table):
 def test_a_unit_that_shuttles_a_hundred_thousand_times_settles_in_seconds(table):
     trips = 50_000
     rows = [request("A", "B", 1)] * trips + [request("B", "A", 1)] * trips
-    inputs = table("transfer_requests", rows), table("inventory_master", [site("A", 1), site("B", 0)])
+    inputs = table("transfer_requests", rows), table(
+        "inventory_master", [site("A", 1), site("B", 0)]
+    )
     began = perf_counter()
     result = by_key(transfers.retry_transfers(*inputs), "request_seq", "accepted_round")
     assert perf_counter() - began < 60
