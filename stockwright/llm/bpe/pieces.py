@@ -1,4 +1,4 @@
-"""Cutting text into the pieces that no token crosses, and merging the bytes of many pieces at once."""
+"""Cutting text into the pieces that no token crosses, and merging many pieces at once."""
 
 import sys
 from functools import cache
@@ -69,13 +69,13 @@ def merge_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     id_at = np.full(len(data), -1, np.int32)
 
     contents = pa.array([content.encode() for content in vocabulary.specials], pieces.type)
-    special = pc.index_in(encoded.dictionary, contents).fill_null(-1).to_numpy()
-    id_at[starts[special >= 0]] = np.array(list(vocabulary.specials.values()))[special[special >= 0]]
-    is_short = sizes <= LONG_PIECE_BYTES
-    for piece in np.flatnonzero(~is_short & (special < 0)):
+    special_ids = pa.array(list(vocabulary.specials.values()), pa.int32())
+    id_at[starts] = special_ids.take(pc.index_in(encoded.dictionary, contents)).fill_null(-1)
+    is_plain, is_short = id_at[starts] < 0, sizes <= LONG_PIECE_BYTES
+    for piece in np.flatnonzero(is_plain & ~is_short):
         span = slice(offsets[piece], offsets[piece + 1])
         id_at[span] = _merge_with_heap(vocabulary.byte_ids[data[span]].tolist(), vocabulary)
-    is_short &= special < 0
+    is_short &= is_plain
     _merge_side_by_side(data, starts[is_short], sizes[is_short], vocabulary, id_at)
 
     token_starts = np.flatnonzero(id_at >= 0)
@@ -85,9 +85,13 @@ def merge_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def _merge_side_by_side(
-    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary, id_at: np.ndarray
+    data: np.ndarray,
+    starts: np.ndarray,
+    sizes: np.ndarray,
+    vocabulary: Vocabulary,
+    id_at: np.ndarray,
 ) -> None:
-    """In each pass every piece applies its best merge. A finished one leaves its ids in ``id_at``."""
+    """Each pass applies every piece's best merge. A finished piece leaves its ids in ``id_at``."""
     no_merge = len(vocabulary.merges)
     places = ranges(starts, sizes)
     ids = vocabulary.byte_ids[data[places]]
@@ -111,7 +115,7 @@ def _merge_side_by_side(
         ranks[merging] = ranks[merging - 1] = -1
         goes_on[merging + 1] = False
         staying = np.flatnonzero(goes_on)
-        ids, places, ranks, is_last = ids[staying], places[staying], ranks[staying], is_last[staying]
+        ids, places, ranks, is_last = (each[staying] for each in (ids, places, ranks, is_last))
 
 
 def _every_other_neighbour(positions: np.ndarray) -> np.ndarray:

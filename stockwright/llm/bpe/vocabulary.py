@@ -56,7 +56,10 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     description = json.loads(Path(path).read_text(encoding="utf-8"))
     _require_plain_byte_level(description)
     ids = description["model"]["vocab"]
-    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in description["model"]["merges"])
+    pairs = (
+        pair.split(" ") if isinstance(pair, str) else pair
+        for pair in description["model"]["merges"]
+    )
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
     specials = {token["content"]: token["id"] for token in description["added_tokens"]}
 

@@ -44,7 +44,8 @@ def build_index(
         map_partitions(
             texts,
             lambda batches: (rows for segment in segments(batches) for rows in _invert(*segment)),
-            f"segment long, term binary, postings binary, ids array<{id_type}>, lengths array<long>",
+            "segment long, term binary, postings binary, "
+            f"ids array<{id_type}>, lengths array<long>",
         )
     )
 

@@ -21,7 +21,7 @@ NOWHERE = (1 << POSITION_BITS) - 1
 
 @dataclass(frozen=True)
 class Windows:
-    """Window ``w`` has ``lengths[w]`` words, from word ``starts[w]`` of item ``item_ids[items[w]]``.
+    """Window ``w`` is ``lengths[w]`` words from ``starts[w]`` on in item ``item_ids[items[w]]``.
 
     ``terms[w]`` numbers its words. A short window repeats its last one to fill the row.
     """
@@ -93,9 +93,9 @@ def find_matches(
 def contamination_report(index: DataFrame, matches: DataFrame) -> DataFrame:
     """A row for each indexed document, however many matches it has.
 
-    ``n_hit`` of its ``n_words`` lie in an exact match, which makes it ``contaminated``. ``item_ids``
-    are the items with an exact match and ``near_item_ids`` those with proximity matches only, both
-    sorted. An item with a null id hits words but is not listed.
+    ``n_hit`` of its ``n_words`` lie in an exact match, which makes it ``contaminated``.
+    ``item_ids`` are the items with an exact match and ``near_item_ids`` those with proximity
+    matches only, both sorted. An item with a null id hits words but is not listed.
     """
     exact = F.col("gap") == 0
     by_document = matches.groupBy("segment", "row").agg(

@@ -73,7 +73,9 @@ def near_duplicate_vectors(
         .groupBy("id")
         .agg(F.min(F.struct("label", "vector")).alias("point"))
     )
-    points = settle(members.groupBy("point").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    points = settle(
+        members.groupBy("point").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    )
     found = settle(_search(points.select("id", "copies", "point.*"), min_cosine, index))
     groups = components(found.select("id", "root").toDF("a", "b"))
 
@@ -120,7 +122,7 @@ def choose_pivots(points: DataFrame, min_cosine: float, index: PivotIndex) -> np
 
 
 def unit_vectors(vectors: pa.Array, min_width: int = 1) -> np.ndarray:
-    """A matrix of the vectors scaled to length 1 in double precision, shorter ones ending in zeros."""
+    """The vectors at length 1 in double precision, as a matrix in which short ones end in 0."""
     values, offsets = flat_values(vectors)
     sizes = np.diff(offsets)
     matrix = np.zeros((len(sizes), sizes.max(initial=min_width)))
@@ -211,12 +213,14 @@ def _link(
     rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
     if not len(rows):
         return
-    cosines = unit_vectors(left["vector"].take(rows)) @ unit_vectors(right["vector"].take(columns)).T
+    cosines = np.inner(
+        unit_vectors(left["vector"].take(rows)), unit_vectors(right["vector"].take(columns))
+    )
     ours, theirs = np.nonzero(candidates[np.ix_(rows, columns)] & (cosines >= min_cosine))
     tile = left if left is right else pa.concat_batches([left, right])
     first, second = rows[ours], columns[theirs] + len(tile) - len(right)
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(first, copies[second], len(ids)) + np.bincount(second, copies[first], len(ids))
+    links = np.bincount(np.append(first, second), copies[np.append(second, first)], len(ids))
     linked = np.flatnonzero(links)
     if len(linked):
         roots = smallest_reachable(len(ids), first, second)

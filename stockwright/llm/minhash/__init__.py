@@ -1,4 +1,4 @@
-"""Near-duplicate texts, found by MinHash with tensored banding and confirmed on full shingle sets."""
+"""Near-duplicate texts, found by MinHash with tensored banding and confirmed on full sets."""
 
 from stockwright.llm.minhash.grouping import near_duplicate_groups
 from stockwright.llm.minhash.sketches import Banding

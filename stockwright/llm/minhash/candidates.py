@@ -69,8 +69,10 @@ def seats(suspects: DataFrame, groups: DataFrame, block_rows: int) -> DataFrame:
     return _in_blocks(settle(in_buckets.union(as_groups).distinct()), block_rows)
 
 
-def likeliest_pairs(seats: DataFrame, groups: DataFrame, partners: int, min_percent: int) -> DataFrame:
-    """For each text ``a``, up to ``partners`` texts ``b`` of other groups that it meets, by ``rank``.
+def likeliest_pairs(
+    seats: DataFrame, groups: DataFrame, partners: int, min_percent: int
+) -> DataFrame:
+    """For each text ``a``, the best ``partners`` texts ``b`` of other groups, with their ``rank``.
 
     Seats carry ``n_shingles`` and ``bitmap``. Pairs that these prove too different are left out.
     """

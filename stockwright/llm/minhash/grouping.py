@@ -3,7 +3,7 @@
 1. Texts with the same shingle set are linked to the first of them, which alone goes on.
 2. Each text is verified against one or two of the earlier texts that lead its tables. That joins
    most of a group of near copies at a cost in proportion to its size.
-3. Table buckets that still hold several groups are searched for pairs across groups that the bitmaps
+3. Table buckets that still hold several groups are searched for pairs across groups that bitmaps
    cannot rule out. Each text has its best few verified. This repeats with ever more per text until
    no such pair is left, so no bucket is capped and no candidate is skipped.
 """
@@ -98,7 +98,8 @@ def _near_links(
     partners = FIRST_PARTNERS
     while True:
         pairs = settle(candidates.likeliest_pairs(seats, groups, partners + 1, banding.min_percent))
-        links = links.union(settle(_verified(pairs.where(F.col("rank") <= partners), texts, banding)))
+        best = pairs.where(F.col("rank") <= partners)
+        links = links.union(settle(_verified(best, texts, banding)))
         unfinished = pairs.where(F.col("rank") > partners).select(F.col("a").alias("id"))
         if not (waiting := unfinished.count()):
             return links
@@ -123,5 +124,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame
             yield batch.select(["a", "b"]).filter(similar).columns
 
     texts = texts.select("id", F.col("text").cast("binary")).dropna()
-    both = pairs.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    both = pairs.select("a", "b")
+    for end in both.columns:
+        both = both.join(texts.toDF(end, f"text_{end}"), end)
     return map_partitions(both, verify, "a long, b long")

@@ -42,7 +42,8 @@ class Banding:
     rows: int = 3
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.rows, self.halves - 1) < 1 or not 0 < self.min_percent <= 100:
+        sizes = self.shingle_words, self.rows, self.halves - 1, self.min_percent
+        if min(sizes) < 1 or self.min_percent > 100:
             raise ValueError(f"impossible parameters: {self}")
 
     @property

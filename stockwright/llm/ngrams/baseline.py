@@ -79,7 +79,9 @@ def _token_counts(texts: DataFrame) -> DataFrame:
         tokens, counts = add_up(packets)
         return [(tokens.view(np.int64), counts)]
 
-    packets = exchange.send_segments(texts, partial(send_tokens, shards=exchange.shard_count(texts)))
+    packets = exchange.send_segments(
+        texts, partial(send_tokens, shards=exchange.shard_count(texts))
+    )
     return settle(map_groups(packets, ["shard"], add, "token long, count long"))
 
 

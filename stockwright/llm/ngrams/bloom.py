@@ -1,8 +1,8 @@
-"""The log-frequency Bloom filter (Talbot and Osborne, "Smoothed Bloom filter language models", 2007).
+"""The log-frequency Bloom filter of Talbot and Osborne (EMNLP 2007).
 
 A count is quantised to a level on a logarithmic scale, and its key is entered once for every level
-up to that. Reading probes level after level until one is missing, so it never gives too low a level,
-and too high a one with a chance that falls exponentially with the error.
+up to that. Reading probes level after level until one is missing, so it never gives too low a
+level, and too high a one with a chance that falls exponentially with the error.
 
 The filter is made of slices by key, each built by one task and sized for its own entries. All bits
 of one entry lie in one 64-bit word.
@@ -37,7 +37,7 @@ _MASKS = np.bitwise_or.reduce(1 << (_scrambled(1 << MASK_CHOICE_BITS, BITS_PER_M
 
 @dataclass(frozen=True)
 class FilterShape:
-    """Counts are told apart by factors of ``base``. At 12 bits an entry, 1% of misses look like hits."""
+    """Counts are told apart by factors of ``base``. At 12 bits an entry, 1% of misses seem hits."""
 
     base: float = 2.0
     bits_per_entry: int = 12
@@ -79,7 +79,9 @@ class BloomFilter:
             present = np.flatnonzero(self.words.take(firsts + places) & masks == masks)
             if not len(present):
                 break
-            rising, keys, firsts, sizes = (each.take(present) for each in (rising, keys, firsts, sizes))
+            rising, keys, firsts, sizes = (
+                each.take(present) for each in (rising, keys, firsts, sizes)
+            )
             levels[rising] = level
         return levels
 

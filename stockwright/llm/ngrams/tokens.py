@@ -47,7 +47,9 @@ def ngrams_by_order(tokens: np.ndarray, offsets: np.ndarray) -> Iterator[Ngrams]
     """The unigrams, then the bigrams, and so on without end."""
     endings = tokens.astype(np.uint32)
     lengths = np.diff(offsets)
-    grams = Ngrams(tokens, np.broadcast_to(EMPTY_CONTEXT, len(tokens)), endings, np.ones(len(tokens), bool))
+    grams = Ngrams(
+        tokens, np.broadcast_to(EMPTY_CONTEXT, len(tokens)), endings, np.ones(len(tokens), bool)
+    )
     for too_early in count():
         yield grams
         contexts = np.roll(grams.keys, 1)

@@ -67,7 +67,9 @@ def train_ngram_model(
             "shard long, payload binary, size long, tokens long, types long",
         )
     )
-    totals = slices.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("size", "tokens", "types")))
+    totals = slices.agg(
+        *(F.coalesce(F.sum(name), F.lit(0)) for name in ("size", "tokens", "types"))
+    )
     size, tokens, types = totals.first()
     return NgramModel(slices.select("shard", "payload"), shards, size, order, shape, tokens, types)
 

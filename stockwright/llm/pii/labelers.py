@@ -33,7 +33,9 @@ NOT_PEOPLE = _words(
     la le les license los ltd new north park public river road school south street the this united
     university version west"""
 )
-STREET_TYPES = _words("ave avenue blvd boulevard court drive lane place rd road square st street way")
+STREET_TYPES = _words(
+    "ave avenue blvd boulevard court drive lane place rd road square st street way"
+)
 # Prefixes of widely used access keys, and of the numbers of the large card networks.
 KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "glpat-", "sk_live_", "xoxb-")
 CARD_PREFIXES = ("34", "35", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65")

@@ -54,11 +54,11 @@ def find_personal_data(
 ) -> DataFrame:
     """Add the ``spans`` of personal data in each whole text, by start and then by kind.
 
-    A span has a ``kind``, code points ``start`` up to ``end``, and the classifier's ``score``. Valid
-    e-mail addresses, IPv4 addresses, card numbers and international phone numbers are ``base``
-    spans, which always stay and may overlap each other. Others need the threshold and overlap
-    nothing. A null or empty text has no spans. Repeated rows stay, other columns pass through, and
-    a column ``spans`` is replaced.
+    A span has a ``kind``, code points ``start`` up to ``end``, and the classifier's ``score``.
+    Valid e-mail addresses, IPv4 addresses, card numbers and international phone numbers are
+    ``base`` spans, which always stay and may overlap each other. Others need the threshold and
+    overlap nothing. A null or empty text has no spans. Repeated rows stay, other columns pass
+    through, and a column ``spans`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(classifier)
 

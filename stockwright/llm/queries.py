@@ -73,7 +73,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-word windows that an earlier one has."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=50)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
 
 
 def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -101,7 +103,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's personal data as ``kind:start:end``, with counts of the kinds found by rule."""
+    """Every document's personal data as ``kind:start:end``, with counts of the base kinds."""
 
     def listed(spans: Column) -> Column:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
@@ -148,7 +150,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log10 probability of every document under a trigram and a unigram model of four fifths."""
+    """Every document's log10 probability under a trigram and a unigram model of four fifths."""
     key = F.struct("doc_id", in_fold(1, 5).alias("held_out"), F.xxhash64("text").alias("text_hash"))
     documents = read_table(spark, data_dir, "documents").select(key.alias("key"), "text")
     training = documents.where(~F.col("key.held_out"))
@@ -157,6 +159,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         unigram_scores(documents, training, id_column="key")
         .join(scores.groupBy("key").agg(F.min("score").alias("score")), "key")
         .select(
-            "key.doc_id", "key.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+            "key.doc_id",
+            "key.held_out",
+            "n_tokens",
+            "n_known",
+            "train_tokens",
+            "base_score",
+            "score",
         )
     )

@@ -58,7 +58,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Drop every word inside ``window`` consecutive words that a document with a smaller id has too.
+    """Drop every ``window`` consecutive words that a document with a smaller id has too.
 
     Words lie between ASCII white space and compare unchanged. Windows are judged on the input, and
     a repeat within one document stays. For every row the result has its integer id, ``n_words``,
@@ -92,7 +92,9 @@ def remove_repeated_passages(
 
 def level_lengths(first_length: int, window: int) -> list[int]:
     """The window length of each level: doubling, and ending at ``window``."""
-    return [first_length, *level_lengths(2 * first_length, window)] if first_length < window else [window]
+    if first_length >= window:
+        return [window]
+    return [first_length, *level_lengths(2 * first_length, window)]
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

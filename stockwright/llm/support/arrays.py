@@ -1,4 +1,4 @@
-"""Routines on flat arrays that ``offsets`` cut into rows: row ``i`` is ``offsets[i]:offsets[i+1]``."""
+"""Routines on flat arrays cut into rows, where row ``i`` is ``offsets[i]:offsets[i+1]``."""
 
 from collections.abc import Iterator
 from typing import NamedTuple, Self

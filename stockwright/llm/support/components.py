@@ -29,7 +29,7 @@ def components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
 
 
 def smallest_reachable(nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of the nodes 0 to ``nodes - 1``, the smallest that links ``first``-``second`` reach."""
+    """For each node below ``nodes``, the smallest that the links ``first``-``second`` reach."""
     roots = np.arange(nodes)
     while (apart := first != second).any():
         first, second = first[apart], second[apart]

@@ -34,7 +34,7 @@ _LONG_WORD_BYTES = 64
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``w`` is ``data[starts[w]:ends[w]]``; text ``t`` has words ``offsets[t]:offsets[t+1]``."""
+    """Word ``w`` is ``data[starts[w]:ends[w]]``; ``offsets`` divide the words among the texts."""
 
     data: np.ndarray
     starts: np.ndarray

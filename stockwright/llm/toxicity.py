@@ -55,7 +55,7 @@ class ToxicityTraining:
 
 @dataclass
 class ToxicityModel:
-    """``salience``, ``weights`` and each row of ``factors`` have one value for each of ``terms``."""
+    """``salience``, ``weights`` and each row of ``factors`` have one value per term."""
 
     terms: np.ndarray
     salience: np.ndarray
@@ -109,7 +109,9 @@ def train_toxicity_model(
     )
     sample = balanced_sample(labelled, training.max_rows, training.max_bytes)
     labels = sample["label"].to_numpy().astype(bool)
-    return fit_machine(sample["text"].combine_chunks(), labels, sample["weight"].to_numpy(), training)
+    return fit_machine(
+        sample["text"].combine_chunks(), labels, sample["weight"].to_numpy(), training
+    )
 
 
 def score_toxicity(

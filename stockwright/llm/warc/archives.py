@@ -34,8 +34,8 @@ def write_archives(
 ) -> DataFrame:
     """Write a chunk table, in any order, to a folder without archives; list each ``file`` and size.
 
-    Every record is a gzip member, and a new file begins once one has ``file_bytes``. A file gets its
-    name only when complete, and a retried task makes the same files again, so a lost executor
+    Every record is a gzip member, and a new file begins once one has ``file_bytes``. A file gets
+    its name only when complete, and a retried task makes the same files again, so a lost executor
     neither repeats nor loses records. Repeated rows count once. A record whose chunks are not what
     its headers declare raises ``DamagedRecord``. An empty table makes no files, and other columns
     are not read. ``_SUCCESS`` marks the folder as finished.
@@ -54,7 +54,7 @@ def write_archives(
         for number, opening in enumerate(records):
             name = f"part-{task.partitionId():05d}-{number:05d}.warc.gz"
             pending = f"{root}/_{name}.attempt-{task.taskAttemptId()}"
-            with files.open_output_stream(pending, compression=None, buffer_size=CHUNK_BYTES) as out:
+            with files.open_output_stream(pending, None, buffer_size=CHUNK_BYTES) as out:
                 for record in chain([opening], records):
                     write_record(out, record, compression_level)
                     if (size := out.tell()) >= file_bytes:
@@ -85,7 +85,8 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
                     yield *map(list, zip(*chunks)), [uri] * len(chunks)
 
     listing = spark.read.load(folder, "binaryFile", pathGlobFilter=ARCHIVE_NAMES)
-    return map_partitions(listing.select(F.col("_metadata.file_path").alias("path")), read, READ_CHUNKS)
+    uris = listing.select(F.col("_metadata.file_path").alias("path"))
+    return map_partitions(uris, read, READ_CHUNKS)
 
 
 def record_summaries(chunks: DataFrame) -> DataFrame:
@@ -97,15 +98,15 @@ def record_summaries(chunks: DataFrame) -> DataFrame:
     headers = F.col("headers")
     is_revisit = headers["WARC-Type"] == "revisit"
     http_head = F.make_valid_utf8(F.col("http_head").cast("string"))
-    declared_bytes = F.regexp_extract(http_head, r"(?im)^content-length: *(\d+)", 1).try_cast("long")
-    declared_digest = F.substring_index(headers["WARC-Payload-Digest"], ":", -1)
+    size = F.regexp_extract(http_head, r"(?im)^content-length: *(\d+)", 1).try_cast("long")
+    digest = F.substring_index(headers["WARC-Payload-Digest"], ":", -1)
     return chunks.where("is_last").select(
         "record_id",
         headers["WARC-Type"].alias("record_type"),
         headers["WARC-Target-URI"].alias("url"),
         headers["WARC-Refers-To"].alias("refers_to"),
-        F.when(is_revisit, declared_bytes).otherwise(F.col("bytes_so_far")).alias("payload_bytes"),
-        F.when(is_revisit, declared_digest).otherwise(F.col("digest_so_far")).alias("payload_digest"),
+        F.when(is_revisit, size).otherwise(F.col("bytes_so_far")).alias("payload_bytes"),
+        F.when(is_revisit, digest).otherwise(F.col("digest_so_far")).alias("payload_digest"),
         (F.col("chunk_no") + 1).alias("n_chunks"),
         "file",
     )

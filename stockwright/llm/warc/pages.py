@@ -10,7 +10,9 @@ from stockwright.llm.warc.records import CHUNK_BYTES
 
 # How the WARC standard names a revisit whose payload equals that of an earlier record.
 SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def page_chunks(
@@ -45,7 +47,9 @@ def page_chunks(
     originals = settle(
         records.where(F.col("id").isNotNull() & (F.col("size") >= min_revisit_bytes))
         .groupBy("digest")
-        .agg(F.max(F.struct("id", "record_id", "url")).alias("original"), F.min("id").alias("first"))
+        .agg(
+            F.max(F.struct("id", "record_id", "url")).alias("original"), F.min("id").alias("first")
+        )
         .where(F.col("first") < F.col("original.id"))
     )
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

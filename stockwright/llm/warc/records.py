@@ -124,4 +124,6 @@ def _check_digest(headers: dict[str, str], digest: bytes) -> None:
     )
     if algorithm == "SHA1" and not is_partial and declared != digest.hex().upper():
         if declared != base64.b32encode(digest).decode():
-            raise DamagedRecord(f"the payload of {headers.get('WARC-Record-ID')} has another digest")
+            raise DamagedRecord(
+                f"the payload of {headers.get('WARC-Record-ID')} has another digest"
+            )

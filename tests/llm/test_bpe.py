@@ -115,7 +115,8 @@ def test_odd_rows_get_their_defined_results(documents, vocabulary, library, pack
     result = decode_tokens(encode_texts(odd, vocabulary, packed), vocabulary)
     expected = [(len(library.encode(text or "").ids), text or "") for text in texts]
     assert values(result, "n_tokens", "decoded") == expected
-    assert decode_tokens(encode_texts(documents([]), vocabulary, packed), vocabulary).collect() == []
+    nothing = encode_texts(documents([]), vocabulary, packed)
+    assert decode_tokens(nothing, vocabulary).collect() == []
 
 
 def test_null_and_unknown_ids_are_skipped(documents, vocabulary):

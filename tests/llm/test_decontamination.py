@@ -13,7 +13,7 @@ from tests.rows import by_key, values
 
 @pytest.fixture
 def items(documents):
-    return lambda texts, **columns: documents(texts, **columns).withColumnRenamed("doc_id", "item_id")
+    return lambda texts, **more: documents(texts, **more).withColumnRenamed("doc_id", "item_id")
 
 
 def report_of(texts, benchmark, **options):
@@ -37,7 +37,9 @@ def test_dense_overlapping_matches_equal_a_scan_in_any_blocks(documents, items,
     pick = Random(1)
 
     def soup(most):
-        return "".join(pick.choice("abC") + pick.choice(" ,-") for _ in range(pick.randint(0, most)))
+        return "".join(
+            pick.choice("abC") + pick.choice(" ,-") for _ in range(pick.randint(0, most))
+        )
 
     texts, benchmark = [soup(40) for _ in range(80)], [soup(9) for _ in range(12)]
     report = report_of(documents(texts), items(benchmark), window=5, block_bytes=block_bytes)

@@ -22,7 +22,9 @@ def vector_table(vectors, labels, ids=None, **columns):
 
 def all_links(vectors, labels):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return (units @ units.T >= 0.98) & np.equal.outer(labels, labels) & ~np.eye(len(units), dtype=bool)
+    return (units @ units.T >= 0.98) & np.equal.outer(labels, labels) & ~np.eye(
+        len(units), dtype=bool
+    )
 
 
 def clustered(sizes, noise):
@@ -35,7 +37,9 @@ def clustered(sizes, noise):
 def test_the_query_recalls_pairs_at_the_threshold_and_invents_none(spark, tmp_path):
     vectors, labels = clustered([4] * 900, noise=0.14)
     pq.write_table(vector_table(vectors, labels), tmp_path / "embeddings.parquet")
-    found = np.array(values(queries.near_duplicate_embeddings(spark, tmp_path), "vec_id", "n_links"))
+    found = np.array(
+        values(queries.near_duplicate_embeddings(spark, tmp_path), "vec_id", "n_links")
+    )
     expected = all_links(vectors, labels).sum(axis=1)
     assert expected.sum() > 2000 and (found[:, 1] <= expected).all()
     assert found[:, 1].sum() >= 0.99 * expected.sum()

@@ -33,7 +33,9 @@ def test_the_query_equals_a_comparison_of_all_pairs(spark, sample_dir, sample_te
 
 
 @pytest.mark.parametrize(("block_rows", "whole_share"), [(512, 1 / 128), (16, 1 / 3)])
-def test_a_crowd_around_the_threshold_loses_no_link(documents, monkeypatch, block_rows, whole_share):
+def test_a_crowd_around_the_threshold_loses_no_link(
+    documents, monkeypatch, block_rows, whole_share
+):
     monkeypatch.setattr(candidates, "WHOLE_GROUP_SHARE", whole_share)
     pick = Random(4)
     texts = [edited(pick, numbered("w", 80), pick.randint(2, 7)) for _ in range(250)]

@@ -93,7 +93,9 @@ def test_rare_tokens_that_are_joined_give_the_same_base_scores(documents, max_br
     result = unigram_scores(
         documents(texts), documents(texts[:40]), max_broadcast_tokens=max_broadcast_tokens
     )
-    assert by_key(result, *result.columns) == plain_unigram_scores(dict(enumerate(texts)), texts[:40])
+    assert by_key(result, *result.columns) == plain_unigram_scores(
+        dict(enumerate(texts)), texts[:40]
+    )
 
 
 def test_the_filter_never_counts_too_low_and_rarely_too_high():
@@ -102,7 +104,8 @@ def test_the_filter_never_counts_too_low_and_rarely_too_high():
     counts = np.append(random.zipf(1.7, 30_000), np.zeros(30_000, int))
     words = build_slice(keys, [counts, 0 * counts, 0 * counts], shape)
     levels = BloomFilter(words, np.array([0, len(words)])).levels(REPEATS, keys)
-    assert (levels >= shape.level_of(counts)).all() and (levels > shape.level_of(counts)).mean() < 0.02
+    excess = levels - shape.level_of(counts)
+    assert excess.min() == 0 and (excess > 0).mean() < 0.02
     ratios = shape.count_of(shape.level_of(counts[:30_000])) / counts[:30_000]
     assert 0.7 < ratios.min() and ratios.max() < 1.42
 

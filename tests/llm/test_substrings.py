@@ -15,7 +15,8 @@ def test_the_query_equals_a_scan_of_every_window(spark, sample_dir, sample_texts
     expected = brute_force.without_repeats(sample_texts, 50)
     result = queries.repeated_passage_removal(spark, sample_dir)
     assert by_key(result, *result.columns) == {
-        doc: (words, gone, brute_force.digest(kept)) for doc, (words, gone, kept) in expected.items()
+        doc: (words, gone, brute_force.digest(kept))
+        for doc, (words, gone, kept) in expected.items()
     }
 
 

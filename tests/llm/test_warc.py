@@ -29,7 +29,9 @@ def page_table(htmls, ids=None, urls=None, **columns):
 
 
 def record(payload, *lines, length=None):
-    head = ["WARC/1.0", "warc-record-id: <urn:x>", f"content-length: {length or len(payload)}", *lines]
+    head = [
+        "WARC/1.0", "warc-record-id: <urn:x>", f"content-length: {length or len(payload)}", *lines
+    ]
     return "\r\n".join([*head, "", ""]).encode() + payload + b"\r\n\r\n"
 
 
@@ -54,7 +56,9 @@ def test_chunks_carry_running_digests_and_can_be_written_again(spark, tmp_path):
     payloads = ["añb" * 10, "", "12345678"]
     first, second = str(tmp_path / "a b"), str(tmp_path / "again")
     pages = spark.createDataFrame(page_table(payloads))
-    files = warc.write_archives(warc.page_chunks(pages, CAPTURED, chunk_bytes=3), first, file_bytes=1)
+    files = warc.write_archives(
+        warc.page_chunks(pages, CAPTURED, chunk_bytes=3), first, file_bytes=1
+    )
     assert files.count() == 3
     warc.write_archives(warc.read_archives(spark, first, chunk_bytes=5), second)
 
