@@ -5,18 +5,21 @@ tables. Every stage but the last returns the columns that it was given, whatever
 stage minds null or empty texts, and each turns an empty table into an empty table.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.llm.bpe import decode_tokens, encode_texts
+from stockwright.llm.bpe import encode_texts
 from stockwright.llm.decontamination import build_index, find_matches
 from stockwright.llm.minhash import Banding, near_duplicate_groups
 from stockwright.llm.pii import redact_personal_data, train_span_classifier
 from stockwright.llm.queries import learn_toxicity, read_table, read_vocabulary
 from stockwright.llm.support.execution import broadcast_if_small, settle
 from stockwright.llm.toxicity import score_toxicity
+from stockwright.session import build_session
+from stockwright.sources.scratch import scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -55,7 +58,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, with marks in place of its personal data and ``n_chars`` corrected to match."""
+    """Every document, with marks in place of its personal data and ``n_chars`` to match."""
     redacted = redact_personal_data(_wrapped(docs), train_span_classifier(docs))
     document = F.col("document").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
@@ -70,15 +73,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     These replace any columns of the same names. A null text counts as empty.
     """
-    vocabulary = read_vocabulary()
-    decoded = decode_tokens(encode_texts(_wrapped(docs), vocabulary), vocabulary)
-    document = (
-        F.col("document")
-        .withField("ids", F.col("ids"))
-        .withField("n_tokens", F.col("n_tokens"))
-        .withField("decodes_exactly", F.col("decoded") == F.coalesce("text", F.lit("")))
-    )
-    return decoded.select(document.alias("document")).select("document.*")
+    return encode_texts(docs, read_vocabulary(), verify=True)
 
 
 STAGES: list[tuple[str, Stage]] = [
@@ -98,6 +93,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline, write its result as Parquet, and remove its intermediate tables."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the result")
+    args, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, args.tables).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The ``text`` beside the whole row as ``document``, where no operator's result can clash."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()

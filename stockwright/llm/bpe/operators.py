@@ -1,6 +1,8 @@
 """Encoding and decoding a column. Neither shuffles; the vocabulary is broadcast."""
 
+from collections.abc import Iterator
 from itertools import count, pairwise
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +19,33 @@ PACKED_ID = np.dtype("<u4")
 
 
 def encode_texts(
-    documents: DataFrame, vocabulary: Vocabulary, packed: bool = False, text_column: str = "text"
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    packed: bool = False,
+    verify: bool = False,
+    text_column: str = "text",
 ) -> DataFrame:
-    """Add the ``ids`` and ``n_tokens`` of each whole text, as the ``tokenizers`` library gives them.
+    """Add the ``ids`` and ``n_tokens`` that the ``tokenizers`` library gives each whole text.
 
-    ``ids`` is an array, or if ``packed`` a binary of little-endian unsigned 32-bit integers. Special
-    tokens that the text spells out are recognised; none is added. A null or empty text has no ids.
-    Repeated rows stay, other columns pass through, and columns with the names of the results are
-    replaced.
+    ``ids`` is an array, or if ``packed`` a binary of little-endian unsigned 32-bit integers.
+    Special tokens that the text spells out are recognised; none is added. With ``verify`` the ids
+    are decoded in the same pass, and ``decodes_exactly`` says whether that gives the text back.
+
+    A null or empty text has no ids. Repeated rows stay, other columns pass through, and columns
+    with the names of the results are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode(texts: pa.Array) -> Columns:
-        ids, offsets = encode_all(texts.fill_null("").to_pylist(), shared.value)
+    def encode(column: pa.Array) -> Columns:
+        texts = column.fill_null("").to_pylist()
+        ids, offsets = encode_all(texts, shared.value)
         rows = binary_array(ids.astype(PACKED_ID), offsets) if packed else list_array(ids, offsets)
-        return rows, np.diff(offsets)
+        checks = [list(map(eq, decode_all(ids, offsets, shared.value), texts))] if verify else []
+        return rows, np.diff(offsets), *checks
 
     schema = f"ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    if verify:
+        schema += ", decodes_exactly boolean"
     return annotate(documents, as_text(text_column), encode, schema)
 
 
@@ -47,16 +59,7 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "id
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(column: pa.Array) -> Columns:
-        ids, offsets = _flat_ids(column)
-        decoder = Decoder(shared.value)
-        texts = [
-            "".join(
-                decoder.feed(ids[at : min(at + CHUNK, end)], ended=at + CHUNK >= end)
-                for at in range(start, end, CHUNK)
-            )
-            for start, end in pairwise(offsets.tolist())
-        ]
-        return [texts]
+        return [list(decode_all(*_flat_ids(column), shared.value))]
 
     return annotate(rows, F.col(ids_column), decode, "decoded string")
 
@@ -80,6 +83,16 @@ def encode_all(
     return np.concatenate([part for parts in emitted for part in parts]), offsets
 
 
+def decode_all(ids: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> Iterator[str]:
+    """The text of each row of ids, streaming a chunk of them at a time."""
+    decoder = Decoder(vocabulary)
+    for start, end in pairwise(offsets.tolist()):
+        yield "".join(
+            decoder.feed(ids[at : min(at + CHUNK, end)], ended=at + CHUNK >= end)
+            for at in range(start, end, CHUNK)
+        )
+
+
 def _flat_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if pa.types.is_nested(column.type):
         offsets = offsets_of(column.value_lengths().fill_null(0).to_numpy())

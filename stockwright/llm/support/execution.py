@@ -1,6 +1,8 @@
 """Running array code on DataFrames, in portions that bound a task's memory."""
 
+import ctypes
 import os
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -32,7 +34,7 @@ _LIBRARY_FOLDER = str(Path(stockwright.__file__).resolve().parents[1])
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them from there, freeing the shuffles behind them."""
+    """Write rows to the shared folder and read them back, freeing the shuffles behind them."""
     with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return pin(rows)
 
@@ -71,13 +73,16 @@ def annotate(
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def describe_batch(texts: pa.Array) -> pa.Array:
-        parts = [_as_batch(describe(texts[part]), arrow_schema) for part in text_portions(texts)]
-        return pa.concat_batches(parts).to_struct_array()
+    def describe_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            results = (describe(texts[part]) for part in text_portions(texts))
+            parts = [_as_batch(columns, arrow_schema) for columns in results]
+            yield pa.concat_batches(parts).to_struct_array()
+        _release_memory()
 
     _prepare_workers(rows.sparkSession)
     # Otherwise a filter on a result would be pushed down as a second call of the function.
-    call = F.arrow_udf(describe_batch, fields).asNondeterministic()
+    call = F.arrow_udf(describe_partition, fields).asNondeterministic()
     result = "_" * max(map(len, rows.columns)) + "result"
     return (
         rows.withColumn(result, call(source))
@@ -98,6 +103,7 @@ def map_partitions(
     def convert_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in convert(batches):
             yield _as_batch(columns, arrow_schema)
+        _release_memory()
 
     _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(convert_partition, fields)
@@ -133,6 +139,13 @@ def _prepare_workers(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would otherwise idle on the most that they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
