@@ -54,23 +54,31 @@ def score_texts(
         F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")
     )
     score = partial(
-        log_probabilities, order=model.order, shape=model.shape, total=model.tokens, types=model.types
+        log_probabilities,
+        order=model.order,
+        shape=model.shape,
+        total=model.tokens,
+        types=model.types,
     )
     if model.size > max_broadcast_bytes:
         scored = _score_at_slices(repeatable(texts), model, score)
     else:
         shared = documents.sparkSession.sparkContext.broadcast(whole_filter(model))
-        scored = annotate(texts, F.col("text"), lambda some: score(some, shared.value.levels), SCORES)
+        scored = annotate(
+            texts, F.col("text"), lambda some: score(some, shared.value.levels), SCORES
+        )
     return scored.select(F.col("id").alias(id_column), "n_tokens", "score")
 
 
 def whole_filter(model: NgramModel) -> BloomFilter:
-    """The model's slices, put together in this process."""
-    stored = model.slices.toArrow()
-    slices = [np.zeros(1, KEY)] * model.shards
-    for shard, payload in zip(stored["shard"].to_pylist(), stored["payload"]):
-        slices[shard] = np.frombuffer(payload.as_buffer(), KEY)
-    return BloomFilter(np.concatenate(slices), offsets_of([len(each) for each in slices]))
+    """The model's slices, put together in this process a partition at a time."""
+    sizes = np.ones(model.shards, np.int64)
+    for shard, size in model.slices.select("shard", F.length("payload")).collect():
+        sizes[shard] = size // KEY.itemsize
+    whole = BloomFilter(np.zeros(sizes.sum(), KEY), offsets_of(sizes))
+    for shard, payload in model.slices.toLocalIterator(prefetchPartitions=True):
+        whole.words[whole.offsets[shard] : whole.offsets[shard + 1]] = np.frombuffer(payload, KEY)
+    return whole
 
 
 def log_probabilities(
@@ -78,7 +86,7 @@ def log_probabilities(
 ) -> Columns:
     """The number of tokens and the log10 probability of each text.
 
-    P(w | h) = (repeats(hw) + followers(h) * P(w | shorter h)) / (follower_repeats(h) + followers(h)),
+    P(w | h) = (repeats(hw) + followers(h) P(w | shorter h)) / (follower_repeats(h) + followers(h)),
     ending in equal chances for the known tokens and one unknown. An n-gram is probed only if its
     parts were found, and its count is held to theirs, which removes most false hits.
     """
@@ -139,8 +147,9 @@ def _score_answers(rows: pa.RecordBatch, replies: pa.RecordBatch, score: Scorer)
     places = pd.Index(keys)
     # A key that got no answer has place -1, and so the row of zeros at the end.
     table = np.pad(answers["levels"][firsts], ((0, 1), (0, 0)))
-    parts = [
-        score(rows["text"][part], lambda statistic, asked: table[places.get_indexer(asked), statistic])
-        for part in text_portions(rows["text"])
-    ]
+
+    def levels(statistic: int, asked: np.ndarray) -> np.ndarray:
+        return table[places.get_indexer(asked), statistic]
+
+    parts = [score(rows["text"][part], levels) for part in text_portions(rows["text"])]
     return rows["id"], *map(np.concatenate, zip(*parts))
