@@ -7,11 +7,14 @@ nearest neighbor search", 2013).
 
 Links never become rows. Each tile of a list reports how many links each of its vectors has, and a
 spanning forest of them, so the output of a dense group grows with its size and not its square.
+The vectors within half the angle of a link from a pivot, its *core*, are all linked by the triangle
+inequality, and are counted without being compared.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +24,11 @@ from pyspark.sql import functions as F
 from stockwright.llm.support.arrays import flat_values, list_array, ranges, row_numbers
 from stockwright.llm.support.components import components, smallest_reachable
 from stockwright.llm.support.execution import Columns, annotate, broadcast_if_small, settle
-from stockwright.llm.support.tiles import compare_in_tiles
+from stockwright.llm.support.tiles import compare_in_tiles, with_seats
 from stockwright.llm.support.training import lottery
 
 SIMILARITIES_AT_ONCE = 1 << 21
+ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -112,7 +116,7 @@ def choose_pivots(points: DataFrame, min_cosine: float, index: PivotIndex) -> np
     wanted = min(index.nearest * ((largest or 0) // index.list_rows + 4), index.max_pivots)
     thinned = points.where(lottery("id") * (total or 0) < 2 * wanted)
     drawn = thinned.orderBy(lottery("id")).limit(wanted).select("vector").toArrow()
-    pivots = unit_vectors(drawn["vector"].combine_chunks()).astype(np.float32)
+    pivots = unit_vectors(drawn["vector"].combine_chunks())
     too_close = 2 * max(min_cosine, 0) ** 2 - 1
     spaced = np.ones(len(pivots), bool)
     for start, similarities in _similarities(pivots, pivots):
@@ -144,46 +148,66 @@ def _similarities(vectors: np.ndarray, pivots: np.ndarray) -> Iterator[tuple[int
         yield start, vectors[start : start + step] @ pivots.T
 
 
-def _describe(vectors: pa.Array, pivots: np.ndarray, nearest: int) -> Columns:
-    """The numbers of each vector's nearest pivots, the nearest first."""
+def _describe(vectors: pa.Array, pivots: np.ndarray, nearest: int, min_cosine: float) -> Columns:
+    """Each vector's nearest pivots in order, and the one in whose core it lies, or -1."""
     width, nearest = pivots.shape[1], min(nearest, len(pivots))
-    units = unit_vectors(vectors, width)[:, :width].astype(np.float32)
-    orders = []
-    for _, similarities in _similarities(units, pivots):
+    units = unit_vectors(vectors, width)[:, :width]
+    orders = np.empty((len(units), nearest), np.int32)
+    for start, similarities in _similarities(units, pivots):
         best = np.argpartition(-similarities, nearest - 1)[:, :nearest]
         by_nearness = np.argsort(-np.take_along_axis(similarities, best, axis=1))
-        orders.append(np.take_along_axis(best, by_nearness, axis=1).ravel())
-    return [list_array(np.concatenate(orders), np.arange(len(vectors) + 1) * nearest)]
+        orders[start : start + len(best)] = np.take_along_axis(best, by_nearness, axis=1)
+    in_core = np.vecdot(units, pivots[orders[:, 0]]) > sqrt((1 + min_cosine) / 2) + ROUNDING_MARGIN
+    offsets = np.arange(len(units) + 1) * nearest
+    return list_array(orders.ravel(), offsets), np.where(in_core, orders[:, 0], -1)
 
 
 def _search(points: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
-    """Per tile and linked point: the ``links`` found there, and a ``root`` that they lead to."""
+    """Per linked point and core or tile: the ``links`` there, and a ``root`` that they lead to."""
     pivots = choose_pivots(points, min_cosine, index)
     shared = points.sparkSession.sparkContext.broadcast(pivots)
-    described = annotate(
-        points,
-        F.col("vector"),
-        lambda vectors: _describe(vectors, shared.value, index.nearest),
-        "pivots array<int>",
+    described = settle(
+        annotate(
+            points.withColumn("width", F.size("vector")),
+            F.col("vector"),
+            lambda vectors: _describe(vectors, shared.value, index.nearest, min_cosine),
+            "pivots array<int>, core int",
+        )
     )
-    entries = settle(described).select(
-        "*", F.size("vector").alias("width"), F.explode("pivots").alias("pivot")
+    in_tiles = compare_in_tiles(
+        with_seats(_list_entries(described, index), index.block_rows),
+        partial(_link, min_cosine=min_cosine, min_shared=min(index.min_shared, len(pivots))),
+        "id long, links long, root long",
     )
+    return in_tiles.unionByName(_core_links(described))
+
+
+def _list_entries(described: DataFrame, index: PivotIndex) -> DataFrame:
+    """Each point in the list (``bucket``) of each of its pivots. A large core hosts its lists."""
+    entries = described.withColumn("pivot", F.explode("pivots"))
     list_key = ["label", "width", "pivot"]
+    is_large = (F.col("core") >= 0) & (F.col("count") > index.list_rows)
     lists = (
-        entries.groupBy(list_key)
-        .agg(F.ceil(F.count("*") / index.block_rows).alias("blocks"))
+        entries.groupBy(*list_key, "core")
+        .count()
+        .groupBy(list_key)
+        .agg(F.max_by("core", F.when(is_large, F.col("count"))).alias("main_core"))
         .withColumn("bucket", F.monotonically_increasing_id())
     )
-    blocks = F.col("blocks")
-    seat = {"block": F.pmod(F.hash("id"), blocks), "partners": F.sequence(F.lit(0), blocks - 1)}
-    return compare_in_tiles(
-        entries.join(broadcast_if_small(settle(lists)), list_key).withColumns(seat).drop("label"),
-        partial(_link, min_cosine=min_cosine, min_shared=min(index.min_shared, len(pivots))),
-        "id long, links long, root long",
+    return (
+        entries.join(broadcast_if_small(settle(lists)), list_key)
+        .withColumn("hosts", F.col("core").eqNullSafe(F.col("main_core")))
+        .drop("label", "width", "main_core")
     )
 
 
+def _core_links(described: DataFrame) -> DataFrame:
+    members, core_key = described.where(F.col("core") >= 0), ["label", "width", "core"]
+    cores = members.groupBy(core_key).agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return members.join(broadcast_if_small(settle(cores)), core_key).select("id", links, "root")
+
+
 def _candidates(left: pa.RecordBatch, right: pa.RecordBatch, min_shared: int) -> np.ndarray:
     """Which pairs of a tile share enough pivots and are this list's to verify.
 
@@ -209,7 +233,9 @@ def _candidates(left: pa.RecordBatch, right: pa.RecordBatch, min_shared: int) ->
 def _link(
     left: pa.RecordBatch, right: pa.RecordBatch, min_cosine: float, min_shared: int
 ) -> Iterator[Columns]:
-    candidates = _candidates(left, right, min_shared)
+    our_cores, their_cores = left["core"].to_numpy()[:, None], right["core"].to_numpy()
+    uncounted = (our_cores != their_cores) | (our_cores < 0)
+    candidates = _candidates(left, right, min_shared) & uncounted
     rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
     if not len(rows):
         return

@@ -5,12 +5,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.llm.minhash.sketches import least_differences
 from stockwright.llm.support.execution import Columns, broadcast_if_small, settle
-from stockwright.llm.support.tiles import compare_in_tiles
+from stockwright.llm.support.tiles import compare_in_tiles, with_seats
 
 # A bucket that holds this share of a group stands for the whole group.
 WHOLE_GROUP_SHARE = 1 / 128
@@ -66,7 +66,7 @@ def seats(suspects: DataFrame, groups: DataFrame, block_rows: int) -> DataFrame:
     )
     whole_groups = buckets.where("is_whole").select("main_group", "bucket").distinct()
     as_groups = labelled.join(whole_groups, hosts).select("id", F.lit(True), "bucket")
-    return _in_blocks(settle(in_buckets.union(as_groups).distinct()), block_rows)
+    return with_seats(settle(in_buckets.union(as_groups).distinct()), block_rows)
 
 
 def likeliest_pairs(
@@ -124,26 +124,6 @@ def _mixed_buckets(entries: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(attendance: DataFrame, block_rows: int) -> DataFrame:
-    """Guests take a meeting's first blocks and meet everyone. Hosts need not meet each other."""
-
-    def blocks_for(rows: Column) -> Column:
-        return F.ceil(F.count_if(rows) / block_rows)
-
-    hosts, of_guests, of_hosts = F.col("hosts"), F.col("of_guests"), F.col("of_hosts")
-    sizes = attendance.groupBy("bucket").agg(
-        blocks_for(~hosts).alias("of_guests"), blocks_for(hosts).alias("of_hosts")
-    )
-    host_block = F.when(hosts, of_guests + F.pmod(F.hash("id"), of_hosts))
-    blocks_to_meet = of_guests + F.when(hosts, 0).otherwise(of_hosts)
-    return attendance.join(broadcast_if_small(settle(sizes)), "bucket").select(
-        "id",
-        "bucket",
-        host_block.otherwise(F.pmod(F.hash("id"), of_guests)).alias("block"),
-        F.sequence(F.lit(0), blocks_to_meet - 1).alias("partners"),
-    )
-
-
 def _propose(
     left: pa.RecordBatch, right: pa.RecordBatch, partners: int, min_percent: int
 ) -> Iterator[Columns]:

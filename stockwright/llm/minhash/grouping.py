@@ -107,7 +107,7 @@ def _near_links(
         partners = max(partners * PARTNER_GROWTH, originals.count() // waiting)
         groups = components(links)
         still_open = seats.join(unfinished, "id", "left_semi").select("bucket").distinct()
-        seats = settle(seats.join(still_open, "bucket", "left_semi"))
+        seats = settle(seats.join(broadcast_if_small(settle(still_open)), "bucket", "left_semi"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:

@@ -1,16 +1,38 @@
 """Comparing the members of a bucket with each other, however large the bucket is.
 
 A bucket is cut into blocks of bounded size. A *tile* holds one block or two, so every two members
-meet in exactly one tile, and the tiles of a hot bucket are spread over the whole cluster.
+meet in exactly one tile, and the tiles of a hot bucket are spread over the whole cluster. Members
+that are known to belong together are the bucket's *hosts*. They meet the other members, its
+*guests*, but not each other, so a hot group costs in proportion to its size and not to the square
+of it.
 """
 
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.support.execution import Columns, map_groups
+from stockwright.llm.support.execution import Columns, broadcast_if_small, map_groups, settle
+
+
+def with_seats(members: DataFrame, block_rows: int) -> DataFrame:
+    """Add to ``members(bucket, id, hosts)`` a ``block`` and the ``partners`` that it meets."""
+
+    def blocks_for(rows: Column) -> Column:
+        return F.ceil(F.count_if(rows) / block_rows)
+
+    hosts, of_guests, of_hosts = F.col("hosts"), F.col("of_guests"), F.col("of_hosts")
+    sizes = members.groupBy("bucket").agg(
+        blocks_for(~hosts).alias("of_guests"), blocks_for(hosts).alias("of_hosts")
+    )
+    host_block = F.when(hosts, of_guests + F.pmod(F.hash("id"), of_hosts))
+    seat = {
+        "block": host_block.otherwise(F.pmod(F.hash("id"), of_guests)),
+        "partners": F.sequence(F.lit(0), of_guests + F.when(hosts, 0).otherwise(of_hosts) - 1),
+    }
+    visited = broadcast_if_small(settle(sizes.where(of_guests > 0)))
+    return members.join(visited, "bucket").withColumns(seat).drop("hosts", "of_guests", "of_hosts")
 
 
 def compare_in_tiles(
@@ -18,10 +40,9 @@ def compare_in_tiles(
     compare: Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
-    """Call ``compare`` with the two blocks of each tile of each ``bucket`` of ``members``.
+    """Call ``compare`` with the two blocks of each tile of members that have their seats.
 
-    A member lies in its ``block`` and meets those in its array ``partners``. The lower block comes
-    first, and where a block meets itself, both arguments are the same object.
+    The lower block comes first. Where a block meets itself, both arguments are the same object.
     """
     tiled = (
         members.withColumn("partner", F.explode("partners"))

@@ -45,14 +45,14 @@ def test_the_query_recalls_pairs_at_the_threshold_and_invents_none(spark, tmp_pa
     assert found[:, 1].sum() >= 0.99 * expected.sum()
 
 
-@pytest.mark.parametrize("block_rows", [40, 768])
-def test_a_hot_group_with_copies_equals_a_comparison_of_all_pairs(spark, block_rows):
-    vectors, labels = clustered([300, 20, *[2] * 50, *[1] * 300], noise=0.13)
+@pytest.mark.parametrize(("block_rows", "noise"), [(40, 0.13), (40, 0.07), (768, 0.01)])
+def test_a_hot_group_with_copies_equals_a_comparison_of_all_pairs(spark, block_rows, noise):
+    vectors, labels = clustered([300, 20, *[2] * 50, *[1] * 300], noise)
     vectors, labels = np.concatenate([vectors, vectors[[3] * 50]]), np.append(labels, [0, 1] * 25)
     links = all_links(vectors, labels)
     groups = smallest_linked(range(len(links)), zip(*np.nonzero(links)))
     table = spark.createDataFrame(vector_table(vectors, labels))
-    result = near_duplicate_vectors(table, index=PivotIndex(block_rows=block_rows))
+    result = near_duplicate_vectors(table, index=PivotIndex(list_rows=20, block_rows=block_rows))
     assert by_key(result, *result.columns) == {
         vec: (links[vec].sum(), group, vec == group) for vec, group in groups.items()
     }
