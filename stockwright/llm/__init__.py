@@ -1 +1,5 @@
-"""Preparing text corpora for training language models: filtering, deduplication and encoding."""
+"""Preparing text corpora for training language models: filtering, deduplication and encoding.
+
+Every operator reads all rows and whole texts, however long; a task's memory grows with the longest
+text only. Each one's docstring says what becomes of nulls, repeated rows and other columns.
+"""

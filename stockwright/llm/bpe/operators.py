@@ -32,7 +32,7 @@ def encode_texts(
     are decoded in the same pass, and ``decodes_exactly`` says whether that gives the text back.
 
     A null or empty text has no ids. Repeated rows stay, other columns pass through, and columns
-    with the names of the results are replaced.
+    with the names of the results are replaced. An empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -34,7 +34,7 @@ def build_index(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Every
     row is a document of its own, also if its id is null or repeated. A null or empty text has no
-    words. Other columns are not read.
+    words. Other columns are not read. An empty table gives no rows.
     """
     texts = documents.select(
         F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")

@@ -64,7 +64,7 @@ def near_duplicate_vectors(
 
     A row has no links if its id or label is null, or its vector is null, empty, zero, or holds a
     null or non-finite value. Rows with the same id count as one vector: the first by label and
-    values. Other columns are not read.
+    values. Other columns are not read. An empty table gives no rows.
     """
     rows = embeddings.select(
         F.col(id_column).cast("long").alias("id"),

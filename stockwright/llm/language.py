@@ -128,7 +128,7 @@ def identify_languages(
     A text that is null or has no letter gets ``und`` and 0, as do all texts under a model that
     knows no language. A tie goes to the language that sorts first. Repeated rows stay, other
     columns pass through, and columns with the names of the results are replaced. The broadcast
-    model has at most one weight per language and feature.
+    model has at most one weight per language and feature. An empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return annotate(

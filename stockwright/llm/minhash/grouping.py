@@ -48,7 +48,7 @@ def near_duplicate_groups(
 
     A null or blank text has no shingles and no links. Rows with the same id are one document, which
     is linked wherever one of its texts is. A row with a null id has no links and is kept. Other
-    columns are not read.
+    columns are not read. An empty table gives no rows.
     """
     texts = documents.select(F.col(id_column).cast("long"), as_text(text_column)).toDF("id", "text")
     sketched = annotate(texts, F.col("text"), partial(sketch, banding=banding), SKETCH)

@@ -48,7 +48,7 @@ def score_texts(
     stays in its slices and the probes go to it, with the same scores.
 
     A null text is empty and has the end token alone. Every row is scored for itself, also if its id
-    is null or repeated. Other columns are not read.
+    is null or repeated. Other columns are not read. An empty table gives no rows.
     """
     texts = documents.select(
         F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")

@@ -58,7 +58,7 @@ def find_personal_data(
     Valid e-mail addresses, IPv4 addresses, card numbers and international phone numbers are
     ``base`` spans, which always stay and may overlap each other. Others need the threshold and
     overlap nothing. A null or empty text has no spans. Repeated rows stay, other columns pass
-    through, and a column ``spans`` is replaced.
+    through, and a column ``spans`` is replaced. An empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(classifier)
 

@@ -66,7 +66,8 @@ def remove_repeated_passages(
     ``removed`` (``start``, ``end``).
 
     A null text has no words. Rows with the same id do not remove from each other. A row with a null
-    id neither loses words nor takes any from others. Other columns are not read.
+    id neither loses words nor takes any from others. Other columns are not read. An empty table
+    gives no rows.
     """
     if min(window, first_length) < 1:
         raise ValueError("window lengths must be positive")

@@ -121,7 +121,7 @@ def score_toxicity(
 
     A null or empty text gets the score of the bias alone. Repeated rows stay, other columns pass
     through, and columns with the names of the results are replaced. The broadcast model has at
-    most ``max_terms`` terms.
+    most ``max_terms`` terms. An empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     scored = annotate(

@@ -30,7 +30,7 @@ def page_chunks(
     id is a response, and the others are revisits of it without a payload. A null payload is empty,
     and a null URL is ``about:blank``; line breaks in a URL are percent-encoded. A page with a null
     id is always a response. Repeated rows give the same record, while other rows with the same id
-    give records of their own. Other columns are not read.
+    give records of their own. Other columns are not read. An empty table gives no rows.
     """
     url = F.coalesce(F.col(url_column).cast("string"), F.lit("about:blank"))
     for sign, escape in (("\r", "%0D"), ("\n", "%0A")):
