@@ -8,6 +8,7 @@ from stockwright.functions.identifiers import ERROR_ID
 from stockwright.jobs.records import append_numbered, last_number
 from stockwright.jobs.runs import Run, restartable, side_by_side
 from stockwright.operators import deliveries
+from stockwright.operators.keyed import union_all
 from stockwright.operators.ordering import sort_into_slices
 from stockwright.operators.suppliers import respell_months
 from stockwright.sources.inbound import DELIVERY_FILES, FILE_ORDER, Inbound
@@ -60,11 +61,13 @@ def import_records(
 
 def _merge(tables: Draft, run: Run, winners: DataFrame) -> None:
     """Upsert one version per delivery into the history, reading and writing only their months."""
-    stored = tables.read(HISTORY, partitions_of(HISTORY, winners))
+    months = partitions_of(HISTORY, winners)
+    stored = tables.read(HISTORY, months)
     upserts, last = deliveries.delivery_upserts(stored, winners, last_number(tables, HISTORY))
     batch_id = F.lit(run.batch_id(BATCH_PREFIX))
     written = tables.append("merged_deliveries", upserts.withColumn("batch_id", batch_id))
-    tables.upsert(HISTORY, written)
+    untouched = stored.join(written, "performance_id", "left_anti")
+    tables.replace_partitions(HISTORY, months, union_all([untouched, written]))
     tables.set_last_number(HISTORY, last)
 
 

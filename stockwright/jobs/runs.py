@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockwright.sources.run_log import FAILED, SKIPPED, SUCCEEDED
 from stockwright.sources.scratch import scratch_scope
@@ -78,7 +79,8 @@ def restartable(batch_prefix: str = "RUN") -> Callable[[Callable], Callable]:
     Called with a ``Warehouse`` in place of the draft, the job is logged under its name and runs
     through ``run_once``. Called with a draft, it becomes part of the caller's changes.
 
-    A restart must have the same arguments; a DataFrame counts as the same if its files are.
+    A restart must have the same arguments. A DataFrame counts as the same if it reads the same
+    files or, without any, holds the same rows.
     """
 
     def decorate(work: Callable) -> Callable:
@@ -100,8 +102,7 @@ def restartable(batch_prefix: str = "RUN") -> Callable[[Callable], Callable]:
 def _describe_arguments(call: inspect.BoundArguments) -> str:
     def describe(value: Any) -> str:
         if isinstance(value, DataFrame):
-            files = sorted(value.inputFiles())
-            return f"<{len(files)} files, {sha256(repr(files).encode()).hexdigest()[:16]}>"
+            return _describe_rows(value)
         return str(sorted(value) if isinstance(value, set) else value)
 
     call.apply_defaults()
@@ -109,6 +110,13 @@ def _describe_arguments(call: inspect.BoundArguments) -> str:
     return ", ".join(f"{name}={describe(value)}" for name, value in own)
 
 
+def _describe_rows(rows: DataFrame) -> str:
+    if files := sorted(rows.inputFiles()):
+        return f"<{len(files)} files, {sha256(repr(files).encode()).hexdigest()[:16]}>"
+    count, digest = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20,0)"))).first()
+    return f"<{count} rows, {digest}>"
+
+
 def side_by_side(tables: Draft, *steps: Callable[[], Any]) -> list:
     """Run steps that write different tables at the same time, and return their results.
 

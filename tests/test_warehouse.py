@@ -106,8 +106,9 @@ def test_a_finished_run_refuses_other_arguments_however_long_ago_it_was(warehous
     assert stocks(warehouse)["I1"] == 21
 
 
-def test_a_finished_run_refuses_a_feed_from_other_files(warehouse, table):
-    june, july = (pin(table("inventory_transactions", [{}])) for _ in range(2))
+@pytest.mark.parametrize("kept", [pin, lambda rows: rows], ids=["in files", "in memory"])
+def test_a_finished_run_refuses_another_feed(warehouse, table, kept):
+    june, july = (kept(table("inventory_transactions", [{"quantity": n}])) for n in (6, 7))
     for _ in range(2):
         store_movements(warehouse, RUN, june)
     with pytest.raises(ReusedRunError):
