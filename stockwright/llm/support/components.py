@@ -1,31 +1,48 @@
-"""Naming each group of linked ids after its smallest id."""
+"""Naming each group of linked ids after its smallest id.
+
+In each pass, tasks resolve bounded portions of the links into *stars*: every id with the smallest
+id, the *root*, that the portion connects it to. An id in several stars follows one of their roots
+at random, which keeps long chains from shrinking by one id a pass. The roots that are followed, and
+the links between them, make the next pass's smaller graph.
+"""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.support.execution import Columns, map_partitions, settle
-from stockwright.operators.components import connected_groups
+from stockwright.llm.support.execution import Columns, broadcast_if_small, map_partitions, settle
 
-TASK_LINKS = 1_000_000
+PORTION_LINKS = 1_000_000
 
 
-def components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
-    """``id`` and ``component`` for the ids that the stored ``links(a, b)`` join to another id.
+def components(links: DataFrame, portion_links: int = PORTION_LINKS) -> DataFrame:
+    """``id`` and ``component`` for the ids that ``links(a, b)`` join to another id.
 
-    Up to ``task_links`` links (16 bytes each) are resolved by a single task. More are contracted
-    by distributed passes, with the same result.
+    A task holds at most ``portion_links`` links at a time, however large a group is.
     """
-    links = links.select("a", "b").where(F.col("a") != F.col("b"))
-    if links.count() <= task_links:
-        return settle(map_partitions(links.repartition(1), _resolve, "id long, component long"))
-    groups = settle(connected_groups(links))
-    smallest = groups.groupBy("group").agg(F.min("node").alias("component"))
-    named = groups.join(settle(smallest), "group")
-    return settle(named.select(F.col("node").alias("id"), "component"))
+    root, passes = F.col("root"), []
+    while True:
+        stars = settle(_stars(links, portion_links))
+        leaders = settle(
+            stars.groupBy("id").agg(
+                F.min_by(root, F.xxhash64(F.lit(len(passes)), root)).alias("component"),
+                (F.min(root) < F.max(root)).alias("joins_stars"),
+            )
+        )
+        groups = leaders.drop("joins_stars")
+        if leaders.where("joins_stars").isEmpty():
+            break
+        passes.append(groups)
+        links = _links_between_leaders(stars, groups)
+    for earlier in reversed(passes):
+        named = earlier.toDF("follower", "id").join(broadcast_if_small(groups), "id", "left")
+        component = F.coalesce("component", "id")
+        groups = settle(named.select("follower", component).toDF("id", "component"))
+    return groups
 
 
 def smallest_reachable(nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -40,8 +57,35 @@ def smallest_reachable(nodes: int, first: np.ndarray, second: np.ndarray) -> np.
     return roots
 
 
-def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    if parts := list(batches):
-        ends = np.concatenate([end.to_numpy() for end in pa.concat_batches(parts).columns])
+def _stars(links: DataFrame, portion_links: int) -> DataFrame:
+    """The links of one smaller end share a task, unless they are so many that Spark splits them."""
+    ends = links.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    spread = ends.where(F.col("low") < F.col("high")).hint("rebalance", "low")
+    return map_partitions(spread, partial(_resolve, size=portion_links), "id long, root long")
+
+
+def _resolve(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Columns]:
+    for links in _in_portions(batches, size):
+        ends = np.concatenate([end.to_numpy() for end in links.columns])
         ids, nodes = np.unique(ends, return_inverse=True)
         yield ids, ids[smallest_reachable(len(ids), *np.split(nodes, 2))]
+
+
+def _in_portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    parts, rows = [], 0
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            part = batch[start : start + size]
+            if rows + len(part) > size:
+                yield pa.concat_batches(parts)
+                parts, rows = [], 0
+            parts.append(part)
+            rows += len(part)
+    if parts:
+        yield pa.concat_batches(parts)
+
+
+def _links_between_leaders(stars: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Most of a large star follow one leader, so it is thinned before its root is looked up."""
+    followed = stars.join(leaders.toDF("id", "a"), "id").select("root", "a").distinct()
+    return followed.join(leaders.toDF("root", "b"), "root").select("a", "b")

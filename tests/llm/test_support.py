@@ -1,5 +1,6 @@
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as some
 from pyspark.sql import functions as F
 
+from stockwright.llm.support import components as contraction
 from stockwright.llm.support import execution, words
 from stockwright.llm.support.arrays import portions
 from stockwright.llm.support.components import components
@@ -71,17 +73,26 @@ def test_rows_whose_order_could_change_on_a_retry_are_stored_first(spark):
         assert execution.repeatable(unsteady).inputFiles()
 
 
-@pytest.mark.parametrize("task_links", [0, 1000])
-def test_components_are_the_same_in_one_task_and_in_passes(spark, task_links):
+@pytest.mark.parametrize("portion_links", [12, 1000])
+def test_components_do_not_depend_on_the_size_of_the_portions(spark, portion_links):
     pick = Random(1)
     chain = list(pairwise(pick.sample(range(100, 160), 60)))
     links = chain + [(pick.randrange(-40, 40), pick.randrange(-40, 40)) for _ in range(40)]
     linked = {end for a, b in links if a != b for end in (a, b)}
-    found = components(spark.createDataFrame(links, "a long, b long"), task_links)
+    found = components(spark.createDataFrame(links, "a long, b long"), portion_links)
     expected = brute_force.smallest_linked(linked, [(a, b) for a, b in links if a != b])
     assert by_key(found, "id", "component") == expected
 
 
+def test_a_rising_chain_and_a_hub_take_few_passes_even_link_by_link(spark, monkeypatch):
+    stars = Mock(wraps=contraction._stars)
+    monkeypatch.setattr(contraction, "_stars", stars)
+    links = [*pairwise(range(40)), *((leaf, 999) for leaf in range(100, 140)), (7, 7), (8, None)]
+    found = components(spark.createDataFrame(links, "a long, b long"), portion_links=1)
+    expected = dict.fromkeys(range(40), 0) | dict.fromkeys([*range(100, 140), 999], 100)
+    assert by_key(found, "id", "component") == expected and stars.call_count < 15
+
+
 def test_a_sample_is_bounded_spares_rare_labels_and_ignores_partitioning(documents):
     labels = ["common"] * 2000 + ["rare"] * 5 + [None]
     examples = documents(map(str, range(len(labels))), label=labels).drop("doc_id")
