@@ -9,10 +9,14 @@ Links never become rows. Each tile of a list reports how many links each of its
 spanning forest of them, so the output of a dense group grows with its size and not its square.
 The vectors within half the angle of a link from a pivot, its *core*, are all linked by the triangle
 inequality, and are counted without being compared.
+
+The number of pivots is bounded, so lists grow with a very large table. Since candidates share a
+second pivot, a long list then gives way to a *sublist* for each other pivot that its members have,
+which loses no pair.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import sqrt
 
@@ -29,6 +33,7 @@ from stockwright.llm.support.training import lottery
 
 SIMILARITIES_AT_ONCE = 1 << 21
 ROUNDING_MARGIN = 1e-9
+SUBLIST = ("list", "second")
 
 
 @dataclass(frozen=True)
@@ -174,25 +179,31 @@ def _search(points: DataFrame, min_cosine: float, index: PivotIndex) -> DataFram
             "pivots array<int>, core int",
         )
     )
+    index = replace(index, min_shared=min(index.min_shared, len(pivots)))
+    entries = _in_sublists(_list_entries(described, index), index)
     in_tiles = compare_in_tiles(
-        with_seats(_list_entries(described, index), index.block_rows),
-        partial(_link, min_cosine=min_cosine, min_shared=min(index.min_shared, len(pivots))),
+        with_seats(entries, index.block_rows, SUBLIST),
+        partial(_link, min_cosine=min_cosine, min_shared=index.min_shared),
         "id long, links long, root long",
+        SUBLIST,
     )
     return in_tiles.unionByName(_core_links(described))
 
 
 def _list_entries(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """Each point in the list (``bucket``) of each of its pivots. A large core hosts its lists."""
+    """Each point in the ``list`` of each of its pivots. A large core hosts its lists."""
     entries = described.withColumn("pivot", F.explode("pivots"))
     list_key = ["label", "width", "pivot"]
-    is_large = (F.col("core") >= 0) & (F.col("count") > index.list_rows)
+    large = F.when((F.col("core") >= 0) & (F.col("count") > index.list_rows), F.col("count"))
     lists = (
         entries.groupBy(*list_key, "core")
         .count()
         .groupBy(list_key)
-        .agg(F.max_by("core", F.when(is_large, F.col("count"))).alias("main_core"))
-        .withColumn("bucket", F.monotonically_increasing_id())
+        .agg(
+            F.max_by("core", large).alias("main_core"),
+            (F.sum("count") - F.zeroifnull(F.max(large))).alias("guests"),
+        )
+        .withColumn("list", F.monotonically_increasing_id())
     )
     return (
         entries.join(broadcast_if_small(settle(lists)), list_key)
@@ -201,6 +212,31 @@ def _list_entries(described: DataFrame, index: PivotIndex) -> DataFrame:
     )
 
 
+def _in_sublists(entries: DataFrame, index: PivotIndex) -> DataFrame:
+    """Split the lists whose sublists send fewer rows to tiles, by a ``second`` pivot.
+
+    In a list that stays whole, the second pivot is the list's own.
+    """
+    is_long = F.col("guests") > (index.nearest - 1) * index.block_rows
+    rows_sent = F.count("*") * F.ceil(F.count_if(~F.col("hosts")) / index.block_rows)
+    is_whole = F.col("second") == F.col("pivot")
+    savings = (
+        entries.where(is_long & F.lit(index.min_shared > 1))
+        .withColumn("second", F.explode("pivots"))
+        .groupBy("pivot", *SUBLIST)
+        .agg(F.when(is_whole, rows_sent).otherwise(-rows_sent).alias("saving"))
+        .groupBy("list")
+        .agg(F.sum("saving").alias("saving"))
+    )
+    split = broadcast_if_small(settle(savings.where(F.col("saving") > 0)))
+    others = F.when(F.col("saving") > 0, F.array_remove("pivots", F.col("pivot")))
+    return (
+        entries.join(split, "list", "left")
+        .withColumn("second", F.explode(others.otherwise(F.array("pivot"))))
+        .drop("guests", "saving")
+    )
+
+
 def _core_links(described: DataFrame) -> DataFrame:
     members, core_key = described.where(F.col("core") >= 0), ["label", "width", "core"]
     cores = members.groupBy(core_key).agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
@@ -211,12 +247,14 @@ def _core_links(described: DataFrame) -> DataFrame:
 def _candidates(left: pa.RecordBatch, right: pa.RecordBatch, min_shared: int) -> np.ndarray:
     """Which pairs of a tile share enough pivots and are this list's to verify.
 
-    A pair belongs to the list of the shared pivot that is nearest to its smaller id.
+    A pair belongs to the list of the shared pivot that is nearest to its smaller id, and there to
+    the sublist of the next nearest.
     """
     orders = np.concatenate(
         [flat_values(side["pivots"])[0].reshape(len(side), -1) for side in (left, right)]
     )
-    is_nearer = np.cumsum(orders == left["pivot"][0].as_py(), axis=1) == 0
+    is_own, is_second = (orders == left[name][0].as_py() for name in ("pivot", "second"))
+    is_nearer = ((is_own.cumsum(axis=1) == 0) | (is_second.cumsum(axis=1) == 0)) & ~is_own
     present, columns = np.unique(orders, return_inverse=True)
     # A shared pivot counts 1, and one nearer than this list's outweighs all the others.
     claims = np.zeros((len(orders), len(present)), np.float32)

@@ -7,7 +7,7 @@ that are known to belong together are the bucket's *hosts*. They meet the other
 of it.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,29 +16,36 @@ from pyspark.sql import functions as F
 from stockwright.llm.support.execution import Columns, broadcast_if_small, map_groups, settle
 
 
-def with_seats(members: DataFrame, block_rows: int) -> DataFrame:
-    """Add to ``members(bucket, id, hosts)`` a ``block`` and the ``partners`` that it meets."""
+def with_seats(members: DataFrame, block_rows: int, key: Sequence[str] = ("bucket",)) -> DataFrame:
+    """Add to ``members(id, hosts)`` a ``block`` and the ``partners`` that it meets.
+
+    The numbers in the ``key`` columns name the bucket. Members with nobody to meet are left out.
+    """
 
     def blocks_for(rows: Column) -> Column:
         return F.ceil(F.count_if(rows) / block_rows)
 
     hosts, of_guests, of_hosts = F.col("hosts"), F.col("of_guests"), F.col("of_hosts")
-    sizes = members.groupBy("bucket").agg(
-        blocks_for(~hosts).alias("of_guests"), blocks_for(hosts).alias("of_hosts")
+    sizes = members.groupBy(*key).agg(
+        blocks_for(~hosts).alias("of_guests"),
+        blocks_for(hosts).alias("of_hosts"),
+        (F.count("*") > 1).alias("has_pairs"),
     )
     host_block = F.when(hosts, of_guests + F.pmod(F.hash("id"), of_hosts))
     seat = {
         "block": host_block.otherwise(F.pmod(F.hash("id"), of_guests)),
         "partners": F.sequence(F.lit(0), of_guests + F.when(hosts, 0).otherwise(of_hosts) - 1),
     }
-    visited = broadcast_if_small(settle(sizes.where(of_guests > 0)))
-    return members.join(visited, "bucket").withColumns(seat).drop("hosts", "of_guests", "of_hosts")
+    visited = settle(sizes.where(F.col("has_pairs") & (of_guests > 0)).drop("has_pairs"))
+    seated = members.join(broadcast_if_small(visited), list(key)).withColumns(seat)
+    return seated.drop("hosts", "of_guests", "of_hosts")
 
 
 def compare_in_tiles(
     members: DataFrame,
     compare: Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[Columns]],
     schema: str,
+    key: Sequence[str] = ("bucket",),
 ) -> DataFrame:
     """Call ``compare`` with the two blocks of each tile of members that have their seats.
 
@@ -58,4 +65,4 @@ def compare_in_tiles(
         left, right = tile.filter(is_low), tile.filter(~is_low)
         return compare(left, right) if len(left) and len(right) else ()
 
-    return map_groups(tiled, ["bucket", "low", "high"], compare_tile, schema)
+    return map_groups(tiled, [*key, "low", "high"], compare_tile, schema)

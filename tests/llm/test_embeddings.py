@@ -1,9 +1,11 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from stockwright.llm import queries
+from stockwright.llm import embeddings, queries
 from stockwright.llm.embeddings import PivotIndex, near_duplicate_vectors
 from tests.llm.brute_force import smallest_linked
 from tests.rows import by_key, values
@@ -58,6 +60,23 @@ def test_a_hot_group_with_copies_equals_a_comparison_of_all_pairs(spark, block_r
     }
 
 
+@pytest.mark.parametrize("min_shared", [1, 2])
+def test_long_lists_are_split_only_where_that_loses_no_link(spark, monkeypatch, min_shared):
+    table = spark.createDataFrame(vector_table(*clustered([60, *[3] * 500], noise=0.13)))
+    seating = Mock(wraps=embeddings.with_seats)
+    monkeypatch.setattr(embeddings, "with_seats", seating)
+
+    def search(block_rows):
+        index = PivotIndex(nearest=3, min_shared=min_shared, max_pivots=12, block_rows=block_rows)
+        result = near_duplicate_vectors(table, index=index)
+        is_split = not seating.call_args.args[0].where("second != pivot").isEmpty()
+        return values(result, *result.columns), is_split
+
+    whole, is_split = search(block_rows=768)
+    assert not is_split and sum(links for _, links, _, _ in whole) > 1000
+    assert search(block_rows=30) == (whole, min_shared > 1)
+
+
 def test_odd_rows_get_their_defined_results(spark):
     unusable = [None, [], [0, 0], [1, None], [1, np.nan], [1, np.inf]] * 2
     usable = [[1, 2], [1e300, 2e300], [1e-300, 2e-300], [1e-300, 2e-300], [1, 2], [1, 2], [1, 2, 0]]
