@@ -317,6 +317,14 @@ MOVEMENT_CORRECTIONS = Table(
     key=("transaction_id", "correction_seq"),
 )
 
+FEEDS = (
+    TRANSACTIONS,
+    TRANSFER_REQUESTS,
+    INVENTORY_CHANGES,
+    ORDER_LINE_CHANGES,
+    MOVEMENT_CORRECTIONS,
+)
+
 INBOUND_LINES = Table(
     "inbound_file_lines",
     _plain("file_name", "folder", line_no="bigint", line_text="string", arrived_at=TIMESTAMP),

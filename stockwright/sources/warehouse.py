@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.schemas import TABLES, TRANSACTIONS, Field, Table
+from stockwright.schemas import FEEDS, TABLES, TRANSACTIONS, Field, Table
 from stockwright.sources.filesystem import Location, NumberedFiles
 from stockwright.sources.run_log import RunLog
 from stockwright.sources.scratch import scratch_path
@@ -28,6 +28,10 @@ class MissingTableError(LookupError):
     """An input table is not in the warehouse."""
 
 
+class UnreadFilesError(RuntimeError):
+    """Files have landed in a feed's opening folder after a job rewrote the feed elsewhere."""
+
+
 class ConcurrentChangeError(RuntimeError):
     """Another job changed a table that this one changes too. Running the job again is safe."""
 
@@ -36,13 +40,15 @@ class ConcurrentChangeError(RuntimeError):
 class TableFiles:
     """Where one table's rows are: in ``folders`` of any rows, and in those of its ``partitions``.
 
-    The rows of a partition that is ``replaced`` no longer count in ``folders``.
+    The rows of a partition that is ``replaced`` no longer count in ``folders``. A feed that a job
+    has rewritten remembers how many ``opening_files`` it had then.
     """
 
     folders: list[str] = field(default_factory=list)
     partitions: dict[str, list[str]] = field(default_factory=dict)
     replaced: list[str] = field(default_factory=list)
     last_number: int | None = None
+    opening_files: int | None = None
 
 
 @dataclass(frozen=True)
@@ -153,7 +159,7 @@ class Snapshot:
         With ``since``, the folders of earlier partitions are skipped, also in an opening table that
         has such folders. Earlier rows in other files are left for the caller to filter.
         """
-        table, files = TABLES[name], self._files(name)
+        table, files = TABLES[name], self._complete_files(name)
         if not (table.starts_empty or files.folders or name in self._tables):
             raise MissingTableError(f"no table {name} in {self._opening}")
         if not table.partitioning:
@@ -173,7 +179,7 @@ class Snapshot:
 
     def sole_path(self, name: str) -> str | None:
         """The one file or folder that holds exactly a table's rows, if there is such a path."""
-        files = self._files(name)
+        files = self._complete_files(name)
         plain = len(files.folders) == 1 and not (files.partitions or files.replaced)
         return files.folders[0] if plain else None
 
@@ -191,10 +197,23 @@ class Snapshot:
         return self._files(name).last_number
 
     def _files(self, name: str) -> TableFiles:
-        if name in self._tables:
-            return self._tables[name]
+        return self._tables.get(name) or TableFiles(self._opening_folders(name))
+
+    def _complete_files(self, name: str) -> TableFiles:
+        files = self._files(name)
+        if files.opening_files is not None and self._count_opening(name) > files.opening_files:
+            raise UnreadFilesError(
+                f"files have landed in {self._opening}/{name}.parquet since a job rewrote that "
+                "table; move them to a folder of their own and pass that as the feed"
+            )
+        return files
+
+    def _opening_folders(self, name: str) -> list[str]:
         opening = Location(self.spark, f"{self._opening}/{name}.parquet")
-        return TableFiles([opening.path] if opening.exists() else [])
+        return [opening.path] if opening.exists() else []
+
+    def _count_opening(self, name: str) -> int:
+        return len(self._scan(TABLES[name], self._opening_folders(name)).inputFiles())
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         # Selecting drops the columns that Spark adds for an opening table's own subfolders.
@@ -232,7 +251,9 @@ class Draft(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._add(name, rows, TableFiles(last_number=self.last_number(name)))
+        counted = self._count_opening(name) if TABLES[name] in FEEDS else None
+        emptied = TableFiles(last_number=self.last_number(name), opening_files=counted)
+        return self._add(name, rows, emptied)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""

@@ -11,10 +11,17 @@ from stockwright.jobs.movements import post_transactions, store_movements
 from stockwright.jobs.publishing import compact_table
 from stockwright.jobs.runs import ReusedRunError, restartable
 from stockwright.operators.logs import latest_runs, log_history
+from stockwright.sources.feeds import table_feed
 from stockwright.sources.inbound import InboundFolder
 from stockwright.sources.scratch import pin, scratch_scope, shared_folder
-from stockwright.sources.warehouse import ConcurrentChangeError, Mark, MissingTableError, Warehouse
-from tests.rows import NEXT_RUN, RUN, by_key, values, write_file
+from stockwright.sources.warehouse import (
+    ConcurrentChangeError,
+    Mark,
+    MissingTableError,
+    UnreadFilesError,
+    Warehouse,
+)
+from tests.rows import NEXT_RUN, RUN, by_key, land, values, write_file
 
 
 @restartable()
@@ -174,6 +181,19 @@ def test_an_opening_table_may_have_subfolders_of_its_own(spark, table, tmp_path)
     assert Warehouse(spark, tmp_path)["products"].collect() == products.collect()
 
 
+@pytest.mark.parametrize("feed", ["inventory_transactions", "transfer_requests"])
+def test_files_that_land_behind_a_rewritten_feed_are_not_passed_over(spark, tmp_path, feed):
+    warehouse, opening = Warehouse(spark, tmp_path), tmp_path / f"{feed}.parquet"
+    land(opening, feed, [{}])
+    compact_table(warehouse, RUN, feed)
+    assert warehouse[feed].count() == 1
+    land(opening, feed, [{}, {}])
+    with pytest.raises(UnreadFilesError, match=feed):
+        warehouse[feed]
+    with pytest.raises(UnreadFilesError, match=feed):
+        table_feed(warehouse, feed)
+
+
 def test_a_partitioned_table_may_open_with_rows(warehouse_with, table):
     july, august = ({"transaction_date": datetime(2025, month, 1)} for month in (7, 8))
     draft = warehouse_with(movement_ledger=[july, august]).draft()
