@@ -42,7 +42,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
 
 @pytest.mark.parametrize(
     ("stage", "gone"),
-    zip((stage for _, stage in corpus_pipeline.STAGES), [[6], [3], [7, 8], [], []]),
+    list(zip((stage for _, stage in corpus_pipeline.STAGES), [[6], [3], [7, 8], [], []])),
 )
 def test_stages_take_odd_rows_clashing_columns_and_empty_tables(
     spark, documents, folder, stage, gone
