@@ -7,8 +7,7 @@ shows only in its context's number of followers. No count is cut off.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.ngrams.bloom import FilterShape, build_slice
-from stockwright.llm.ngrams.tokens import EMPTY_CONTEXT, hashed_tokens, ngram_keys, ngrams_by_order
+from stockwright.llm.ngrams.counting import NgramCounts, map_ngram_counts
+from stockwright.llm.ngrams.tokens import EMPTY_CONTEXT, hashed_tokens
 from stockwright.llm.support import exchange
 from stockwright.llm.support.arrays import count_distinct, group_equal, row_sums
 from stockwright.llm.support.execution import Columns, map_groups, settle
 
 TALLY = np.dtype([("key", "<u8"), ("count", "<i8")])
-# Most longer n-grams occur once in a segment. A count beyond a byte takes several records.
-SIGHTING = np.dtype([("context", "<u8"), ("ending", "<u4"), ("count", "u1")])
-MAX_SIGHTINGS = 255
 # On their way to the slices, packets of tallies give what they tally in place of a segment.
 OCCURRENCES, FOLLOWER_REPEATS = range(2)
 
@@ -58,10 +55,11 @@ def train_ngram_model(
         raise ValueError("the order must be positive")
     texts = documents.select(F.col(text_column).cast("string").alias("text"))
     shards = exchange.shard_count(texts)
-    tallies = (settle(_tally(texts, length, shards)) for length in range(1, order + 1))
+    tally = partial(_tally, shards=shards)
+    tallies = settle(map_ngram_counts(texts, order, shards, tally, exchange.PACKETS))
     slices = settle(
         map_groups(
-            reduce(DataFrame.union, tallies),
+            tallies,
             ["shard"],
             partial(_build, shape=shape),
             "shard long, payload binary, size long, tokens long, types long",
@@ -92,47 +90,15 @@ def _to_shards(sender: int, keys: np.ndarray, counts: np.ndarray, shards: int) -
     return exchange.to_shards(sender, exchange.shard_of(keys, shards), tallies)
 
 
-def _tally(texts: DataFrame, length: int, shards: int) -> DataFrame:
+def _tally(grams: NgramCounts, shards: int) -> Iterator[Columns]:
     """Packets that tell the slices of the repeated n-grams of one length, and of their contexts."""
-    if length == 1:
-        send, add = send_tokens, _add_tokens
-    else:
-        send, add = partial(_send_ngrams, length=length), _add_ngrams
-    packets = exchange.send_segments(texts, partial(send, shards=shards))
-    return map_groups(packets, ["shard"], partial(add, shards=shards), exchange.PACKETS)
-
-
-def _add_tokens(packets: pa.RecordBatch, shards: int) -> Iterator[Columns]:
-    keys, counts = add_up(packets)
-    root, total = np.array([EMPTY_CONTEXT]), counts.sum(keepdims=True)
-    yield _to_shards(OCCURRENCES, keys[counts > 1], counts[counts > 1], shards)
-    yield _to_shards(OCCURRENCES, root, total, shards)
-    yield _to_shards(FOLLOWER_REPEATS, root, total - len(keys), shards)
-
-
-def _send_ngrams(segment: int, rows: pa.RecordBatch, length: int, shards: int) -> Iterator[Columns]:
-    grams = next(islice(ngrams_by_order(*hashed_tokens(rows["text"])), length - 1, None))
-    order, offsets = group_equal(grams.keys[grams.exists])
-    counts = np.diff(offsets)
-    records = (counts - 1) // MAX_SIGHTINGS + 1
-    chosen = np.repeat(np.flatnonzero(grams.exists)[order[offsets[:-1]]], records)
-    del order, offsets
-    sightings = np.empty(len(chosen), SIGHTING)
-    sightings["context"], sightings["ending"] = grams.contexts[chosen], grams.endings[chosen]
-    sightings["count"] = MAX_SIGHTINGS
-    sightings["count"][np.cumsum(records) - 1] = counts - (records - 1) * MAX_SIGHTINGS
-    yield exchange.to_shards(segment, exchange.shard_of(grams.keys[chosen], shards), sightings)
-
-
-def _add_ngrams(packets: pa.RecordBatch, shards: int) -> Iterator[Columns]:
-    sightings = exchange.records_in(packets, SIGHTING)
-    keys = ngram_keys(sightings["context"], sightings["ending"])
-    order, offsets = group_equal(keys)
-    counts = row_sums(sightings["count"][order], offsets, np.int64)
-    repeated, counts = order[offsets[:-1][counts > 1]], counts[counts > 1]
-    yield _to_shards(OCCURRENCES, keys[repeated], counts, shards)
+    if grams.length == 1:
+        root, total = np.array([EMPTY_CONTEXT]), grams.counts.sum(keepdims=True)
+        yield _to_shards(OCCURRENCES, root, total, shards)
+    repeated = grams.counts > 1
+    contexts, counts = grams.contexts[repeated], grams.counts[repeated]
+    yield _to_shards(OCCURRENCES, grams.keys[repeated], counts, shards)
 
-    contexts = sightings["context"][repeated]
     order, offsets = group_equal(contexts)
     repeats = row_sums(counts[order] - 1, offsets)
     yield _to_shards(FOLLOWER_REPEATS, contexts[order[offsets[:-1]]], repeats, shards)

@@ -1,14 +1,18 @@
 from collections import Counter
+from itertools import islice
 from math import log10
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stockwright.llm import queries
 from stockwright.llm.ngrams import FilterShape, score_texts, train_ngram_model, unigram_scores
 from stockwright.llm.ngrams.bloom import REPEATS, BloomFilter, build_slice
-from stockwright.llm.support import exchange
+from stockwright.llm.ngrams.counting import frequent_ngrams, map_ngram_counts
+from stockwright.llm.ngrams.tokens import hashed_tokens, ngrams_by_order
+from stockwright.llm.support import exchange, execution
 from tests.llm import brute_force
 from tests.llm.texts import babble, fold_of
 from tests.rows import by_key, values
@@ -75,6 +79,53 @@ def test_small_counts_in_a_roomy_filter_give_the_exact_probabilities(documents):
     assert scores == {doc: pytest.approx(exact(text)) for doc, text in enumerate(texts)}
 
 
+def test_all_lengths_are_counted_with_one_shuffle_and_entered_with_another(documents, monkeypatch):
+    plans, pin = [], execution.pin
+
+    def recording(rows):
+        plans.append(str(rows._jdf.queryExecution().executedPlan()))
+        return pin(rows)
+
+    monkeypatch.setattr(execution, "pin", recording)
+    train_ngram_model(documents(["a b c d", "a b c e"]), order=4)
+    assert "".join(plans).count("REPARTITION_BY") == 2
+
+
+@pytest.mark.parametrize(("order", "slices"), [(1, 3), (2, 1), (3, 1), (3, 9), (5, 9)])
+def test_counts_taken_from_longer_ngrams_are_exact_on_odd_rows(documents, order, slices):
+    pick = Random(4)
+    texts = [babble(pick, 40) for _ in range(30)] * 2 + [None, "", " ", "x", "x y", "x " * 400]
+    texts += [" ".join(f"of the {babble(pick, 1)}" for _ in range(200)), "of the", "the of"]
+
+    def listed(grams):
+        hashes = (each.view(np.int64) for each in (grams.keys, grams.contexts))
+        yield np.full(len(grams.keys), grams.length), *hashes, grams.counts
+
+    schema = "length int, key long, context long, n long"
+    found = map_ngram_counts(documents(texts).repartition(3), order, slices, listed, schema)
+    expected = Counter()
+    by_order = islice(ngrams_by_order(*hashed_tokens(pa.array(texts))), order)
+    for length, grams in enumerate(by_order, 1):
+        keys, contexts = (each[grams.exists].view(np.int64).tolist() for each in grams[:2])
+        expected.update((length, *gram) for gram in zip(keys, contexts))
+    assert values(found, *found.columns) == sorted((*gram, n) for gram, n in expected.items())
+
+
+def test_the_followers_of_a_frequent_context_are_spread_over_the_shards(documents):
+    table = documents(" ".join(f"of the w{doc}-{n}" for n in range(100)) for doc in range(40))
+    per_shard = map_ngram_counts(
+        table, 3, 8, lambda grams: [([grams.length], [len(grams.keys)])], "length int, kinds long"
+    )
+    kinds = values(per_shard.where("length = 3"), "kinds")
+    assert max(kinds) < sum(kinds) / 8
+
+
+def test_the_list_of_frequent_ngrams_is_bounded_at_any_size(documents, monkeypatch):
+    monkeypatch.setattr("stockwright.llm.ngrams.counting.MAX_FREQUENT", 10)
+    table = documents([" ".join(f"of the w{n}" for n in range(300))] * 8)
+    assert 3 <= len(frequent_ngrams(table, longest=2, slices=10**9)) <= 20
+
+
 def test_a_filter_too_large_to_broadcast_gives_the_same_scores(documents, monkeypatch):
     monkeypatch.setattr(exchange, "shard_count", lambda texts: 9)
     pick = Random(1)
