Language identification: count character n-grams in small pieces

Symptom: language_predictions took 194 CPU seconds per GB, 151 of them in Python.
Evidence: On 0.51 GB, the two stages that count character n-grams took 50 and 35 task seconds, the other two scans 9 together. A profile put that time in one large sort per portion and in mapping fresh memory for its temporary arrays.
Fix: Hash 128 KB of text at a time into one array, and sort each text's features in place. A longer text is tallied stretch by stretch, without sorting.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 390 -> 399 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2302 -> 1506 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 341 -> 287 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,6 +8,7 @@ of modern neural networks", ICML 2017).
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 from stockwright.llm.support.arrays import (
     SparseRows,
-    count_distinct,
+    flat_bytes,
     offsets_of,
     row_numbers,
     row_sums,
+    run_offsets,
 )
 from stockwright.llm.support.execution import (
     Columns,
@@ -35,7 +37,10 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
-CHARACTERS_AT_ONCE = 1 << 21
+# Stands for an n-gram that would reach beyond its text.
+NO_FEATURE = FEATURES
+# Arrays of this size stay in the processor's cache, and their memory is reused, not mapped anew.
+CHARACTERS_AT_ONCE = 1 << 17
 EXCERPT_LENGTHS = (8, 16, 32, 64, 128)
 CALIBRATE_ON_EVERY = 5
 
@@ -141,16 +146,8 @@ def identify_languages(
 
 def ngram_counts(texts: pa.Array) -> SparseRows:
     """How often each hashed n-gram occurs in each lower-cased text of one portion."""
-    padded = [f" {text or ''} " for text in pc.utf8_lower(texts).to_pylist()]
-    characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    rows = row_numbers(offsets_of([len(text) for text in padded]), np.uint32) << FEATURE_BITS
-    keys, counts = _count_stretch(characters, rows)
-    for start in range(CHARACTERS_AT_ONCE, len(characters), CHARACTERS_AT_ONCE):
-        more_keys, more_counts = _count_stretch(characters[start:], rows[start:])
-        keys, slots = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
-        counts = np.bincount(slots, np.concatenate([counts, more_counts]))
-    offsets = np.searchsorted(keys >> FEATURE_BITS, np.arange(len(texts) + 1, dtype=np.uint32))
-    return SparseRows(offsets, (keys & (FEATURES - 1)).view(np.int32), counts.astype(np.float32))
+    parts = [texts[part] for part in text_portions(texts, CHARACTERS_AT_ONCE)]
+    return SparseRows.stack([_count_part(part) for part in parts or [texts]])
 
 
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
@@ -207,19 +204,55 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(candidates[np.argmax(fits)])
 
 
-def _count_stretch(characters: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Count the n-grams that start in the first ``CHARACTERS_AT_ONCE`` characters."""
-    reach = CHARACTERS_AT_ONCE + LONGEST_NGRAM - 1
-    characters, rows = np.maximum(characters[:reach], ord(" ")), rows[:reach]
-    hashes = np.zeros(min(len(characters), CHARACTERS_AT_ONCE), np.uint32)
-    keys = []
+def _count_part(texts: pa.Array) -> SparseRows:
+    """Count the n-grams of a few texts together, or of one long text stretch by stretch."""
+    characters, offsets = _padded_characters(texts)
+    if len(texts) > 1 or len(characters) <= CHARACTERS_AT_ONCE:
+        return _count_stretch(_features(characters, offsets), offsets)
+    totals = np.zeros(FEATURES + 1, np.int64)
+    for start in range(0, len(characters), CHARACTERS_AT_ONCE):
+        stretch = characters[start : start + CHARACTERS_AT_ONCE + LONGEST_NGRAM - 1]
+        features = _features(stretch, offsets_of([len(stretch)]))[:CHARACTERS_AT_ONCE]
+        totals += np.bincount(features.ravel(), minlength=len(totals))
+    found = np.flatnonzero(totals[:FEATURES]).astype(np.int32)
+    return SparseRows(offsets_of([len(found)]), found, totals[found].astype(np.float32))
+
+
+def _padded_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of the lower-cased texts, each between two spaces, and the texts' offsets."""
+    nothing, space = pa.array(["", " "], texts.type)
+    padded = pc.binary_join_element_wise(space, pc.utf8_lower(texts).fill_null(""), space, nothing)
+    code_points = str(flat_bytes(padded)[0], "utf-8").encode("utf-32-le")
+    return np.frombuffer(code_points, np.uint32), offsets_of(pc.utf8_length(padded).to_numpy())
+
+
+def _features(characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row for each character, with the features of the n-grams that start there."""
+    characters = np.maximum(characters, ord(" "))
+    features = np.empty((len(characters), LONGEST_NGRAM), np.int32)
+    hashes = np.zeros(len(characters), np.uint32)
     for last in range(LONGEST_NGRAM):
-        size = min(len(hashes), len(characters) - last)
-        hashes = hashes[:size]
-        hashes = ((hashes ^ (hashes >> 15)) + characters[last : last + size]) * _MULTIPLIER
-        within_text = rows[:size] == rows[last : last + size]
-        keys.append((rows[:size] | (hashes >> (32 - FEATURE_BITS)))[within_text])
-    return count_distinct(np.concatenate(keys))
+        hashes ^= hashes >> 15
+        hashes += characters[last:]
+        hashes *= _MULTIPLIER
+        features[: len(hashes), last] = hashes >> (32 - FEATURE_BITS)
+        hashes = hashes[:-1]
+    for left in range(1, LONGEST_NGRAM):
+        features[offsets[1:] - left, left:] = NO_FEATURE
+    return features
+
+
+def _count_stretch(features: np.ndarray, offsets: np.ndarray) -> SparseRows:
+    """Count the features of each text, sorting them in place."""
+    features, offsets = features.ravel(), offsets * LONGEST_NGRAM
+    for start, stop in pairwise(offsets.tolist()):
+        features[start:stop].sort()
+    # Every text now ends in one run of ``NO_FEATURE``, which parts its other runs from the next's.
+    runs = run_offsets(features)
+    found, counts = features[runs[:-1]], np.diff(runs).astype(np.float32)
+    real = found != NO_FEATURE
+    rows = np.searchsorted(runs, offsets) - np.arange(len(offsets))
+    return SparseRows(rows, found[real], counts[real])
 
 
 def _inverse_document_frequencies(examples: DataFrame) -> np.ndarray:

@@ -1,8 +1,10 @@
+import tracemalloc
 from collections import Counter
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +84,36 @@ def test_ngrams_are_counted_whole_and_within_their_text(monkeypatch):
         assert sorted(counts.take(np.array([row])).values) == sorted(grams.values())
 
 
+def plain_feature(gram):
+    value = 0
+    for character in gram:
+        value = ((value ^ value >> 15) + max(ord(character), 32)) * 0x9E3779B1 % 2**32
+    return value >> (32 - language.FEATURE_BITS)
+
+
+@pytest.mark.parametrize("at_once", [1, 7, 300, language.CHARACTERS_AT_ONCE])
+def test_features_do_not_depend_on_how_much_is_counted_at_once(monkeypatch, at_once):
+    texts = [None, "", "", "a", "a", "\0\tİẞ", babble(Random(2), 40), None, "é😀" * 9, " "]
+    monkeypatch.setattr(language, "CHARACTERS_AT_ONCE", at_once)
+    counts = language.ngram_counts(pa.array(texts))
+    for row, text in enumerate(pc.utf8_lower(texts).to_pylist()):
+        padded = f" {text or ''} "
+        grams = (padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
+        _, features, found = counts.take(np.array([row]))
+        assert list(zip(features, found)) == sorted(Counter(map(plain_feature, grams)).items())
+    assert list(language.ngram_counts(pa.array([], pa.string())).offsets) == [0]
+
+
+@pytest.mark.parametrize("rows", [1, 250])
+def test_counting_takes_little_memory_beside_the_texts(rows):
+    texts = pa.array(["kaki mina " * (100_000 // rows)] * rows)
+    tracemalloc.start()
+    language.ngram_counts(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * texts.nbytes
+
+
 def test_temperature_undoes_overconfidence():
     random = np.random.default_rng(0)
     margins = random.normal(0, 2, 5000)
